@@ -15,6 +15,11 @@ JOB_PACKAGES = (
     "report",
     "questions",
     "views",
+    "quality",
+    "warehouse",
+    "profitability",
+    "traffic",
+    "passengers",
 )
 
 

@@ -22,6 +22,8 @@ STATUSES = ("Scheduled", "On Time", "Delayed", DEPARTED, ARRIVED, CANCELLED)
 HOME_CITY = "Anapa"
 HUB_CITY = "Moscow"
 ROUTE = ("departure_airport", "arrival_airport")
+CITY_PAIR = ("departure_city", "arrival_city")
+TIMETABLE_ORDER = ("scheduled_departure", "flight_id")
 
 # A flight counts as late when it is more than this behind the timetable.
 LATE_AFTER = timedelta(minutes=15)

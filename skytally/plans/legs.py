@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.amounts import MONEY_TOTAL, exact_mean, money, ratio, zero_unless
-from skytally.operators.joins import flag_matches
+from skytally.operators.joins import broadcast_if_small, flag_matches
 from skytally.plans.fleet import REPORTED_CLASSES, in_class
 
 # The number comes first because sorting and hashing by it is cheapest.
@@ -27,6 +27,11 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(LEG))
 
 
+def legs_of(legs: DataFrame, few_flights: DataFrame) -> DataFrame:
+    """The legs of a narrow choice of flights, picked out in the file scan if a count allows it."""
+    return legs.join(broadcast_if_small(few_flights.select("flight_id")), "flight_id", "left_semi")
+
+
 def sales_per_flight(legs: DataFrame) -> DataFrame:
     """One row per flight with legs: how many were ``sold``, and their ``revenue``."""
     totals = legs.groupBy("flight_id").agg(
