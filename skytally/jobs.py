@@ -20,6 +20,10 @@ JOB_PACKAGES = (
     "profitability",
     "traffic",
     "passengers",
+    "network",
+    "estimates",
+    "models",
+    "streaming",
 )
 
 

@@ -34,7 +34,7 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
     """
     tables = Tables(spark, source)
     flights = tables.flights.dropna(subset=["status", *ROUTE])
-    legs = without_repeats(tables.ticket_flights.select(*LEG))
+    legs = tables.ticket_flights.select(*LEG)
     waiting, departures = run_together(
         spark,
         lambda: materialize(_queues(flights.where(has_status(CANCELLED)), legs)),
@@ -49,23 +49,23 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
 
 def _queues(cancelled: DataFrame, legs: DataFrame) -> DataFrame:
     """The stranded legs, each with its ``place`` in the queue of its route."""
-    stranded = legs_of(legs, cancelled).join(cancelled.select(*ROUTE, *TIMETABLE_ORDER), "flight_id")
+    slots = cancelled.select(*ROUTE, *TIMETABLE_ORDER)
+    stranded = without_repeats(legs_of(legs, cancelled)).join(slots, "flight_id")
     queues = OrderedGroups(stranded, ROUTE, [*TIMETABLE_ORDER, "ticket_no"], sample_by=LEG)
     return queues.scan(stranded, place=RowNumber()).select(*stranded.columns, "place")
 
 
 def _departures_with_room(flights: DataFrame, legs: DataFrame, seats: DataFrame) -> DataFrame:
     """The flights with free seats, each with the last ``place`` served once it has left."""
-    sold = legs.groupBy("flight_id").agg(F.count("*").alias("sold"))
-    free = F.greatest(F.col("seats") - F.col("sold"), F.lit(0))
+    free = F.greatest(F.col("seats") - F.col("passengers"), F.lit(0))
     loads = materialize(
-        flights.join(sold, "flight_id", "left")
+        flights.join(passengers_per_flight(legs), "flight_id", "left")
         .join(seats_per_type(seats), "aircraft_code", "left")
-        .fillna(0, ["sold", "seats"])
+        .fillna(0, ["passengers", "seats"])
         .select(
             *ROUTE,
             *TIMETABLE_ORDER,
-            zero_unless(has_status(CANCELLED), "sold").alias("stranded"),
+            zero_unless(has_status(CANCELLED), "passengers").alias("stranded"),
             zero_unless(~has_status(CANCELLED), free).alias("free"),
         )
     )

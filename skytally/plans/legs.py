@@ -32,6 +32,12 @@ def legs_of(legs: DataFrame, few_flights: DataFrame) -> DataFrame:
     return legs.join(broadcast_if_small(few_flights.select("flight_id")), "flight_id", "left_semi")
 
 
+def passengers_per_flight(legs: DataFrame) -> DataFrame:
+    """One row per flight with legs: its ``passengers``, which is its legs without repeats."""
+    distinct = without_repeats(legs.select(*LEG))
+    return distinct.groupBy("flight_id").agg(F.count("*").alias("passengers"))
+
+
 def sales_per_flight(legs: DataFrame) -> DataFrame:
     """One row per flight with legs: how many were ``sold``, and their ``revenue``."""
     totals = legs.groupBy("flight_id").agg(

@@ -62,9 +62,16 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(self._location)
 
-    def temporary_child(self) -> SharedPath:
-        """Make a new folder in this one, which is removed again when the application ends."""
-        child = self / f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._path)
-        self._files.deleteOnExit(child._path)
-        return child
+
+class ScratchFolder(SharedPath):
+    """A folder newly made under a random name. It is the only kind that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_when_application_ends(self) -> None:
+        self._files.deleteOnExit(self._path)

@@ -8,10 +8,12 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.sources.filesystem import SharedPath
+from skytally.sources.filesystem import ScratchFolder
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +54,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, from which Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    location = str(SharedPath(spark, checkpoint_folder(spark)).temporary_child())
-    rows.write.mode("append").parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = ScratchFolder(spark, checkpoint_folder(spark))
+    folder.remove_when_application_ends()
+    return _write_and_read(spark, rows, folder)
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for one ``with`` block only, so a long job leaves no litter.
+
+    The copy belongs to ``spark``. For a streaming batch that brings back adaptive execution, which
+    Spark turns off in a stream's own session.
+    """
+    folder = ScratchFolder(spark, checkpoint_folder(spark))
+    try:
+        yield _write_and_read(spark, rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(str(folder))
+    return spark.read.schema(rows.schema).parquet(str(folder))

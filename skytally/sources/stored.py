@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from skytally.sources.filesystem import SharedPath
 
+COMPACT_ABOVE_FOLDERS = 24
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -78,6 +80,13 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._commit(rows, self._current.folders, notes)
 
+    def compact(
+        self, condense: Callable[[DataFrame], DataFrame], above: int = COMPACT_ABOVE_FOLDERS
+    ) -> None:
+        """Once appends have piled up more than ``above`` folders, rewrite them as one."""
+        if len(self._current.folders) > above:
+            self.replace(condense(self.read()))
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Put ``rows`` in place of these partitions; one that gets no rows ceases to exist."""
         kept = [f for f in self._current.folders if _partition_of(f) not in partitions]

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import month_of
+from skytally.operators.joins import flag_matches
 from skytally.plans.updates import UPDATE_ORDER, latest_per_flight
 from skytally.sources.schemas import FLIGHT_DETAILS
-from skytally.sources.scratch import materialize, output_folder
+from skytally.sources.scratch import output_folder, staged
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
 
@@ -26,10 +25,7 @@ def merge_flight_updates(
     """
     tables = Tables(spark, source)
     flights = CurrentFlights(spark, output_folder(spark, target, "merge_flight_updates"))
-    if flights.table.exists():
-        flights.apply(tables.flight_updates)
-    else:
-        flights.create(tables.flights, tables.flight_updates)
+    flights.merge(tables.flight_updates, tables.flights)
     return flights.read()
 
 
@@ -41,66 +37,71 @@ class CurrentFlights:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self.table = StoredTable(spark, f"{folder}/current_flights", partition_by="month")
 
-    def create(self, snapshot: DataFrame, updates: DataFrame | None = None) -> None:
-        """Start the table from a snapshot, and from the updates already at hand."""
-        rows = _as_stored(
-            snapshot.withColumns(
-                {
-                    "updated_at": F.lit(None).cast("timestamp_ntz"),
-                    "update_id": F.lit(None).cast("bigint"),
-                    "is_deleted": F.lit(False),
-                }
-            )
-        ).withColumn("in_snapshot", F.lit(True))
-        if updates is not None:
-            rows = _overlay(rows, _effective_changes(rows, updates))
-        self.table.replace(rows)
-
-    def apply(self, updates: DataFrame) -> None:
-        """Merge updates in, rewriting only the months that a changed flight leaves or enters."""
-        changes = materialize(_effective_changes(self.table.read(), updates))
-        left_or_entered = F.explode(F.array_compact(F.array("month", "month_before")))
-        months = self.table.partitions_of(changes.select(left_or_entered.alias("month")))
-        if months:
-            self.table.replace_partitions(_overlay(self.table.read(months), changes), months)
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def start_from(self, snapshot: DataFrame) -> None:
+        """Make the table a plain copy of a snapshot, forgetting all updates."""
+        self.table.replace(_snapshot_rows(snapshot))
+
+    def merge(self, updates: DataFrame, snapshot: DataFrame) -> None:
+        """Merge updates in. The ``snapshot`` is read only if the table does not exist yet."""
+        # Written out, a small batch has a known size and is broadcast; flights are only scanned.
+        with staged(self._spark, latest_per_flight(_as_stored(updates))) as newest:
+            if self.table.exists():
+                self._rewrite_changed_months(newest)
+            else:
+                known = snapshot.join(newest, "flight_id", "left_semi").select("flight_id")
+                untouched = _snapshot_rows(snapshot).join(newest, "flight_id", "left_anti")
+                self.table.replace(untouched.unionByName(flag_matches(newest, known, "in_snapshot")))
+
+    def read(self) -> DataFrame:
         """The flights that exist now, with how each has changed since the snapshot."""
         change = (
             F.when(F.col("update_id").isNull(), "kept")
             .when(F.col("in_snapshot"), "updated")
             .otherwise("inserted")
         )
-        existing = self.table.read(months).where(~F.col("is_deleted"))
+        existing = self.table.read().where(~F.col("is_deleted"))
         return existing.select("flight_id", *FLIGHT_DETAILS, change.alias("change"))
 
+    def _rewrite_changed_months(self, newest: DataFrame) -> None:
+        """Only the months that a changed flight leaves or enters are written again."""
+        with staged(self._spark, _newer_than_stored(newest, self.table.read())) as changes:
+            left_or_entered = F.explode(F.array_compact(F.array("month", "month_before")))
+            months = self.table.partitions_of(changes.select(left_or_entered.alias("month")))
+            if months:
+                untouched = self.table.read(months).join(changes, "flight_id", "left_anti")
+                rows = untouched.unionByName(changes.drop("month_before"))
+                self.table.replace_partitions(rows, months)
+
 
 def _as_stored(rows: DataFrame) -> DataFrame:
     month = month_of("scheduled_departure").alias("month")
     return rows.select("flight_id", *FLIGHT_DETAILS, *UPDATE_ORDER, "is_deleted", month)
 
 
-def _effective_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that are newer than the stored row, as rows to store, with ``month_before``."""
-    # Written out, a small batch has a known size and is broadcast; the table is then only scanned.
-    newest = materialize(latest_per_flight(_as_stored(updates)))
-    before = stored.join(newest.select("flight_id"), "flight_id", "left_semi").select(
+def _snapshot_rows(snapshot: DataFrame) -> DataFrame:
+    never_updated = {
+        "updated_at": F.lit(None).cast("timestamp_ntz"),
+        "update_id": F.lit(None).cast("bigint"),
+        "is_deleted": F.lit(False),
+    }
+    return _as_stored(snapshot.withColumns(never_updated)).withColumn("in_snapshot", F.lit(True))
+
+
+def _newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The updates that outrank their flight's stored row, with that row's ``month_before``."""
+    before = stored.join(newest, "flight_id", "left_semi").select(
         "flight_id",
         "in_snapshot",
         F.col("month").alias("month_before"),
         F.struct(*UPDATE_ORDER).alias("version_before"),
     )
-    is_stale = F.struct(*UPDATE_ORDER) <= F.col("version_before")
+    is_newer = F.isnull("version_before") | (F.struct(*UPDATE_ORDER) > F.col("version_before"))
     return (
         newest.join(before, "flight_id", "left")
-        .where(~F.coalesce(is_stale, F.lit(False)))
+        .where(is_newer)
         .fillna({"in_snapshot": False})
         .drop("version_before")
     )
-
-
-def _overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    unchanged = stored.join(changes.select("flight_id"), "flight_id", "left_anti")
-    return unchanged.unionByName(changes.drop("month_before"))
