@@ -1 +1,6 @@
-"""Models learnt from past flights and sales."""
+"""Models learnt from past flights and sales.
+
+The predicting jobs learn from what was scheduled before a ``cutoff`` date and are tried on the
+rest. Each writes the tables ``predictions`` and ``quality`` in ``target``, logs the quality reached
+and returns the predictions.
+"""
