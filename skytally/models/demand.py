@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.models.backtest import DEFAULT_CUTOFF, chance_quality, publish, split_at
-from skytally.models.features import bent_line, lead_days, time_of_year
+from skytally.models.features import bent_line, time_of_year
 from skytally.models.regression import Features, Model, fit_chance, fit_mean
 from skytally.plans.fleet import seats_per_type
 from skytally.plans.flights import arrived
-from skytally.plans.legs import LEG, booking_dates, with_boarded, without_repeats
+from skytally.plans.legs import LEG, booking_dates, lead_days, with_boarded, without_repeats
 from skytally.sources.scratch import materialize, output_folder, staged
 from skytally.sources.tables import Source, Tables
 
@@ -100,7 +100,6 @@ def learn_late_sales(flights: DataFrame) -> Model:
     """Learn the sales still to come from the early ones, the aircraft's size and the season."""
     seats = F.col("seats") / TYPICAL_LOAD
     features = Features(
-        categories={},
         numbers={
             "early": F.col("sold_early") / TYPICAL_LOAD,
             "none_early": F.col("sold_early") == 0,
@@ -125,7 +124,7 @@ def _sales_progress(tables: Tables, notice: timedelta) -> DataFrame:
     return (
         flights.join(sales, "flight_id", "left")
         .fillna(0, ["sold", "sold_early"])
-        .join(seats_per_type(tables.seats).select("aircraft_code", "seats"), "aircraft_code", "left")
+        .join(seats_per_type(tables.seats), "aircraft_code", "left")
     )
 
 

@@ -9,13 +9,6 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions.times import day_of
-
-
-def lead_days() -> Column:
-    """Calendar days from booking to scheduled departure."""
-    return F.datediff(day_of("scheduled_departure"), day_of("book_date"))
-
 
 def bent_line(name: str, value: Column, knots: Sequence[float]) -> dict[str, Column]:
     """Features that let a value's effect change slope at each knot and stay level beyond them.

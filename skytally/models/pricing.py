@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.models.backtest import DEFAULT_CUTOFF, publish, split_at
-from skytally.models.features import bent_line, lead_days, time_of_year
+from skytally.models.features import bent_line, time_of_year
 from skytally.models.regression import Features, Model, fit_mean
+from skytally.plans.fleet import BUSINESS, COMFORT, in_class
 from skytally.plans.flights import arrived, with_route_length
-from skytally.plans.legs import booking_dates, without_repeats
-from skytally.sources.scratch import output_folder
+from skytally.plans.legs import booking_dates, lead_days, without_repeats
+from skytally.sources.scratch import output_folder, staged
 from skytally.sources.tables import Source, Tables
 
 DISTANCE_KNOTS_KM = (0, 150, 500, 1500, 4000, 20000)
@@ -29,14 +30,18 @@ def predict_fare(
         without_repeats(tables.ticket_flights)
         .join(flights, "flight_id")
         .join(booking_dates(tables.tickets, tables.bookings), "ticket_no", "left")
+        .withColumn("lead_days", lead_days())
+        .select(*tables.ticket_flights.columns, "scheduled_departure", "route_length", "lead_days")
     )
-    earlier, later = split_at(legs, cutoff)
-    predictions = learn_log_fare(earlier).predict(later, "log_fare")
-    return publish(
-        predictions.select("ticket_no", "flight_id", "amount", F.exp("log_fare").alias("predicted")),
-        output_folder(spark, target, "predict_fare"),
-        _quality,
-    )
+    with staged(spark, legs) as stored:
+        earlier, later = split_at(stored, cutoff)
+        predictions = learn_log_fare(earlier).predict(later, "log_fare")
+        fare = F.exp("log_fare").alias("predicted")
+        return publish(
+            predictions.select("ticket_no", "flight_id", "amount", fare),
+            output_folder(spark, target, "predict_fare"),
+            _quality,
+        )
 
 
 def learn_log_fare(legs: DataFrame) -> Model:
@@ -46,10 +51,11 @@ def learn_log_fare(legs: DataFrame) -> Model:
     """
     distance_knots = [math.log1p(km) for km in DISTANCE_KNOTS_KM]
     features = Features(
-        categories={"class": "fare_conditions"},
         numbers={
+            "comfort": in_class(COMFORT),
+            "business": in_class(BUSINESS),
             **bent_line("distance", F.log1p("route_length"), distance_knots),
-            **bent_line("lead", lead_days(), LEAD_KNOTS_DAYS),
+            **bent_line("lead", F.col("lead_days"), LEAD_KNOTS_DAYS),
             **time_of_year(),
         },
     )

@@ -1,6 +1,6 @@
 """Linear and logistic regression on named features, with Spark ML.
 
-Features are hashed, so a missing or unseen category needs no special care: it has no effect.
+Categories are hashed, so a missing or unseen one needs no special care: it has no effect.
 Examples with equal features are merged into one weighted row before training, so the optimiser's
 many passes run over the distinct feature combinations and not over every leg.
 """
@@ -8,11 +8,12 @@ many passes run over the distinct feature combinations and not over every leg.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -21,27 +22,48 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import ColumnOrName, as_column
 from skytally.sources.scratch import staged
 
-HASHED_FEATURES = 2**13
-MAX_ITERATIONS = 50
+HASH_BUCKETS = 2**13
+
+_LEARNER_OPTIONS = {
+    "featuresCol": "_features",
+    "labelCol": "_label",
+    "weightCol": "count",
+    "predictionCol": "_prediction",
+    "standardization": False,
+    "maxIter": 50,
+    "tol": 1e-4,
+}
 
 
 @dataclass(frozen=True)
 class Features:
     """What a model may see. ``numbers`` should be around 1 in size; a missing one counts as 0."""
 
-    categories: Mapping[str, ColumnOrName]
     numbers: Mapping[str, Column]
+    categories: Mapping[str, ColumnOrName] = field(default_factory=dict)
 
+    @cached_property
     def columns(self) -> dict[str, Column]:
-        texts = {name: as_column(value).cast("string") for name, value in self.categories.items()}
-        numbers = {name: value.cast("double") for name, value in self.numbers.items()}
-        return {f"_feature_{name}": value for name, value in (texts | numbers).items()}
-
-    def hashed(self, rows: DataFrame) -> DataFrame:
+        numbers = {
+            f"_number_{name}": F.coalesce(value.cast("double"), F.lit(0.0))
+            for name, value in self.numbers.items()
+        }
+        texts = {
+            f"_category_{name}": as_column(value).cast("string")
+            for name, value in self.categories.items()
+        }
+        return numbers | texts
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``_features`` to rows that have the feature columns."""
-        names = [name for name in rows.columns if name.startswith("_feature_")]
-        hasher = FeatureHasher(inputCols=names, outputCol="_features", numFeatures=HASHED_FEATURES)
-        return hasher.transform(rows)
+        inputs = [f"_number_{name}" for name in self.numbers]
+        if self.categories:
+            texts = [f"_category_{name}" for name in self.categories]
+            hasher = FeatureHasher(inputCols=texts, outputCol="_hashed", numFeatures=HASH_BUCKETS)
+            rows, inputs = hasher.transform(rows), [*inputs, "_hashed"]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
+        # The assembler names every bucket in the column's metadata, which only slows planning.
+        return assembled.withMetadata("_features", {})
 
 
 @dataclass(frozen=True)
@@ -56,7 +78,7 @@ class Model:
         """Add the prediction as the column ``name``."""
         if self.transformer is None:
             return rows.withColumn(name, self.output)
-        described = self.features.hashed(rows.withColumns(self.features.columns()))
+        described = self.features.with_vector(rows.withColumns(self.features.columns))
         return self.transformer.transform(described).select(*rows.columns, self.output.alias(name))
 
 
@@ -65,45 +87,27 @@ def fit_chance(examples: DataFrame, features: Features, outcome: Column, ridge:
 
     ``ridge`` pulls each effect toward zero with a fixed force, which rare categories yield to.
     """
-    cells = _grouped(examples, features, outcome.cast("double").alias("_label")).count()
-    with staged(examples.sparkSession, cells) as cells:
-        size, mean, varies = _describe(cells)
-        if not varies:
-            return Model(features, F.lit(mean if size else 0.5))
-        learner = LogisticRegression(probabilityCol="_chances", **_options(ridge / size))
-        return Model(features, vector_to_array("_chances")[1], learner.fit(features.hashed(cells)))
+    described = examples.withColumns({**features.columns, "_label": outcome.cast("double")})
+    cells = described.groupBy(*features.columns, "_label").count()
+    learner = LogisticRegression(probabilityCol="_chances", **_LEARNER_OPTIONS)
+    return _fit(learner, cells, Model(features, vector_to_array("_chances")[1]), ridge, 0.5)
 
 
 def fit_mean(examples: DataFrame, features: Features, outcome: Column, ridge: float) -> Model:
     """Learn a numeric outcome by least squares; without examples, it is zero."""
-    cells = _grouped(examples, features).agg(
-        F.avg(outcome).alias("_label"), F.count("*").alias("count")
+    cells = (
+        examples.withColumns(features.columns)
+        .groupBy(*features.columns)
+        .agg(F.avg(outcome).alias("_label"), F.count("*").alias("count"))
     )
-    with staged(examples.sparkSession, cells) as cells:
-        size, mean, varies = _describe(cells)
-        if not varies:
-            return Model(features, F.lit(mean if size else 0.0))
-        learner = LinearRegression(solver="l-bfgs", **_options(ridge / size))
-        return Model(features, F.col("_prediction"), learner.fit(features.hashed(cells)))
-
-
-def _grouped(examples: DataFrame, features: Features, *more: Column):
-    return examples.groupBy(*(value.alias(name) for name, value in features.columns().items()), *more)
-
-
-def _describe(cells: DataFrame) -> tuple[int | None, float | None, bool | None]:
-    """The number of examples, a typical label, and whether the labels differ at all."""
-    return cells.agg(F.sum("count"), F.avg("_label"), F.min("_label") < F.max("_label")).first()
-
-
-def _options(penalty: float) -> dict:
-    return {
-        "featuresCol": "_features",
-        "labelCol": "_label",
-        "weightCol": "count",
-        "predictionCol": "_prediction",
-        "regParam": penalty,
-        "standardization": False,
-        "maxIter": MAX_ITERATIONS,
-        "tol": 1e-4,
-    }
+    learner = LinearRegression(**_LEARNER_OPTIONS)
+    return _fit(learner, cells, Model(features, F.col("_prediction")), ridge, 0.0)
+
+
+def _fit(learner: Estimator, cells: DataFrame, model: Model, ridge: float, prior: float) -> Model:
+    with staged(cells.sparkSession, cells) as stored:
+        size, lowest, highest = stored.agg(F.sum("count"), F.min("_label"), F.max("_label")).first()
+        if lowest == highest:
+            return replace(model, output=F.lit(lowest if size else prior))
+        fitted = learner.setRegParam(ridge / size).fit(model.features.with_vector(stored))
+    return replace(model, transformer=fitted)

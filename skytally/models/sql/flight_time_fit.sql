@@ -17,7 +17,8 @@ routed AS (
     JOIN places b ON b.airport_code = f.arrival_airport
 ),
 flown AS (
-    SELECT aircraft_code, route_length AS km, epoch(actual_arrival - actual_departure) / 60 AS minutes
+    SELECT aircraft_code, route_length AS km,
+           epoch(actual_arrival - actual_departure) / 60 AS minutes
     FROM routed
     WHERE status = 'Arrived'
       AND aircraft_code IS NOT NULL

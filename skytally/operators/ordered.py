@@ -185,7 +185,8 @@ class OrderedGroups:
         slices = [*self._keys, self._slice]
         # Only groups with a cut are summarised, which bounds this to two rows per cut.
         carried = F.broadcast(self._carried(rows, measures))
-        joined = join_matching_nulls(self._over_rows(rows, slices, measures), carried, slices, "left")
+        within = self._over_rows(rows, slices, measures)
+        joined = join_matching_nulls(within, carried, slices, "left")
         results = {
             name: measure.combine(F.col(name), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
@@ -208,11 +209,8 @@ class OrderedGroups:
             *(m.summarise(name, self._place).alias(name) for name, m in measures.items())
         )
         window = Window.partitionBy(*self._keys).orderBy(self._slice)
-        return summaries.select(
-            *self._keys,
-            self._slice,
-            *(m.over_slices(name, window).alias(f"_carried_{name}") for name, m in measures.items()),
-        )
+        carried = {f"_carried_{name}": m.over_slices(name, window) for name, m in measures.items()}
+        return summaries.withColumns(carried).drop(*measures)
 
     def _slice_number(self) -> Column:
         """How many cuts lie at or before the row, found by binary search."""

@@ -21,12 +21,9 @@ def cheapest_labels(
     improves; no cycle may lower a cost. Each pass is checkpointed.
     """
     offers = start.withColumn("_known", F.lit(None).cast(start.schema[cost].dataType))
+    beats_known = (~F.min(cost).eqNullSafe(F.min("_known"))).alias("_improved")
     while True:
-        labels = checkpoint(
-            offers.groupBy(*keys).agg(
-                F.min(cost).alias(cost), (~F.min(cost).eqNullSafe(F.min("_known"))).alias("_improved")
-            )
-        )
+        labels = checkpoint(offers.groupBy(*keys).agg(F.min(cost).alias(cost), beats_known))
         frontier = labels.where("_improved").select(*keys, cost)
         improved = frontier.count()
         if not improved:

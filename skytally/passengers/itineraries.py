@@ -31,8 +31,10 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sort_array(F.collect_set(leg)).alias("trip"))
     )
     origins, destinations = F.col("trip.departure_airport"), F.col("trip.arrival_airport")
-    breaks = F.filter(origins, lambda origin, index: origin != F.get("trip", index - 1)[ROUTE[1]])
-    amount = F.aggregate("trip.amount", money(F.lit(0)), lambda sum_, fare: money(sum_ + money(fare)))
+    breaks = F.filter(origins, lambda origin, i: origin != F.get("trip", i - 1)["arrival_airport"])
+    amount = F.aggregate(
+        "trip.amount", money(F.lit(0)), lambda total, fare: money(total + money(fare))
+    )
     returns = F.element_at(destinations, -1) == F.element_at(origins, 1)
     return trips.select(
         "ticket_no",

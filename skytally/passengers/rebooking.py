@@ -21,7 +21,7 @@ from skytally.operators.asof import join_next
 from skytally.operators.ordered import OrderedGroups, RowNumber, RunningMin, RunningSum
 from skytally.plans.fleet import seats_per_type
 from skytally.plans.flights import CANCELLED, ROUTE, TIMETABLE_ORDER, has_status
-from skytally.plans.legs import LEG, legs_of, without_repeats
+from skytally.plans.legs import LEG, legs_of, passengers_per_flight, without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -41,9 +41,9 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
         lambda: materialize(_departures_with_room(flights, legs, tables.seats)),
     )
     seated = join_next(waiting, departures, on=ROUTE, at="place", take="new", row_key=[])
-    wait = elapsed("scheduled_departure", "new.scheduled_departure")
+    wait = whole(MINUTE, elapsed("scheduled_departure", "new.scheduled_departure"))
     return seated.select(
-        *LEG, F.col("new.flight_id").alias("new_flight_id"), whole(MINUTE, wait).alias("wait_minutes")
+        *LEG, F.col("new.flight_id").alias("new_flight_id"), wait.alias("wait_minutes")
     )
 
 

@@ -1,5 +1,6 @@
 WITH trips AS (
-    SELECT *, row_number() OVER (PARTITION BY ticket_no ORDER BY scheduled_departure, flight_id) AS n
+    SELECT *,
+           row_number() OVER (PARTITION BY ticket_no ORDER BY scheduled_departure, flight_id) AS n
     FROM (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights)
     JOIN flights USING (flight_id)
 ),

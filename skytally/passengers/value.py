@@ -14,7 +14,7 @@ from skytally.sources.tables import Source, Tables
 
 
 def passenger_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Every identified passenger's completed legs, spend and favourite destination, ranked by spend.
+    """Each identified passenger's completed legs, spend and usual destination, ranked by spend.
 
     Equal spends share a ``spend_rank``. ``cumulative_share`` is the share of all spend that comes
     from passengers who spent this much or more. The ranking is over the distinct spends and runs in

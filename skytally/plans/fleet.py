@@ -22,10 +22,10 @@ def in_class(fare_class: str) -> Column:
 
 def seats_per_type(seats: DataFrame) -> DataFrame:
     """One row per type with a seat map: ``seats``, ``seats_economy`` and ``seats_business``."""
-    return seats.groupBy("aircraft_code").agg(
-        F.count("*").alias("seats"),
-        *(F.count_if(in_class(name)).alias(f"seats_{tag}") for tag, name in REPORTED_CLASSES.items()),
-    )
+    by_class = [
+        F.count_if(in_class(name)).alias(f"seats_{tag}") for tag, name in REPORTED_CLASSES.items()
+    ]
+    return seats.groupBy("aircraft_code").agg(F.count("*").alias("seats"), *by_class)
 
 
 def seats_per_cabin(seats: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def journey_legs(legs: DataFrame, flights: DataFrame) -> DataFrame:
 
     A leg continues a journey if it connects from the leg before and does not fly straight back.
     """
-    legs = without_repeats(legs.select(*LEG, "amount")).join(flights.dropna(subset=ROUTE), "flight_id")
+    routed = flights.dropna(subset=ROUTE)
+    legs = without_repeats(legs.select(*LEG, "amount")).join(routed, "flight_id")
     tickets = in_travel_order(legs)
     linked = tickets.scan(legs, previous=Previous(F.struct(*ROUTE, "scheduled_arrival")))
-    previous = F.col("previous")
-    continues = connects_from(previous) & (F.col("arrival_airport") != previous["departure_airport"])
+    flies_back = F.col("arrival_airport") == F.col("previous.departure_airport")
+    continues = connects_from(F.col("previous")) & ~flies_back
     return tickets.scan(linked, journey=RunningSum(F.when(continues, 0).otherwise(1)))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import MONEY_TOTAL, exact_mean, money, ratio, zero_unless
+from skytally.functions.amounts import fare_mean, fare_sum, money, ratio, zero_unless
+from skytally.functions.times import day_of
 from skytally.operators.joins import broadcast_if_small, flag_matches
 from skytally.plans.fleet import REPORTED_CLASSES, in_class
 
@@ -40,10 +41,17 @@ def passengers_per_flight(legs: DataFrame) -> DataFrame:
 
 def sales_per_flight(legs: DataFrame) -> DataFrame:
     """One row per flight with legs: how many were ``sold``, and their ``revenue``."""
-    totals = legs.groupBy("flight_id").agg(
-        F.count("*").alias("sold"), F.sum("amount").alias("revenue")
-    )
-    return totals.withColumn("revenue", money("revenue"))
+    return _sales_per(legs, "flight_id")
+
+
+def sales_per_cabin(legs: DataFrame) -> DataFrame:
+    """The same, with one row per flight and fare class as stored."""
+    return _sales_per(legs, "flight_id", "fare_conditions")
+
+
+def _sales_per(legs: DataFrame, *keys: str) -> DataFrame:
+    revenue = money(fare_sum("amount")).alias("revenue")
+    return legs.groupBy(*keys).agg(F.count("*").alias("sold"), revenue)
 
 
 def with_sales(flights: DataFrame, legs: DataFrame) -> DataFrame:
@@ -64,8 +72,8 @@ def sales_by_class(legs: DataFrame) -> DataFrame:
         fare = zero_unless(in_class(name), "amount")
         figures += [
             F.count_if(in_class(name)).alias(f"cnt_{tag}"),
-            exact_mean(fare).alias(f"avg_{tag}"),
-            F.sum(fare).cast(MONEY_TOTAL).alias(f"pay_{tag}"),
+            fare_mean(fare).alias(f"avg_{tag}"),
+            fare_sum(fare).alias(f"pay_{tag}"),
         ]
     return legs.groupBy("flight_id").agg(*figures)
 
@@ -94,3 +102,8 @@ def booking_dates(tickets: DataFrame, bookings: DataFrame) -> DataFrame:
     """``ticket_no`` and ``book_date`` of the tickets whose booking is stored and dated."""
     dated = bookings.where(F.col("book_date").isNotNull())
     return tickets.join(dated, "book_ref").select("ticket_no", "book_date")
+
+
+def lead_days() -> Column:
+    """Calendar days from ``book_date`` to the scheduled departure."""
+    return F.datediff(day_of("scheduled_departure"), day_of("book_date"))

@@ -10,7 +10,7 @@ from skytally.functions.times import HOUR, fractional, in_months, month_of
 from skytally.plans.fleet import BUSINESS, in_class, seats_per_cabin, seats_per_type
 from skytally.plans.flights import ROUTE, actual_duration, arrived, measured, operated
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
-from skytally.plans.legs import with_sales
+from skytally.plans.legs import sales_per_cabin, with_sales
 from skytally.sources.tables import Source, Tables
 
 
@@ -21,14 +21,11 @@ def cabin_load_factors(spark: SparkSession, source: Source) -> DataFrame:
     cabin that sold nothing adds nothing. Overselling can lift ``load_factor`` above 1.
     """
     tables = Tables(spark, source)
-    sales = tables.ticket_flights.groupBy("flight_id", "fare_conditions").agg(
-        F.count("*").alias("sold"), F.sum("amount").alias("revenue")
-    )
     unsold = F.greatest(F.col("seats") - F.col("sold"), F.lit(0))
     return (
         arrived(tables.flights)
         .join(seats_per_cabin(tables.seats), "aircraft_code")
-        .join(sales, ["flight_id", "fare_conditions"], "left")
+        .join(sales_per_cabin(tables.ticket_flights), ["flight_id", "fare_conditions"], "left")
         .groupBy(*ROUTE, in_months("scheduled_departure").alias("winter"), "fare_conditions")
         .agg(
             F.count("*").alias("flights"),

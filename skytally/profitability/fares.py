@@ -7,13 +7,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import exact_mean, money_sum, ratio
+from skytally.functions.amounts import fare_mean, money_sum, ratio
 from skytally.functions.text import world_part
-from skytally.functions.times import day_of, in_months
+from skytally.functions.times import in_months
 from skytally.operators.joins import join_matching_nulls
 from skytally.operators.quantiles import cumulate, quantile
 from skytally.plans.flights import ROUTE, arrived, operated, with_airport
-from skytally.plans.legs import booking_dates, without_repeats
+from skytally.plans.legs import booking_dates, lead_days, sales_per_cabin, without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -30,14 +30,12 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     # Marking one class of each flight counts distinct flights in the subtotals by a plain sum.
     classes_of_flight = Window.partitionBy("flight_id").orderBy("fare_conditions")
-    cabins = (
-        tables.ticket_flights.groupBy("flight_id", "fare_conditions")
-        .agg(F.count("*").alias("sold"), F.sum("amount").alias("revenue"))
-        .withColumn("is_first", F.row_number().over(classes_of_flight) == 1)
-    )
+    flights = operated(tables.flights).withColumn("year", F.year("scheduled_departure"))
     per_airport = (
-        cabins.join(operated(tables.flights), "flight_id")
-        .groupBy("departure_airport", F.year("scheduled_departure").alias("year"), "fare_conditions")
+        sales_per_cabin(tables.ticket_flights)
+        .withColumn("is_first", F.row_number().over(classes_of_flight) == 1)
+        .join(flights, "flight_id")
+        .groupBy("departure_airport", "year", "fare_conditions")
         .agg(
             F.sum("sold").alias("sold"),
             F.count("*").alias("cabins"),
@@ -69,7 +67,6 @@ def booking_lead_curve(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     legs = without_repeats(tables.ticket_flights).join(arrived(tables.flights), "flight_id")
-    lead_days = F.datediff(day_of("scheduled_departure"), day_of("book_date"))
     # A curve has one row per day of lead time, so the calendar bounds these windows.
     curve = Window.partitionBy("winter", "fare_conditions")
     booked_so_far = F.sum("legs").over(curve.orderBy(F.desc("lead_days")))
@@ -78,9 +75,9 @@ def booking_lead_curve(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(
             in_months("scheduled_departure").alias("winter"),
             "fare_conditions",
-            lead_days.alias("lead_days"),
+            lead_days().alias("lead_days"),
         )
-        .agg(F.count("*").alias("legs"), exact_mean("amount").alias("mean_fare"))
+        .agg(F.count("*").alias("legs"), fare_mean("amount").alias("mean_fare"))
         .withColumn("booked_share", ratio(booked_so_far, F.sum("legs").over(curve)))
     )
 
@@ -92,14 +89,9 @@ def fare_outliers(spark: SparkSession, source: Source, *, factor: float = 3) ->
     legs. A repeated leg counts once.
     """
     tables = Tables(spark, source)
-    paid = tables.ticket_flights.where(F.col("amount") > 0)
-    routes = tables.flights.select("flight_id", *ROUTE)
-    fare_counts = materialize(
-        without_repeats(paid)
-        .join(routes, "flight_id")
-        .groupBy(*FARE_GROUP, "amount")
-        .agg(F.count("*").alias("legs"))
-    )
+    paid = without_repeats(tables.ticket_flights.where(F.col("amount") > 0))
+    legs = materialize(paid.join(tables.flights.select("flight_id", *ROUTE), "flight_id"))
+    fare_counts = legs.groupBy(*FARE_GROUP, "amount").agg(F.count("*").alias("legs"))
     # Written out, the medians have a known size, so the legs are not shuffled to meet them.
     medians = materialize(
         cumulate(fare_counts, FARE_GROUP, "amount", "legs")
@@ -111,8 +103,7 @@ def fare_outliers(spark: SparkSession, source: Source, *, factor: float = 3) ->
     )
     amount, median = F.col("amount"), F.col("median_fare")
     return (
-        join_matching_nulls(paid.join(routes, "flight_id"), medians, FARE_GROUP)
+        join_matching_nulls(legs, medians, FARE_GROUP)
         .where((amount > median * factor) | (amount * factor < median))
         .select("ticket_no", "flight_id", "amount", "median_fare", "group_legs")
-        .distinct()
     )

@@ -15,7 +15,14 @@ from skytally.operators.asof import join_next
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.ordered import OrderedGroups, RunningSum
 from skytally.plans.fleet import BUSINESS, in_class, seats_per_type
-from skytally.plans.flights import CITY_PAIR, HOME_CITY, TIMETABLE_ORDER, leaving, measured, operated
+from skytally.plans.flights import (
+    CITY_PAIR,
+    HOME_CITY,
+    TIMETABLE_ORDER,
+    leaving,
+    measured,
+    operated,
+)
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
 from skytally.plans.journeys import journey_legs
 from skytally.plans.legs import legs_of, without_repeats
@@ -64,7 +71,7 @@ def winter_schedule_cuts(
     in_season = operated(tables.flights).where(in_months("scheduled_departure", months))
     flights = materialize(_stakes(leaving(in_season, tables.airports, city), tables, fuel))
 
-    # A flight stays for certain if dropping it would not pay even with every willing passenger moved.
+    # A flight is certain to stay if dropping it would not pay even with all the willing moved.
     at_best = _drop_gain(F.col("passengers") * assume.willing_share, assume)
     in_doubt = F.coalesce(at_best > 0, F.lit(False))
     moves = _moves(flights.where(in_doubt), flights.where(~in_doubt), assume)
@@ -131,7 +138,8 @@ def _journey_revenue(own_legs: DataFrame, tables: Tables) -> DataFrame:
         journey_legs(their_legs, tables.flights).select(*journey, "flight_id", "amount")
     )
     fares = materialize(legs.groupBy(*journey).agg(F.sum("amount").alias("fare")))
-    return legs.join(fares, journey).groupBy("flight_id").agg(F.sum("fare").alias("journey_revenue"))
+    per_flight = legs.join(fares, journey).groupBy("flight_id")
+    return per_flight.agg(F.sum("fare").alias("journey_revenue"))
 
 
 def _drop_gain(moved: Column, assume: Assumptions) -> Column:
@@ -149,10 +157,11 @@ def _moves(doubtful: DataFrame, certain: DataFrame, assume: Assumptions) -> Data
     offers = certain.where(F.col("free") > 0).withColumn("next", F.struct(*TIMETABLE_ORDER, "free"))
     soon_enough = elapsed("scheduled_departure", "next.scheduled_departure") <= assume.longest_wait
     willing = F.floor(F.col("passengers") * assume.willing_share)
+    paired = join_next(
+        doubtful, offers, on=CITY_PAIR, at="scheduled_departure", take="next", row_key=["flight_id"]
+    )
     paired = materialize(
-        join_next(
-            doubtful, offers, on=CITY_PAIR, at="scheduled_departure", take="next", row_key=["flight_id"]
-        ).withColumns(
+        paired.withColumns(
             {"moved_to": "next.flight_id", "willing": F.when(soon_enough, willing).otherwise(0)}
         )
     )

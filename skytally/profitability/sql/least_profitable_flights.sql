@@ -28,9 +28,8 @@ costed AS (
       AND fuel_cost IS NOT NULL
     GROUP BY ALL
 )
-SELECT departure_city,
-       (row_number() OVER (PARTITION BY departure_city ORDER BY revenue - fuel_cost, flight_id))::INT
-           AS position,
+SELECT departure_city, (row_number() OVER weakest_first)::INT AS position,
        flight_id, revenue, fuel_cost, revenue - fuel_cost AS margin
 FROM costed
+WINDOW weakest_first AS (PARTITION BY departure_city ORDER BY revenue - fuel_cost, flight_id)
 QUALIFY position <= 10

@@ -133,8 +133,7 @@ def seat_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
         same_seat.scan(passes.join(sold, list(LEG), "left"), holders=GroupSum(F.lit(1)))
         .join(tables.flights.select("flight_id", "aircraft_code"), "flight_id")
         .join(seats.withColumn("on_aircraft", F.lit(True)), ["aircraft_code", "seat_no"], "left")
-        .select(
-            "ticket_no", "flight_id", "seat_no", "seat_class", "paid_class", problem.alias("problem")
-        )
+        .withColumn("problem", problem)
+        .select("ticket_no", "flight_id", "seat_no", "seat_class", "paid_class", "problem")
         .dropna(subset="problem")
     )

@@ -16,7 +16,9 @@ from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, run_strea
 from skytally.streaming.sinks import UpsertTable
 from skytally.warehouse.current_flights import CurrentFlights
 
-PAIRING_SCHEMA = "flight_id bigint, departed_at timestamp_ntz, arrived_at timestamp_ntz, state string"
+PAIRING_SCHEMA = (
+    "flight_id bigint, departed_at timestamp_ntz, arrived_at timestamp_ntz, state string"
+)
 
 
 def stream_status_board(

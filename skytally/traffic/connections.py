@@ -25,6 +25,7 @@ from skytally.sources.tables import Source, Tables
 
 # What can happen at an airport, in the order that applies within one instant.
 _OPENS, _LANDING, _CLOSES = range(3)
+_EVENT_KEY = ("airport", "far_end", "at", "kind")
 
 
 def onward_connections(
@@ -48,9 +49,7 @@ def onward_connections(
     flights = operated(Tables(spark, source).flights).dropna(subset=ROUTE)
     events = _airport_events(flights, shortest_wait, longest_wait)
     routes = OrderedGroups(events, ["airport", "far_end"], ["at", "kind"])
-    airports = OrderedGroups(
-        events, ["airport"], ["at", "kind", "first_id"], sample_by=["airport", "far_end", "at", "kind"]
-    )
+    airports = OrderedGroups(events, ["airport"], ["at", "kind", "first_id"], sample_by=_EVENT_KEY)
 
     events = routes.scan(events, open_to_far_end=RunningSum("change"))
     if airports.is_sliced:
@@ -107,7 +106,7 @@ def _airport_events(
     )
     return (
         flights.select("flight_id", F.inline(events))
-        .groupBy("airport", "far_end", "at", "kind")
+        .groupBy(*_EVENT_KEY)
         .agg(F.sum("change").alias("change"), F.min("flight_id").alias("first_id"))
     )
 

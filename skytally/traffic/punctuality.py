@@ -60,9 +60,8 @@ def worst_delays_by_airport(spark: SparkSession, source: Source, *, k: int = 3)
     delayed = (
         arrived(Tables(spark, source).flights)
         .where("arrival_airport IS NOT NULL AND actual_arrival > scheduled_arrival")
-        .withColumns(
-            {"month": month_of("scheduled_arrival"), "delay_seconds": whole(SECOND, arrival_delay())}
-        )
+        .withColumn("month", month_of("scheduled_arrival"))
+        .withColumn("delay_seconds", whole(SECOND, arrival_delay()))
     )
     group = ["arrival_airport", "month"]
     worst = top_per_group(delayed, group, [F.desc("delay_seconds"), "flight_id"], k)

@@ -108,7 +108,8 @@ def daily_peak_airborne(spark: SparkSession, source: Source) -> DataFrame:
     later_days = F.sequence(F.date_add("first_day", 1), "last_day")
     midnights = (
         flights.groupBy(
-            day_of("actual_departure").alias("first_day"), day_of("actual_arrival").alias("last_day")
+            day_of("actual_departure").alias("first_day"),
+            day_of("actual_arrival").alias("last_day"),
         )
         .agg(F.count("*").alias("change"))
         .where("last_day > first_day")

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import MONEY_TOTAL, exact_mean, money_sum, ratio, zero_unless
+from skytally.functions.amounts import fare_mean, fare_sum, money_sum, ratio, zero_unless
 from skytally.functions.times import MINUTE, fractional, month_of
 from skytally.plans.fleet import FARE_CLASSES, in_class
 from skytally.plans.flights import ROUTE, arrival_delay, departure_delay, operated
@@ -92,7 +92,7 @@ def revenue_by_class(spark: SparkSession, source: Source) -> DataFrame:
     """Each flight's revenue, with one column per fare class."""
     return _per_flight_and_class(
         Tables(spark, source).ticket_flights,
-        lambda is_class: F.sum(zero_unless(is_class, "amount")).cast(MONEY_TOTAL),
+        lambda is_class: fare_sum(zero_unless(is_class, "amount")),
     )
 
 
@@ -100,7 +100,7 @@ def mean_fare_by_class(spark: SparkSession, source: Source) -> DataFrame:
     """What each fare class adds to a flight's mean fare: legs of other classes count as zeros."""
     return _per_flight_and_class(
         Tables(spark, source).ticket_flights,
-        lambda is_class: exact_mean(zero_unless(is_class, "amount")),
+        lambda is_class: fare_mean(zero_unless(is_class, "amount")),
     )
 
 

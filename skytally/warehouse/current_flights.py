@@ -53,7 +53,8 @@ class CurrentFlights:
             else:
                 known = snapshot.join(newest, "flight_id", "left_semi").select("flight_id")
                 untouched = _snapshot_rows(snapshot).join(newest, "flight_id", "left_anti")
-                self.table.replace(untouched.unionByName(flag_matches(newest, known, "in_snapshot")))
+                changed = flag_matches(newest, known, "in_snapshot")
+                self.table.replace(untouched.unionByName(changed))
 
     def read(self) -> DataFrame:
         """The flights that exist now, with how each has changed since the snapshot."""

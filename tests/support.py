@@ -35,7 +35,7 @@ def assert_rows(actual, expected, ordered: bool = False, tolerance: float = 1e-9
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
-        same = len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        same = all(_close(*pair, tolerance) for pair in zip(got, wanted, strict=True))
         assert same, f"{got} instead of {wanted}"
 
 
