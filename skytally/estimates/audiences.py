@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import day_of
 from skytally.plans.flights import ROUTE, operated
-from skytally.plans.legs import LEG, with_passenger, without_repeats
+from skytally.plans.legs import once_by_ticket, with_passenger
 from skytally.sources.scratch import output_folder
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
@@ -43,9 +43,8 @@ def approx_rolling_passengers(
     """
     tables = Tables(spark, source)
     stored = _daily_boardings(spark, output_folder(spark, target, "approx_rolling_passengers"))
-    passes = without_repeats(tables.boarding_passes.select(*LEG))
     stored.replace(
-        with_passenger(passes, tables.tickets)
+        with_passenger(once_by_ticket(tables.boarding_passes), tables.tickets)
         .join(tables.flights.dropna(subset="actual_departure"), "flight_id")
         .groupBy(day_of("actual_departure").alias("day"))
         .agg(F.count("*").alias("boardings"), _people().alias("people"))

@@ -55,6 +55,8 @@ def approx_overused_passenger_ids(
             F.count("*").alias("tickets"),
             F.expr(f"approx_top_k_accumulate(passenger_id, {tracked})").alias("sketch"),
         )
+        # A constant key, because Spark cannot estimate from the merge of no sketches at all.
+        .groupBy(F.lit("all"))
         .agg(F.sum("tickets").alias("all_tickets"), common.alias("common"))
         .select("all_tickets", F.inline("common").alias("passenger_id", "tickets"))
         .where(F.col("tickets") >= 0.75 * share * F.col("all_tickets"))

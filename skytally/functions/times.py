@@ -40,6 +40,11 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(time: ColumnOrName) -> Column:
+    """A count that rises by one from each calendar month to the next."""
+    return F.year(time) * 12 + F.month(time)
+
+
 def week_of(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

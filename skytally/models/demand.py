@@ -13,6 +13,7 @@ from skytally.models.features import bent_line, time_of_year
 from skytally.models.regression import Features, Model, fit_chance, fit_mean
 from skytally.plans.fleet import seats_per_type
 from skytally.plans.flights import arrived
+from skytally.plans.journeys import in_travel_order
 from skytally.plans.legs import LEG, booking_dates, lead_days, with_boarded, without_repeats
 from skytally.sources.scratch import materialize, output_folder, staged
 from skytally.sources.tables import Source, Tables
@@ -26,7 +27,7 @@ def predict_no_show(
 ) -> DataFrame:
     """The predicted chance that a sold leg goes unboarded, beside what happened."""
     tables = Tables(spark, source)
-    with staged(spark, described_legs(tables, arrived(tables.flights))) as legs:
+    with staged(spark, _flown_legs(tables)) as legs:
         earlier, later = split_at(legs, cutoff)
         predictions = learn_no_shows(earlier).predict(later, "probability")
         return publish(
@@ -36,8 +37,8 @@ def predict_no_show(
         )
 
 
-def described_legs(tables: Tables, flights: DataFrame) -> DataFrame:
-    """Each leg of these flights, once, with ``no_show`` and what the no-show model may see."""
+def _flown_legs(tables: Tables) -> DataFrame:
+    """Each leg of a completed flight, once, with ``no_show`` and what the no-show model may see."""
     party_sizes = tables.tickets.groupBy("book_ref").agg(F.count("*").alias("party"))
     # Read back from storage, the bookings join in a shape that lets Spark split a giant one.
     bookings = materialize(
@@ -45,11 +46,10 @@ def described_legs(tables: Tables, flights: DataFrame) -> DataFrame:
     )
     return (
         with_boarded(without_repeats(tables.ticket_flights), tables.boarding_passes)
-        .join(flights, "flight_id")
+        .join(arrived(tables.flights), "flight_id")
         .join(tables.tickets.join(bookings, "book_ref"), "ticket_no", "left")
         .select(
             *LEG,
-            "status",
             "scheduled_departure",
             "fare_conditions",
             "party",
@@ -114,10 +114,9 @@ def learn_late_sales(flights: DataFrame) -> Model:
 def _sales_progress(tables: Tables, notice: timedelta) -> DataFrame:
     flights = arrived(tables.flights).select("flight_id", "aircraft_code", "scheduled_departure")
     is_early = F.col("book_date") <= F.col("scheduled_departure") - notice
+    legs, _ = in_travel_order(tables.ticket_flights, flights)
     sales = (
-        without_repeats(tables.ticket_flights.select(*LEG))
-        .join(flights, "flight_id")
-        .join(booking_dates(tables.tickets, tables.bookings), "ticket_no", "left")
+        legs.join(booking_dates(tables.tickets, tables.bookings), "ticket_no", "left")
         .groupBy("flight_id")
         .agg(F.count("*").alias("sold"), F.count_if(is_early).alias("sold_early"))
     )

@@ -16,6 +16,7 @@ from skytally.plans.flights import (
     CITY_PAIR,
     LATE_AFTER,
     ROUTE,
+    UPCOMING_STATUSES,
     actual_duration,
     arrival_delay,
     arrived,
@@ -69,6 +70,17 @@ def predict_late_arrival(
     )
 
 
+def upcoming_late_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """The chance that each flight still to leave arrives late, learnt from all completed ones."""
+    tables = Tables(spark, source)
+    upcoming = tables.flights.where(F.col("status").isin(*UPCOMING_STATUSES))
+    return (
+        learn_lateness(_timed_flights(tables))
+        .predict(with_airports(upcoming, tables.airports, "left"), "probability")
+        .select("flight_id", *ROUTE, "scheduled_departure", "probability")
+    )
+
+
 def learn_lateness(flights: DataFrame) -> Model:
     """Learn ``late`` from the airports and their cities, the type, the season and the hour."""
     features = Features(

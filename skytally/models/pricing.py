@@ -12,7 +12,7 @@ from skytally.models.features import bent_line, time_of_year
 from skytally.models.regression import Features, Model, fit_mean
 from skytally.plans.fleet import BUSINESS, COMFORT, in_class
 from skytally.plans.flights import arrived, with_route_length
-from skytally.plans.legs import booking_dates, lead_days, without_repeats
+from skytally.plans.legs import booking_dates, lead_days, once_by_ticket
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.tables import Source, Tables
 
@@ -27,9 +27,9 @@ def predict_fare(
     tables = Tables(spark, source)
     flights = with_route_length(arrived(tables.flights), tables.airports, how="left")
     legs = (
-        without_repeats(tables.ticket_flights)
-        .join(flights, "flight_id")
+        once_by_ticket(tables.ticket_flights)
         .join(booking_dates(tables.tickets, tables.bookings), "ticket_no", "left")
+        .join(flights, "flight_id")
         .withColumn("lead_days", lead_days())
         .select(*tables.ticket_flights.columns, "scheduled_departure", "route_length", "lead_days")
     )

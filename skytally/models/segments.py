@@ -30,13 +30,15 @@ def route_segments(
     weigh the same, and the tightest of several k-means ``attempts`` is kept.
     """
     routes = checkpoint(route_traits(Tables(spark, source)))
-    if routes.isEmpty():
+    k = min(segments, routes.select(*TRAITS).distinct().count())
+    if k < 2:
         return routes.withColumn("segment", F.lit(0))
 
     traits = VectorAssembler(inputCols=list(TRAITS), outputCol="traits").transform(routes)
     scaled = StandardScaler(inputCol="traits", outputCol="features").fit(traits).transform(traits)
+    # One seeding step per centre finds them all even where a few far-off routes dominate.
     learners = (
-        KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+        KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
         for seed in range(attempts)
     )
     models = run_together(spark, *(partial(learner.fit, scaled) for learner in learners))

@@ -29,7 +29,7 @@ def join_next(
     merged = rows.withColumn("_is_offer", F.lit(False)).unionByName(
         best.withColumn("_is_offer", F.lit(True)), allowMissingColumns=True
     )
-    sequence = OrderedGroups(merged, on, [at, "_is_offer", *row_key])
+    sequence = OrderedGroups.of(merged, on, [at, "_is_offer", *row_key])
     return (
         sequence.scan(merged, **{take: Following(take)})
         .where(~F.col("_is_offer"))

@@ -1,13 +1,28 @@
-"""Folding identical rows into a count and unfolding them again."""
+"""Dropping and making copies of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 100_000
 
 
+def drop_copies_in_order(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """One row per value of ``keys`` and ``order_by``, for groups that are known to be small.
+
+    The result is partitioned by ``keys`` and sorted, so a following join or window on them needs no
+    shuffle and no sort of its own.
+    """
+    place = F.struct(*order_by)
+    is_copy = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order_by)).eqNullSafe(place)
+    return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 

@@ -18,10 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from skytally.functions.columns import ColumnOrName, as_column
 from skytally.operators.joins import join_matching_nulls
+from skytally.operators.skew import slice_rows
 
-# Session setting: the mean size below which slices are not cut any finer.
-SLICE_ROWS_SETTING = "spark.skytally.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
 CUTS_PER_SHUFFLE_PARTITION = 8
 MAX_CUTS = 16_384
 
@@ -145,26 +143,33 @@ class Following(Measure):
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order_by``, ascending with nulls first.
 
-    Together the two must identify a row. Without ``keys``, the whole table is one group.
-
-    Making the object runs one small job, which looks for oversized groups in a sample of ``rows``.
-    If there are none, :meth:`scan` is a plain window. The sample is drawn by a hash of the
-    ``sample_by`` columns: naming the key of the underlying table lets Spark draw it in the file
-    scan, before any join or shuffle that ``rows`` involves.
+    Together the two must identify a row. Without ``keys``, the whole table is one group. Use
+    :meth:`of` unless all groups are known to be small; for those, :meth:`scan` is a plain window.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order_by: Sequence[str],
-        sample_by: Sequence[str] | None = None,
-    ):
+    def __init__(self, keys: Sequence[str], order_by: Sequence[str]):
         self._keys = list(keys)
         self._order_by = list(order_by)
         self._place = F.struct(*keys, *order_by)
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
-        self._cut_count, self._cuts = self._choose_cuts(rows, sample_by or [*keys, *order_by])
+        self._cut_count, self._cuts = 0, None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        sample_by: Sequence[str] | None = None,
+    ) -> OrderedGroups:
+        """The groups of ``rows``, with the oversized ones cut. One small job looks for those.
+
+        Its sample is drawn by a hash of the ``sample_by`` columns. Naming the key of the underlying
+        table lets Spark draw it in the file scan, before any join or shuffle that ``rows`` needs.
+        """
+        groups = cls(keys, order_by)
+        groups._cut_count, groups._cuts = groups._choose_cuts(rows, sample_by or [*keys, *order_by])
+        return groups
 
     @property
     def is_sliced(self) -> bool:
@@ -228,12 +233,11 @@ class OrderedGroups:
         A group is cut at each of its sampled rows, so slices come out alike in size whatever the
         groups' sizes. A group that was sampled only once is small and stays whole.
         """
-        conf = rows.sparkSession.conf
-        slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        wanted = CUTS_PER_SHUFFLE_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+        spark = rows.sparkSession
+        wanted = CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         sample = (
             rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*sample_by), 2))
-            .where(F.col("_lot") < 2**62 // slice_rows)
+            .where(F.col("_lot") < 2**62 // slice_rows(spark))
             .orderBy("_lot")
             .limit(min(wanted, MAX_CUTS))
         )

@@ -17,7 +17,7 @@ def cumulate(histogram: DataFrame, keys: Sequence[str], value: str, weight: str)
     Spark's own exact percentile gathers a group's values in one task's memory. Counting equal
     values first and cumulating the counts in slices does not.
     """
-    groups = OrderedGroups(histogram, keys, [value])
+    groups = OrderedGroups.of(histogram, keys, [value])
     return groups.scan(histogram, weight_so_far=RunningSum(weight), group_weight=GroupSum(weight))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.amounts import money_sum, ratio
 from skytally.functions.times import month_of
 from skytally.operators.ordered import OrderedGroups, RowNumber
+from skytally.plans.fleet import seats_per_cabin
 from skytally.plans.flights import ROUTE, arrived
 from skytally.plans.legs import LEG, with_boarded, without_repeats
 from skytally.sources.scratch import output_folder
@@ -31,7 +34,7 @@ def flight_manifests(
     passes = without_repeats(tables.boarding_passes).withColumn("has_pass", F.lit(True))
     months = tables.flights.select("flight_id", month_of("scheduled_departure").alias("month"))
     manifests.replace(
-        OrderedGroups(legs, ["flight_id"], ["ticket_no"])
+        OrderedGroups.of(legs, ["flight_id"], ["ticket_no"])
         .scan(legs.join(passes, list(LEG), "left"), line_no=RowNumber())
         .join(months, "flight_id")
         .join(tables.tickets, "ticket_no", "left")
@@ -65,6 +68,34 @@ def route_no_shows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def overbooking_allowance(spark: SparkSession, source: Source, *, risk: float = 0.05) -> DataFrame:
+    """How many legs each route's cabins can be sold beyond their seats, given their no-shows.
+
+    ``extra_seats`` is the most that keeps the chance of turning someone away below ``risk``, if
+    passengers turn up independently at the rate seen on the route and class. It uses the normal
+    approximation: with ``n`` sold, ``n * p + z * sqrt(n * p * (1 - p))`` must fit in the seats.
+    """
+    tables = Tables(spark, source)
+    cabins = (
+        arrived(tables.flights)
+        .select(*ROUTE, "aircraft_code")
+        .distinct()
+        .join(seats_per_cabin(tables.seats), "aircraft_code")
+    )
+    margin = NormalDist().inv_cdf(1 - risk) * F.sqrt("no_show_rate") / 2
+    expected_to_board = (F.sqrt(margin**2 + F.col("seats")) - margin) ** 2
+    sellable = F.floor(ratio(expected_to_board, 1 - F.col("no_show_rate")))
+    return cabins.join(route_no_shows(spark, source), [*ROUTE, "fare_conditions"]).select(
+        *ROUTE,
+        "aircraft_code",
+        "fare_conditions",
+        "seats",
+        "legs",
+        "no_show_rate",
+        F.greatest(sellable - F.col("seats"), F.lit(0)).alias("extra_seats"),
+    )
+
+
 def seat_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """For each seat of each type, the share of the type's completed flights it was taken on."""
     tables = Tables(spark, source)

@@ -7,43 +7,42 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import money, money_sum
+from skytally.functions.amounts import fare_sum, money
 from skytally.functions.text import route_label
 from skytally.functions.times import month_of
-from skytally.operators.ordered import Previous
+from skytally.operators.ordered import Following, Previous
 from skytally.plans.flights import CANCELLED, ROUTE, TIMETABLE_ORDER
-from skytally.plans.journeys import connects_from, in_travel_order, journey_legs
-from skytally.plans.legs import LEG, without_repeats
+from skytally.plans.journeys import connects, in_travel_order, this_leg, with_journey_ends
 from skytally.sources.tables import Source, Tables
 
 
 def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket's legs in travel order as one line, marking round trips and broken chains.
 
-    ``breaks`` counts the legs that do not leave from where the one before landed. The line names
-    every leg, so a ticket's legs are gathered in one row; copies are dropped before the shuffle.
+    ``breaks`` counts the legs that do not leave from where the one before landed. Legs of unknown
+    flights or routes are left out.
     """
     tables = Tables(spark, source)
-    leg = F.struct(*TIMETABLE_ORDER, *ROUTE, "amount")
-    trips = (
-        tables.ticket_flights.join(tables.flights.dropna(subset=ROUTE), "flight_id")
-        .groupBy("ticket_no")
-        .agg(F.sort_array(F.collect_set(leg)).alias("trip"))
-    )
+    legs, order = in_travel_order(tables.ticket_flights, tables.flights.dropna(subset=ROUTE))
     origins, destinations = F.col("trip.departure_airport"), F.col("trip.arrival_airport")
-    breaks = F.filter(origins, lambda origin, i: origin != F.get("trip", i - 1)["arrival_airport"])
-    amount = F.aggregate(
-        "trip.amount", money(F.lit(0)), lambda total, fare: money(total + money(fare))
-    )
     returns = F.element_at(destinations, -1) == F.element_at(origins, 1)
-    return trips.select(
-        "ticket_no",
-        F.size("trip").alias("legs"),
-        F.array_join(F.zip_with(origins, destinations, route_label), ", ").alias("itinerary"),
-        F.element_at("trip", 1)["scheduled_departure"].alias("first_departure"),
-        amount.alias("amount"),
-        F.size(breaks).alias("breaks"),
-        ((F.size("trip") > 1) & returns).alias("round_trip"),
+    return (
+        order.scan(legs, landed_at=Previous("arrival_airport"))
+        .groupBy("ticket_no")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*TIMETABLE_ORDER, *ROUTE))).alias("trip"),
+            money(fare_sum("amount")).alias("amount"),
+            F.count_if(F.col("landed_at") != F.col("departure_airport")).alias("breaks"),
+        )
+        .select(
+            "ticket_no",
+            F.size("trip").alias("legs"),
+            F.array_join(F.zip_with(origins, destinations, route_label), ", ").alias("itinerary"),
+            F.element_at("trip", 1)["scheduled_departure"].alias("first_departure"),
+            "amount",
+            F.col("breaks").cast("int"),
+            ((F.size("trip") > 1) & returns).alias("round_trip"),
+        )
     )
 
 
@@ -54,22 +53,19 @@ def origin_destination_demand(spark: SparkSession, source: Source) -> DataFrame:
     ``connecting`` counts the journeys with several legs.
     """
     tables = Tables(spark, source)
-    travel_order = F.struct(*TIMETABLE_ORDER)
+    legs, order = in_travel_order(tables.ticket_flights, tables.flights.dropna(subset=ROUTE))
+    start = F.when(F.col("starts"), F.col("departure_airport"))
+    end = F.when(F.col("ends"), F.col("arrival_airport"))
     return (
-        journey_legs(tables.ticket_flights, tables.flights)
-        .groupBy("ticket_no", "journey")
-        .agg(
-            F.min_by("departure_airport", travel_order).alias("origin"),
-            F.max_by("arrival_airport", travel_order).alias("destination"),
-            F.count("*").alias("legs"),
-            F.sum("amount").alias("amount"),
-        )
+        order.scan(with_journey_ends(legs, order), began=Previous(start), bound=Following(end))
+        .withColumn("origin", F.coalesce(start, "began"))
+        .withColumn("destination", F.coalesce(end, "bound"))
         .groupBy("origin", "destination")
         .agg(
-            F.count("*").alias("journeys"),
-            F.count_if(F.col("legs") > 1).alias("connecting"),
-            F.sum("legs").alias("legs"),
-            money_sum("amount").alias("revenue"),
+            F.count_if("starts").alias("journeys"),
+            F.count_if(F.col("starts") & ~F.col("ends")).alias("connecting"),
+            F.count("*").alias("legs"),
+            money(fare_sum("amount")).alias("revenue"),
         )
     )
 
@@ -84,16 +80,14 @@ def missed_connections(
     """
     tables = Tables(spark, source)
     flights = tables.flights.withColumn("cancelled", F.col("status").eqNullSafe(CANCELLED))
-    legs = without_repeats(tables.ticket_flights.select(*LEG)).join(flights, "flight_id")
-    landing = F.struct("arrival_airport", "scheduled_arrival", "actual_arrival", "cancelled")
+    legs, order = in_travel_order(tables.ticket_flights, flights)
 
     inbound = F.col("inbound")
     cancelled = F.col("cancelled") | inbound["cancelled"]
     too_tight = F.col("actual_departure") < inbound["actual_arrival"] + time_to_change
     return (
-        in_travel_order(legs)
-        .scan(legs, inbound=Previous(landing))
-        .where(connects_from(inbound))
+        order.scan(legs, inbound=Previous(this_leg("actual_arrival", "cancelled")))
+        .where(connects(inbound, this_leg()))
         .groupBy(
             F.col("departure_airport").alias("airport"),
             month_of(inbound["scheduled_arrival"]).alias("month"),

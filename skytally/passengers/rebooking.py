@@ -51,7 +51,7 @@ def _queues(cancelled: DataFrame, legs: DataFrame) -> DataFrame:
     """The stranded legs, each with its ``place`` in the queue of its route."""
     slots = cancelled.select(*ROUTE, *TIMETABLE_ORDER)
     stranded = without_repeats(legs_of(legs, cancelled)).join(slots, "flight_id")
-    queues = OrderedGroups(stranded, ROUTE, [*TIMETABLE_ORDER, "ticket_no"], sample_by=LEG)
+    queues = OrderedGroups.of(stranded, ROUTE, [*TIMETABLE_ORDER, "ticket_no"], sample_by=LEG)
     return queues.scan(stranded, place=RowNumber()).select(*stranded.columns, "place")
 
 
@@ -69,7 +69,7 @@ def _departures_with_room(flights: DataFrame, legs: DataFrame, seats: DataFrame)
             zero_unless(~has_status(CANCELLED), free).alias("free"),
         )
     )
-    routes = OrderedGroups(loads, ROUTE, TIMETABLE_ORDER)
+    routes = OrderedGroups.of(loads, ROUTE, TIMETABLE_ORDER)
     totals = routes.scan(loads, queued=RunningSum("stranded"), offered=RunningSum("free"))
     balance = F.least(F.col("queued") - F.col("offered"), F.lit(0))
     served = F.col("offered") + F.col("lowest_balance")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import money_sum, ratio
+from skytally.functions.amounts import fare_sum, money_sum, ratio
+from skytally.functions.times import month_number, month_of
 from skytally.operators.ordered import GroupSum, OrderedGroups, RunningSum
 from skytally.plans.flights import arrived
-from skytally.plans.legs import LEG, with_passenger, without_repeats
+from skytally.plans.legs import identified, once_by_ticket, with_passenger
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -26,7 +27,7 @@ def passenger_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("people"), F.sum("spend").alias("takings"))
         .withColumn("largest_first", -F.col("spend"))
     )
-    ranked = OrderedGroups(spends, [], ["largest_first"]).scan(
+    ranked = OrderedGroups.of(spends, [], ["largest_first"]).scan(
         spends,
         people_so_far=RunningSum("people"),
         takings_so_far=RunningSum("takings"),
@@ -42,9 +43,29 @@ def passenger_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def passenger_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the passengers who first booked in each month, how many booked again in each later month.
+
+    ``retained`` is their share of that ``cohort``, so it is 1 where ``months_since`` is 0.
+    """
+    tables = Tables(spark, source)
+    # A passenger's months and a cohort's rows are both bounded by the calendar.
+    cohort_size = F.max("passengers").over(Window.partitionBy("cohort"))
+    return (
+        identified(tables.tickets)
+        .join(tables.bookings.dropna(subset="book_date"), "book_ref")
+        .select("passenger_id", month_of("book_date").alias("month"))
+        .distinct()
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("passenger_id")))
+        .groupBy("cohort", (month_number("month") - month_number("cohort")).alias("months_since"))
+        .agg(F.count("*").alias("passengers"))
+        .withColumn("retained", ratio("passengers", cohort_size))
+    )
+
+
 def _profiles(tables: Tables) -> DataFrame:
-    legs = without_repeats(tables.ticket_flights.select(*LEG, "amount"))
-    flown = with_passenger(legs.join(arrived(tables.flights), "flight_id"), tables.tickets)
+    legs = with_passenger(once_by_ticket(tables.ticket_flights), tables.tickets)
+    flown = legs.join(arrived(tables.flights), "flight_id")
     most_visited_first = F.when(
         F.col("arrival_airport").isNotNull(), F.struct(-F.col("legs"), "arrival_airport")
     )
@@ -52,7 +73,7 @@ def _profiles(tables: Tables) -> DataFrame:
         flown.groupBy("passenger_id", "arrival_airport")
         .agg(
             F.count("*").alias("legs"),
-            F.sum("amount").alias("spend"),
+            fare_sum("amount").alias("spend"),
             F.max("scheduled_departure").alias("last_departure"),
         )
         .groupBy("passenger_id")

@@ -17,7 +17,8 @@ from skytally.functions.times import elapsed
 ARRIVED = "Arrived"
 CANCELLED = "Cancelled"
 DEPARTED = "Departed"
-STATUSES = ("Scheduled", "On Time", "Delayed", DEPARTED, ARRIVED, CANCELLED)
+UPCOMING_STATUSES = ("Scheduled", "On Time", "Delayed")
+STATUSES = (*UPCOMING_STATUSES, DEPARTED, ARRIVED, CANCELLED)
 
 HOME_CITY = "Anapa"
 HUB_CITY = "Moscow"

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import elapsed
-from skytally.operators.ordered import OrderedGroups, Previous, RunningSum
+from skytally.operators.copies import drop_copies_in_order
+from skytally.operators.ordered import Following, OrderedGroups, Previous
+from skytally.operators.skew import has_oversized_group
 from skytally.plans.flights import ROUTE, TIMETABLE_ORDER
 from skytally.plans.legs import LEG, without_repeats
 
@@ -16,27 +18,46 @@ from skytally.plans.legs import LEG, without_repeats
 LONGEST_CONNECTION = timedelta(hours=24)
 
 
-def in_travel_order(legs: DataFrame) -> OrderedGroups:
-    """Each ticket's legs, which have been joined to their flights, by scheduled departure."""
-    return OrderedGroups(legs, ["ticket_no"], TIMETABLE_ORDER, sample_by=LEG)
+def in_travel_order(legs: DataFrame, flights: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+    """Each leg once, joined to its flight, and the order of a ticket's legs to scan them in.
 
+    Normally the one sort by ticket also brings copies together. Only if some ticket is oversized
+    are they dropped beforehand, in a shuffle of their own, and that ticket scanned in slices.
+    """
+    ticket = ["ticket_no"]
+    if has_oversized_group(legs, ticket):
+        legs = without_repeats(legs).join(flights, "flight_id")
+        return legs, OrderedGroups.of(legs, ticket, TIMETABLE_ORDER, sample_by=LEG)
+    legs = drop_copies_in_order(legs.join(flights, "flight_id"), ticket, TIMETABLE_ORDER)
+    return legs, OrderedGroups(ticket, TIMETABLE_ORDER)
+
+
+def this_leg(*more: str) -> Column:
+    """The row's route and timetable, and any ``more`` columns, as one struct."""
+    return F.struct(*ROUTE, "scheduled_departure", "scheduled_arrival", *more)
 
-def connects_from(previous: Column) -> Column:
-    """Whether this leg leaves where the ``previous`` one lands, within a day by the timetable."""
-    wait = elapsed(previous["scheduled_arrival"], "scheduled_departure")
-    same_airport = F.col("departure_airport") == previous["arrival_airport"]
+
+def connects(first: Column, second: Column) -> Column:
+    """Whether the second leg leaves where the first lands, within a day by the timetable."""
+    wait = elapsed(first["scheduled_arrival"], second["scheduled_departure"])
+    same_airport = second["departure_airport"] == first["arrival_airport"]
     return same_airport & wait.between(timedelta(0), LONGEST_CONNECTION)
 
 
-def journey_legs(legs: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each leg with a known route, once, with its flight and its ``journey`` within the ticket.
+def with_journey_ends(legs: DataFrame, order: OrderedGroups) -> DataFrame:
+    """Add whether each leg ``starts`` a journey and whether it ``ends`` one.
 
     A leg continues a journey if it connects from the leg before and does not fly straight back.
     """
-    routed = flights.dropna(subset=ROUTE)
-    legs = without_repeats(legs.select(*LEG, "amount")).join(routed, "flight_id")
-    tickets = in_travel_order(legs)
-    linked = tickets.scan(legs, previous=Previous(F.struct(*ROUTE, "scheduled_arrival")))
-    flies_back = F.col("arrival_airport") == F.col("previous.departure_airport")
-    continues = connects_from(F.col("previous")) & ~flies_back
-    return tickets.scan(linked, journey=RunningSum(F.when(continues, 0).otherwise(1)))
+
+    def breaks_between(first: Column, second: Column) -> Column:
+        flies_back = second["arrival_airport"] == first["departure_airport"]
+        return F.coalesce(~connects(first, second) | flies_back, F.lit(True))
+
+    leg = this_leg()
+    return order.scan(legs, previous=Previous(leg), following=Following(leg)).withColumns(
+        {
+            "starts": breaks_between(F.col("previous"), leg),
+            "ends": breaks_between(leg, F.col("following")),
+        }
+    )

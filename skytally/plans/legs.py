@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.amounts import fare_mean, fare_sum, money, ratio, zero_unless
 from skytally.functions.times import day_of
+from skytally.operators.copies import drop_copies_in_order
 from skytally.operators.joins import broadcast_if_small, flag_matches
+from skytally.operators.skew import has_oversized_group
 from skytally.plans.fleet import REPORTED_CLASSES, in_class
 
 # The number comes first because sorting and hashing by it is cheapest.
@@ -28,6 +30,17 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(LEG))
 
 
+def once_by_ticket(rows: DataFrame) -> DataFrame:
+    """The same rows as :func:`without_repeats`, for when a join to tickets comes next.
+
+    Unless some ticket is oversized, the repeats go in that join's own shuffle and sort, which saves
+    moving the largest table a second time.
+    """
+    if has_oversized_group(rows, ["ticket_no"]):
+        return without_repeats(rows)
+    return drop_copies_in_order(rows, ["ticket_no"], ["flight_id"])
+
+
 def legs_of(legs: DataFrame, few_flights: DataFrame) -> DataFrame:
     """The legs of a narrow choice of flights, picked out in the file scan if a count allows it."""
     return legs.join(broadcast_if_small(few_flights.select("flight_id")), "flight_id", "left_semi")

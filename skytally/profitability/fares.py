@@ -13,7 +13,13 @@ from skytally.functions.times import in_months
 from skytally.operators.joins import join_matching_nulls
 from skytally.operators.quantiles import cumulate, quantile
 from skytally.plans.flights import ROUTE, arrived, operated, with_airport
-from skytally.plans.legs import booking_dates, lead_days, sales_per_cabin, without_repeats
+from skytally.plans.legs import (
+    booking_dates,
+    lead_days,
+    once_by_ticket,
+    sales_per_cabin,
+    without_repeats,
+)
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -66,12 +72,13 @@ def booking_lead_curve(spark: SparkSession, source: Source) -> DataFrame:
     legs of completed flights with a dated booking, each once.
     """
     tables = Tables(spark, source)
-    legs = without_repeats(tables.ticket_flights).join(arrived(tables.flights), "flight_id")
     # A curve has one row per day of lead time, so the calendar bounds these windows.
     curve = Window.partitionBy("winter", "fare_conditions")
     booked_so_far = F.sum("legs").over(curve.orderBy(F.desc("lead_days")))
     return (
-        legs.join(booking_dates(tables.tickets, tables.bookings), "ticket_no")
+        once_by_ticket(tables.ticket_flights)
+        .join(booking_dates(tables.tickets, tables.bookings), "ticket_no")
+        .join(arrived(tables.flights), "flight_id")
         .groupBy(
             in_months("scheduled_departure").alias("winter"),
             "fare_conditions",

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.amounts import money_sum, ratio
-from skytally.functions.times import WINTER_MONTHS, in_months, month_of
+from skytally.functions.times import WINTER_MONTHS, in_months, month_number, month_of
 from skytally.operators.ranking import top_per_group
+from skytally.plans.fleet import seats_per_type
 from skytally.plans.flights import ROUTE, arrived, measured
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
 from skytally.plans.legs import with_sales
@@ -28,11 +29,7 @@ def route_monthly_margin(
     ``loss_flights`` counts the flights whose revenue did not cover their fuel.
     """
     # A route has one row per month here, so the calendar bounds this window.
-    twelve_months_back = (
-        Window.partitionBy(*ROUTE)
-        .orderBy(F.year("month") * 12 + F.month("month"))
-        .rangeBetween(-12, -12)
-    )
+    year_before = Window.partitionBy(*ROUTE).orderBy(month_number("month")).rangeBetween(-12, -12)
     return (
         _costed_flights(Tables(spark, source), fuel)
         .groupBy(*ROUTE, month_of("scheduled_departure").alias("month"))
@@ -43,7 +40,7 @@ def route_monthly_margin(
             F.sum("fuel_cost").alias("fuel_cost"),
         )
         .withColumn("margin", F.col("revenue") - F.col("fuel_cost"))
-        .withColumn("margin_year_before", F.first("margin").over(twelve_months_back))
+        .withColumn("margin_year_before", F.first("margin").over(year_before))
     )
 
 
@@ -109,6 +106,30 @@ def fuel_price_scenarios(
     )
 
 
+def break_even_loads(
+    spark: SparkSession, source: Source, *, fuel: FuelModel = STANDARD_FUEL
+) -> DataFrame:
+    """The share of seats that each route, type and season must sell to pay for its fuel.
+
+    ``break_even_load`` assumes the mean fare achieved, and is null where nothing was earned. Above
+    ``load_factor`` the route loses money; above 1, not even full aircraft would save it.
+    """
+    tables = Tables(spark, source)
+    load_factor = ratio(F.sum("sold"), F.sum("seats"))
+    revenue = F.sum("revenue")
+    break_even = F.when(revenue > 0, load_factor * ratio(F.sum("fuel_cost"), revenue))
+    return (
+        _costed_flights(tables, fuel)
+        .join(seats_per_type(tables.seats), "aircraft_code")
+        .groupBy(*ROUTE, "aircraft_code", in_months("scheduled_departure").alias("winter"))
+        .agg(
+            F.count("*").alias("flights"),
+            load_factor.alias("load_factor"),
+            break_even.alias("break_even_load"),
+        )
+    )
+
+
 def _costed_flights(tables: Tables, fuel: FuelModel) -> DataFrame:
     flights = measured(arrived(tables.flights).where(fuel.is_known()), tables.airports)
     return with_sales(flights.withColumn("fuel_cost", fuel.cost()), tables.ticket_flights)

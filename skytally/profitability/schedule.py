@@ -18,13 +18,14 @@ from skytally.plans.fleet import BUSINESS, in_class, seats_per_type
 from skytally.plans.flights import (
     CITY_PAIR,
     HOME_CITY,
+    ROUTE,
     TIMETABLE_ORDER,
     leaving,
     measured,
     operated,
 )
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
-from skytally.plans.journeys import journey_legs
+from skytally.plans.journeys import in_travel_order, with_journey_ends
 from skytally.plans.legs import legs_of, without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
@@ -133,10 +134,12 @@ def _journey_revenue(own_legs: DataFrame, tables: Tables) -> DataFrame:
     """Per flight, what its passengers paid for the whole journeys that it is part of."""
     travellers = broadcast_if_small(own_legs.select("ticket_no"))
     their_legs = tables.ticket_flights.join(travellers, "ticket_no", "left_semi")
-    journey = ["ticket_no", "journey"]
-    legs = materialize(
-        journey_legs(their_legs, tables.flights).select(*journey, "flight_id", "amount")
+    legs, order = in_travel_order(materialize(their_legs), tables.flights.dropna(subset=ROUTE))
+    numbered = order.scan(
+        with_journey_ends(legs, order), journey=RunningSum(F.col("starts").cast("int"))
     )
+    journey = ["ticket_no", "journey"]
+    legs = materialize(numbered.select(*journey, "flight_id", "amount"))
     fares = materialize(legs.groupBy(*journey).agg(F.sum("amount").alias("fare")))
     per_flight = legs.join(fares, journey).groupBy("flight_id")
     return per_flight.agg(F.sum("fare").alias("journey_revenue"))
@@ -167,7 +170,7 @@ def _moves(doubtful: DataFrame, certain: DataFrame, assume: Assumptions) -> Data
     )
     seats_left = F.col("next.free") - (F.col("asked") - F.col("willing"))
     return (
-        OrderedGroups(paired, ["moved_to"], TIMETABLE_ORDER)
+        OrderedGroups.of(paired, ["moved_to"], TIMETABLE_ORDER)
         .scan(paired, asked=RunningSum("willing"))
         .withColumn("moved", F.least("willing", F.greatest(seats_left, F.lit(0))))
     )

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import money
+from skytally.functions.amounts import fare_sum, money
+from skytally.functions.times import HOUR, SECOND, day_of, elapsed, whole
 from skytally.operators.joins import flag_matches, union_all
-from skytally.operators.ordered import GroupSum, OrderedGroups
-from skytally.plans.legs import LEG, without_repeats
+from skytally.operators.ordered import Following, GroupSum, OrderedGroups
+from skytally.plans.flights import TIMETABLE_ORDER, operated
+from skytally.plans.legs import LEG, once_by_ticket, with_passenger, without_repeats
+from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
 
@@ -82,10 +85,10 @@ def booking_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     owners = tables.tickets.select("ticket_no", "book_ref").dropna()
     sold = (
-        without_repeats(tables.ticket_flights.select(*LEG, "amount"))
+        once_by_ticket(tables.ticket_flights)
         .join(owners, "ticket_no")
         .groupBy("book_ref")
-        .agg(F.count("*").alias("legs"), F.sum("amount").alias("legs_amount"))
+        .agg(F.count("*").alias("legs"), fare_sum("amount").alias("legs_amount"))
     )
     finding = (
         F.when(F.col("stored").isNull(), "no_booking")
@@ -121,7 +124,7 @@ def seat_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("sold", F.lit(True))
     seats = tables.seats.withColumnRenamed("fare_conditions", "seat_class")
 
-    same_seat = OrderedGroups(passes, ["flight_id", "seat_no"], ["ticket_no"], sample_by=LEG)
+    same_seat = OrderedGroups.of(passes, ["flight_id", "seat_no"], ["ticket_no"], sample_by=LEG)
     problem = (
         F.when(F.col("seat_no").isNull(), "no_seat")
         .when(F.col("on_aircraft").isNull(), "not_on_aircraft")
@@ -137,3 +140,43 @@ def seat_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
         .select("ticket_no", "flight_id", "seat_no", "seat_class", "paid_class", "problem")
         .dropna(subset="problem")
     )
+
+
+def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """The legs whose passenger is booked on another flight that leaves before this one lands.
+
+    One of the two seats will fly empty, or the document number is not a person's. Cancelled flights
+    do not count. Comparing each leg with the passenger's next one finds every such leg.
+    """
+    tables = Tables(spark, source)
+    legs = materialize(
+        with_passenger(once_by_ticket(tables.ticket_flights), tables.tickets)
+        .join(operated(tables.flights), "flight_id")
+        .select("passenger_id", *LEG, "scheduled_departure", "scheduled_arrival")
+    )
+    return (
+        OrderedGroups.of(legs, ["passenger_id"], [*TIMETABLE_ORDER, "ticket_no"])
+        .scan(legs, other=Following(F.struct(*LEG, "scheduled_departure")))
+        .where(F.col("other.scheduled_departure") < F.col("scheduled_arrival"))
+        .select("passenger_id", *LEG, *(F.col(f"other.{key}").alias(f"other_{key}") for key in LEG))
+    )
+
+
+def update_feed_health(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day received, the change feed's messages, extra copies and delays in delivery.
+
+    ``stale`` counts the messages that came over an hour after the change they report.
+    """
+    lag = elapsed("updated_at", "received_at")
+    return (
+        Tables(spark, source)
+        .flight_updates.groupBy("update_id", "updated_at", "received_at")
+        .agg(F.count("*").alias("copies"))
+        .groupBy(day_of("received_at").alias("day"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.count_if(lag > HOUR).alias("stale"),
+            F.max(whole(SECOND, lag)).alias("max_lag_seconds"),
+        )
+    )

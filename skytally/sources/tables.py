@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.sources.filesystem import SharedPath
-from skytally.sources.schemas import SCHEMAS, check_schema
+from skytally.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, check_schema
 
 # Text formats carry no types: a value that does not parse stops the job instead of becoming null.
 TEXT_FORMAT_OPTIONS = {
@@ -118,6 +118,11 @@ class Tables:
             raise ValueError(f"{table} must be a streaming DataFrame")
         return self.read(table)
 
+    def register_views(self, *tables: str) -> None:
+        """Make these tables, by default the snapshot's eight, available to ``spark.sql``."""
+        for table in tables or SNAPSHOT_TABLES:
+            self.read(table).createOrReplaceTempView(table)
+
     def check(self, table: str) -> None:
         """Raise ``SchemaError`` unless the stored table has its declared columns and types."""
         if isinstance(self._source, Folder):

@@ -48,8 +48,9 @@ def onward_connections(
         raise ValueError("the shortest wait exceeds the longest")
     flights = operated(Tables(spark, source).flights).dropna(subset=ROUTE)
     events = _airport_events(flights, shortest_wait, longest_wait)
-    routes = OrderedGroups(events, ["airport", "far_end"], ["at", "kind"])
-    airports = OrderedGroups(events, ["airport"], ["at", "kind", "first_id"], sample_by=_EVENT_KEY)
+    moment = ["at", "kind"]
+    routes = OrderedGroups.of(events, ["airport", "far_end"], moment)
+    airports = OrderedGroups.of(events, ["airport"], [*moment, "first_id"], sample_by=_EVENT_KEY)
 
     events = routes.scan(events, open_to_far_end=RunningSum("change"))
     if airports.is_sliced:

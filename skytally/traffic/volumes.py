@@ -124,7 +124,7 @@ def daily_peak_airborne(spark: SparkSession, source: Source) -> DataFrame:
     )
     highest_then_earliest = F.min(F.struct((-F.col("airborne")).alias("rank"), "at"))
     return (
-        OrderedGroups(instants, ["day"], ["at"])
+        OrderedGroups.of(instants, ["day"], ["at"])
         .scan(instants, airborne=RunningSum("change"))
         .where(F.col("airborne") > 0)
         .groupBy("day")

@@ -35,7 +35,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     """
     state = F.when(F.col("is_deleted"), DELETED).otherwise(F.col("status")).alias("state")
     states = updates.select("flight_id", *UPDATE_ORDER, state).distinct()
-    timelines = OrderedGroups(states, ["flight_id"], UPDATE_ORDER)
+    timelines = OrderedGroups.of(states, ["flight_id"], UPDATE_ORDER)
 
     update = F.struct("state", "updated_at")
     linked = timelines.scan(states, earlier=Previous(update), later=Following(update))

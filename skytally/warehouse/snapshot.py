@@ -15,12 +15,17 @@ from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
 
 
-def load_snapshot(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def load_snapshot(
+    spark: SparkSession, source: Source, *, target: str | None = None, by_flight: bool = False
+) -> DataFrame:
     """Copy an export's eight tables into a checked working copy, and describe each column of it.
 
     A missing or mistyped column stops the job before anything is written. Tables already copied
     from the same files are skipped, so a job that was stopped finishes the rest when run again.
     Pass :func:`working_copy` as the source of other jobs.
+
+    ``by_flight`` stores each flight's rows together. That costs one shuffle now; afterwards every
+    job that totals legs per flight shuffles one row per flight instead of nearly one per leg.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "load_snapshot")
@@ -28,7 +33,10 @@ def load_snapshot(spark: SparkSession, source: Source, *, target: str | None = N
     def copy(name: str) -> None:
         stored, origin = StoredTable(spark, f"{folder}/{name}"), tables.fingerprint(name)
         if origin is None or stored.current.notes.get("origin") != origin:
-            stored.replace(tables.read(name), origin=origin)
+            rows = tables.read(name)
+            if by_flight and "flight_id" in rows.columns:
+                rows = rows.hint("rebalance", "flight_id").sortWithinPartitions("flight_id")
+            stored.replace(rows, origin=origin)
 
     run_together(spark, *(partial(tables.check, name) for name in SNAPSHOT_TABLES))
     run_together(spark, *(partial(copy, name) for name in SNAPSHOT_TABLES))

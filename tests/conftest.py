@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from skytally.operators.ordered import SLICE_ROWS_SETTING
+from skytally.operators.skew import SLICE_ROWS_SETTING
 from skytally.session import build_session
 from tests.airlines import messy_airline, small_airline, write_tables
 from tests.support import session_settings

@@ -4,13 +4,45 @@ from __future__ import annotations
 
 import math
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from skytally.sources.filesystem import SharedPath
 from skytally.sources.schemas import SCHEMAS
+from skytally.sources.stored import StoredTable
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_commit(table: str):
+    """A context in which a job dies once it has written, but not committed, rows for ``table``."""
+    create_text = SharedPath.create_text
+
+    def create_or_stop(path: SharedPath, text: str) -> None:
+        if f"/{table}/commits/" in str(path):
+            raise Stopped(table)
+        create_text(path, text)
+
+    return mock.patch.object(SharedPath, "create_text", create_or_stop)
+
+
+def stored(spark, path) -> DataFrame:
+    return StoredTable(spark, path).read()
+
+
+def frame(spark, rows: list[tuple], columns: str) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:
@@ -69,10 +101,15 @@ def physical_plan(result: DataFrame) -> str:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 100)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance * 100)
     return got == wanted
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [(is_null, type(v) is str, str(v)) for is_null, v in exact if not is_null], repr(row)
+def _sort_key(row: tuple) -> list[tuple[str, object]]:
+    """Exact values come first, so that the noise in doubles does not decide the order."""
+    exact_first = sorted(row, key=lambda value: isinstance(value, float))
+    return [
+        ("", value) if isinstance(value, (int, float, Decimal)) else (repr(value), 0)
+        for value in exact_first
+    ]

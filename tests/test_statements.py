@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from skytally.jobs import all_jobs
 from skytally.statements import statement_of
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql, physical_plan, session_settings
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 each_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
@@ -14,7 +16,9 @@ each_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
 
 @each_job
 def test_on_the_sample_export(spark, sample, job):
-    assert_matches_sql(job(spark, sample), statement_of(job), sample)
+    result = job(spark, sample)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, statement_of(job), sample)
 
 
 @each_job
