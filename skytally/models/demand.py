@@ -69,7 +69,7 @@ def learn_no_shows(legs: DataFrame) -> Model:
         },
         numbers=bent_line("lead", F.col("lead_days"), (0, 30, 60, 120, 240)),
     )
-    return fit_chance(legs, features, F.col("no_show"), ridge=2)
+    return fit_chance(legs, features, F.col("no_show"), ridge=30)
 
 
 def forecast_flight_sales(

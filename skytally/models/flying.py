@@ -90,7 +90,7 @@ def learn_lateness(flights: DataFrame) -> Model:
             **bent_line("hour", F.hour("scheduled_departure"), (0, 12, 23)),
         },
     )
-    return fit_chance(flights, features, F.col("late"), ridge=5)
+    return fit_chance(flights, features, F.col("late"), ridge=30)
 
 
 def _timed_flights(tables: Tables) -> DataFrame:

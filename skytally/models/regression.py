@@ -1,38 +1,26 @@
 """Linear and logistic regression on named features, with Spark ML.
 
-Categories are hashed, so a missing or unseen one needs no special care: it has no effect.
-Examples with equal features are merged into one weighted row before training, so the optimiser's
-many passes run over the distinct feature combinations and not over every leg.
+Categories are hashed, so a missing or unseen one needs no special care. Examples with equal
+features are merged into one weighted row before training, so the solver's passes run over the
+distinct feature combinations and not over every leg.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import ColumnOrName, as_column
 from skytally.sources.scratch import staged
 
-HASH_BUCKETS = 2**13
-
-_LEARNER_OPTIONS = {
-    "featuresCol": "_features",
-    "labelCol": "_label",
-    "weightCol": "count",
-    "predictionCol": "_prediction",
-    "standardization": False,
-    "maxIter": 50,
-    "tol": 1e-4,
-}
+# Few enough for the normal equations, which need a handful of passes where gradients need dozens.
+HASH_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -61,53 +49,62 @@ class Features:
             texts = [f"_category_{name}" for name in self.categories]
             hasher = FeatureHasher(inputCols=texts, outputCol="_hashed", numFeatures=HASH_BUCKETS)
             rows, inputs = hasher.transform(rows), [*inputs, "_hashed"]
-        assembled = VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
-        # The assembler names every bucket in the column's metadata, which only slows planning.
-        return assembled.withMetadata("_features", {})
+        return VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model. Without a ``transformer``, there was nothing to learn and it is constant."""
+    """A fitted model, or a constant where the examples left nothing to learn."""
 
     features: Features
-    output: Column
-    transformer: Transformer | None = None
+    fitted: GeneralizedLinearRegressionModel | float
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``."""
-        if self.transformer is None:
-            return rows.withColumn(name, self.output)
+        if isinstance(self.fitted, float):
+            return rows.withColumn(name, F.lit(self.fitted))
         described = self.features.with_vector(rows.withColumns(self.features.columns))
-        return self.transformer.transform(described).select(*rows.columns, self.output.alias(name))
+        prediction = F.col("_prediction").alias(name)
+        return self.fitted.transform(described).select(*rows.columns, prediction)
 
 
 def fit_chance(examples: DataFrame, features: Features, outcome: Column, ridge: float) -> Model:
     """Learn the probability of a boolean outcome; without examples, it is one half.
 
-    ``ridge`` pulls each effect toward zero with a fixed force, which rare categories yield to.
+    ``ridge`` is the number of examples at which a category gets half of the effect it shows.
     """
-    described = examples.withColumns({**features.columns, "_label": outcome.cast("double")})
-    cells = described.groupBy(*features.columns, "_label").count()
-    learner = LogisticRegression(probabilityCol="_chances", **_LEARNER_OPTIONS)
-    return _fit(learner, cells, Model(features, vector_to_array("_chances")[1]), ridge, 0.5)
+    return _fit(examples, features, outcome.cast("int"), ridge, family="binomial", prior=0.5)
 
 
 def fit_mean(examples: DataFrame, features: Features, outcome: Column, ridge: float) -> Model:
     """Learn a numeric outcome by least squares; without examples, it is zero."""
+    return _fit(examples, features, outcome, ridge, family="gaussian", prior=0.0)
+
+
+def _fit(
+    examples: DataFrame,
+    features: Features,
+    outcome: Column,
+    ridge: float,
+    family: str,
+    prior: float,
+) -> Model:
     cells = (
         examples.withColumns(features.columns)
         .groupBy(*features.columns)
-        .agg(F.avg(outcome).alias("_label"), F.count("*").alias("count"))
+        .agg(F.avg(outcome).alias("_label"), F.count("*").alias("_examples"))
     )
-    learner = LinearRegression(**_LEARNER_OPTIONS)
-    return _fit(learner, cells, Model(features, F.col("_prediction")), ridge, 0.0)
-
-
-def _fit(learner: Estimator, cells: DataFrame, model: Model, ridge: float, prior: float) -> Model:
-    with staged(cells.sparkSession, cells) as stored:
-        size, lowest, highest = stored.agg(F.sum("count"), F.min("_label"), F.max("_label")).first()
-        if lowest == highest:
-            return replace(model, output=F.lit(lowest if size else prior))
-        fitted = learner.setRegParam(ridge / size).fit(model.features.with_vector(stored))
-    return replace(model, transformer=fitted)
+    with staged(examples.sparkSession, cells) as stored:
+        size, low, high = stored.agg(F.sum("_examples"), F.min("_label"), F.max("_label")).first()
+        if low == high:
+            return Model(features, low if size else prior)
+        learner = GeneralizedLinearRegression(
+            family=family,
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="_examples",
+            predictionCol="_prediction",
+            regParam=ridge / size,
+            tol=0.01,
+        )
+        return Model(features, learner.fit(features.with_vector(stored)))

@@ -42,11 +42,13 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     # Score that runs into a dead end is let go. Spreading it evenly would only scale all scores
     # alike, which the final division does as well.
-    scores = nodes.select("node", F.lit(1.0).alias(_after(0)))
+    scores = nodes.select("node", F.array(F.lit(1.0)).alias("history"))
+    extended_history = _extended_history(damping)
     guaranteed_change, extrapolating = math.inf, True
     while True:
-        for step in range(STEPS_PER_CHECKPOINT):
-            scores = _step(scores, flows, step, damping)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            received = scores.join(flows, "node").groupBy(F.col("destination").alias("node"))
+            scores = received.agg(extended_history)
         scores = checkpoint(scores)
         total, change, products = _progress(scores)
         if not total or change <= tolerance * total:
@@ -54,15 +56,16 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         # Plain steps always converge at this rate; jumps are given up if they ever do worse.
         extrapolating = extrapolating and change <= guaranteed_change
         guaranteed_change = change * damping**STEPS_PER_CHECKPOINT
-        restart = _best_blend(products) if extrapolating else F.col(_after(STEPS_PER_CHECKPOINT))
-        scores = scores.select("node", restart.alias(_after(0)))
+        restart = _best_blend(products) if extrapolating else _latest()
+        scores = scores.select("node", F.array(restart).alias("history"))
 
-    score = (F.col(_after(STEPS_PER_CHECKPOINT)) / (total or 1.0)).alias("score")
+    score = (_latest() / (total or 1.0)).alias("score")
     return nodes.join(scores, "node").select("node", "weight_out", score)
 
 
-def _after(steps: int) -> str:
-    return f"score_{steps}"
+def _latest() -> Column:
+    """A node's current score: the last in its ``history`` since the last checkpoint."""
+    return F.element_at("history", -1)
 
 
 def _flows(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -78,22 +81,19 @@ def _flows(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _step(scores: DataFrame, flows: DataFrame, step: int, damping: float) -> DataFrame:
-    kept = (f"max(if(share IS NULL, {_after(s)}, NULL)) AS {_after(s)}" for s in range(step + 1))
-    received = F.expr(f"coalesce(sum({_after(step)} * share), 0)")
-    return (
-        scores.join(flows, "node")
-        .groupBy(F.col("destination").alias("node"))
-        .agg(*map(F.expr, kept), (1 - damping + damping * received).alias(_after(step + 1)))
-    )
+def _extended_history(damping: float) -> Column:
+    """Aggregate over the flows into a node: its history with one more score."""
+    own_history = F.max(F.when(F.isnull("share"), F.col("history")))
+    inflow = F.coalesce(F.sum(_latest() * F.col("share")), F.lit(0.0))
+    return F.concat(own_history, F.array(1 - damping + damping * inflow)).alias("history")
 
 
 def _progress(scores: DataFrame) -> tuple[float | None, float | None, np.ndarray]:
     """The sum of the scores, the last step's total change, and the changes' inner products."""
-    changes = [f"({_after(s + 1)} - {_after(s)})" for s in range(STEPS_PER_CHECKPOINT)]
+    changes = [f"(history[{step + 1}] - history[{step}])" for step in range(STEPS_PER_CHECKPOINT)]
     pairs = list(combinations_with_replacement(range(STEPS_PER_CHECKPOINT), 2))
     total, change, *sums = scores.selectExpr(
-        f"sum({_after(STEPS_PER_CHECKPOINT)})",
+        f"sum(history[{STEPS_PER_CHECKPOINT}])",
         f"sum(abs({changes[-1]}))",
         *(f"sum({changes[i]} * {changes[j]})" for i, j in pairs),
     ).first()
@@ -104,7 +104,9 @@ def _progress(scores: DataFrame) -> tuple[float | None, float | None, np.ndarray
 
 
 def _best_blend(products: np.ndarray) -> Column:
+    """The weighted mean of the recent scores whose weights make their changes smallest."""
     steadied = products / np.trace(products) + 1e-14 * np.eye(len(products))
     weights = np.linalg.solve(steadied, np.ones(len(products)))
     weights /= weights.sum()
-    return sum(float(weight) * F.col(_after(s + 1)) for s, weight in enumerate(weights))
+    history = F.col("history")
+    return sum(history[step] * float(weight) for step, weight in enumerate(weights, start=1))

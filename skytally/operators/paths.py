@@ -42,14 +42,11 @@ def shortest_paths(links: DataFrame, origins: DataFrame | None = None) -> DataFr
     ``origin`` and limits where paths start; by default they start everywhere.
     """
     links = checkpoint(links.where(F.col("origin") != F.col("destination")))
-    onward = links.select("origin", "destination", "length").toDF("via", "onward_to", "step")
+    onward = links.select("origin", "destination", "length").toDF("destination", "beyond", "step")
 
     def extend(paths: DataFrame) -> DataFrame:
-        return (
-            paths.join(onward, F.col("destination") == F.col("via"))
-            .where(F.col("onward_to") != F.col("origin"))
-            .withColumns({"destination": "onward_to", "length": F.col("length") + F.col("step")})
-        )
+        longer = paths.join(onward, "destination").where("beyond != origin")
+        return longer.selectExpr("origin", "beyond AS destination", "length + step AS length")
 
     start = links if origins is None else links.join(origins, "origin", "left_semi")
     return cheapest_labels(start, extend, ["origin", "destination"], "length")

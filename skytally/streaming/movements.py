@@ -26,35 +26,46 @@ def stream_status_board(
 ) -> DataFrame:
     """Keep each airport's number of flights per status, and the first one's departure, current.
 
-    Starting from the snapshot, every batch of changes is merged into the table ``current_flights``,
-    from which the table ``status_board`` is brought up to date.
+    Starting from the snapshot, every batch of changes is merged into the table ``current_flights``.
+    The table ``status_board`` holds the figures by month of departure, and only the months that a
+    batch has changed are counted again. The result adds the months up.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "stream_status_board")
     flights = CurrentFlights(spark, folder)
     board = StoredTable(spark, f"{folder}/status_board")
 
-    def post_board() -> None:
-        if board.current.notes.get("flights_version") != flights.table.current.version:
-            counts = flights.read().groupBy("departure_airport", "status")
-            board.replace(
-                counts.agg(
-                    F.count("*").alias("flights"),
-                    F.min("scheduled_departure").alias("first_departure"),
-                ),
-                flights_version=flights.table.current.version,
-            )
-
     def take_in(updates: DataFrame, _batch: int) -> None:
         flights.merge(updates, tables.flights)
-        post_board()
+        _recount(board, flights)
 
     writer = tables.stream("flight_updates", pace.read_options()).writeStream.foreachBatch(take_in)
     run_streams(spark, folder, pace, {"status_board": writer})
-    if not board.exists():
+    if not flights.table.exists():
         flights.start_from(tables.flights)
-        post_board()
-    return board.read()
+    _recount(board, flights)
+    return (
+        board.read()
+        .groupBy("departure_airport", "status")
+        .agg(F.sum("flights").alias("flights"), F.min("first_departure").alias("first_departure"))
+    )
+
+
+def _recount(board: StoredTable, flights: CurrentFlights) -> None:
+    """Catch the board up with the flights, from whichever of their versions it last showed."""
+    shown, version = board.current.notes.get("flights_version", 0), flights.table.current.version
+    if shown == version:
+        return
+    months = flights.table.partitions_changed_since(shown)
+    figures = (
+        flights.read(months)
+        .groupBy("departure_airport", "status", "month")
+        .agg(F.count("*").alias("flights"), F.min("scheduled_departure").alias("first_departure"))
+    )
+    if board.exists():
+        unchanged = board.read().where(~F.col("month").cast("string").isin(months))
+        figures = figures.unionByName(unchanged)
+    board.replace(figures, flights_version=version)
 
 
 def stream_departure_delays(
@@ -123,7 +134,7 @@ def stream_completed_flights(
     pairings = UpsertTable(spark, f"{folder}/completed_flights", ["flight_id"])
 
     def take_in(batch: DataFrame, _batch: int) -> None:
-        with staged(spark, batch) as updates:
+        with staged(spark, batch.distinct()) as updates:
             clock = _latest_time(updates, log.current.notes.get("clock"))
             if clock is None:
                 return
@@ -135,16 +146,15 @@ def stream_completed_flights(
             paired = _pair(log.read().join(mentioned, "flight_id", "left_semi"), longest_flight)
             is_overdue = elapsed("departed_at", instant(clock)) > longest_flight
             if pairings.table.exists():
-                expired = pairings.read().where((F.col("state") == "airborne") & is_overdue)
+                expired = pairings.read_where((F.col("state") == "airborne") & is_overdue)
                 paired = paired.unionByName(
                     expired.drop("state").join(mentioned, "flight_id", "left_anti")
                 )
             pairings.upsert(paired.withColumn("state", _state(is_overdue)))
 
-    updates = Tables(spark, source).stream("flight_updates", pace.read_options())
-    updates = updates.where(~F.col("is_deleted")).select("flight_id", "status", "updated_at")
-    writer = updates.writeStream.foreachBatch(lambda rows, batch: take_in(rows.distinct(), batch))
-    run_streams(spark, folder, pace, {"completed_flights": writer})
+    feed = Tables(spark, source).stream("flight_updates", pace.read_options())
+    feed = feed.where(~F.col("is_deleted")).select("flight_id", "status", "updated_at")
+    run_streams(spark, folder, pace, {"completed_flights": feed.writeStream.foreachBatch(take_in)})
     return pairings.read(PAIRING_SCHEMA)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from skytally.operators.joins import broadcast_if_small, join_matching_nulls
 from skytally.operators.ranking import top_per_group
 from skytally.sources.stored import COMPACT_ABOVE_FOLDERS, StoredTable
 
@@ -53,5 +54,12 @@ class UpsertTable:
             rows = self._latest(rows)
         return rows.drop("_version")
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a rare condition, without sorting out all other keys."""
+        rows = self.table.read()
+        candidates = broadcast_if_small(rows.where(condition).select(self._key))
+        versions = join_matching_nulls(rows, candidates, self._key, "left_semi")
+        return self._latest(versions).where(condition).drop("_version")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self._key, [F.desc("_version")], 1).drop("position")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def merge_flight_updates(
     tables = Tables(spark, source)
     flights = CurrentFlights(spark, output_folder(spark, target, "merge_flight_updates"))
     flights.merge(tables.flight_updates, tables.flights)
-    return flights.read()
+    return flights.read().drop("month")
 
 
 class CurrentFlights:
@@ -56,15 +58,15 @@ class CurrentFlights:
                 changed = flag_matches(newest, known, "in_snapshot")
                 self.table.replace(untouched.unionByName(changed))
 
-    def read(self) -> DataFrame:
-        """The flights that exist now, with how each has changed since the snapshot."""
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The flights that exist now, with their ``month`` and ``change`` since the snapshot."""
         change = (
             F.when(F.col("update_id").isNull(), "kept")
             .when(F.col("in_snapshot"), "updated")
             .otherwise("inserted")
         )
-        existing = self.table.read().where(~F.col("is_deleted"))
-        return existing.select("flight_id", *FLIGHT_DETAILS, change.alias("change"))
+        existing = self.table.read(months).where(~F.col("is_deleted"))
+        return existing.select("flight_id", *FLIGHT_DETAILS, change.alias("change"), "month")
 
     def _rewrite_changed_months(self, newest: DataFrame) -> None:
         """Only the months that a changed flight leaves or enters are written again."""

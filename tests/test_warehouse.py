@@ -58,7 +58,7 @@ def test_a_stopped_load_copies_only_what_is_left_or_has_changed(spark, export, t
     profile = load_snapshot(spark, source, target=tmp_path)
     sizes = dict(rows_of(profile.select("table_name", "n_rows")))
     assert (sizes["flights"], sizes["ticket_flights"], sizes["bookings"]) == (6, 9, 0)
-    versions = {name: StoredTable(spark, tmp_path / name).current.version for name in SNAPSHOT_TABLES}
+    versions = {path.name: StoredTable(spark, path).current.version for path in tmp_path.iterdir()}
     assert versions == dict.fromkeys(SNAPSHOT_TABLES, 1) | {"ticket_flights": 2}
 
 
