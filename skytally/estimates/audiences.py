@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import day_of
 from skytally.plans.flights import ROUTE, operated
-from skytally.plans.legs import once_by_ticket, with_passenger
+from skytally.plans.legs import once_by_ticket, with_copies, with_passenger
 from skytally.sources.scratch import output_folder
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
@@ -26,10 +26,10 @@ def approx_route_passengers(spark: SparkSession, source: Source) -> DataFrame:
     """Each route's legs ``sold`` per year, and about how many different ``passengers`` that is."""
     tables = Tables(spark, source)
     return (
-        with_passenger(tables.ticket_flights, tables.tickets)
+        with_passenger(with_copies(tables.ticket_flights), tables.tickets)
         .join(operated(tables.flights), "flight_id")
         .groupBy(*ROUTE, F.year("scheduled_departure").alias("year"))
-        .agg(F.count("*").alias("sold"), F.hll_sketch_estimate(_people()).alias("passengers"))
+        .agg(F.sum("copies").alias("sold"), F.hll_sketch_estimate(_people()).alias("passengers"))
     )
 
 

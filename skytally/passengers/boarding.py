@@ -28,7 +28,7 @@ def flight_manifests(
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "flight_manifests")
-    manifests = StoredTable(spark, f"{folder}/manifests", partition_by="month")
+    manifests = StoredTable(spark, f"{folder}/manifests", partition_by="month", sort_by=LEG)
 
     legs = without_repeats(tables.ticket_flights.select(*LEG, "fare_conditions"))
     passes = without_repeats(tables.boarding_passes).withColumn("has_pass", F.lit(True))
@@ -85,7 +85,7 @@ def overbooking_allowance(spark: SparkSession, source: Source, *, risk: float =
     margin = NormalDist().inv_cdf(1 - risk) * F.sqrt("no_show_rate") / 2
     expected_to_board = (F.sqrt(margin**2 + F.col("seats")) - margin) ** 2
     sellable = F.floor(ratio(expected_to_board, 1 - F.col("no_show_rate")))
-    return cabins.join(route_no_shows(spark, source), [*ROUTE, "fare_conditions"]).select(
+    return cabins.join(route_no_shows(spark, tables), [*ROUTE, "fare_conditions"]).select(
         *ROUTE,
         "aircraft_code",
         "fare_conditions",

@@ -41,6 +41,17 @@ def once_by_ticket(rows: DataFrame) -> DataFrame:
     return drop_copies_in_order(rows, ["ticket_no"], ["flight_id"])
 
 
+def with_copies(legs: DataFrame) -> DataFrame:
+    """The legs' keys with a weight, ``copies``, that adds up to the stored rows.
+
+    Copies are folded only if they could be a burden. They compress so well in a shuffle that
+    adaptive execution, which goes by bytes, would not see how many of them a task gets.
+    """
+    if has_oversized_group(legs, ["ticket_no"]):
+        return legs.groupBy(*LEG).agg(F.count("*").alias("copies"))
+    return legs.select(*LEG, F.lit(1).alias("copies"))
+
+
 def legs_of(legs: DataFrame, few_flights: DataFrame) -> DataFrame:
     """The legs of a narrow choice of flights, picked out in the file scan if a count allows it."""
     return legs.join(broadcast_if_small(few_flights.select("flight_id")), "flight_id", "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.joins import union_all
 from skytally.questions import fleet, flights, network, sales
-from skytally.sources.tables import Source
+from skytally.sources.tables import Source, Tables
 
 # The questions by the labels they carry on the answer sheet.
 QUESTIONS = {
@@ -45,7 +45,8 @@ def answers(
     unknown = [label for label in labels if label not in QUESTIONS]
     if unknown:
         raise ValueError(f"no such question: {', '.join(unknown)}")
-    return {label: QUESTIONS[label](spark, source) for label in labels}
+    snapshot = Tables(spark, source)
+    return {label: QUESTIONS[label](spark, snapshot) for label in labels}
 
 
 def answer_sheet(

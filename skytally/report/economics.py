@@ -131,7 +131,7 @@ def aircraft_profile(
 ) -> DataFrame:
     """Fuel figures and cabin sizes of each listed type that the report's flights use."""
     tables = Tables(spark, source)
-    fleet = fleet_in_scope(spark, source, city=city, months=months)
+    fleet = fleet_in_scope(spark, tables, city=city, months=months)
     return with_aircraft(fleet, tables.aircrafts, tables.seats).select(
         "aircraft_code",
         "model",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +38,21 @@ class Commit:
 
 
 class StoredTable:
-    """A job's output table, optionally divided by a date column such as ``month``."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    """A job's output table, optionally divided by a date column such as ``month``.
+
+    ``sort_by`` orders the rows in each file of a partition, so that lookups can skip most of it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
         self._spark = spark
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._data = SharedPath(spark, f"{path}/data")
         self._commits = SharedPath(spark, f"{path}/commits")
         written = self._commits.children()
@@ -103,7 +113,7 @@ class StoredTable:
         return {_partition_of(folder) for folder in set(earlier) ^ set(self._current.folders)}
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to clear."""
+        """Folders that the current version does not use. Clear them while no job is running."""
         used = {folder.partition("/")[0] for folder in self._current.folders}
         return [f"{self._data}/{name}" for name in self._data.children() if name not in used]
 
@@ -125,7 +135,8 @@ class StoredTable:
             return [name]
         # Rebalancing gathers a partition into few files and still splits an oversized one.
         gathered = rows.hint("rebalance", self._partition_by)
-        gathered.write.partitionBy(self._partition_by).parquet(str(folder))
+        ordered = gathered.sortWithinPartitions(self._partition_by, *self._sort_by)
+        ordered.write.partitionBy(self._partition_by).parquet(str(folder))
         return [f"{name}/{partition}" for partition in folder.children()]
 
     def _load(self, commit_file: str) -> Commit:

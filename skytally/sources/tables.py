@@ -6,7 +6,8 @@ A job's ``source`` is one of:
 * a :class:`Folder`, for other file formats;
 * a :class:`Catalog`, for a database in Spark's catalog;
 * a mapping from table names to DataFrames, for anything else Spark reads, such as JDBC, or for
-  running one job on the output of another.
+  running one job on the output of another;
+* a :class:`Tables`, so that several jobs see the same files and list them only once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -70,11 +70,8 @@ class Catalog:
     database: str
 
 
-Source = str | os.PathLike | Folder | Catalog | Mapping[str, DataFrame]
-
-
-def _table(name: str) -> cached_property[DataFrame]:
-    return cached_property(lambda tables: tables.read(name))
+def _table(name: str) -> property:
+    return property(lambda tables: tables.read(name))
 
 
 class Tables:
@@ -92,20 +89,19 @@ class Tables:
 
     def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
+        self._opened: dict[str, DataFrame] = {}
+        if isinstance(source, Tables):
+            source, self._opened = source._source, source._opened
         is_path = isinstance(source, (str, os.PathLike))
         self._source = Folder(os.fspath(source)) if is_path else source
 
     def read(self, table: str) -> DataFrame:
-        """One table. Files are not opened until an action runs; :meth:`check` inspects them."""
+        """One table. Its files are listed once and not inspected; :meth:`check` does that."""
         if table not in SCHEMAS:
             raise ValueError(f"unknown table {table!r}; choose from {', '.join(SCHEMAS)}")
-        if isinstance(self._source, Folder):
-            return self._source.read(self._spark, table)
-        if isinstance(self._source, Catalog):
-            rows = self._spark.table(f"{self._source.database}.{table}")
-        else:
-            rows = self._source[table]
-        return _declared_columns(table, rows)
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
     def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:
         """One table as a stream. A mapping must itself hold a streaming DataFrame for it."""
@@ -137,6 +133,16 @@ class Tables:
         paths = (SharedPath(self._spark, self._source.location(table)) for table in tables)
         return "; ".join(path.fingerprint() for path in paths)
 
+    def _open(self, table: str) -> DataFrame:
+        if isinstance(self._source, Folder):
+            return self._source.read(self._spark, table)
+        if isinstance(self._source, Catalog):
+            return _declared_columns(table, self._spark.table(f"{self._source.database}.{table}"))
+        return _declared_columns(table, self._source[table])
+
+
+Source = str | os.PathLike | Folder | Catalog | Mapping[str, DataFrame] | Tables
+
 
 def _declared_columns(table: str, rows: DataFrame) -> DataFrame:
     check_schema(table, rows.schema)

@@ -24,24 +24,25 @@ def refresh_route_sales(
     """Bring the stored route summary up to date, and list the groups that the feed has changed.
 
     The table ``route_sales`` in ``target`` holds the operated flights and their revenue per route
-    and month. It is built in full once per snapshot. After that only the flights named in the feed
-    are looked at: their snapshot rows are taken out of the summary and their newest rows put in,
-    and only months that differ are rewritten. The table ``route_sales_updates`` remembers the
-    updates seen, so the feed may come whole, again, or in pieces.
+    and month. Only the flights named in the feed are looked at: their snapshot rows are taken out
+    of the snapshot's summary and their newest rows put in. Only months that differ are rewritten.
+
+    Two working tables lie beside it. ``route_sales_snapshot`` is built in full once per export, or
+    on every run if the source is not a folder. ``route_sales_updates`` remembers the updates since
+    the export, so the feed may come whole, again, or in pieces.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "refresh_route_sales")
-    summary = StoredTable(spark, f"{folder}/route_sales", partition_by="month")
-    updates = StoredTable(spark, f"{folder}/route_sales_updates")
-    snapshot = tables.fingerprint("flights", "ticket_flights")
-
     before, newest = run_together(
         spark,
-        lambda: _snapshot_summary(summary, tables, snapshot),
-        lambda: _remember_updates(updates, tables.flight_updates, snapshot),
+        lambda: _snapshot_summary(StoredTable(spark, f"{folder}/route_sales_snapshot"), tables),
+        lambda: _newest_updates(StoredTable(spark, f"{folder}/route_sales_updates"), tables),
     )
-    after = checkpoint(_add_up(before.unionByName(_effect_of(newest, tables))))
+    summary = StoredTable(spark, f"{folder}/route_sales", partition_by="month")
+    if not summary.exists():
+        summary.replace(before)
 
+    after = checkpoint(_add_up(before.unionByName(_effect_of(newest, tables))))
     months = summary.partitions_of(_differences(summary.read(), after))
     if months:
         changed = after.where(F.col("month").cast("string").isin(months))
@@ -49,26 +50,20 @@ def refresh_route_sales(
     return _differences(before, summary.read())
 
 
-def _snapshot_summary(summary: StoredTable, tables: Tables, snapshot: str | None) -> DataFrame:
-    """The version of the summary that no update has touched, written now if there is none."""
-    if not _belongs_to(summary, snapshot):
+def _snapshot_summary(stored: StoredTable, tables: Tables) -> DataFrame:
+    export = tables.fingerprint("flights", "ticket_flights")
+    if export is None or stored.current.notes.get("export") != export:
         rows = _contributions(tables.flights, sales_per_flight(tables.ticket_flights), F.lit(1))
-        summary.replace(
-            _add_up(rows), snapshot=snapshot, snapshot_version=summary.current.version + 1
-        )
-    return summary.read(version=summary.current.notes["snapshot_version"])
-
-
-def _remember_updates(seen: StoredTable, feed: DataFrame, snapshot: str | None) -> DataFrame:
-    """The newest update of each flight, among this feed and those since the same snapshot."""
-    if _belongs_to(seen, snapshot):
-        feed = feed.unionByName(seen.read())
-    seen.replace(latest_per_flight(feed), snapshot=snapshot)
-    return seen.read()
+        stored.replace(_add_up(rows), export=export)
+    return stored.read()
 
 
-def _belongs_to(table: StoredTable, snapshot: str | None) -> bool:
-    return snapshot is not None and table.current.notes.get("snapshot") == snapshot
+def _newest_updates(stored: StoredTable, tables: Tables) -> DataFrame:
+    export, updates = tables.fingerprint("flights"), tables.flight_updates
+    if stored.exists() and stored.current.notes["export"] == export:
+        updates = updates.unionByName(stored.read())
+    stored.replace(latest_per_flight(updates), export=export)
+    return stored.read()
 
 
 def _effect_of(newest: DataFrame, tables: Tables) -> DataFrame:

@@ -30,18 +30,17 @@ def load_snapshot(
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "load_snapshot")
 
-    def copy(name: str) -> None:
+    def load(name: str) -> DataFrame:
         stored, origin = StoredTable(spark, f"{folder}/{name}"), tables.fingerprint(name)
         if origin is None or stored.current.notes.get("origin") != origin:
             rows = tables.read(name)
             if by_flight and "flight_id" in rows.columns:
                 rows = rows.hint("rebalance", "flight_id").sortWithinPartitions("flight_id")
             stored.replace(rows, origin=origin)
+        return column_profile(name, stored.read())
 
     run_together(spark, *(partial(tables.check, name) for name in SNAPSHOT_TABLES))
-    run_together(spark, *(partial(copy, name) for name in SNAPSHOT_TABLES))
-    copies = working_copy(spark, folder)
-    return union_all(column_profile(name, rows) for name, rows in copies.items())
+    return union_all(run_together(spark, *(partial(load, name) for name in SNAPSHOT_TABLES)))
 
 
 def working_copy(spark: SparkSession, target: str) -> dict[str, DataFrame]:

@@ -3,30 +3,49 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skytally.jobs import all_jobs
+from skytally.operators.skew import SLICE_ROWS_SETTING
 from skytally.statements import statement_of
-from tests.support import assert_matches_sql, physical_plan, session_settings
+from tests.support import assert_matches_sql, physical_plan
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
-each_job = pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
 
+# The exports to try, each with its session settings. On the messy rows every group counts as
+# oversized, and the clocks change on some of the days.
+SETTINGS = {
+    "sample": {},
+    "messy": {SLICE_ROWS_SETTING: "2", "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
 
-@each_job
-def test_on_the_sample_export(spark, sample, job):
-    result = job(spark, sample)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
-    assert_matches_sql(result, statement_of(job), sample)
-
-
-@each_job
-def test_on_messy_rows_in_slices_and_another_time_zone(spark, messy, tiny_slices, job):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(job(spark, messy), statement_of(job), messy)
 
-
-@each_job
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), statement_of(job), empty)
+def compare(spark, job, folder: str, settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    result = job(session, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, statement_of(job), folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, several running at once: each mostly waits for tiny Spark jobs."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (job, tables): pool.submit(compare, spark, job, folders[tables], SETTINGS[tables])
+        for job, tables in ((case["job"], case["tables"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("job", STATED_JOBS.values(), ids=STATED_JOBS)
+def test_the_job_matches_its_statement(comparisons, job, tables):
+    comparisons[job, tables].result()
