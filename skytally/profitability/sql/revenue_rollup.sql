@@ -1,5 +1,5 @@
 WITH sales AS (
-    SELECT nullif(split_part(ltrim(timezone, '/'), '/', 1), '') AS world_part, city,
+    SELECT nullif(regexp_extract(timezone, '[^/]+'), '') AS world_part, city,
            year(scheduled_departure)::INT AS year, fare_conditions, flight_id, amount
     FROM ticket_flights
     JOIN flights USING (flight_id)

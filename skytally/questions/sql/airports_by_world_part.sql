@@ -1,4 +1,4 @@
-SELECT split_part(ltrim(timezone, '/'), '/', 1) AS w_part, count(*) AS cnt
+SELECT regexp_extract(timezone, '[^/]+') AS w_part, count(*) AS cnt
 FROM airports
 WHERE w_part <> ''
 GROUP BY ALL

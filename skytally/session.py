@@ -6,8 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when the application starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One flight can hold a third of all legs: splitting it is worth an extra shuffle.
@@ -16,16 +24,32 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keeps one sketch per route in memory instead of sorting the legs by route.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
 }
 
 
-def local_settings(cores: int) -> dict[str, str]:
-    """Settings for running on ``cores`` cores of one machine."""
+def build_session(
+    local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session, on ``local_cores`` cores or wherever ``spark-submit`` points.
+
+    The recommended settings yield to ``settings`` and to the cluster's own configuration.
+    """
+    local = _local_settings(local_cores) if local_cores else {}
+    chosen = {**STARTUP_SETTINGS, **local, **(settings or {})}
+    spark = SparkSession.builder.appName("skytally").config(map=chosen).getOrCreate()
+    set_where_unset(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
@@ -33,14 +57,3 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-
-
-def build_session(
-    local_cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session, on ``local_cores`` cores or wherever ``spark-submit`` points."""
-    chosen = dict(RECOMMENDED_SETTINGS)
-    if local_cores:
-        chosen.update(local_settings(local_cores))
-    chosen.update(settings or {})
-    return SparkSession.builder.appName("skytally").config(map=chosen).getOrCreate()

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from skytally.session import set_where_unset
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the keys seen, so it is kept on disk and only its changes are checkpointed.
 ROCKSDB_STATE = {
@@ -79,11 +81,9 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started inside use RocksDB, unless the session has chosen a state store itself."""
     wanted = {} if spark.conf.get(STATE_STORE_SETTING, None) else ROCKSDB_STATE
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    applied = set_where_unset(spark, wanted)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for name in applied:
+            spark.conf.unset(name)

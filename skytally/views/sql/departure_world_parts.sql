@@ -1,4 +1,4 @@
-SELECT flight_id, split_part(ltrim(timezone, '/'), '/', 1) AS world_part
+SELECT flight_id, regexp_extract(timezone, '[^/]+') AS world_part
 FROM flights
 JOIN airports ON airport_code = departure_airport
 WHERE world_part <> ''

@@ -10,18 +10,17 @@ from skytally.session import build_session
 from tests.airlines import messy_airline, small_airline, write_tables
 from tests.support import session_settings
 
-# The tests run thousands of tiny queries, for which the JVM's optimising compiler never pays off.
-QUICK_START = {
+SMALL_JVM = {
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
     ),
 }
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings=QUICK_START)
+    session = build_session(local_cores=4, settings=SMALL_JVM)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from skytally.concurrency import run_together
 from skytally.models.demand import forecast_flight_sales, predict_no_show
 from skytally.models.flying import predict_late_arrival, upcoming_late_risk
 from skytally.models.pricing import predict_fare
@@ -93,13 +94,12 @@ def no_past(export) -> str:
     return export(flights=[only_flight], ticket_flights=[leg("T", 1, None)])
 
 
-@pytest.mark.parametrize("tables", ["messy", "no_past"])
 @pytest.mark.parametrize("job", PREDICTORS)
-def test_every_later_row_gets_a_prediction_in_range(spark, request, job, tables):
-    source = request.getfixturevalue(tables)
+def test_every_later_row_gets_a_prediction_in_range(spark, messy, no_past, job):
     facts, in_range = PREDICTORS[job]
-    result = job(spark, source)
-    assert_rows(result.where(in_range).drop(result.columns[-1]), run_sql(facts, source))
+    results = run_together(spark, lambda: job(spark, messy), lambda: job(spark, no_past))
+    for result, source in zip(results, (messy, no_past)):
+        assert_rows(result.where(in_range).drop(result.columns[-1]), run_sql(facts, source))
 
 
 @pytest.mark.parametrize("job", [predict_late_arrival, predict_fare, predict_no_show])
@@ -114,9 +114,8 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, export, messy, job):
     passes = [row for row in tables["boarding_passes"] if row["flight_id"] not in later_ids]
     other_future = export(**tables | {"boarding_passes": passes})
 
-    outcomes = ("late", "amount", "no_show")
-    predictions = (job(spark, source).drop(*outcomes) for source in (messy, other_future))
-    assert_rows(*predictions, tolerance=1e-6)
+    results = run_together(spark, lambda: job(spark, messy), lambda: job(spark, other_future))
+    assert_rows(*(rows.drop("late", "amount", "no_show") for rows in results), tolerance=1e-6)
 
 
 def test_upcoming_flights_inherit_their_airports_record(spark, export):
