@@ -105,6 +105,7 @@ def _fit(
             weightCol="_examples",
             predictionCol="_prediction",
             regParam=ridge / size,
+            maxIter=12,
             tol=0.01,
         )
         return Model(features, learner.fit(features.with_vector(stored)))

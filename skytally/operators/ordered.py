@@ -11,10 +11,11 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from skytally.functions.columns import ColumnOrName, as_column
 from skytally.operators.joins import join_matching_nulls
@@ -23,6 +24,8 @@ from skytally.operators.skew import slice_rows
 CUTS_PER_SHUFFLE_PARTITION = 8
 MAX_CUTS = 16_384
 
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class Measure(ABC):
     """A window function that can be computed in slices. Null values are skipped."""
@@ -140,6 +143,60 @@ class Following(Measure):
         return F.coalesce(own, carried)
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Where slices begin: the key and order columns of some rows, sorted, as JSON objects."""
+
+    places: list[str]
+    schema: StructType
+
+    @classmethod
+    def sample(
+        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], by: Sequence[str]
+    ) -> Cuts | None:
+        """At most ``MAX_CUTS`` cuts for the oversized groups of ``rows``; None if there are none.
+
+        A group is cut at each of its sampled rows, so slices come out alike in size whatever the
+        groups' sizes. A group that was sampled only once is small and stays whole.
+        """
+        spark = rows.sparkSession
+        wanted = CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        in_order = F.sort_array(F.flatten(F.collect_list("places")))
+        (places,) = (
+            rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*by), 2))
+            .where(F.col("_lot") < 2**62 // slice_rows(spark))
+            .orderBy("_lot")
+            .limit(min(wanted, MAX_CUTS))
+            .groupBy(*keys)
+            .agg(F.collect_set(F.struct(*keys, *order_by)).alias("places"))
+            .where(F.size("places") > 1)
+            .agg(F.transform(in_order, lambda place: F.to_json(place, _EXACT_TIMES)))
+            .first()
+        )
+        return cls(places, rows.select(*keys, *order_by).schema.toNullable()) if places else None
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The cuts as a DataFrame."""
+        return spark.range(1, numPartitions=1).select(F.inline(self._array(self.places)))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: how many cuts lie at or before the row.
+
+        This is a binary search that finds one bit of the number per projection. Unlike a loop in a
+        higher-order function, it runs in generated code.
+        """
+        place = F.struct(*self.schema.names).cast(self.schema)
+        rows = rows.withColumns({"_place": place, name: F.lit(0)})
+        for bit in reversed(range(len(self.places).bit_length())):
+            midpoints = self._array(self.places[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.when(F.get(midpoints, name) <= F.col("_place"), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + passed)
+        return rows.drop("_place")
+
+    def _array(self, places: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self.schema), _EXACT_TIMES)
+
+
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order_by``, ascending with nulls first.
 
@@ -147,12 +204,11 @@ class OrderedGroups:
     :meth:`of` unless all groups are known to be small; for those, :meth:`scan` is a plain window.
     """
 
-    def __init__(self, keys: Sequence[str], order_by: Sequence[str]):
+    def __init__(self, keys: Sequence[str], order_by: Sequence[str], cuts: Cuts | None = None):
         self._keys = list(keys)
         self._order_by = list(order_by)
-        self._place = F.struct(*keys, *order_by)
+        self._cuts = cuts
         self._slice = f"_slice_{uuid.uuid4().hex[:8]}"
-        self._cut_count, self._cuts = 0, None
 
     @classmethod
     def of(
@@ -167,14 +223,13 @@ class OrderedGroups:
         Its sample is drawn by a hash of the ``sample_by`` columns. Naming the key of the underlying
         table lets Spark draw it in the file scan, before any join or shuffle that ``rows`` needs.
         """
-        groups = cls(keys, order_by)
-        groups._cut_count, groups._cuts = groups._choose_cuts(rows, sample_by or [*keys, *order_by])
-        return groups
+        cuts = Cuts.sample(rows, keys, order_by, by=sample_by or [*keys, *order_by])
+        return cls(keys, order_by, cuts)
 
     @property
     def is_sliced(self) -> bool:
         """Whether some group was large enough to be cut."""
-        return self._cut_count > 0
+        return self._cuts is not None
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to ``rows``, which need the key and order columns.
@@ -186,7 +241,7 @@ class OrderedGroups:
             return self._over_rows(rows, self._keys, measures)
 
         if self._slice not in rows.columns:
-            rows = rows.withColumn(self._slice, self._slice_number())
+            rows = self._cuts.number(rows, self._slice)
         slices = [*self._keys, self._slice]
         # Only groups with a cut are summarised, which bounds this to two rows per cut.
         carried = F.broadcast(self._carried(rows, measures))
@@ -207,42 +262,12 @@ class OrderedGroups:
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of the groups that were cut, with what it needs from the others."""
         if self._keys:
-            cut_groups = rows.sparkSession.range(1, numPartitions=1).select(F.inline(self._cuts))
-            cut_groups = F.broadcast(cut_groups.select(self._keys))
+            cut_groups = F.broadcast(self._cuts.rows(rows.sparkSession).select(self._keys))
             rows = join_matching_nulls(rows, cut_groups, self._keys, "left_semi")
+        place = F.struct(*self._order_by)
         summaries = rows.groupBy(*self._keys, self._slice).agg(
-            *(m.summarise(name, self._place).alias(name) for name, m in measures.items())
+            *(m.summarise(name, place).alias(name) for name, m in measures.items())
         )
         window = Window.partitionBy(*self._keys).orderBy(self._slice)
         carried = {f"_carried_{name}": m.over_slices(name, window) for name, m in measures.items()}
         return summaries.withColumns(carried).drop(*measures)
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by binary search."""
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(self._cuts, passed + step) <= self._place
-            return F.when(reached, passed + step).otherwise(passed)
-
-        steps = [2**power for power in reversed(range(self._cut_count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-    def _choose_cuts(self, rows: DataFrame, sample_by: Sequence[str]) -> tuple[int, Column]:
-        """The number of cuts and a sorted literal array of them, at most ``MAX_CUTS``.
-
-        A group is cut at each of its sampled rows, so slices come out alike in size whatever the
-        groups' sizes. A group that was sampled only once is small and stays whole.
-        """
-        spark = rows.sparkSession
-        wanted = CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sample = (
-            rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*sample_by), 2))
-            .where(F.col("_lot") < 2**62 // slice_rows(spark))
-            .orderBy("_lot")
-            .limit(min(wanted, MAX_CUTS))
-        )
-        per_group = sample.groupBy(*self._keys).agg(F.collect_set(self._place).alias("cuts"))
-        cuts = F.flatten(F.collect_list("cuts"))
-        count, text = per_group.where(F.size("cuts") > 1).agg(F.size(cuts), F.to_json(cuts)).first()
-        schema = ArrayType(rows.select(*self._keys, *self._order_by).schema)
-        return count, F.sort_array(F.from_json(F.lit(text), schema))

@@ -13,7 +13,7 @@ from skytally.sources.scratch import output_folder, staged
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
 from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, run_streams
-from skytally.streaming.sinks import UpsertTable
+from skytally.streaming.sinks import AppendTable, UpsertTable
 from skytally.warehouse.current_flights import CurrentFlights
 
 PAIRING_SCHEMA = (
@@ -79,7 +79,7 @@ def stream_departure_delays(
     """Watch each airport's take-off reports and their delays in sliding three-hour periods.
 
     A period starts every full hour; they are kept in the table ``departure_delays``. A report that
-    was received over ``longest_lag`` after it was made goes to the Parquet folder ``late_reports``
+    was received over ``longest_lag`` after it was made goes to the table ``late_reports``
     instead. Lateness is read from the message itself, so a replay gives the same result.
     """
     folder = output_folder(spark, target, "stream_departure_delays")
@@ -103,10 +103,10 @@ def stream_departure_delays(
         )
         .drop("window")
     )
-    set_aside = first_sightings(reports.where(too_late), ["update_id"]).writeStream
+    set_aside = first_sightings(reports.where(too_late), ["update_id"])
     writers = {
         "departure_delays": table.writer(periods),
-        "late_reports": set_aside.format("parquet").option("path", f"{folder}/late_reports"),
+        "late_reports": AppendTable(spark, f"{folder}/late_reports").writer(set_aside),
     }
     run_streams(spark, folder, pace, writers)
     return table.read(periods.schema)

@@ -13,7 +13,7 @@ from skytally.plans.legs import LEG, sales_per_flight
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.tables import Source, Tables
 from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, run_streams
-from skytally.streaming.sinks import UpsertTable
+from skytally.streaming.sinks import AppendTable, UpsertTable
 
 CABIN = ("flight_id", "fare_conditions")
 ALERT_SCHEMA = "flight_id bigint, fare_conditions string, sold bigint, seats bigint, excess bigint"
@@ -105,17 +105,25 @@ def stream_boarded_revenue(
 ) -> DataFrame:
     """Count a fare as earned once both its sold leg and its boarding pass have come in.
 
-    Each earned leg is appended exactly once to the Parquet folder ``earned_legs``, whichever of the
-    two arrives first. The result totals them per flight.
+    Each earned leg is appended exactly once to the table ``earned_legs``, whichever of the two
+    arrives first. The result totals them per flight.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "stream_boarded_revenue")
-    legs = tables.stream("ticket_flights", pace.read_options()).select(*LEG, "amount")
-    passes = tables.stream("boarding_passes", pace.read_options()).select(*LEG)
-    earned = first_sightings(legs, LEG).join(first_sightings(passes, LEG), list(LEG))
-
-    ledger = f"{folder}/earned_legs"
-    writer = earned.writeStream.format("parquet").option("path", ledger)
-    run_streams(spark, folder, pace, {"earned_legs": writer})
-    stored = spark.read.schema(earned.schema).parquet(ledger)
-    return sales_per_flight(stored).withColumnRenamed("sold", "boarded")
+    ledger = AppendTable(spark, f"{folder}/earned_legs")
+    legs = tables.stream("ticket_flights", pace.read_options())
+    passes = tables.stream("boarding_passes", pace.read_options())
+    halves = legs.select(*LEG, F.lit(False).alias("is_pass"), "amount").unionByName(
+        passes.select(*LEG, F.lit(True).alias("is_pass")), allowMissingColumns=True
+    )
+    # Without repeats, a leg's count reaches two in exactly one batch. That takes less than half the
+    # state of a join between the two streams.
+    earned = (
+        first_sightings(halves, [*LEG, "is_pass"])
+        .groupBy(*LEG)
+        .agg(F.max("amount").alias("amount"), F.count("*").alias("halves"))
+        .where(F.col("halves") == 2)
+        .drop("halves")
+    )
+    run_streams(spark, folder, pace, {"earned_legs": ledger.writer(earned)})
+    return sales_per_flight(ledger.read(earned.schema)).withColumnRenamed("sold", "boarded")

@@ -1,7 +1,8 @@
-"""A table that a stream upserts into."""
+"""Tables that streams write to. A batch that Spark replays after a failure does them no harm."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,50 @@ from skytally.operators.ranking import top_per_group
 from skytally.sources.stored import COMPACT_ABOVE_FOLDERS, StoredTable
 
 
-class UpsertTable:
-    """A stored table with one row per key.
+class StreamTable(ABC):
+    """A stored table that takes in the new and changed rows of each batch."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.table = StoredTable(spark, path)
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.outputMode("update").foreachBatch(self.write_batch)
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. Given a ``schema``, a table that got no batch yet reads as empty."""
+        if schema is not None and not self.table.exists():
+            return self._spark.createDataFrame([], schema)
+        return self._current_rows()
+
+    def _current_rows(self) -> DataFrame:
+        return self.table.read()
+
+
+class AppendTable(StreamTable):
+    """A table to which each batch is added exactly once."""
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        stored = self.table.current.notes.get("batch", -1)
+        if batch < stored:
+            raise RuntimeError(f"the stream is at batch {batch}, but its table already at {stored}")
+        if batch == stored:
+            # The stream's state still has to take the replayed batch in.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.append(rows, batch=batch)
+
+
+class UpsertTable(StreamTable):
+    """A table with one row per key.
 
     A batch only adds its own rows, so it costs the same however large the table has grown. Reading
     takes each key from its latest batch, and now and then the table is rewritten without the
-    outdated rows. A batch that is replayed after a failure just supersedes itself.
+    outdated rows. A replayed batch just supersedes itself.
     """
 
     def __init__(
@@ -29,10 +68,12 @@ class UpsertTable:
         key: Sequence[str],
         compact_above: int = COMPACT_ABOVE_FOLDERS,
     ):
-        self._spark = spark
+        super().__init__(spark, path)
         self._key = list(key)
         self._compact_above = compact_above
-        self.table = StoredTable(spark, path)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.upsert(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, at most one per key, in place of those with the same key."""
@@ -40,20 +81,6 @@ class UpsertTable:
         self.table.append(rows.withColumn("_version", version))
         self.table.compact(self._latest, self._compact_above)
 
-    def writer(self, aggregates: DataFrame) -> DataStreamWriter:
-        """A writer that upserts each group of a streaming aggregate whenever it changes."""
-        changed = aggregates.writeStream.outputMode("update")
-        return changed.foreachBatch(lambda rows, _batch: self.upsert(rows))
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given a ``schema``, a table that got no batch yet reads as empty."""
-        if schema is not None and not self.table.exists():
-            return self._spark.createDataFrame([], schema)
-        rows = self.table.read()
-        if len(self.table.current.folders) > 1:
-            rows = self._latest(rows)
-        return rows.drop("_version")
-
     def read_where(self, condition: Column) -> DataFrame:
         """The current rows that meet a rare condition, without sorting out all other keys."""
         rows = self.table.read()
@@ -61,5 +88,11 @@ class UpsertTable:
         versions = join_matching_nulls(rows, candidates, self._key, "left_semi")
         return self._latest(versions).where(condition).drop("_version")
 
+    def _current_rows(self) -> DataFrame:
+        rows = self.table.read()
+        if len(self.table.current.folders) > 1:
+            rows = self._latest(rows)
+        return rows.drop("_version")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self._key, [F.desc("_version")], 1).drop("position")

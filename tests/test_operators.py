@@ -102,6 +102,16 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(line for _, _, line in tasks) == 20_001
 
 
+def test_the_most_cuts_that_a_cluster_can_ask_for_still_plan_and_run(spark, tiny_slices):
+    rows = spark.range(60_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        order = OrderedGroups.of(rows, [], ["id"])
+    numbered = order.scan(rows, line=ordered.RowNumber())
+    [slice_column] = set(numbered.columns) - {"id", "line"}
+    figures = numbered.agg(F.count_if(F.col("line") == F.col("id") + 1), F.max(slice_column))
+    assert rows_of(figures) == [(60_000, ordered.MAX_CUTS)]
+
+
 def test_oversized_groups_are_noticed_even_if_they_are_all_copies(spark):
     spread = spark.range(900_000)
     assert not has_oversized_group(spread, ["id"])

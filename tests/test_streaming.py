@@ -17,6 +17,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stop_before_commit,
+    stored,
 )
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -71,7 +72,7 @@ def test_each_earned_leg_is_appended_once_whichever_side_comes_first(spark, expo
         SELECT DISTINCT flight_id, ticket_no, amount
         FROM ticket_flights SEMI JOIN boarding_passes USING (flight_id, ticket_no)
     """
-    assert_rows(spark.read.parquet(str(tmp_path / "earned_legs")), run_sql(earned, source))
+    assert_rows(stored(spark, tmp_path / "earned_legs"), run_sql(earned, source))
 
 
 def test_reports_over_a_day_late_are_set_aside_once(spark, export, tmp_path):
@@ -84,7 +85,7 @@ def test_reports_over_a_day_late_are_set_aside_once(spark, export, tmp_path):
     periods = movements.stream_departure_delays(spark, source, target=tmp_path, pace=FILE_BY_FILE)
     starts = [at(f"2018-01-11 {hour:02}:00") for hour in (9, 10, 11)]
     assert_rows(periods, [("AAA", start, 1, 1, 1200) for start in starts])
-    assert rows_of(spark.read.parquet(str(tmp_path / "late_reports")).select("update_id")) == [(2,)]
+    assert rows_of(stored(spark, tmp_path / "late_reports").select("update_id")) == [(2,)]
 
 
 def test_late_updates_correct_a_flights_pairing(spark, export, tmp_path):
