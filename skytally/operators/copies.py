@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.operators.skew import shuffle_partitions
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -28,13 +30,12 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> D
 
     A row with very many copies is first cut into chunks, which are spread over the cluster.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
     size = F.least(F.col(times) - F.col("_start"), F.lit(chunk)).cast("int")
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(partitions, *rows.columns, "_start")
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(times, "_start", "_copy")
     )

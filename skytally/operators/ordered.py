@@ -19,9 +19,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from skytally.functions.columns import ColumnOrName, as_column
 from skytally.operators.joins import join_matching_nulls
-from skytally.operators.skew import slice_rows
+from skytally.operators.skew import OVERSIZED_SLICES, shuffle_partitions, slice_rows
 
-CUTS_PER_SHUFFLE_PARTITION = 8
 MAX_CUTS = 16_384
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -157,10 +156,10 @@ class Cuts:
         """At most ``MAX_CUTS`` cuts for the oversized groups of ``rows``; None if there are none.
 
         A group is cut at each of its sampled rows, so slices come out alike in size whatever the
-        groups' sizes. A group that was sampled only once is small and stays whole.
+        groups' sizes. The sample is sized so that a group within one task's fair share stays whole.
         """
         spark = rows.sparkSession
-        wanted = CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = OVERSIZED_SLICES * shuffle_partitions(spark)
         in_order = F.sort_array(F.flatten(F.collect_list("places")))
         (places,) = (
             rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*by), 2))
@@ -169,7 +168,7 @@ class Cuts:
             .limit(min(wanted, MAX_CUTS))
             .groupBy(*keys)
             .agg(F.collect_set(F.struct(*keys, *order_by)).alias("places"))
-            .where(F.size("places") > 1)
+            .where(F.size("places") >= OVERSIZED_SLICES)
             .agg(F.transform(in_order, lambda place: F.to_json(place, _EXACT_TIMES)))
             .first()
         )

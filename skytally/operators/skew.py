@@ -7,23 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: groups of a few times this many rows are split into slices of about this size.
+# Session setting: the mean size below which an oversized group is not sliced any finer.
 SLICE_ROWS_SETTING = "spark.skytally.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+DEFAULT_SLICE_ROWS = 25_000
+# A group is oversized when it would make this many slices.
+OVERSIZED_SLICES = 8
 
-_SAMPLES_PER_SLICE = 10
+_SAMPLES_PER_SLICE = 3
 
 
 def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows a key with over two slices' worth of rows, copies included.
+    """Whether a sample shows an oversized group of rows with one key, copies included.
 
     This reads the key columns once. Use it to choose between plans that give the same result.
     """
     size = slice_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_SLICE / size)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sampled.where(F.col("count") > 2 * size * fraction).isEmpty()
+    return not sampled.where(F.col("count") >= OVERSIZED_SLICES * size * fraction).isEmpty()

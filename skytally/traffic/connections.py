@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.times import MINUTE, elapsed, whole
+from skytally.functions.times import MINUTE, day_of, elapsed, whole
 from skytally.operators.asof import join_next
 from skytally.operators.ordered import Following, OrderedGroups, RunningSum
 from skytally.plans.flights import (
@@ -25,7 +26,9 @@ from skytally.sources.tables import Source, Tables
 
 # What can happen at an airport, in the order that applies within one instant.
 _OPENS, _LANDING, _CLOSES = range(3)
-_EVENT_KEY = ("airport", "far_end", "at", "kind")
+_MOMENT = ("at", "kind")
+_AIRPORT_DAY = ("day", "airport")
+_EVENT = (*_AIRPORT_DAY, *_MOMENT, "far_end")
 
 
 def onward_connections(
@@ -42,19 +45,15 @@ def onward_connections(
 
     At a hub the pairs of arrivals and departures grow with the square of the traffic, so they are
     never formed. A departure is open to landings for a span of time; running totals over the starts
-    and ends of those spans tell each landing what is open at its instant.
+    and ends of those spans tell each landing what is open at its instant. Each day of an airport
+    is totalled on its own.
     """
     if shortest_wait > longest_wait:
         raise ValueError("the shortest wait exceeds the longest")
     flights = operated(Tables(spark, source).flights).dropna(subset=ROUTE)
     events = _airport_events(flights, shortest_wait, longest_wait)
-    moment = ["at", "kind"]
-    routes = OrderedGroups.of(events, ["airport", "far_end"], moment)
-    airports = OrderedGroups.of(events, ["airport"], [*moment, "first_id"], sample_by=_EVENT_KEY)
-
-    events = routes.scan(events, open_to_far_end=RunningSum("change"))
-    if airports.is_sliced:
-        events = materialize(events)
+    airports = OrderedGroups.of(events, _AIRPORT_DAY, [*_MOMENT, "first_id"], sample_by=_EVENT)
+    events = _count_per_route(events, airports.is_sliced)
 
     reachable = (F.col("open_to_far_end") > 0).cast("int")
     was_reachable = (F.col("open_to_far_end") > F.col("change")).cast("int")
@@ -88,30 +87,47 @@ def onward_connections(
 def _airport_events(
     flights: DataFrame, shortest_wait: timedelta, longest_wait: timedelta
 ) -> DataFrame:
-    """Landings, and departures opening and closing to them, merged per route and instant."""
+    """Landings, and departures opening and closing to them, merged per route and instant.
+
+    A departure that is open over midnight has both its events on each of the days.
+    """
 
-    def event(kind: int, airport: str, far_end: str, at: Column, change: int) -> Column:
+    def event(kind: int, route: Sequence[str], at: Column, change: int, days: Column) -> Column:
         return F.struct(
-            F.col(airport).alias("airport"),
-            F.col(far_end).alias("far_end"),
+            F.col(route[0]).alias("airport"),
+            F.col(route[1]).alias("far_end"),
             at.alias("at"),
             F.lit(kind).alias("kind"),
             F.lit(change).alias("change"),
+            days.alias("days"),
         )
 
-    leaves = F.col("scheduled_departure")
+    lands, leaves = F.col("scheduled_arrival"), F.col("scheduled_departure")
+    opens, closes = leaves - longest_wait, leaves - shortest_wait
+    open_days = F.sequence(F.unix_date(day_of(opens)), F.unix_date(day_of(closes)))
     events = F.array(
-        event(_OPENS, *ROUTE, leaves - longest_wait, 1),
-        event(_CLOSES, *ROUTE, leaves - shortest_wait, -1),
-        event(_LANDING, *reversed(ROUTE), F.col("scheduled_arrival"), 0),
+        event(_OPENS, ROUTE, opens, 1, open_days),
+        event(_CLOSES, ROUTE, closes, -1, open_days),
+        event(_LANDING, ROUTE[::-1], lands, 0, F.array(F.unix_date(day_of(lands)))),
     )
     return (
         flights.select("flight_id", F.inline(events))
-        .groupBy(*_EVENT_KEY)
+        .withColumn("day", F.explode("days"))
+        .groupBy(*_EVENT)
         .agg(F.sum("change").alias("change"), F.min("flight_id").alias("first_id"))
     )
 
 
+def _count_per_route(events: DataFrame, some_day_is_oversized: bool) -> DataFrame:
+    """Add ``open_to_far_end``: the departures to the event's own far end that are open."""
+    route_day = [*_AIRPORT_DAY, "far_end"]
+    count = {"open_to_far_end": RunningSum("change")}
+    if some_day_is_oversized:
+        return materialize(OrderedGroups.of(events, route_day, _MOMENT).scan(events, **count))
+    # This one shuffle also serves the totals per airport that follow.
+    return OrderedGroups(route_day, _MOMENT).scan(events.repartition(*_AIRPORT_DAY), **count)
+
+
 def cancelled_flight_alternatives(spark: SparkSession, source: Source) -> DataFrame:
     """Each cancelled flight's passengers and revenue, and the next flight between the same cities.
 

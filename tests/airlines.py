@@ -212,7 +212,7 @@ MESSY_PERIODS = [at("2016-12-30"), at("2017-03-11"), at("2017-08-31"), at("2017-
 
 
 def messy_airline(seed: int, flight_count: int = 300) -> dict[str, list[dict]]:
-    """A dense little airline full of nulls, repeats, ties, dangling keys and one huge flight."""
+    """A dense little airline full of nulls, repeats, ties, dangling keys and oversized groups."""
     dice = random.Random(seed)
     flights = [_messy_flight(dice, number) for number in range(2, flight_count + 1)]
     flights.append(flight(1, ("AAA", "MOA"), "2017-12-31 12:00", status="Scheduled"))
@@ -301,7 +301,7 @@ def _messy_legs(dice: random.Random, ticket_numbers: list[str], flights: list[di
             for flight_id in sorted(flight_ids)
             if dice.random() < 0.8
         ]
-    return legs
+    return legs + [leg("EVERYWHERE", row["flight_id"]) for row in flights[::2]]
 
 
 def _messy_updates(dice: random.Random, flight_count: int) -> list[dict]:

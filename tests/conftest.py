@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from skytally.operators.skew import SLICE_ROWS_SETTING
 from skytally.session import build_session
 from tests.airlines import messy_airline, small_airline, write_tables
-from tests.support import session_settings
+from tests.support import TINY_SLICES, session_settings
 
 SMALL_JVM = {
     "spark.driver.memory": "3g",
@@ -65,6 +64,5 @@ def empty(export) -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Treat even a handful of rows as an oversized group."""
-    with session_settings(spark, {SLICE_ROWS_SETTING: "2"}):
+    with session_settings(spark, TINY_SLICES):
         yield

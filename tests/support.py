@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skytally.operators.skew import SLICE_ROWS_SETTING
 from skytally.sources.filesystem import SharedPath
 from skytally.sources.schemas import SCHEMAS
 from skytally.sources.stored import StoredTable
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Session settings under which a few dozen rows already count as an oversized group.
+TINY_SLICES = {SLICE_ROWS_SETTING: "1", INITIAL_PARTITIONS: "32"}
+
 
 class Stopped(Exception):
     """Stands in for a job being killed."""

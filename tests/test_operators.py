@@ -22,7 +22,14 @@ from skytally.operators.pagerank import pagerank
 from skytally.operators.paths import shortest_paths
 from skytally.operators.quantiles import cumulate, quantile
 from skytally.operators.skew import SLICE_ROWS_SETTING, has_oversized_group
-from tests.support import assert_rows, frame, physical_plan, rows_of, session_settings
+from tests.support import (
+    INITIAL_PARTITIONS,
+    assert_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+)
 
 
 @pytest.fixture(params=["whole", "sliced"])
@@ -104,7 +111,7 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
 
 def test_the_most_cuts_that_a_cluster_can_ask_for_still_plan_and_run(spark, tiny_slices):
     rows = spark.range(60_000)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+    with session_settings(spark, {INITIAL_PARTITIONS: "10000"}):
         order = OrderedGroups.of(rows, [], ["id"])
     numbered = order.scan(rows, line=ordered.RowNumber())
     [slice_column] = set(numbered.columns) - {"id", "line"}

@@ -8,18 +8,17 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skytally.jobs import all_jobs
-from skytally.operators.skew import SLICE_ROWS_SETTING
 from skytally.session import RECOMMENDED_SETTINGS
 from skytally.statements import statement_of
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import TINY_SLICES, assert_matches_sql, physical_plan
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
-# The exports to try, each with its session settings. On the messy rows every group counts as
+# The exports to try, each with its session settings. On the messy rows the larger groups count as
 # oversized, and the clocks change on some of the days.
 SETTINGS = {
     "sample": RECOMMENDED_SETTINGS,
-    "messy": {SLICE_ROWS_SETTING: "2", "spark.sql.session.timeZone": "America/New_York"},
+    "messy": {**TINY_SLICES, "spark.sql.session.timeZone": "America/New_York"},
     "empty": {},
 }
 
