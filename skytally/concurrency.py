@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ACTIONS_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run the actions at once, so that none leaves the cluster idle during its last tasks.
+    """Run the actions in threads, so that none leaves the cluster idle during its last tasks.
 
     They inherit the caller's job group and tags. The first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

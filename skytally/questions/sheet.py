@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.concurrency import run_together
 from skytally.operators.joins import union_all
 from skytally.questions import fleet, flights, network, sales
 from skytally.sources.tables import Source, Tables
@@ -46,7 +48,8 @@ def answers(
     if unknown:
         raise ValueError(f"no such question: {', '.join(unknown)}")
     snapshot = Tables(spark, source)
-    return {label: QUESTIONS[label](spark, snapshot) for label in labels}
+    planning = (partial(QUESTIONS[label], spark, snapshot) for label in labels)
+    return dict(zip(labels, run_together(spark, *planning)))
 
 
 def answer_sheet(

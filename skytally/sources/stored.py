@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from skytally.sources.filesystem import SharedPath
 
-COMPACT_ABOVE_FOLDERS = 24
+APPENDS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -66,36 +66,34 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current.version > 0
 
-    def read(
-        self, partitions: Collection[str] | None = None, version: int | None = None
-    ) -> DataFrame:
-        """The table's rows, optionally only those of some partitions or of an earlier version."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, optionally only those of some partitions."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been committed in {self._commits}")
-        commit = self._current if version is None else self._load(_commit_file(version))
-        schema = StructType.fromJson(commit.schema)
-        folders = [
-            f"{self._data}/{folder}"
-            for folder in commit.folders
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        reader = self._spark.read.schema(schema).option("basePath", str(self._data))
-        return reader.parquet(*folders).select(schema.names)
+        folders = self._current.folders
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._read(folders)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows`` to the table."""
-        self._commit(rows, self._current.folders, notes)
-
-    def compact(
-        self, condense: Callable[[DataFrame], DataFrame], above: int = COMPACT_ABOVE_FOLDERS
+    def append(
+        self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None, **notes
     ) -> None:
-        """Once appends have piled up more than ``above`` folders, rewrite them as one."""
-        if len(self._current.folders) > above:
-            self.replace(condense(self.read()))
+        """Add ``rows`` to the table.
+
+        Every so many appends are merged into one folder, passing through ``condense``, and so are
+        every so many merges. Folders stay few, and a row is rewritten only a handful of times.
+        """
+        count = self._current.notes.get("appends", 0) + 1
+        self._commit(rows, self._current.folders, {**notes, "appends": count})
+        while count % APPENDS_PER_MERGE == 0:
+            recent = self._read(self._current.folders[-APPENDS_PER_MERGE:])
+            older = self._current.folders[:-APPENDS_PER_MERGE]
+            self._commit(condense(recent) if condense else recent, older, {})
+            count //= APPENDS_PER_MERGE
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Put ``rows`` in place of these partitions; one that gets no rows ceases to exist."""
@@ -117,6 +115,11 @@ class StoredTable:
         used = {folder.partition("/")[0] for folder in self._current.folders}
         return [f"{self._data}/{name}" for name in self._data.children() if name not in used]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._current.schema)
+        reader = self._spark.read.schema(schema).option("basePath", str(self._data))
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(schema.names)
+
     def _commit(self, rows: DataFrame, kept: list[str], notes: Mapping) -> None:
         commit = Commit(
             version=self._current.version + 1,

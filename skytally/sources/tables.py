@@ -100,7 +100,7 @@ class Tables:
         if table not in SCHEMAS:
             raise ValueError(f"unknown table {table!r}; choose from {', '.join(SCHEMAS)}")
         if table not in self._opened:
-            self._opened[table] = self._open(table)
+            self._opened.setdefault(table, self._open(table))
         return self._opened[table]
 
     def stream(self, table: str, options: Mapping[str, str]) -> DataFrame:

@@ -139,8 +139,7 @@ def stream_completed_flights(
             if clock is None:
                 return
             reports = updates.where(F.col("status").isin(DEPARTED, ARRIVED))
-            log.append(reports, clock=clock)
-            log.compact(DataFrame.distinct)
+            log.append(reports, condense=lambda rows: rows.distinct(), clock=clock)
 
             mentioned = reports.select("flight_id")
             paired = _pair(log.read().join(mentioned, "flight_id", "left_semi"), longest_flight)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from skytally.operators.joins import broadcast_if_small, join_matching_nulls
 from skytally.operators.ranking import top_per_group
-from skytally.sources.stored import COMPACT_ABOVE_FOLDERS, StoredTable
+from skytally.sources.stored import StoredTable
 
 
 class StreamTable(ABC):
@@ -57,20 +57,13 @@ class UpsertTable(StreamTable):
     """A table with one row per key.
 
     A batch only adds its own rows, so it costs the same however large the table has grown. Reading
-    takes each key from its latest batch, and now and then the table is rewritten without the
-    outdated rows. A replayed batch just supersedes itself.
+    takes each key from its latest batch, and outdated rows are dropped whenever batches are merged.
+    A replayed batch just supersedes itself.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        compact_above: int = COMPACT_ABOVE_FOLDERS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
         super().__init__(spark, path)
         self._key = list(key)
-        self._compact_above = compact_above
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.upsert(rows)
@@ -78,8 +71,7 @@ class UpsertTable(StreamTable):
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, at most one per key, in place of those with the same key."""
         version = F.lit(self.table.current.version + 1).cast("bigint")
-        self.table.append(rows.withColumn("_version", version))
-        self.table.compact(self._latest, self._compact_above)
+        self.table.append(rows.withColumn("_version", version), condense=self._latest)
 
     def read_where(self, condition: Column) -> DataFrame:
         """The current rows that meet a rare condition, without sorting out all other keys."""

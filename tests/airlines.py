@@ -99,11 +99,6 @@ def boarding_pass(ticket_no, flight_id, seat_no="1A") -> dict:
     return dict(ticket_no=ticket_no, flight_id=flight_id, seat_no=seat_no)
 
 
-def write_file(path: Path, table: str, rows: list[dict]) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
-
-
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write each table as a folder with one file, to which :func:`deliver` can add more."""
     for table in SCHEMAS:
@@ -112,9 +107,12 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def deliver(folder: str | Path, table: str, rows: list[dict]) -> None:
-    """Add one more file to a table of an export."""
+    """Add one more file to a table of an export. It gets its name once it is complete."""
     location = Path(folder) / f"{table}.parquet"
-    write_file(location / f"part-{len(list(location.glob('*'))):04d}.parquet", table, rows)
+    location.mkdir(exist_ok=True)
+    draft = location / "_incoming"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), draft)
+    draft.rename(location / f"part-{len(list(location.iterdir())):04d}.parquet")
 
 
 def small_airline() -> dict[str, list[dict]]:

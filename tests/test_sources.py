@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.report.economics import flight_economics
+from skytally.sources.conform import conform
 from skytally.sources.schemas import SNAPSHOT_TABLES, SchemaError
 from skytally.sources.scratch import checkpoint_folder, materialize, staged
 from skytally.sources.stored import StoredTable
@@ -63,6 +64,18 @@ def test_a_dataframe_with_wrong_columns_is_refused(spark):
         Tables(spark, {"aircrafts": aircrafts}).read("aircrafts")
 
 
+def test_rows_from_another_database_are_brought_to_the_declared_schema(spark):
+    late_on_new_years_eve = datetime(2016, 12, 31, 22, tzinfo=timezone.utc)
+    columns = "book_date timestamp, book_ref string, agent int"
+    found = frame(spark, [(late_on_new_years_eve, "01", 5)], columns)
+    bookings = conform("bookings", found, zone="Europe/Moscow", absent=["total_amount"])
+    assert rows_of(Tables(spark, {"bookings": bookings}).bookings) == [
+        ("01", datetime(2017, 1, 1, 1), None)
+    ]
+    with pytest.raises(SchemaError, match="total_amount"):
+        conform("bookings", found)
+
+
 def test_replacing_partitions_leaves_the_others_as_stored(spark, monthly, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by="month")
     table.replace(monthly((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))
@@ -72,7 +85,7 @@ def test_replacing_partitions_leaves_the_others_as_stored(spark, monthly, tmp_pa
     reopened = StoredTable(spark, tmp_path)
     assert_rows(reopened.read(), [(JANUARY, 1), (FEBRUARY, 20)])
     assert reopened.read(["2017-01-01"]).inputFiles() == january_files
-    assert reopened.read(version=1).count() == 3
+    assert reopened.partitions_changed_since(1) == {"2017-02-01", "2017-03-01"}
 
 
 def test_a_failed_write_changes_nothing(spark, monthly, tmp_path):
@@ -86,13 +99,16 @@ def test_a_failed_write_changes_nothing(spark, monthly, tmp_path):
     assert reopened.current.notes == {"note": "first"}
 
 
-def test_a_table_can_be_rebuilt_from_itself(spark, monthly, tmp_path):
+def test_appends_are_merged_into_ever_fewer_folders(spark, monthly, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.sources.stored.APPENDS_PER_MERGE", 2)
     table = StoredTable(spark, tmp_path)
-    table.replace(monthly((JANUARY, 1)))
-    table.append(monthly((JANUARY, 1), (MARCH, 3)))
-    table.compact(lambda rows: rows.distinct(), above=1)
-    assert_rows(table.read(), [(JANUARY, 1), (MARCH, 3)])
-    assert len(table.superseded_folders()) == 2
+    folders = []
+    for value in range(5):
+        table.append(monthly((JANUARY, value)))
+        folders.append(len(table.current.folders))
+    assert folders == [1, 1, 2, 1, 2]
+    assert_rows(table.read(), [(JANUARY, value) for value in range(5)])
+    assert len(table.superseded_folders()) == 6
 
 
 def test_a_second_writer_cannot_overwrite_a_commit_it_has_not_seen(spark, monthly, tmp_path):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skytally.statements import statement_of
 from skytally.streaming import movements, sales
 from skytally.streaming.runner import ROCKSDB_STATE, Pace
 from skytally.streaming.sinks import UpsertTable
-from tests.airlines import at, deliver, flight, messy_airline, update
+from tests.airlines import at, booking, deliver, flight, messy_airline, update
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -102,12 +107,36 @@ def test_late_updates_correct_a_flights_pairing(spark, export, tmp_path):
     assert state_after(4, 1, "Departed", "2018-01-11 09:59") == "overdue"
 
 
-def test_upserts_keep_one_row_per_key_through_compaction(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, ["key"], compact_above=2)
-    for batch in ([("a", 1), (None, 1)], [("b", 2), (None, 2)], [("a", 3)], [("b", 4)]):
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, export, tmp_path):
+    source = export(bookings=[booking("01", "2017-05-01 10:00", 100)])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "progress" / "daily_bookings" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        options = {"target": tmp_path, "pace": Pace(every="1 second")}
+        running = pool.submit(sales.stream_daily_bookings, spark, source, **options)
+        try:
+            wait_for_batch(0)
+            deliver(source, "bookings", [booking("02", "2017-05-01 09:00", 50)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(date(2017, 5, 1), 2, 150, 50, 100)]
+
+
+def test_upserts_keep_one_row_per_key_through_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.sources.stored.APPENDS_PER_MERGE", 2)
+    table = UpsertTable(spark, tmp_path, ["key"])
+    for batch in ([("a", 1), (None, 1)], [("b", 2), (None, 2)], [("a", 3)]):
         table.upsert(frame(spark, batch, "key string, value int"))
-    assert_rows(table.read(), [("a", 3), ("b", 4), (None, 2)])
-    assert len(table.table.current.folders) == 2
+    assert_rows(table.read(), [("a", 3), ("b", 2), (None, 2)])
+    assert_rows(table.read_where(F.col("value") < 3), [("b", 2), (None, 2)])
+    assert table.table.read().count() == 4
 
 
 def test_a_folder_without_files_yet_gives_an_empty_table(spark, tmp_path):
