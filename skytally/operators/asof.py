@@ -17,13 +17,13 @@ def join_next(
     on: Sequence[str],
     at: str,
     take: str,
-    row_key: Sequence[str],
+    row_key: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the ``take`` column of the first offer at or after it; null if there is none.
 
     Rows and offers meet where their ``on`` columns are equal and not null, and are ordered by
-    ``at``. Of several offers at one point, the smallest ``take`` wins. ``row_key`` identifies a
-    row. Both sides are merged into one sorted sequence, so no pairs are ever formed.
+    ``at``. Of several offers at one point, the smallest ``take`` wins. ``row_key`` tells apart
+    the rows at one point. Both sides are merged into one sorted sequence, so no pairs are formed.
     """
     best = offers.dropna(subset=[*on, at]).groupBy(*on, at).agg(F.min(take).alias(take))
     merged = rows.withColumn("_is_offer", F.lit(False)).unionByName(

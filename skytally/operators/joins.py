@@ -5,20 +5,38 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows of a few short columns that are worth sending to every executor.
-BROADCAST_ROWS = 1_000_000
+# Session setting: the most rows, of a few short columns, that may be sent to every executor.
+BROADCAST_ROWS_SETTING = "spark.skytally.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Count ``keys`` and mark them for broadcast if they are few; otherwise leave them be.
 
     Spark sizes a filtered table like the whole table, and by the time it learns better it has
     shuffled the other side of the join. A count of the narrow side is far cheaper than that.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    return F.broadcast(keys) if _is_small(keys) else keys
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that match ``keys``: only those if the keys are few, or else all rows.
+
+    For use ahead of work that a later join narrows anyway. Few keys filter the rows in their scan.
+    Filtering by many would take a shuffle, and would leave a hot key's rows in one task.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _is_small(keys) else rows
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return rows.count() <= broadcast_rows(rows.sparkSession)
 
 
 def join_matching_nulls(

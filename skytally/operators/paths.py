@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import BROADCAST_ROWS
+from skytally.operators.joins import broadcast_rows
 from skytally.sources.scratch import checkpoint
 
 
@@ -28,7 +28,7 @@ def cheapest_labels(
         improved = frontier.count()
         if not improved:
             return labels.select(*keys, cost)
-        if improved <= BROADCAST_ROWS:
+        if improved <= broadcast_rows(start.sparkSession):
             frontier = F.broadcast(frontier)
         offers = labels.select(*keys, cost, F.col(cost).alias("_known")).unionByName(
             extend(frontier).select(*keys, cost), allowMissingColumns=True

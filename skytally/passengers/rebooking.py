@@ -18,10 +18,11 @@ from skytally.concurrency import run_together
 from skytally.functions.amounts import zero_unless
 from skytally.functions.times import MINUTE, elapsed, whole
 from skytally.operators.asof import join_next
+from skytally.operators.joins import prefilter
 from skytally.operators.ordered import OrderedGroups, RowNumber, RunningMin, RunningSum
 from skytally.plans.fleet import seats_per_type
 from skytally.plans.flights import CANCELLED, ROUTE, TIMETABLE_ORDER, has_status
-from skytally.plans.legs import LEG, legs_of, passengers_per_flight, without_repeats
+from skytally.plans.legs import LEG, passengers_per_flight, without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -40,7 +41,7 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
         lambda: materialize(_queues(flights.where(has_status(CANCELLED)), legs)),
         lambda: materialize(_departures_with_room(flights, legs, tables.seats)),
     )
-    seated = join_next(waiting, departures, on=ROUTE, at="place", take="new", row_key=[])
+    seated = join_next(waiting, departures, on=ROUTE, at="place", take="new")
     wait = whole(MINUTE, elapsed("scheduled_departure", "new.scheduled_departure"))
     return seated.select(
         *LEG, F.col("new.flight_id").alias("new_flight_id"), wait.alias("wait_minutes")
@@ -50,7 +51,7 @@ def rebook_cancelled_passengers(spark: SparkSession, source: Source) -> DataFram
 def _queues(cancelled: DataFrame, legs: DataFrame) -> DataFrame:
     """The stranded legs, each with its ``place`` in the queue of its route."""
     slots = cancelled.select(*ROUTE, *TIMETABLE_ORDER)
-    stranded = without_repeats(legs_of(legs, cancelled)).join(slots, "flight_id")
+    stranded = without_repeats(prefilter(legs, slots.select("flight_id"))).join(slots, "flight_id")
     queues = OrderedGroups.of(stranded, ROUTE, [*TIMETABLE_ORDER, "ticket_no"], sample_by=LEG)
     return queues.scan(stranded, place=RowNumber()).select(*stranded.columns, "place")
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from skytally.functions.amounts import money, ratio
 from skytally.functions.times import WINTER_MONTHS, elapsed, in_months
 from skytally.operators.asof import join_next
-from skytally.operators.joins import broadcast_if_small
-from skytally.operators.ordered import OrderedGroups, RunningSum
+from skytally.operators.joins import prefilter
+from skytally.operators.ordered import Following, OrderedGroups, Previous, RunningSum
 from skytally.plans.fleet import BUSINESS, in_class, seats_per_type
 from skytally.plans.flights import (
     CITY_PAIR,
@@ -26,7 +26,7 @@ from skytally.plans.flights import (
 )
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
 from skytally.plans.journeys import in_travel_order, with_journey_ends
-from skytally.plans.legs import legs_of, without_repeats
+from skytally.plans.legs import without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -45,7 +45,7 @@ class Assumptions:
     longest_wait: timedelta = timedelta(hours=24)
 
 
-CAUTIOUS = Assumptions()
+DEFAULT_ASSUMPTIONS = Assumptions()
 
 
 def winter_schedule_cuts(
@@ -55,7 +55,7 @@ def winter_schedule_cuts(
     city: str = HOME_CITY,
     months: Collection[int] = WINTER_MONTHS,
     fuel: FuelModel = STANDARD_FUEL,
-    assume: Assumptions = CAUTIOUS,
+    assume: Assumptions = DEFAULT_ASSUMPTIONS,
 ) -> DataFrame:
     """Recommend for each of a city's winter flights whether to ``keep``, ``swap`` or ``drop`` it.
 
@@ -98,7 +98,7 @@ def winter_schedule_cuts(
 
 def _stakes(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
     """Each flight's cost, load, own revenue and the revenue of the legs it connects with."""
-    own_legs = legs_of(tables.ticket_flights, flights)
+    own_legs = prefilter(tables.ticket_flights, flights.select("flight_id"))
     loads = (
         without_repeats(own_legs)
         .groupBy("flight_id")
@@ -132,17 +132,19 @@ def _stakes(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
 
 def _journey_revenue(own_legs: DataFrame, tables: Tables) -> DataFrame:
     """Per flight, what its passengers paid for the whole journeys that it is part of."""
-    travellers = broadcast_if_small(own_legs.select("ticket_no"))
-    their_legs = tables.ticket_flights.join(travellers, "ticket_no", "left_semi")
-    legs, order = in_travel_order(materialize(their_legs), tables.flights.dropna(subset=ROUTE))
-    numbered = order.scan(
-        with_journey_ends(legs, order), journey=RunningSum(F.col("starts").cast("int"))
+    their_legs = prefilter(tables.ticket_flights, own_legs.select("ticket_no"))
+    legs, order = in_travel_order(their_legs, tables.flights.dropna(subset=ROUTE))
+    legs = order.scan(with_journey_ends(legs, order), paid=RunningSum(money("amount")))
+
+    # A journey's fare is what its ticket had paid at its end, less what it had paid at its start.
+    at_start = F.when(F.col("starts"), F.col("paid") - money("amount"))
+    at_end = F.when(F.col("ends"), F.col("paid"))
+    fare = F.coalesce(at_end, "at_next_end") - F.coalesce(at_start, "at_last_start")
+    return (
+        order.scan(legs, at_last_start=Previous(at_start), at_next_end=Following(at_end))
+        .groupBy("flight_id")
+        .agg(F.sum(fare).alias("journey_revenue"))
     )
-    journey = ["ticket_no", "journey"]
-    legs = materialize(numbered.select(*journey, "flight_id", "amount"))
-    fares = materialize(legs.groupBy(*journey).agg(F.sum("amount").alias("fare")))
-    per_flight = legs.join(fares, journey).groupBy("flight_id")
-    return per_flight.agg(F.sum("fare").alias("journey_revenue"))
 
 
 def _drop_gain(moved: Column, assume: Assumptions) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import SECOND, elapsed, instant, whole
+from skytally.operators.asof import join_next
+from skytally.operators.joins import prefilter
 from skytally.plans.flights import ARRIVED, DEPARTED, LATE_AFTER, departure_delay, has_status
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.stored import StoredTable
@@ -141,8 +143,8 @@ def stream_completed_flights(
             reports = updates.where(F.col("status").isin(DEPARTED, ARRIVED))
             log.append(reports, condense=lambda rows: rows.distinct(), clock=clock)
 
-            mentioned = reports.select("flight_id")
-            paired = _pair(log.read().join(mentioned, "flight_id", "left_semi"), longest_flight)
+            mentioned = reports.select("flight_id").distinct()
+            paired = _pair(log.read(), mentioned, longest_flight)
             is_overdue = elapsed("departed_at", instant(clock)) > longest_flight
             if pairings.table.exists():
                 expired = pairings.read_where((F.col("state") == "airborne") & is_overdue)
@@ -163,17 +165,22 @@ def _latest_time(updates: DataFrame, so_far: str | None) -> str | None:
     return updates.agg(latest.cast("string")).first()[0]
 
 
-def _pair(reports: DataFrame, longest_flight: timedelta) -> DataFrame:
+def _pair(log: DataFrame, flights: DataFrame, longest_flight: timedelta) -> DataFrame:
+    """For those of the flights that took off: when they first did, and the landing that follows."""
+    reports = prefilter(log, flights)
     take_offs = (
         reports.where(has_status(DEPARTED))
         .groupBy("flight_id")
-        .agg(F.min("updated_at").alias("departed_at"))
+        .agg(F.min("updated_at").alias("updated_at"))
+        .join(flights, "flight_id", "left_semi")
     )
-    in_time = elapsed("departed_at", "updated_at").between(timedelta(0), longest_flight)
-    return (
-        reports.join(take_offs, "flight_id")
-        .groupBy("flight_id", "departed_at")
-        .agg(F.min(F.when(has_status(ARRIVED) & in_time, F.col("updated_at"))).alias("arrived_at"))
+    landings = reports.where(has_status(ARRIVED)).withColumn("landed_at", F.col("updated_at"))
+    in_time = elapsed("updated_at", "landed_at") <= longest_flight
+    paired = join_next(take_offs, landings, on=["flight_id"], at="updated_at", take="landed_at")
+    return paired.select(
+        "flight_id",
+        F.col("updated_at").alias("departed_at"),
+        F.when(in_time, F.col("landed_at")).alias("arrived_at"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import MINUTE, day_of, elapsed, whole
 from skytally.operators.asof import join_next
+from skytally.operators.joins import prefilter
 from skytally.operators.ordered import Following, OrderedGroups, RunningSum
 from skytally.plans.flights import (
     CANCELLED,
@@ -20,7 +21,7 @@ from skytally.plans.flights import (
     operated,
     with_airports,
 )
-from skytally.plans.legs import LEG, legs_of, with_sales, without_repeats
+from skytally.plans.legs import with_sales, without_repeats
 from skytally.sources.scratch import materialize
 from skytally.sources.tables import Source, Tables
 
@@ -145,12 +146,10 @@ def cancelled_flight_alternatives(spark: SparkSession, source: Source) -> DataFr
         take="next",
         row_key=["flight_id"],
     )
-    stranded = legs_of(
-        without_repeats(tables.ticket_flights.select(*LEG, "amount")),
-        tables.flights.where(has_status(CANCELLED)),
-    )
+    cancelled_ids = tables.flights.where(has_status(CANCELLED)).select("flight_id")
+    legs = without_repeats(prefilter(tables.ticket_flights, cancelled_ids))
     wait = elapsed("scheduled_departure", "next.scheduled_departure")
-    return with_sales(alternatives, stranded).select(
+    return with_sales(alternatives, legs).select(
         "flight_id",
         F.col("sold").alias("passengers"),
         "revenue",

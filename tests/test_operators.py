@@ -16,7 +16,12 @@ from skytally.operators import ordered
 from skytally.operators.asof import join_next
 from skytally.operators.components import connected_components
 from skytally.operators.copies import drop_copies_in_order, repeat_rows
-from skytally.operators.joins import broadcast_if_small, join_matching_nulls
+from skytally.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    broadcast_if_small,
+    join_matching_nulls,
+    prefilter,
+)
 from skytally.operators.ordered import OrderedGroups
 from skytally.operators.pagerank import pagerank
 from skytally.operators.paths import shortest_paths
@@ -179,9 +184,12 @@ def test_null_keys_can_match(spark):
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_counted_small_side_is_broadcast(spark, size, is_broadcast):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
+    rows, keys = spark.range(100), spark.range(size)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: "10"}
+    with session_settings(spark, limits):
+        joined = rows.join(broadcast_if_small(keys), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+        assert prefilter(rows, keys).count() == (size if is_broadcast else 100)
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

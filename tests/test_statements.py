@@ -8,17 +8,22 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from skytally.jobs import all_jobs
+from skytally.operators.joins import BROADCAST_ROWS_SETTING
 from skytally.session import RECOMMENDED_SETTINGS
 from skytally.statements import statement_of
 from tests.support import TINY_SLICES, assert_matches_sql, physical_plan
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
-# The exports to try, each with its session settings. On the messy rows the larger groups count as
-# oversized, and the clocks change on some of the days.
+# The exports to try, each with its session settings. The messy rows take the paths meant for huge
+# tables, in a time zone whose clocks change on some of their days.
 SETTINGS = {
     "sample": RECOMMENDED_SETTINGS,
-    "messy": {**TINY_SLICES, "spark.sql.session.timeZone": "America/New_York"},
+    "messy": {
+        **TINY_SLICES,
+        BROADCAST_ROWS_SETTING: "0",
+        "spark.sql.session.timeZone": "America/New_York",
+    },
     "empty": {},
 }
 
