@@ -1,3 +1,4 @@
+-- The map holds litres per km of the two types with fuel figures.
 WITH places AS (
     SELECT airport_code, city,
            CASE WHEN isfinite(latitude) AND isfinite(longitude) THEN [

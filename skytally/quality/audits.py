@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.amounts import fare_sum, money
 from skytally.functions.times import HOUR, SECOND, day_of, elapsed, whole
-from skytally.operators.joins import flag_matches, union_all
+from skytally.operators.joins import union_all
 from skytally.operators.ordered import Following, GroupSum, OrderedGroups
 from skytally.plans.flights import TIMETABLE_ORDER, operated
 from skytally.plans.legs import LEG, once_by_ticket, with_passenger, without_repeats
@@ -26,7 +28,6 @@ class Link:
     columns: tuple[str, ...]
     target: str
     key: tuple[str, ...]
-    key_is_unique: bool = True
 
 
 def _link(table: str, column: str, target: str, key: str | None = None) -> Link:
@@ -41,7 +42,7 @@ LINKS = (
     _link("tickets", "book_ref", "bookings"),
     _link("ticket_flights", "ticket_no", "tickets"),
     _link("ticket_flights", "flight_id", "flights"),
-    Link("boarding_passes.leg", "boarding_passes", LEG, "ticket_flights", LEG, key_is_unique=False),
+    Link("boarding_passes.leg", "boarding_passes", LEG, "ticket_flights", LEG),
 )
 
 
@@ -56,15 +57,16 @@ def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _audit_link(tables: Tables, link: Link) -> DataFrame:
-    # Counting rows per key first leaves one row per key for the join, however popular the key.
-    keys = tables.read(link.table).groupBy(*link.columns).agg(F.count("*").alias("rows"))
-    known = tables.read(link.target).select(*link.key).toDF(*link.columns)
-    if not link.key_is_unique:
-        known = known.distinct()
-    is_null = F.greatest(F.lit(False), *(F.col(name).isNull() for name in link.columns))
+    """Both tables are counted per key in one aggregation, which a popular key cannot skew."""
+    pointing = tables.read(link.table).select(*link.columns, F.lit(1), F.lit(False))
+    targets = tables.read(link.target).select(*link.key, F.lit(0), F.lit(True))
+    is_null = reduce(or_, map(F.isnull, link.columns))
     is_orphan = ~is_null & ~F.col("found")
     return (
-        flag_matches(keys, known, "found")
+        pointing.union(targets)
+        .toDF(*link.columns, "rows", "found")
+        .groupBy(*link.columns)
+        .agg(F.sum("rows").alias("rows"), F.bool_or("found").alias("found"))
         .agg(
             F.lit(link.name).alias("link"),
             F.sum("rows").alias("n_rows"),

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import is_on_one_machine
 from skytally.sources.filesystem import ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        on_one_machine = context.master.partition("[")[0] == "local"
-        if not configured and not on_one_machine:
+        if not configured and not is_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="skytally-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skytally.session import set_where_unset
+from skytally.session import is_on_one_machine, set_where_unset
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the keys seen, so it is kept on disk and only its changes are checkpointed.
@@ -51,7 +51,7 @@ def run_streams(
 ) -> None:
     """Run the named writers side by side until all have ended. One failure stops them all."""
     with ExitStack() as stopping:
-        with _state_on_disk(spark):
+        with _stream_settings(spark):
             running = []
             for name, writer in writers.items():
                 progress = f"{folder}/progress/{name}"
@@ -78,9 +78,12 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside use RocksDB, unless the session has chosen a state store itself."""
-    wanted = {} if spark.conf.get(STATE_STORE_SETTING, None) else ROCKSDB_STATE
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for the streams started inside, where the session has not made its own choice."""
+    wanted = {} if spark.conf.get(STATE_STORE_SETTING, None) else dict(ROCKSDB_STATE)
+    if is_on_one_machine(spark):
+        # Every partition has its own state store, and nothing merges small ones in a stream.
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     applied = set_where_unset(spark, wanted)
     try:
         yield
