@@ -9,6 +9,7 @@ to within one task's share of the links, which saves most of the passes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.skew import OVERSIZED_SLICES, slice_rows
 from skytally.sources.scratch import materialize
 
 # Arrow batches, of 10,000 links by default, that a task holds in memory at once.
@@ -29,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` are undirected and have two non-null columns of one type, ``a`` and ``b``. A node
     without neighbours is given as a link to itself.
     """
+    links_per_task = OVERSIZED_SLICES * slice_rows(links.sparkSession)
     mergers = []
-    while not mergers or not links.isEmpty():
+    while True:
         merger = materialize(
             _best_in_sight(links, seed=len(mergers))
             .groupBy("node")
@@ -38,6 +41,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         mergers.append(merger)
         links = materialize(_contract(links, merger))
+        remaining = links.count()
+        if not remaining:
+            break
+        # Fewer tasks as the graph shrinks, so that each still sees enough links to merge many.
+        links = links.coalesce(math.ceil(remaining / links_per_task))
 
     components = mergers.pop()
     for merger in reversed(mergers):

@@ -200,8 +200,9 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     scattered = frame(spark, links + links[:50], "a long, b long").repartition(12)
 
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(scattered)):
-        found[component].add(node)
+    with session_settings(spark, {SLICE_ROWS_SETTING: "10"}):
+        for node, component in rows_of(connected_components(scattered)):
+            found[component].add(node)
     expected = [set(chain), set(star), *({loner} for loner in loners)]
     assert sorted(found.values(), key=min) == sorted(expected, key=min)
 
