@@ -9,7 +9,8 @@ from skytally.session import build_session
 from tests.airlines import messy_airline, small_airline, write_tables
 from tests.support import TINY_SLICES, session_settings
 
-SMALL_JVM = {
+FOR_SMALL_TABLES = {
+    "spark.sql.shuffle.partitions": "2",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
         "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
@@ -19,7 +20,7 @@ SMALL_JVM = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings=SMALL_JVM)
+    session = build_session(local_cores=min(os.cpu_count(), 8), settings=FOR_SMALL_TABLES)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
