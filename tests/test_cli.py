@@ -67,6 +67,12 @@ def test_a_result_is_written_to_a_new_folder(spark, small, tmp_path):
     assert written.read_text().split() == ["fare_conditions,cnt", "Economy,4", "Business,2"]
 
 
+def test_a_job_can_run_on_a_loaded_working_copy(spark, small, tmp_path, capsys):
+    main(["run", "load_snapshot", small, "--set", f"target={tmp_path}"])
+    main(["run", "first_departure_date", str(tmp_path), "--source-kind", "working-copy"])
+    assert "05.12.2016" in capsys.readouterr().out
+
+
 def test_any_statement_can_be_run_over_the_tables(spark, small, capsys):
     statement = "SELECT sum(amount) FROM ticket_flights JOIN flights USING (flight_id)"
     main(["sql", statement, small])

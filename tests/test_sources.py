@@ -76,6 +76,16 @@ def test_rows_from_another_database_are_brought_to_the_declared_schema(spark):
         conform("bookings", found)
 
 
+def test_numbers_are_converted_only_if_they_fit(spark):
+    def ranges(km: int) -> list[tuple]:
+        found = frame(spark, [("733", km)], "aircraft_code string, range bigint")
+        return rows_of(conform("aircrafts", found, absent=["model"]).select("range"))
+
+    assert ranges(4200) == [(4200,)]
+    with pytest.raises(Exception, match="OVERFLOW"):
+        ranges(2**40)
+
+
 def test_replacing_partitions_leaves_the_others_as_stored(spark, monthly, tmp_path):
     table = StoredTable(spark, tmp_path, partition_by="month")
     table.replace(monthly((JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)))

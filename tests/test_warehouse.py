@@ -167,6 +167,15 @@ def test_the_route_summary_follows_the_feed_month_by_month(spark, export, tmp_pa
     assert folders_by_month(spark, summary) == after
 
 
+def test_the_route_summary_remembers_earlier_pieces_of_the_feed(spark, messy, tmp_path):
+    tables = Tables(spark, messy)
+    snapshot = {"flights": tables.flights, "ticket_flights": tables.ticket_flights}
+    for piece in ("received_at >= '2018-03-12'", "received_at < '2018-03-12'"):
+        source = snapshot | {"flight_updates": tables.flight_updates.where(piece)}
+        differences = refresh_route_sales(spark, source, target=tmp_path)
+    assert_matches_sql(differences, statement_of(refresh_route_sales), messy)
+
+
 def test_status_periods_by_hand_and_after_a_rerun(spark, export, tmp_path):
     def change(update_id, status, hour, **options):
         return update(update_id, flight(1, status=status), f"2018-01-11 {hour}:00", **options)
