@@ -86,11 +86,14 @@ def booking_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     owners = tables.tickets.select("ticket_no", "book_ref").dropna()
+    # Totalling per ticket first leaves the join one row per ticket, however many legs it has.
     sold = (
         once_by_ticket(tables.ticket_flights)
+        .groupBy("ticket_no")
+        .agg(F.count("*").alias("legs"), fare_sum("amount").alias("amount"))
         .join(owners, "ticket_no")
         .groupBy("book_ref")
-        .agg(F.count("*").alias("legs"), fare_sum("amount").alias("legs_amount"))
+        .agg(F.sum("legs").alias("legs"), F.sum("amount").alias("legs_amount"))
     )
     finding = (
         F.when(F.col("stored").isNull(), "no_booking")
