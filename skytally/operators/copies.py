@@ -25,17 +25,20 @@ def drop_copies_in_order(
     return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, chunk: int = COPIES_PER_CHUNK, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Each row as often as its ``times`` column says, without that column.
 
-    A row with very many copies is first cut into chunks, which are spread over the cluster.
+    A row with very many copies is first cut into chunks, which are spread over the cluster by a
+    hash of the ``spread_by`` columns, or of all.
     """
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
     size = F.least(F.col(times) - F.col("_start"), F.lit(chunk)).cast("int")
     return (
         rows.where(F.col(times) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+        .repartition(shuffle_partitions(rows.sparkSession), *(spread_by or rows.columns), "_start")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(times, "_start", "_copy")
     )
