@@ -114,7 +114,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     def lowest_weight(symbols: Column) -> Column:
         def slide(state: Column, place: Column) -> Column:
             counts, enters, leaves = state["counts"], symbols[place], F.get(symbols, place - window)
-            lost = F.coalesce(rise_from[counts[leaves] - 1], F.lit(0.0))
+            lost = F.when(place >= window, rise_from[counts[leaves] - 1]).otherwise(0.0)
             gained = rise_from[counts[enters] - enters.eqNullSafe(leaves).cast("int")]
             weight = state["weight"] - lost + gained
             recounted = F.transform(
