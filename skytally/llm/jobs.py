@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm import language, licenses, mixing, search, secret_scan, token_files, urls
-from skytally.llm.corpus import read_table
+from skytally.llm.corpus import DOCUMENT_KEY, keyed_texts, read_table
+from skytally.llm.decontamination import find_leaks
 from skytally.llm.license_texts import COMMON_NAMES
+from skytally.llm.near_duplicates import near_duplicate_groups
+from skytally.operators.joins import join_matching_nulls
 from skytally.sources.scratch import output_folder
 
 MIX = mixing.Recipe(mixing.cycling_weights((3, 1, 2)), share=1.5, max_epochs=2)
@@ -63,6 +66,29 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether benchmark items are in it, which, and their greatest overlap."""
+    docs = read_table(spark, folder, "documents")
+    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
+    per_document = leaks.groupBy(*DOCUMENT_KEY).agg(
+        F.sort_array(F.collect_set("item_id")).alias("items"), F.max("overlap").alias("overlap")
+    )
+    return join_matching_nulls(keyed_texts(docs), per_document, DOCUMENT_KEY, "left").select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
+        F.concat_ws(",", F.col("items").cast("array<string>")).alias("items"),
+        F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the smallest id in its group of near duplicates, which is ``kept``."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept)
+
+
 def stored_tokens(spark: SparkSession, folder: str, *, target: str | None = None) -> DataFrame:
     """Store all documents as token ids, and list what the files hold for each."""
     return store_and_list_tokens(read_table(spark, folder, "documents"), target)
