@@ -21,11 +21,17 @@ class SuffixAutomaton:
 
         # For each state, every (sequence, exclusive end) at which its substrings occur.
         self.places: list[list[tuple[int, int]]] = [[] for _ in self._next]
+        # For each state, every whole (sequence, length) with which its longest substring ends.
+        self.endings: list[list[tuple[int, int]]] = [[] for _ in self._next]
         for index, sequence in enumerate(sequences):
             for end, (state, _) in enumerate(self.matching_statistics(sequence), 1):
+                if end == len(sequence):
+                    self.endings[state].append((index, end))
                 while state != ROOT:
                     self.places[state].append((index, end))
                     state = self._link[state]
+        for state in sorted(range(1, len(self._next)), key=self._longest.__getitem__):
+            self.endings[state] += self.endings[self._link[state]]
 
     def matching_statistics(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and length of the longest accepted run that ends with it."""

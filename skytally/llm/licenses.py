@@ -130,13 +130,14 @@ class _Scanner:
         statistics = list(self._automaton.matching_statistics(run))
         for place, (state, length) in enumerate(statistics, 1):
             end = first_word + place
+            for index, whole in self._automaton.endings[state]:
+                if whole <= length and self._templates[index].verbatim:
+                    yield index, _Chain(whole, end - whole, end, whole)
             goes_on = place < len(run) and statistics[place][1] > length
-            for index, template_end in self._automaton.places[state]:
-                if self._templates[index].verbatim:
-                    if length >= template_end == self._lengths[index]:
-                        yield index, _Chain(template_end, end - template_end, end, template_end)
-                elif length >= self._min_match and not goes_on:
-                    yield index, _Chain(length, end - length, end, template_end)
+            if length >= self._min_match and not goes_on:
+                for index, template_end in self._automaton.places[state]:
+                    if not self._templates[index].verbatim:
+                        yield index, _Chain(length, end - length, end, template_end)
 
 
 def _chained(matches: Sequence[_Chain], max_gap: int) -> list[_Chain]:
