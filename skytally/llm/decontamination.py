@@ -48,12 +48,13 @@ _CANDIDATES_AT_ONCE = 2048
 class Criteria:
     """A window with ``min_cosine`` to a benchmark passage is a candidate, and a leak if it passes.
 
-    Its *overlap* is the share of the passage's weight in their common subsequence. It passes with
-    ``min_overlap``, or with ``min_overlap_with_answer`` if the answer is there word for word. Items
-    of fewer than ``min_words`` words occur by chance and are not looked for.
+    For a passage that fills only a share of a window, that bar falls with the share's square root.
+    A candidate's *overlap* is the share of the passage's weight in their common subsequence. It
+    passes with ``min_overlap``, or with ``min_overlap_with_answer`` if the answer is there word for
+    word. Items of fewer than ``min_words`` words occur by chance and are not looked for.
     """
 
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
@@ -140,6 +141,7 @@ class _Detector:
             ranges(words.offsets[self._items] + starts, lengths)
         ]
         self._weights = space.weights(self._passages)
+        self._bars = (criteria.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)).astype(np.float32)
         self._directions = unit_length(space.embed(self._passages)).T.copy()
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -192,7 +194,7 @@ class _Detector:
             embedded = self._space.embed(steps[first : first + stride + 1])
             windows = np.flatnonzero(begins[first : first + len(embedded) - 1])
             cosines = unit_length(embedded[windows] + embedded[windows + 1]) @ self._directions
-            hits = np.flatnonzero(cosines >= self._criteria.min_cosine)
+            hits = np.flatnonzero(cosines >= self._bars)
             for start in range(0, len(hits), _CANDIDATES_AT_ONCE):
                 some = hits[start : start + _CANDIDATES_AT_ONCE]
                 rows, passages = np.divmod(some, len(self._passages))
