@@ -36,8 +36,12 @@ def fixed_weights(weights: Mapping[str | None, float], others: float = 0.0) -> W
     """Weights by name. ``None`` names the documents without a source."""
     if min([others, *weights.values()]) < 0:
         raise ValueError("weights must not be negative")
-    named = [F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()]
-    return lambda sources: sources.withColumn("weight", F.coalesce(*named, F.lit(others)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = [F.when(F.col("source").eqNullSafe(name), value) for name, value in weights.items()]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(others)))
+
+    return weigh
 
 
 def cycling_weights(weights: Sequence[float]) -> Weighing:
