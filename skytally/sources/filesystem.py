@@ -38,12 +38,6 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def fingerprint(self) -> str:
-        """Text that changes when files here are added, dropped or exported anew."""
-        content = self._files.getContentSummary(self._path)
-        changed = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self} files={content.getFileCount()} bytes={content.getLength()} at={changed}"
-
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

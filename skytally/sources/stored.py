@@ -105,11 +105,6 @@ class StoredTable:
         values = rows.select(F.col(self._partition_by).cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
-    def partitions_changed_since(self, version: int) -> set[str]:
-        """The partitions written or emptied after a version; all of them after version 0."""
-        earlier = self._load(_commit_file(version)).folders if version else []
-        return {_partition_of(folder) for folder in set(earlier) ^ set(self._current.folders)}
-
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use. Clear them while no job is running."""
         used = {folder.partition("/")[0] for folder in self._current.folders}

@@ -17,9 +17,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.sources.filesystem import SharedPath
+from skytally.sources.footers import doubtful_schemas
 from skytally.sources.schemas import SCHEMAS, SNAPSHOT_TABLES, check_schema
 
 # Text formats carry no types: a value that does not parse stops the job instead of becoming null.
@@ -51,12 +53,25 @@ class Folder:
         reader = self._configured(spark.readStream).options(**options)
         return reader.schema(SCHEMAS[table]).load(location)
 
-    def stored_schema(self, spark: SparkSession, table: str) -> StructType:
-        """The columns found in the files. Those of text formats count as having their type."""
-        found = self._configured(spark.read).load(self.location(table)).schema
+    def check(self, spark: SparkSession, table: str) -> None:
+        """Raise ``SchemaError`` if a Parquet or ORC file lacks a column or has another type for it.
+
+        Text formats only need the columns by name here; their values are checked as they are read.
+        """
+        location, declared = self.location(table), SCHEMAS[table]
         if self.format in TEXT_FORMAT_OPTIONS:
-            return StructType([column for column in SCHEMAS[table] if column.name in found.names])
-        return found
+            names = self._configured(spark.read).load(location).columns
+            check_schema(table, StructType([column for column in declared if column.name in names]))
+            return
+        for found in doubtful_schemas(lambda: self._configured(spark.read), location, declared):
+            check_schema(table, found)
+
+    def fingerprint(self, spark: SparkSession, *tables: str) -> str:
+        """A digest of the name, size and time of every file of these tables."""
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = listing.load([self.location(table) for table in tables])
+        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return "{} files, digest {}".format(*files.agg(F.count("*"), digest).first())
 
     def _configured(self, reader):
         defaults = TEXT_FORMAT_OPTIONS.get(self.format, {})
@@ -122,7 +137,7 @@ class Tables:
     def check(self, table: str) -> None:
         """Raise ``SchemaError`` unless the stored table has its declared columns and types."""
         if isinstance(self._source, Folder):
-            check_schema(table, self._source.stored_schema(self._spark, table))
+            self._source.check(self._spark, table)
         else:
             self.read(table)
 
@@ -130,8 +145,7 @@ class Tables:
         """Text that tells one export of these tables from another; None if there are no files."""
         if not isinstance(self._source, Folder):
             return None
-        paths = (SharedPath(self._spark, self._source.location(table)) for table in tables)
-        return "; ".join(path.fingerprint() for path in paths)
+        return self._source.fingerprint(self._spark, *tables)
 
     def _open(self, table: str) -> DataFrame:
         if isinstance(self._source, Folder):

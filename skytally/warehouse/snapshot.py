@@ -20,9 +20,9 @@ def load_snapshot(
 ) -> DataFrame:
     """Copy an export's eight tables into a checked working copy, and describe each column of it.
 
-    A missing or mistyped column stops the job before anything is written. Tables already copied
-    from the same files are skipped, so a job that was stopped finishes the rest when run again.
-    Pass :func:`working_copy` as the source of other jobs.
+    A missing or mistyped column in any file stops the job before anything is written. A table is
+    skipped if it was copied from files of the same names, sizes and times, so a job that was
+    stopped finishes the rest when run again. Other jobs take :func:`working_copy` as their source.
 
     ``by_flight`` stores each flight's rows together. That costs one shuffle now; afterwards every
     job that totals legs per flight shuffles one row per flight instead of nearly one per leg.

@@ -36,6 +36,16 @@ def test_other_file_formats_give_the_same_report(spark, small, tmp_path, file_fo
     assert_rows(flight_economics(spark, folder), flight_economics(spark, small), ordered=True)
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_file_without_columns_of_any_type_is_found(spark, messy, tmp_path, file_format):
+    for name, column in [("flights", "actual_arrival"), ("airports", "latitude"), ("seats", "seat_no")]:
+        rows, location = Tables(spark, messy).read(name), tmp_path / f"{name}.{file_format}"
+        for part in (rows, rows.drop(column)):
+            part.write.mode("append").format(file_format).save(str(location))
+        with pytest.raises(SchemaError, match=f"{name}.{column} is missing"):
+            Tables(spark, Folder(str(tmp_path), file_format)).check(name)
+
+
 def test_a_database_csv_dump_is_read(spark, tmp_path):
     lines = ["book_ref,book_date,total_amount", '"0""1",2017-07-05 03:12:00.5,265.70', "02,,"]
     (tmp_path / "bookings.csv").write_text("\n".join(lines))
@@ -95,7 +105,6 @@ def test_replacing_partitions_leaves_the_others_as_stored(spark, monthly, tmp_pa
     reopened = StoredTable(spark, tmp_path)
     assert_rows(reopened.read(), [(JANUARY, 1), (FEBRUARY, 20)])
     assert reopened.read(["2017-01-01"]).inputFiles() == january_files
-    assert reopened.partitions_changed_since(1) == {"2017-02-01", "2017-03-01"}
 
 
 def test_a_failed_write_changes_nothing(spark, monthly, tmp_path):
