@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.concurrency import run_together
 from skytally.functions.amounts import money, money_sum
 from skytally.functions.times import month_of
+from skytally.operators.joins import prefilter
 from skytally.plans.flights import ROUTE, operated
 from skytally.plans.legs import sales_per_flight
 from skytally.plans.updates import latest_per_flight
@@ -19,7 +20,7 @@ GROUP = (*ROUTE, "month")
 
 
 def refresh_route_sales(
-    spark: SparkSession, source: Source, *, target: str | None = None
+    spark: SparkSession, source: Source, *, target: str | None = None, new_export: bool = False
 ) -> DataFrame:
     """Bring the stored route summary up to date, and list the groups that the feed has changed.
 
@@ -28,15 +29,17 @@ def refresh_route_sales(
     of the snapshot's summary and their newest rows put in. Only months that differ are rewritten.
 
     Two working tables lie beside it. ``route_sales_snapshot`` is built in full once per export, or
-    on every run if the source is not a folder. ``route_sales_updates`` remembers the updates since
-    the export, so the feed may come whole, again, or in pieces.
+    on every run if the source is not a folder. ``route_sales_updates`` remembers the updates of all
+    runs, so the feed may come whole, again, or in pieces. Only ``new_export``, which says that the
+    snapshot already holds their effects, makes it forget them.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "refresh_route_sales")
+    remembered = StoredTable(spark, f"{folder}/route_sales_updates")
     before, newest = run_together(
         spark,
         lambda: _snapshot_summary(StoredTable(spark, f"{folder}/route_sales_snapshot"), tables),
-        lambda: _newest_updates(StoredTable(spark, f"{folder}/route_sales_updates"), tables),
+        lambda: _newest_updates(remembered, tables.flight_updates, forget=new_export),
     )
     summary = StoredTable(spark, f"{folder}/route_sales", partition_by="month")
     if not summary.exists():
@@ -58,11 +61,10 @@ def _snapshot_summary(stored: StoredTable, tables: Tables) -> DataFrame:
     return stored.read()
 
 
-def _newest_updates(stored: StoredTable, tables: Tables) -> DataFrame:
-    export, updates = tables.fingerprint("flights"), tables.flight_updates
-    if stored.exists() and stored.current.notes["export"] == export:
+def _newest_updates(stored: StoredTable, updates: DataFrame, forget: bool) -> DataFrame:
+    if stored.exists() and not forget:
         updates = updates.unionByName(stored.read())
-    stored.replace(latest_per_flight(updates), export=export)
+    stored.replace(latest_per_flight(updates))
     return stored.read()
 
 
@@ -71,7 +73,7 @@ def _effect_of(newest: DataFrame, tables: Tables) -> DataFrame:
     updated = newest.select("flight_id")
     old = tables.flights.join(updated, "flight_id", "left_semi").withColumn("sign", F.lit(-1))
     new = newest.where(~F.col("is_deleted")).withColumn("sign", F.lit(1)).select(old.columns)
-    sales = sales_per_flight(tables.ticket_flights).join(updated, "flight_id", "left_semi")
+    sales = sales_per_flight(prefilter(tables.ticket_flights, updated))
     return _contributions(old.unionByName(new), sales, F.col("sign"))
 
 

@@ -20,7 +20,7 @@ from skytally.warehouse.history import flight_status_history
 from skytally.warehouse.publishing import publish_network_economics
 from skytally.warehouse.route_sales import refresh_route_sales
 from skytally.warehouse.snapshot import load_snapshot, working_copy
-from tests.airlines import at, deliver, flight, leg, messy_airline, small_airline, update
+from tests.airlines import aircraft, at, deliver, flight, leg, messy_airline, small_airline, update
 from tests.support import (
     Stopped,
     assert_matches_sql,
@@ -71,6 +71,32 @@ def test_a_faulty_export_is_refused_before_anything_is_written(spark, export, tm
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    ("amount", "complaint"), [({}, "amount is missing"), ({"amount": [1.5]}, "amount is double")]
+)
+def test_one_faulty_file_among_sound_ones_is_refused(spark, export, tmp_path, amount, complaint):
+    source = export(**small_airline())
+    faulty = pa.table({"ticket_no": ["T9"], "flight_id": [1], "fare_conditions": ["Economy"]} | amount)
+    pq.write_table(faulty, Path(source, "ticket_flights.parquet", "part-0001 (100%).parquet"))
+    deliver(source, "ticket_flights", [leg("T10", 1)])
+    with pytest.raises(SchemaError, match=f"ticket_flights.{complaint}"):
+        load_snapshot(spark, source, target=tmp_path)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_file_overwritten_with_one_of_the_same_size_is_loaded_again(spark, export, tmp_path):
+    source = export(aircrafts=[aircraft("733", None, 3000)])
+    load_snapshot(spark, source, target=tmp_path)
+    old, new = (
+        next(Path(folder).glob("aircrafts.parquet/*"))
+        for folder in (source, export(aircrafts=[aircraft("733", None, 4000)]))
+    )
+    assert old.stat().st_size == new.stat().st_size
+    old.write_bytes(new.read_bytes())
+    load_snapshot(spark, source, target=tmp_path)
+    assert rows_of(working_copy(spark, tmp_path)["aircrafts"]) == [("733", None, 4000)]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "outputs", "reason"),
     [
@@ -176,6 +202,17 @@ def test_the_route_summary_remembers_earlier_pieces_of_the_feed(spark, messy, tm
     assert_matches_sql(differences, statement_of(refresh_route_sales), messy)
 
 
+def test_updates_outlast_a_move_of_the_snapshot_and_go_with_a_new_export(spark, export, messy, tmp_path):
+    tables = messy_airline(seed=1)
+    for half in range(2):
+        source = export(**tables | {"flight_updates": tables["flight_updates"][half::2]})
+        differences = refresh_route_sales(spark, source, target=tmp_path)
+    assert_matches_sql(differences, statement_of(refresh_route_sales), messy)
+
+    fresh = export(**tables | {"flight_updates": []})
+    assert refresh_route_sales(spark, fresh, target=tmp_path, new_export=True).isEmpty()
+
+
 def test_status_periods_by_hand_and_after_a_rerun(spark, export, tmp_path):
     def change(update_id, status, hour, **options):
         return update(update_id, flight(1, status=status), f"2018-01-11 {hour}:00", **options)
