@@ -22,6 +22,8 @@ from skytally.operators.joins import join_matching_nulls
 from skytally.operators.skew import OVERSIZED_SLICES, shuffle_partitions, slice_rows
 
 MAX_CUTS = 16_384
+# On a large cluster so many tasks cut the sample down first, which bounds what the last one merges.
+_SAMPLE_MERGERS = 64
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -96,6 +98,21 @@ class RunningMin(Measure):
         return F.least(own, carried)
 
 
+class EarlierMax(Measure):
+    """The greatest of the group's values before this row."""
+
+    def over_rows(self, name, window):
+        return F.max(name).over(_before_row(window))
+
+    def summarise(self, name, place):
+        return F.max(name)
+
+    over_slices = over_rows
+
+    def combine(self, own, carried):
+        return F.greatest(own, carried)
+
+
 class GroupSum(Measure):
     """The sum of all the group's values."""
 
@@ -161,10 +178,12 @@ class Cuts:
         spark = rows.sparkSession
         wanted = OVERSIZED_SLICES * shuffle_partitions(spark)
         in_order = F.sort_array(F.flatten(F.collect_list("places")))
+        lots = rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*by), 2))
+        drawn = lots.where(F.col("_lot") < 2**62 // slice_rows(spark))
+        if shuffle_partitions(spark) > _SAMPLE_MERGERS:
+            drawn = drawn.repartition(_SAMPLE_MERGERS, "_lot")
         (places,) = (
-            rows.withColumn("_lot", F.shiftrightunsigned(F.xxhash64(*by), 2))
-            .where(F.col("_lot") < 2**62 // slice_rows(spark))
-            .orderBy("_lot")
+            drawn.orderBy("_lot")
             .limit(min(wanted, MAX_CUTS))
             .groupBy(*keys)
             .agg(F.collect_set(F.struct(*keys, *order_by)).alias("places"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skytally.functions.amounts import fare_sum, money
 from skytally.functions.times import HOUR, SECOND, day_of, elapsed, whole
 from skytally.operators.joins import union_all
-from skytally.operators.ordered import Following, GroupSum, OrderedGroups
+from skytally.operators.ordered import EarlierMax, Following, GroupSum, OrderedGroups
 from skytally.plans.flights import TIMETABLE_ORDER, operated
 from skytally.plans.legs import LEG, once_by_ticket, with_passenger, without_repeats
 from skytally.sources.scratch import materialize
@@ -148,23 +148,35 @@ def seat_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """The legs whose passenger is booked on another flight that leaves before this one lands.
+    """The legs whose passenger is booked on another flight that is due in the air at the same time.
 
-    One of the two seats will fly empty, or the document number is not a person's. Cancelled flights
-    do not count. Comparing each leg with the passenger's next one finds every such leg.
+    One of the two seats will fly empty, or the document number is not a person's. Both legs of a
+    clash are listed. ``other_flight_id`` is the earlier flight that lands last, or else the next to
+    leave. Two tickets on one flight are no clash, nor is leaving at the instant of landing. Flights
+    that are cancelled or take no time by the timetable do not count.
     """
     tables = Tables(spark, source)
+    leaves, lands = F.col("scheduled_departure"), F.col("scheduled_arrival")
     legs = materialize(
         with_passenger(once_by_ticket(tables.ticket_flights), tables.tickets)
-        .join(operated(tables.flights), "flight_id")
-        .select("passenger_id", *LEG, "scheduled_departure", "scheduled_arrival")
+        .join(operated(tables.flights).where(leaves < lands), "flight_id")
+        .select("passenger_id", *LEG, leaves, lands)
     )
-    return (
-        OrderedGroups.of(legs, ["passenger_id"], [*TIMETABLE_ORDER, "ticket_no"])
-        .scan(legs, other=Following(F.struct(*LEG, "scheduled_departure")))
-        .where(F.col("other.scheduled_departure") < F.col("scheduled_arrival"))
-        .select("passenger_id", *LEG, *(F.col(f"other.{key}").alias(f"other_{key}") for key in LEG))
+    trips = legs.drop("ticket_no").distinct()
+    other = F.when(F.col("earlier.scheduled_arrival") > leaves, F.col("earlier.flight_id")).when(
+        F.col("next.scheduled_departure") < lands, F.col("next.flight_id")
+    )
+    clashes = materialize(
+        OrderedGroups.of(trips, ["passenger_id"], TIMETABLE_ORDER)
+        .scan(
+            trips,
+            earlier=EarlierMax(F.struct(lands, "flight_id")),
+            next=Following(F.struct(leaves, "flight_id")),
+        )
+        .select("passenger_id", "flight_id", other.alias("other_flight_id"))
+        .dropna()
     )
+    return legs.select("passenger_id", *LEG).join(clashes, ["passenger_id", "flight_id"])
 
 
 def update_feed_health(spark: SparkSession, source: Source) -> DataFrame:

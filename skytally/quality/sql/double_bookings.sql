@@ -4,14 +4,21 @@ WITH legs AS (
     JOIN tickets USING (ticket_no)
     JOIN flights USING (flight_id)
     WHERE passenger_id <> '0000 000000' AND status <> 'Cancelled'
+      AND scheduled_departure < scheduled_arrival
+),
+clashes AS (
+    SELECT passenger_id, a.flight_id, a.ticket_no, b.flight_id AS other,
+           b.scheduled_departure AS leaves, b.scheduled_arrival AS lands,
+           (b.scheduled_departure, b.flight_id) < (a.scheduled_departure, a.flight_id) AS is_earlier
+    FROM legs a
+    JOIN legs b USING (passenger_id)
+    WHERE a.flight_id <> b.flight_id
+      AND a.scheduled_departure < b.scheduled_arrival
+      AND b.scheduled_departure < a.scheduled_arrival
 )
-SELECT a.passenger_id, a.flight_id, a.ticket_no,
-       b.flight_id AS other_flight_id, b.ticket_no AS other_ticket_no
-FROM legs a
-JOIN legs b USING (passenger_id)
-WHERE b.scheduled_departure < a.scheduled_arrival
-  AND (b.scheduled_departure, b.flight_id, b.ticket_no)
-      > (a.scheduled_departure, a.flight_id, a.ticket_no)
-QUALIFY rank() OVER (
-    PARTITION BY a.flight_id, a.ticket_no ORDER BY b.scheduled_departure, b.flight_id, b.ticket_no
-) = 1
+SELECT passenger_id, flight_id, ticket_no,
+       coalesce(
+           arg_max(other, (lands, other)) FILTER (is_earlier), arg_min(other, (leaves, other))
+       ) AS other_flight_id
+FROM clashes
+GROUP BY ALL
