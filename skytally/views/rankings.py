@@ -31,11 +31,10 @@ def dearest_bookings(spark: SparkSession, source: Source, *, k: int = 10) -> Dat
 
 
 def longest_flights(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """The ``k`` flights that spent longest between take-off and landing."""
+    """The ``k`` flights that spent longest between take-off and landing; unknown comes first."""
     return (
         Tables(spark, source)
-        .flights.where(actual_duration().isNotNull())
-        .orderBy(actual_duration().desc(), "flight_id")
+        .flights.orderBy(actual_duration().desc_nulls_first(), "flight_id")
         .select("flight_id", *ROUTE, whole(SECOND, actual_duration()).alias("actual_seconds"))
         .limit(k)
     )

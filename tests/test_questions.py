@@ -7,6 +7,7 @@ import pytest
 from skytally.questions import fleet, flights, network, sales
 from skytally.questions.sheet import QUESTIONS, answer_sheet, answers
 from skytally.statements import statement_of
+from skytally.views.rankings import longest_flights
 from tests.airlines import aircraft, airport, boarding_pass, flight, leg, small_airline, ticket
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -114,3 +115,9 @@ def test_questions_can_be_chosen(spark, small):
     assert [result.columns for result in chosen.values()] == [["city", "cnt"], ["min_amount"]]
     with pytest.raises(ValueError, match="q99"):
         answers(spark, small, only="q99")
+
+
+def test_an_unknown_duration_ranks_above_the_longest(spark, export):
+    flights = [flight(1, minutes=60), flight(2, minutes=90), flight(3, status="Scheduled")]
+    ranked = longest_flights(spark, export(flights=[*flights, flight(4, minutes=90)]), k=3)
+    assert rows_of(ranked.select("flight_id", "actual_seconds")) == [(3, None), (2, 5400), (4, 5400)]
