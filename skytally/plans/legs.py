@@ -8,13 +8,13 @@ join through a plain shuffle, the shape in which adaptive execution splits an ov
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.amounts import fare_mean, fare_sum, money, ratio, zero_unless
 from skytally.functions.times import day_of
 from skytally.operators.copies import drop_copies_in_order
-from skytally.operators.joins import flag_matches
+from skytally.operators.joins import flag_matches, prefilter
 from skytally.operators.skew import has_oversized_group
 from skytally.plans.fleet import REPORTED_CLASSES, in_class
 
@@ -52,6 +52,11 @@ def with_copies(legs: DataFrame) -> DataFrame:
     return legs.select(*LEG, F.lit(1).alias("copies"))
 
 
+def narrowed_to(legs: DataFrame, flights: DataFrame) -> DataFrame:
+    """At least the legs of these flights; unless they are many, the rest go in the scan."""
+    return prefilter(legs, flights.select("flight_id"))
+
+
 def passengers_per_flight(legs: DataFrame) -> DataFrame:
     """One row per flight with legs: its ``passengers``, which is its legs without repeats."""
     distinct = without_repeats(legs.select(*LEG))
@@ -107,6 +112,34 @@ def with_boarded(legs: DataFrame, boarding_passes: DataFrame) -> DataFrame:
     return flag_matches(legs, boarding_passes.select(*LEG).distinct(), "boarded")
 
 
+def once_with_seats(legs: DataFrame, boarding_passes: DataFrame) -> DataFrame:
+    """Each leg once, with ``boarded`` and its pass's ``seat_no``, ahead of a join to tickets.
+
+    Unless some ticket is oversized, one sort by ticket drops the repeats, puts each pass behind its
+    leg and serves that join too.
+    """
+    passes = boarding_passes.select(*LEG, "seat_no", F.lit(True).alias("boarded"))
+    both = legs.unionByName(passes, allowMissingColumns=True)
+    if has_oversized_group(both, ["ticket_no"]):
+        joined = without_repeats(legs).join(without_repeats(passes), list(LEG), "left")
+        return joined.fillna({"boarded": False})
+
+    in_order = Window.partitionBy("ticket_no").orderBy("flight_id", "boarded")
+    same_leg = F.lead("flight_id").over(in_order).eqNullSafe(F.col("flight_id"))
+    boarded = same_leg & F.lead("boarded").over(in_order).isNotNull()
+    return (
+        both.withColumns(
+            {
+                "is_last_copy": F.isnull("boarded") & (boarded | ~same_leg),
+                "seat_no": F.when(same_leg, F.lead("seat_no").over(in_order)),
+                "boarded": boarded,
+            }
+        )
+        .where("is_last_copy")
+        .drop("is_last_copy")
+    )
+
+
 def identified(tickets: DataFrame) -> DataFrame:
     """Tickets that name a passenger by a real document number."""
     return tickets.where(F.col("passenger_id") != PLACEHOLDER_PASSENGER)

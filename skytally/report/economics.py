@@ -24,7 +24,7 @@ from skytally.plans.flights import (
     with_route_length,
 )
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
-from skytally.plans.legs import full_load_revenue, sales_by_class
+from skytally.plans.legs import full_load_revenue, narrowed_to, sales_by_class
 from skytally.sources.tables import Source, Tables
 
 CLASS_COLUMNS = tuple(
@@ -49,8 +49,10 @@ def flight_economics(
     in order of actual departure, with flights that have not left at the end.
     """
     tables = Tables(spark, source)
+    flights = _scope(tables, city, months)
+    legs = narrowed_to(tables.ticket_flights, flights)
     return (
-        with_economics(_scope(tables, city, months), tables, radius_km, fuel)
+        with_economics(flights, legs, tables, radius_km, fuel)
         .orderBy(F.asc_nulls_last("actual_departure"), "flight_id")
         .select(
             "flight_id",
@@ -156,7 +158,8 @@ def ticket_sales(
     """
     tables = Tables(spark, source)
     flights = _scope(tables, city, months).select("flight_id")
-    return sales_by_class(tables.ticket_flights).join(flights, "flight_id", "left_semi")
+    legs = narrowed_to(tables.ticket_flights, flights)
+    return sales_by_class(legs).join(flights, "flight_id", "left_semi")
 
 
 def fuel_cost(
@@ -188,28 +191,31 @@ def full_load_potential(
 ) -> DataFrame:
     """Revenue achieved and revenue of a full cabin, by class, for each sold report flight."""
     tables = Tables(spark, source)
-    return _with_revenue(_scope(tables, city, months), tables).select("flight_id", *CLASS_COLUMNS)
+    flights = _scope(tables, city, months)
+    legs = narrowed_to(tables.ticket_flights, flights)
+    return _with_revenue(flights, legs, tables).select("flight_id", *CLASS_COLUMNS)
 
 
 def with_economics(
     flights: DataFrame,
+    legs: DataFrame,
     tables: Tables,
     radius_km: float = FLIGHT_RADIUS_KM,
     fuel: FuelModel = STANDARD_FUEL,
 ) -> DataFrame:
     """Add the report's route, aircraft, cost and revenue figures to any choice of flights.
 
-    Flights and legs are each read once. Legs and seats are totalled before they are joined, so
-    neither multiplies the other.
+    ``legs`` must include those of the flights. Legs and seats are totalled before they are joined,
+    so neither multiplies the other.
     """
     routed = with_route_length(flights, tables.airports, radius_km)
-    return _with_revenue(routed, tables).withColumn("fuel_r_plan", fuel.cost())
+    return _with_revenue(routed, legs, tables).withColumn("fuel_r_plan", fuel.cost())
 
 
-def _with_revenue(flights: DataFrame, tables: Tables) -> DataFrame:
+def _with_revenue(flights: DataFrame, legs: DataFrame, tables: Tables) -> DataFrame:
     return (
         with_aircraft(flights, tables.aircrafts, tables.seats)
-        .join(sales_by_class(tables.ticket_flights), "flight_id")
+        .join(sales_by_class(legs), "flight_id")
         .withColumns({f"plan_{tag}": full_load_revenue(tag) for tag in REPORTED_CLASSES})
     )
 

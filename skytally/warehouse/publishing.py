@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import in_period, month_of
 from skytally.plans.flights import operated
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
+from skytally.plans.legs import narrowed_to
 from skytally.report.economics import CLASS_COLUMNS, with_economics
 from skytally.sources.scratch import output_folder
 from skytally.sources.stored import StoredTable
@@ -37,10 +38,11 @@ def publish_network_economics(
 
     flights = operated(tables.flights).withColumn("month", month_of("scheduled_departure"))
     if months is None:
-        published.replace(_figures(flights, tables, fuel))
+        published.replace(_figures(flights, tables.ticket_flights, tables, fuel))
     elif months:
         chosen = sorted(datetime.strptime(month, "%Y-%m").date() for month in months)
-        figures = _figures(_scheduled_in(flights, chosen), tables, fuel)
+        flights = _scheduled_in(flights, chosen)
+        figures = _figures(flights, narrowed_to(tables.ticket_flights, flights), tables, fuel)
         published.replace_partitions(figures, {str(month) for month in chosen})
     return published.read()
 
@@ -51,8 +53,8 @@ def _scheduled_in(flights: DataFrame, months: list[date]) -> DataFrame:
     return flights.where(span & F.col("month").isin(months))
 
 
-def _figures(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
-    return with_economics(flights, tables, fuel=fuel).select(
+def _figures(flights: DataFrame, legs: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
+    return with_economics(flights, legs, tables, fuel=fuel).select(
         "flight_id",
         "month",
         "departure_city",
