@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.copies import sparing_copies
 from skytally.plans.flights import ROUTE
 from skytally.sources.tables import Source, Tables
 
@@ -26,9 +27,9 @@ def approx_fare_quantiles(
     tables = Tables(spark, source)
     group = [*ROUTE, "fare_conditions"]
     fares = F.percentile_approx("amount", list(FARE_QUANTILES.values()), math.ceil(1 / rank_error))
+    paid = tables.ticket_flights.dropna(subset="amount").drop("ticket_no")
     return (
-        tables.ticket_flights.dropna(subset="amount")
-        .join(tables.flights, "flight_id")
+        sparing_copies(paid, paid.columns, lambda legs: legs.join(tables.flights, "flight_id"))
         .groupBy(*group)
         .agg(F.count("*").alias("n"), fares.alias("fares"))
         .select(*group, "n", *(F.col("fares")[i].alias(p) for i, p in enumerate(FARE_QUANTILES)))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.skew import shuffle_partitions
+from skytally.operators.skew import has_oversized_group, shuffle_partitions, slice_rows
 
 COPIES_PER_CHUNK = 100_000
 
@@ -42,3 +42,17 @@ def repeat_rows(
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(times, "_start", "_copy")
     )
+
+
+def sparing_copies(
+    rows: DataFrame, key: Sequence[str], enrich: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``enrich(rows)``, for joins and filters that treat each row by itself and keep its columns.
+
+    Copies compress so well that adaptive execution, which goes by bytes, leaves them in one task.
+    If some ``key`` has too many, copies go through as one row and are then spread over the cluster.
+    """
+    if not has_oversized_group(rows, key):
+        return enrich(rows)
+    folded = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return repeat_rows(enrich(folded), "_copies", slice_rows(rows.sparkSession), spread_by=key)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.copies import repeat_rows
 from skytally.operators.joins import broadcast_if_small
+from skytally.operators.skew import slice_rows
 from skytally.plans.legs import LEG
 from skytally.sources.tables import Source, Tables
 
@@ -22,10 +24,17 @@ def passenger_seats(
 
     A person has few tickets, so they are broadcast and neither large table is shuffled. A
     placeholder number can sit on a large share of all tickets and gets ordinary joins instead.
+    Repeats are joined as counts, and their product is written out by many tasks.
     """
     tables = Tables(spark, source)
     owned = tables.tickets.where(F.col("passenger_id") == passenger_id).select("ticket_no")
     owned = broadcast_if_small(owned)
     legs = tables.ticket_flights.join(owned, "ticket_no", "left_semi")
     passes = tables.boarding_passes.join(owned, "ticket_no", "left_semi")
-    return legs.join(passes, list(LEG)).select("seat_no")
+    seats = (
+        legs.groupBy(*LEG)
+        .agg(F.count("*").alias("legs"))
+        .join(passes.groupBy(*LEG, "seat_no").agg(F.count("*").alias("passes")), list(LEG))
+        .select(*LEG, "seat_no", (F.col("legs") * F.col("passes")).alias("pairs"))
+    )
+    return repeat_rows(seats, "pairs", slice_rows(spark)).select("seat_no")

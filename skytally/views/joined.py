@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators.copies import sparing_copies
 from skytally.operators.joins import where_not_in
 from skytally.plans.flights import HUB_CITY, ROUTE, airports_of, with_airport, with_airports
 from skytally.plans.legs import LEG, sales_per_flight, without_repeats
@@ -36,11 +37,14 @@ def boarded_legs(spark: SparkSession, source: Source) -> DataFrame:
 def leg_details(spark: SparkSession, source: Source) -> DataFrame:
     """Each stored leg with its passenger, departure and aircraft model, where all are known."""
     tables = Tables(spark, source)
-    legs = tables.ticket_flights.join(tables.tickets, "ticket_no").join(tables.flights, "flight_id")
-    return (
-        with_airport(legs, tables.airports, "departure")
-        .join(tables.aircrafts, "aircraft_code")
-        .select(*LEG, "passenger_id", "departure_city", "scheduled_departure", "model", "amount")
+
+    def with_details(legs: DataFrame) -> DataFrame:
+        legs = legs.join(tables.tickets, "ticket_no").join(tables.flights, "flight_id")
+        located = with_airport(legs, tables.airports, "departure")
+        return located.join(tables.aircrafts, "aircraft_code")
+
+    return sparing_copies(tables.ticket_flights, LEG, with_details).select(
+        *LEG, "passenger_id", "departure_city", "scheduled_departure", "model", "amount"
     )
 
 
