@@ -7,10 +7,9 @@ a missing time is noticed. Ties go to the smaller ``flight_id``.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.functions.text import route_label
-from skytally.functions.times import between_midnights, clock_minutes, format_day
+from skytally.functions.times import clock_minutes
 from skytally.plans.flights import (
     CANCELLED,
     DEPARTED,
@@ -21,35 +20,35 @@ from skytally.plans.flights import (
     has_status,
     scheduled_duration,
 )
+from skytally.questions import figures
+from skytally.questions.figures import PERIOD_END, PERIOD_START
 from skytally.sources.tables import Source, Tables
 
 
 def status_count(spark: SparkSession, source: Source) -> DataFrame:
     """How many different statuses are in use, exactly as spelt."""
-    return Tables(spark, source).flights.agg(F.count_distinct("status").alias("cnt"))
+    return figures.statuses().of(Tables(spark, source).flights)
 
 
 def airborne_flights(spark: SparkSession, source: Source) -> DataFrame:
     """How many flights were in the air when the snapshot was taken."""
-    return Tables(spark, source).flights.where(has_status(DEPARTED)).agg(F.count("*").alias("cnt"))
+    return figures.with_status(DEPARTED).of(Tables(spark, source).flights)
 
 
 def cancelled_flights(spark: SparkSession, source: Source) -> DataFrame:
     """How many flights were cancelled."""
-    return Tables(spark, source).flights.where(has_status(CANCELLED)).agg(F.count("*").alias("cnt"))
+    return figures.with_status(CANCELLED).of(Tables(spark, source).flights)
 
 
 def arrivals_in_period(
-    spark: SparkSession, source: Source, *, start: str = "01.04.2017", end: str = "01.09.2017"
+    spark: SparkSession, source: Source, *, start: str = PERIOD_START, end: str = PERIOD_END
 ) -> DataFrame:
     """How many flights were completed between two day.month.year dates.
 
     The period runs from the midnight that opens ``start`` to the one that opens ``end``, and
     includes both instants.
     """
-    completed = arrived(Tables(spark, source).flights)
-    in_period = completed.where(between_midnights("actual_arrival", start, end))
-    return in_period.agg(F.count("*").alias("cnt"))
+    return figures.completed_in(start, end).of(Tables(spark, source).flights)
 
 
 def most_delayed_flight(spark: SparkSession, source: Source, *, k: int = 1) -> DataFrame:
@@ -60,8 +59,7 @@ def most_delayed_flight(spark: SparkSession, source: Source, *, k: int = 1) -> D
 
 def first_departure_date(spark: SparkSession, source: Source) -> DataFrame:
     """The day of the earliest scheduled departure, as day.month.year; no row without flights."""
-    first_day = format_day(F.min("scheduled_departure")).alias("min_shed_dep")
-    return Tables(spark, source).flights.agg(first_day).dropna()
+    return figures.first_day().of(Tables(spark, source).flights)
 
 
 def longest_flight_minutes(spark: SparkSession, source: Source, *, k: int = 1) -> DataFrame:
@@ -78,8 +76,7 @@ def longest_scheduled_route(spark: SparkSession, source: Source, *, k: int = 1)
 
 def mean_flight_minutes(spark: SparkSession, source: Source) -> DataFrame:
     """The mean flight time of completed flights, in whole minutes rounded down."""
-    mean = F.avg(clock_minutes(actual_duration()))
-    return arrived(Tables(spark, source).flights).agg(F.floor(mean).alias("avg_flight"))
+    return figures.mean_minutes().of(Tables(spark, source).flights)
 
 
 def _longest_first(flights: DataFrame, duration: Column) -> DataFrame:

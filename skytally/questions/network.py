@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import world_part
-from skytally.functions.times import WINTER_MONTHS, in_months, in_year
-from skytally.operators.joins import where_not_in
+from skytally.functions.times import WINTER_MONTHS
 from skytally.operators.ranking import value_counts
-from skytally.plans.flights import (
-    CANCELLED,
-    HOME_CITY,
-    HUB_CITY,
-    airports_of,
-    bound_for,
-    has_status,
-    leaving,
-)
+from skytally.plans.flights import HOME_CITY, HUB_CITY
+from skytally.questions import figures
 from skytally.sources.tables import Source, Tables
 
 
@@ -36,12 +28,11 @@ def airports_by_world_part(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def city_arrivals_in_year(
-    spark: SparkSession, source: Source, *, city: str = HOME_CITY, year: int = 2017
+    spark: SparkSession, source: Source, *, city: str = HOME_CITY, year: int = figures.YEAR
 ) -> DataFrame:
     """How many flights, of any status, actually landed in the city during the year."""
     tables = Tables(spark, source)
-    landed = tables.flights.where(in_year("actual_arrival", year))
-    return bound_for(landed, tables.airports, city).agg(F.count("*").alias("cnt"))
+    return figures.landed_in(tables.airports, city, year).of(tables.flights)
 
 
 def city_season_departures(
@@ -49,7 +40,7 @@ def city_season_departures(
     source: Source,
     *,
     city: str = HOME_CITY,
-    year: int = 2017,
+    year: int = figures.YEAR,
     months: Collection[int] = WINTER_MONTHS,
 ) -> DataFrame:
     """How many flights actually left the city in these months of one calendar year.
@@ -57,17 +48,13 @@ def city_season_departures(
     A year's winter is therefore its own December, not the one before.
     """
     tables = Tables(spark, source)
-    left = tables.flights.where(
-        in_year("actual_departure", year) & in_months("actual_departure", months)
-    )
-    return leaving(left, tables.airports, city).agg(F.count("*").alias("cnt"))
+    return figures.left_in_season(tables.airports, city, year, months).of(tables.flights)
 
 
 def city_cancellations(spark: SparkSession, source: Source, *, city: str = HOME_CITY) -> DataFrame:
     """How many flights out of the city were cancelled."""
     tables = Tables(spark, source)
-    cancelled = tables.flights.where(has_status(CANCELLED))
-    return leaving(cancelled, tables.airports, city).agg(F.count("*").alias("cnt"))
+    return figures.cancelled_from(tables.airports, city).of(tables.flights)
 
 
 def departures_not_to_city(
@@ -78,6 +65,4 @@ def departures_not_to_city(
     A flight without a destination might go there, so it counts only if that city has no airport.
     """
     tables = Tables(spark, source)
-    departures = leaving(tables.flights, tables.airports, city)
-    elsewhere = where_not_in(departures, "arrival_airport", airports_of(tables.airports, excluded))
-    return elsewhere.agg(F.count("*").alias("cnt"))
+    return figures.bound_elsewhere(tables.airports, city, excluded).of(tables.flights)

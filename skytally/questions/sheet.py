@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from skytally.concurrency import run_together
 from skytally.operators.joins import union_all
-from skytally.questions import fleet, flights, network, sales
+from skytally.plans.flights import CANCELLED, DEPARTED
+from skytally.questions import figures, fleet, flights, network, sales
 from skytally.sources.tables import Source, Tables
 
 # The questions by the labels they carry on the answer sheet.
@@ -43,10 +44,7 @@ def answers(
     spark: SparkSession, source: Source, *, only: str | Collection[str] | None = None
 ) -> dict[str, DataFrame]:
     """Each question's result with its own columns, by label: all, or ``only`` the chosen ones."""
-    labels = [only] if isinstance(only, str) else list(only or QUESTIONS)
-    unknown = [label for label in labels if label not in QUESTIONS]
-    if unknown:
-        raise ValueError(f"no such question: {', '.join(unknown)}")
+    labels = _chosen(only)
     snapshot = Tables(spark, source)
     planning = (partial(QUESTIONS[label], spark, snapshot) for label in labels)
     return dict(zip(labels, run_together(spark, *planning)))
@@ -59,8 +57,46 @@ def answer_sheet(
 
     Each result row becomes one ``answer``: its values joined by ``|``, with ``NULL`` for null.
     """
-    results = answers(spark, source, only=only)
-    return union_all(_as_lines(label, result) for label, result in results.items())
+    labels, snapshot = _chosen(only), Tables(spark, source)
+    together = {label: figure for label, figure in _figures(snapshot).items() if label in labels}
+    apart = [label for label in labels if label not in together]
+    results = answers(spark, snapshot, only=apart) if apart else {}
+    parts = [_as_lines(label, result) for label, result in results.items()]
+    if together:
+        parts.append(_in_one_pass(together, snapshot.flights))
+    return union_all(parts)
+
+
+def _chosen(only: str | Collection[str] | None) -> list[str]:
+    labels = [only] if isinstance(only, str) else list(only or QUESTIONS)
+    unknown = [label for label in labels if label not in QUESTIONS]
+    if unknown:
+        raise ValueError(f"no such question: {', '.join(unknown)}")
+    return labels
+
+
+def _figures(tables: Tables) -> dict[str, figures.Figure]:
+    return {
+        "q02": figures.statuses(),
+        "q03": figures.with_status(DEPARTED),
+        "q05": figures.completed_in(),
+        "q06": figures.with_status(CANCELLED),
+        "q10": figures.first_day(),
+        "q13": figures.mean_minutes(),
+        "q17": figures.landed_in(tables.airports),
+        "q18": figures.left_in_season(tables.airports),
+        "q19": figures.cancelled_from(tables.airports),
+        "q20": figures.bound_elsewhere(tables.airports),
+    }
+
+
+def _in_one_pass(asked: dict[str, figures.Figure], all_flights: DataFrame) -> DataFrame:
+    lines = []
+    for label, figure in asked.items():
+        answer = figure.over_all_flights().cast("string")
+        answer = F.coalesce(answer, F.lit("NULL")) if figure.may_be_null else answer
+        lines.append(F.struct(F.lit(label).alias("question"), answer.alias("answer")))
+    return all_flights.agg(F.array(*lines).alias("lines")).select(F.inline("lines")).dropna()
 
 
 def _as_lines(label: str, result: DataFrame) -> DataFrame:
