@@ -42,6 +42,13 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.try_divide(as_column(dividend).cast("double"), as_column(divisor).cast("double"))
 
 
+def share_lower_bound(share: ColumnOrName, cases: ColumnOrName, z: float) -> Column:
+    """Wilson's lower bound, ``z`` standard deviations down, for a share seen in so many cases."""
+    share, pull = as_column(share), z * z / (2 * as_column(cases))
+    spread = F.sqrt(2 * pull * share * (1 - share) + pull * pull)
+    return F.greatest(share + pull - spread, F.lit(0.0)) / (1 + 2 * pull)
+
+
 def fare_mean(fare: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null fares, not cut to the six places of a decimal mean."""
     return ratio(fare_sum(fare), F.count(fare))

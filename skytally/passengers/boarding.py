@@ -7,12 +7,12 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import money_sum, ratio
+from skytally.functions.amounts import money_sum, ratio, share_lower_bound
 from skytally.functions.times import month_of
 from skytally.operators.ordered import OrderedGroups, RowNumber
 from skytally.plans.fleet import seats_per_cabin
 from skytally.plans.flights import ROUTE, arrived
-from skytally.plans.legs import LEG, with_boarded, without_repeats
+from skytally.plans.legs import LEG, once_with_seats, with_boarded, without_repeats
 from skytally.sources.scratch import output_folder
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
@@ -30,23 +30,14 @@ def flight_manifests(
     folder = output_folder(spark, target, "flight_manifests")
     manifests = StoredTable(spark, f"{folder}/manifests", partition_by="month", sort_by=LEG)
 
-    legs = without_repeats(tables.ticket_flights.select(*LEG, "fare_conditions"))
-    passes = without_repeats(tables.boarding_passes).withColumn("has_pass", F.lit(True))
+    legs = tables.ticket_flights.select(*LEG, "fare_conditions")
+    named = once_with_seats(legs, tables.boarding_passes).join(tables.tickets, "ticket_no", "left")
     months = tables.flights.select("flight_id", month_of("scheduled_departure").alias("month"))
     manifests.replace(
-        OrderedGroups.of(legs, ["flight_id"], ["ticket_no"])
-        .scan(legs.join(passes, list(LEG), "left"), line_no=RowNumber())
+        OrderedGroups.of(without_repeats(legs), ["flight_id"], ["ticket_no"])
+        .scan(named, line_no=RowNumber())
         .join(months, "flight_id")
-        .join(tables.tickets, "ticket_no", "left")
-        .select(
-            *LEG,
-            "line_no",
-            "month",
-            "passenger_id",
-            "fare_conditions",
-            F.col("has_pass").isNotNull().alias("boarded"),
-            "seat_no",
-        )
+        .select(*LEG, "line_no", "month", "passenger_id", "fare_conditions", "boarded", "seat_no")
     )
     return manifests.read()
 
@@ -68,12 +59,17 @@ def route_no_shows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def overbooking_allowance(spark: SparkSession, source: Source, *, risk: float = 0.05) -> DataFrame:
+def overbooking_allowance(
+    spark: SparkSession, source: Source, *, risk: float = 0.05, min_legs: int = 30
+) -> DataFrame:
     """How many legs each route's cabins can be sold beyond their seats, given their no-shows.
 
     ``extra_seats`` is the most that keeps the chance of turning someone away below ``risk``, if
-    passengers turn up independently at the rate seen on the route and class. It uses the normal
-    approximation: with ``n`` sold, ``n * p + z * sqrt(n * p * (1 - p))`` must fit in the seats.
+    passengers turn up independently with the chance ``p``. It uses the normal approximation: with
+    ``n`` sold, ``n * p + z * sqrt(n * p * (1 - p))`` must fit in the seats.
+
+    Only the ``assured_rate`` of no-shows is relied on: the lower Wilson bound, at the same risk, of
+    the rate seen on the route and class, or 0 if that comes from fewer than ``min_legs`` legs.
     """
     tables = Tables(spark, source)
     cabins = (
@@ -82,9 +78,12 @@ def overbooking_allowance(spark: SparkSession, source: Source, *, risk: float =
         .distinct()
         .join(seats_per_cabin(tables.seats), "aircraft_code")
     )
-    margin = NormalDist().inv_cdf(1 - risk) * F.sqrt("no_show_rate") / 2
+    z = NormalDist().inv_cdf(1 - risk)
+    bound = share_lower_bound("no_show_rate", "legs", z)
+    assured = F.when(F.col("legs") >= min_legs, bound).otherwise(0.0)
+    margin = z * F.sqrt(assured) / 2
     expected_to_board = (F.sqrt(margin**2 + F.col("seats")) - margin) ** 2
-    sellable = F.floor(ratio(expected_to_board, 1 - F.col("no_show_rate")))
+    sellable = F.floor(ratio(expected_to_board, 1 - assured))
     return cabins.join(route_no_shows(spark, tables), [*ROUTE, "fare_conditions"]).select(
         *ROUTE,
         "aircraft_code",
@@ -92,6 +91,7 @@ def overbooking_allowance(spark: SparkSession, source: Source, *, risk: float =
         "seats",
         "legs",
         "no_show_rate",
+        assured.alias("assured_rate"),
         F.greatest(sellable - F.col("seats"), F.lit(0)).alias("extra_seats"),
     )
 

@@ -15,15 +15,23 @@ cabins AS (
     JOIN seats USING (aircraft_code)
     WHERE fare_conditions IN ('Economy', 'Comfort', 'Business')
     GROUP BY ALL
+),
+-- z is the normal quantile for 95%.
+assured AS (
+    SELECT *, 1.6448536269514715::DOUBLE AS z,
+           if(legs < 30 OR no_show_rate = 0, 0,
+              (2 * legs * no_show_rate + z * z
+                   - z * sqrt(z * z + 4 * legs * no_show_rate * (1 - no_show_rate)))
+              / (2 * (legs + z * z))) AS assured_rate
+    FROM rates
 )
--- Tries every number of sales above the seats; the factor is the normal quantile for 95%.
+-- Tries every number of sales above the seats.
 SELECT departure_airport, arrival_airport, aircraft_code, fare_conditions, seats, legs,
-       no_show_rate,
+       no_show_rate, assured_rate,
        len([
            n
-           FOR n IN range(seats + 1, if(no_show_rate < 1, seats / (1 - no_show_rate) + 1, 0)::INT)
-           IF n * (1 - no_show_rate)
-               + 1.6448536269514715 * sqrt(n * no_show_rate * (1 - no_show_rate)) <= seats
+           FOR n IN range(seats + 1, (seats / (1 - assured_rate) + 1)::INT)
+           IF n * (1 - assured_rate) + z * sqrt(n * assured_rate * (1 - assured_rate)) <= seats
        ]) AS extra_seats
 FROM cabins
-JOIN rates USING (departure_airport, arrival_airport, fare_conditions)
+JOIN assured USING (departure_airport, arrival_airport, fare_conditions)
