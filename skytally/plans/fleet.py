@@ -34,6 +34,18 @@ def seats_per_cabin(seats: DataFrame) -> DataFrame:
     return cabins.groupBy("aircraft_code", "fare_conditions").agg(F.count("*").alias("seats"))
 
 
+def can_carry(aircraft: Column, in_business: Column, others: Column) -> Column:
+    """Whether a type has the range for ``route_length`` and seats Business there, others in Economy.
+
+    ``aircraft`` is a struct with ``range``, ``seats_business`` and ``seats_economy``.
+    """
+    return (
+        (F.col("route_length") <= aircraft["range"])
+        & (in_business <= aircraft["seats_business"])
+        & (others <= aircraft["seats_economy"])
+    )
+
+
 def with_aircraft(rows: DataFrame, aircrafts: DataFrame, seats: DataFrame) -> DataFrame:
     """Add model, range and seat counts, dropping rows whose type is unlisted or has no seats."""
     return rows.join(aircrafts, "aircraft_code").join(seats_per_type(seats), "aircraft_code")

@@ -17,7 +17,8 @@ from skytally.functions.times import elapsed
 ARRIVED = "Arrived"
 CANCELLED = "Cancelled"
 DEPARTED = "Departed"
-UPCOMING_STATUSES = ("Scheduled", "On Time", "Delayed")
+SCHEDULED = "Scheduled"
+UPCOMING_STATUSES = (SCHEDULED, "On Time", "Delayed")
 STATUSES = (*UPCOMING_STATUSES, DEPARTED, ARRIVED, CANCELLED)
 
 HOME_CITY = "Anapa"

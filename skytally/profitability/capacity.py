@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.amounts import money_sum, ratio
 from skytally.functions.times import HOUR, fractional, in_months, month_of
-from skytally.plans.fleet import BUSINESS, in_class, seats_per_cabin, seats_per_type
+from skytally.plans.fleet import BUSINESS, can_carry, in_class, seats_per_cabin, seats_per_type
 from skytally.plans.flights import ROUTE, actual_duration, arrived, measured, operated
 from skytally.plans.fuel import STANDARD_FUEL, FuelModel
 from skytally.plans.legs import sales_per_cabin, with_sales
@@ -99,11 +99,7 @@ def aircraft_swap_savings(
     return (
         measured(arrived(tables.flights).where(F.col("aircraft_code") == flown), tables.airports)
         .join(passengers, "flight_id")
-        .where(
-            (F.col("cnt_business") <= substitute["seats_business"])
-            & (F.col("cnt_other") <= substitute["seats_economy"])
-            & (F.col("route_length") <= substitute["range"])
-        )
+        .where(can_carry(substitute, F.col("cnt_business"), F.col("cnt_other")))
         .select("flight_id", "cnt_business", "cnt_other", "route_length", saving.alias("saving"))
     )
 

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from skytally.functions.amounts import money, ratio
 from skytally.functions.times import WINTER_MONTHS, elapsed, in_months
 from skytally.operators.asof import join_next
-from skytally.operators.joins import prefilter
+from skytally.operators.joins import broadcast_if_small, join_matching_nulls
 from skytally.operators.ordered import Following, OrderedGroups, Previous, RunningSum
-from skytally.plans.fleet import BUSINESS, in_class, seats_per_type
+from skytally.plans.fleet import BUSINESS, can_carry, in_class, seats_per_type
 from skytally.plans.flights import (
     CITY_PAIR,
     HOME_CITY,
     ROUTE,
+    SCHEDULED,
     TIMETABLE_ORDER,
+    arrived,
+    has_status,
     leaving,
     measured,
     operated,
@@ -66,14 +69,17 @@ def winter_schedule_cuts(
     flight. The ``action`` is the one with the larger ``gain`` in roubles.
 
     Covers operated flights of known distance. One whose type has no fuel figures cannot be costed
-    and is kept. Future flights are taken at their sales so far, so mind their ``status``.
+    and is kept. A flight that is still on sale is judged with its ``expected_passengers``: as far as
+    it has seats, it is taken to fill up like the season's completed flights between its cities, at
+    their mean takings. If there are none, the advice is to ``wait`` instead of to swap or drop.
     """
     tables = Tables(spark, source)
     in_season = operated(tables.flights).where(in_months("scheduled_departure", months))
-    flights = materialize(_stakes(leaving(in_season, tables.airports, city), tables, fuel))
+    so_far = materialize(_stakes(leaving(in_season, tables.airports, city), tables, fuel))
+    flights = materialize(_with_outlook(so_far))
 
     # A flight is certain to stay if dropping it would not pay even with all the willing moved.
-    at_best = _drop_gain(F.col("passengers") * assume.willing_share, assume)
+    at_best = _drop_gain(F.col("expected_passengers") * assume.willing_share, assume)
     in_doubt = F.coalesce(at_best > 0, F.lit(False))
     moves = _moves(flights.where(in_doubt), flights.where(~in_doubt), assume)
     doubtful = materialize(
@@ -98,7 +104,8 @@ def winter_schedule_cuts(
 
 def _stakes(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
     """Each flight's cost, load, own revenue and the revenue of the legs it connects with."""
-    own_legs = prefilter(tables.ticket_flights, flights.select("flight_id"))
+    flight_ids = broadcast_if_small(flights.select("flight_id"))
+    own_legs = materialize(tables.ticket_flights.join(flight_ids, "flight_id", "left_semi"))
     loads = (
         without_repeats(own_legs)
         .groupBy("flight_id")
@@ -130,9 +137,34 @@ def _stakes(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
     )
 
 
+def _with_outlook(flights: DataFrame) -> DataFrame:
+    """Add ``expected_passengers`` and the takings ``at_stake`` once sales have closed."""
+    takings = (F.col("revenue") + F.col("connecting_revenue")).cast("double")
+    usual = (
+        arrived(flights)
+        .groupBy(*CITY_PAIR)
+        .agg(
+            F.round(F.avg("passengers")).cast("bigint").alias("usual_passengers"),
+            F.coalesce(ratio(F.sum(takings), F.sum("passengers")), F.lit(0)).alias("usual_takings"),
+        )
+    )
+    on_sale = has_status(SCHEDULED)
+    lacking = F.greatest(F.col("usual_passengers") - F.col("passengers"), F.lit(0))
+    to_come = F.when(on_sale, F.least(lacking, "free")).otherwise(0)
+    return join_matching_nulls(flights, usual, CITY_PAIR, "left").withColumns(
+        {
+            "expected_passengers": F.col("passengers") + to_come,
+            "at_stake": takings + F.coalesce(to_come * F.col("usual_takings"), F.lit(0)),
+            "free": F.col("free") - to_come,
+            "too_early": on_sale & F.isnull("usual_passengers"),
+        }
+    )
+
+
 def _journey_revenue(own_legs: DataFrame, tables: Tables) -> DataFrame:
     """Per flight, what its passengers paid for the whole journeys that it is part of."""
-    their_legs = prefilter(tables.ticket_flights, own_legs.select("ticket_no"))
+    tickets = materialize(own_legs.select("ticket_no").distinct())
+    their_legs = materialize(tables.ticket_flights.join(tickets, "ticket_no", "left_semi"))
     legs, order = in_travel_order(their_legs, tables.flights.dropna(subset=ROUTE))
     legs = order.scan(with_journey_ends(legs, order), paid=RunningSum(money("amount")))
 
@@ -148,8 +180,8 @@ def _journey_revenue(own_legs: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _drop_gain(moved: Column, assume: Assumptions) -> Column:
-    lost_share = F.coalesce(1 - ratio(moved, "passengers"), F.lit(0))
-    at_stake = F.greatest(F.col("revenue") + F.col("connecting_revenue"), F.lit(0))
+    lost_share = F.coalesce(1 - ratio(moved, "expected_passengers"), F.lit(0))
+    at_stake = F.greatest("at_stake", F.lit(0))
     return F.col("fuel_cost") / assume.fuel_share - at_stake * lost_share
 
 
@@ -161,7 +193,7 @@ def _moves(doubtful: DataFrame, certain: DataFrame, assume: Assumptions) -> Data
     """
     offers = certain.where(F.col("free") > 0).withColumn("next", F.struct(*TIMETABLE_ORDER, "free"))
     soon_enough = elapsed("scheduled_departure", "next.scheduled_departure") <= assume.longest_wait
-    willing = F.floor(F.col("passengers") * assume.willing_share)
+    willing = F.floor(F.col("expected_passengers") * assume.willing_share)
     paired = join_next(
         doubtful, offers, on=CITY_PAIR, at="scheduled_departure", take="next", row_key=["flight_id"]
     )
@@ -181,21 +213,17 @@ def _moves(doubtful: DataFrame, certain: DataFrame, assume: Assumptions) -> Data
 def _with_swap(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame:
     """Add ``swap_to``, the thriftiest type that fits the flight, and the ``swap_gain`` in fuel."""
     # One entry per type in the fuel model, thriftiest first.
-    entry = F.struct(fuel.burn().alias("burn"), "aircraft_code", "range", "seats", "seats_business")
+    entry = F.struct(
+        fuel.burn().alias("burn"), "aircraft_code", "range", "seats_economy", "seats_business"
+    )
     types = (
         tables.aircrafts.where(fuel.is_known())
         .join(seats_per_type(tables.seats), "aircraft_code")
         .agg(F.sort_array(F.collect_list(entry)))
     )
 
-    def fits(candidate: Column) -> Column:
-        return (
-            (F.col("route_length") <= candidate["range"])
-            & (F.col("in_business") <= candidate["seats_business"])
-            & (F.col("passengers") + F.col("received") <= candidate["seats"])
-        )
-
-    best = F.get(F.filter("types", fits), 0)
+    others = F.col("expected_passengers") + F.col("received") - F.col("in_business")
+    best = F.get(F.filter("types", lambda each: can_carry(each, F.col("in_business"), others)), 0)
     cost = F.col("route_length") * best["burn"] * fuel.roubles_per_litre
     return flights.withColumn("types", types.scalar()).withColumns(
         {"swap_to": best["aircraft_code"], "swap_gain": F.col("fuel_cost") - cost}
@@ -204,7 +232,12 @@ def _with_swap(flights: DataFrame, tables: Tables, fuel: FuelModel) -> DataFrame
 
 def _decide(flights: DataFrame) -> DataFrame:
     gain = F.greatest("drop_gain", "swap_gain", F.lit(0.0))
-    action = F.when(gain == 0, "keep").when(gain == F.col("swap_gain"), "swap").otherwise("drop")
+    action = (
+        F.when(gain == 0, "keep")
+        .when(F.col("too_early"), "wait")
+        .when(gain == F.col("swap_gain"), "swap")
+        .otherwise("drop")
+    )
     anyone_moved = (action == "drop") & (F.col("moved") > 0)
     return flights.select(
         "flight_id",
@@ -213,6 +246,7 @@ def _decide(flights: DataFrame) -> DataFrame:
         "status",
         "aircraft_code",
         "passengers",
+        "expected_passengers",
         "revenue",
         "connecting_revenue",
         "fuel_cost",

@@ -69,6 +69,42 @@ def test_uncosted_flights_are_kept_and_summer_is_left_out(advice):
     assert 8 not in advice
 
 
+@pytest.fixture(scope="module")
+def outlook(spark, export) -> dict:
+    flights, legs = [], []
+    for number, destination, status, classes, fare in [
+        (1, "BBB", "Arrived", ["Economy"] * 4, 900),
+        (2, "BBB", "Scheduled", ["Economy"] * 2, 450),
+        (3, "CCC", "Arrived", ["Economy"] * 3, 100),
+        (4, "CCC", "Scheduled", [], 0),
+        (5, "DDD", "Scheduled", [], 0),
+        (6, "EEE", "Arrived", ["Economy"] * 3, 9000),
+        (7, "EEE", "Arrived", ["Economy", "Economy", "Business"], 9000),
+    ]:
+        leaves = f"2018-01-{3 * number:02}"
+        flights.append(flight(number, ("AAA", destination), leaves, 60, status, "BIG"))
+        legs += [leg(f"{number}-{seat}", number, name, fare) for seat, name in enumerate(classes)]
+    source = export(
+        airports=[airport("AAA", "Anapa")]
+        + [airport(letter * 3, letter, 0, HUNDRED_KM_EAST) for letter in "BCDE"],
+        aircrafts=[aircraft(code, code) for code in ("BIG", "WEE")],
+        seats=cabin("BIG", "Economy", 6) + cabin("WEE", "Economy", 2) + cabin("WEE", "Business", 2, "B"),
+        flights=flights,
+        ticket_flights=legs,
+    )
+    return {row.flight_id: row for row in winter_schedule_cuts(spark, source, fuel=FUEL).collect()}
+
+
+def test_a_flight_on_sale_is_judged_by_how_its_route_fills_up(outlook):
+    assert (outlook[2].action, outlook[2].expected_passengers) == ("keep", 4)
+    assert (outlook[4].action, outlook[4].gain) == ("drop", pytest.approx(2000 - 3 * 100))
+    assert outlook[5].action == "wait"
+
+
+def test_a_swap_needs_room_in_each_cabin(outlook):
+    assert (outlook[6].action, outlook[7].action) == ("keep", "swap")
+
+
 def test_advice_on_messy_rows_is_consistent(spark, messy, tiny_slices):
     in_scope = """
         SELECT flight_id, (SELECT count(*) FROM seats WHERE seats.aircraft_code = f.aircraft_code)
