@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import SECOND, elapsed, instant, whole
 from skytally.operators.asof import join_next
-from skytally.operators.joins import prefilter
+from skytally.operators.lookup import look_up
 from skytally.plans.flights import ARRIVED, DEPARTED, LATE_AFTER, departure_delay, has_status
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
+from skytally.streaming.board import StatusBoard
 from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, run_streams
 from skytally.streaming.sinks import AppendTable, UpsertTable
-from skytally.warehouse.current_flights import CurrentFlights
 
 PAIRING_SCHEMA = (
     "flight_id bigint, departed_at timestamp_ntz, arrived_at timestamp_ntz, state string"
@@ -28,46 +28,16 @@ def stream_status_board(
 ) -> DataFrame:
     """Keep each airport's number of flights per status, and the first one's departure, current.
 
-    Starting from the snapshot, every batch of changes is merged into the table ``current_flights``.
-    The table ``status_board`` holds the figures by month of departure, and only the months that a
-    batch has changed are counted again. The result adds the months up.
+    The table ``status_board`` starts from the snapshot. A batch looks up only the flights that it
+    mentions and appends only what changes about them; see :class:`StatusBoard`.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "stream_status_board")
-    flights = CurrentFlights(spark, folder)
-    board = StoredTable(spark, f"{folder}/status_board")
-
-    def take_in(updates: DataFrame, _batch: int) -> None:
-        flights.merge(updates, tables.flights)
-        _recount(board, flights)
-
-    writer = tables.stream("flight_updates", pace.read_options()).writeStream.foreachBatch(take_in)
+    board = StatusBoard(spark, folder, tables.flights)
+    feed = tables.stream("flight_updates", pace.read_options())
+    writer = feed.writeStream.foreachBatch(lambda updates, _batch: board.take_in(updates))
     run_streams(spark, folder, pace, {"status_board": writer})
-    if not flights.table.exists():
-        flights.start_from(tables.flights)
-    _recount(board, flights)
-    return (
-        board.read()
-        .groupBy("departure_airport", "status")
-        .agg(F.sum("flights").alias("flights"), F.min("first_departure").alias("first_departure"))
-    )
-
-
-def _recount(board: StoredTable, flights: CurrentFlights) -> None:
-    """Catch the board up with the flights, from whichever of their versions it last showed."""
-    shown, version = board.current.notes.get("flights_version", 0), flights.table.current.version
-    if shown == version:
-        return
-    months = flights.table.partitions_changed_since(shown)
-    figures = (
-        flights.read(months)
-        .groupBy("departure_airport", "status", "month")
-        .agg(F.count("*").alias("flights"), F.min("scheduled_departure").alias("first_departure"))
-    )
-    if board.exists():
-        unchanged = board.read().where(~F.col("month").cast("string").isin(months))
-        figures = figures.unionByName(unchanged)
-    board.replace(figures, flights_version=version)
+    return board.table.read()
 
 
 def stream_departure_delays(
@@ -93,15 +63,16 @@ def stream_departure_delays(
         .dropna(subset=["departure_airport", "actual_departure"])
     )
     too_late = elapsed("updated_at", "received_at") > longest_lag
-    delay = whole(SECOND, departure_delay())
+    delay = whole(SECOND, departure_delay()).alias("delay")
+    timely = reports.where(~too_late).select("update_id", "departure_airport", "updated_at", delay)
     periods = (
-        first_sightings(reports.where(~too_late), ["update_id"])
+        first_sightings(timely, ["update_id"])
         .groupBy("departure_airport", F.window("updated_at", "3 hours", "1 hour"))
         .agg(
             F.col("window.start").alias("period_start"),
             F.count("*").alias("reports"),
-            F.count_if(delay > LATE_AFTER // SECOND).alias("delayed"),
-            F.max(delay).alias("max_delay"),
+            F.count_if(F.col("delay") > LATE_AFTER // SECOND).alias("delayed"),
+            F.max("delay").alias("max_delay"),
         )
         .drop("window")
     )
@@ -129,10 +100,12 @@ def stream_completed_flights(
     ``airborne`` until then.
 
     A late take-off report can make any earlier landing the right one, so all reports are logged in
-    the table ``movement_reports``, and each batch pairs anew only the flights it mentions.
+    the table ``movement_reports``, sorted by flight. A batch looks up and pairs anew only the
+    flights it mentions, and finds the newly overdue in the small table ``airborne_flights``.
     """
     folder = output_folder(spark, target, "stream_completed_flights")
     log = StoredTable(spark, f"{folder}/movement_reports")
+    airborne = StoredTable(spark, f"{folder}/airborne_flights")
     pairings = UpsertTable(spark, f"{folder}/completed_flights", ["flight_id"])
 
     def take_in(batch: DataFrame, _batch: int) -> None:
@@ -141,17 +114,22 @@ def stream_completed_flights(
             if clock is None:
                 return
             reports = updates.where(F.col("status").isin(DEPARTED, ARRIVED))
-            log.append(reports, condense=lambda rows: rows.distinct(), clock=clock)
+            log.append(_by_flight(reports), lambda rows: _by_flight(rows.distinct()), clock=clock)
 
             mentioned = reports.select("flight_id").distinct()
-            paired = _pair(log.read(), mentioned, longest_flight)
+            paired = _pair(look_up(log.read(), mentioned), longest_flight)
+            paired = paired.withColumn("is_mentioned", F.lit(True))
+            if airborne.exists():
+                waiting = airborne.read().join(mentioned, "flight_id", "left_anti")
+                paired = paired.unionByName(waiting, allowMissingColumns=True)
             is_overdue = elapsed("departed_at", instant(clock)) > longest_flight
-            if pairings.table.exists():
-                expired = pairings.read_where((F.col("state") == "airborne") & is_overdue)
-                paired = paired.unionByName(
-                    expired.drop("state").join(mentioned, "flight_id", "left_anti")
-                )
-            pairings.upsert(paired.withColumn("state", _state(is_overdue)))
+            store(paired.withColumn("state", _state(is_overdue)))
+
+    def store(paired: DataFrame) -> None:
+        is_airborne = F.col("state") == "airborne"
+        with staged(spark, paired) as flights:
+            pairings.upsert(flights.where(F.col("is_mentioned") | ~is_airborne).drop("is_mentioned"))
+            airborne.replace(flights.where(is_airborne).select("flight_id", "departed_at"))
 
     feed = Tables(spark, source).stream("flight_updates", pace.read_options())
     feed = feed.where(~F.col("is_deleted")).select("flight_id", "status", "updated_at")
@@ -165,14 +143,16 @@ def _latest_time(updates: DataFrame, so_far: str | None) -> str | None:
     return updates.agg(latest.cast("string")).first()[0]
 
 
-def _pair(log: DataFrame, flights: DataFrame, longest_flight: timedelta) -> DataFrame:
-    """For those of the flights that took off: when they first did, and the landing that follows."""
-    reports = prefilter(log, flights)
+def _by_flight(reports: DataFrame) -> DataFrame:
+    return reports.sortWithinPartitions("flight_id")
+
+
+def _pair(reports: DataFrame, longest_flight: timedelta) -> DataFrame:
+    """For the flights that took off: when they first did, and the landing that follows."""
     take_offs = (
         reports.where(has_status(DEPARTED))
         .groupBy("flight_id")
         .agg(F.min("updated_at").alias("updated_at"))
-        .join(flights, "flight_id", "left_semi")
     )
     landings = reports.where(has_status(ARRIVED)).withColumn("landed_at", F.col("updated_at"))
     in_time = elapsed("updated_at", "landed_at") <= longest_flight

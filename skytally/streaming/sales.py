@@ -116,14 +116,20 @@ def stream_boarded_revenue(
     halves = legs.select(*LEG, F.lit(False).alias("is_pass"), "amount").unionByName(
         passes.select(*LEG, F.lit(True).alias("is_pass")), allowMissingColumns=True
     )
-    # Without repeats, a leg's count reaches two in exactly one batch. That takes less than half the
-    # state of a join between the two streams.
+    # In a stream the current time is that of the batch, also when the batch is replayed. So one row
+    # of state per leg tells the batch that completes it from later ones that bring mere copies.
     earned = (
-        first_sightings(halves, [*LEG, "is_pass"])
+        halves.withColumn("batch", F.current_timestamp())
         .groupBy(*LEG)
-        .agg(F.max("amount").alias("amount"), F.count("*").alias("halves"))
-        .where(F.col("halves") == 2)
-        .drop("halves")
+        .agg(
+            F.max("amount").alias("amount"),
+            F.min(F.when(~F.col("is_pass"), F.col("batch"))).alias("sold_in"),
+            F.min(F.when(F.col("is_pass"), F.col("batch"))).alias("boarded_in"),
+            F.max("batch").alias("last_seen_in"),
+        )
+        .dropna(subset=["sold_in", "boarded_in"])
+        .where(F.greatest("sold_in", "boarded_in") == F.col("last_seen_in"))
+        .select(*LEG, "amount")
     )
     run_streams(spark, folder, pace, {"earned_legs": ledger.writer(earned)})
     return sales_per_flight(ledger.read(earned.schema)).withColumnRenamed("sold", "boarded")

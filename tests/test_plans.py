@@ -3,21 +3,42 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.passengers.boarding import route_no_shows
+from skytally.estimates.distributions import approx_fare_quantiles
+from skytally.operators.joins import BROADCAST_ROWS_SETTING
+from skytally.operators.lookup import look_up
+from skytally.operators.skew import SLICE_ROWS_SETTING
+from skytally.passengers.boarding import flight_manifests, route_no_shows
 from skytally.passengers.itineraries import origin_destination_demand
 from skytally.profitability.margins import least_profitable_flights
 from skytally.quality.audits import booking_reconciliation
 from skytally.questions.flights import arrivals_in_period, most_delayed_flight
 from skytally.questions.network import city_arrivals_in_year
 from skytally.questions.sales import passenger_seats
-from skytally.report.economics import flight_economics
+from skytally.questions.sheet import answer_sheet
+from skytally.report.economics import flight_economics, full_load_potential, ticket_sales
 from skytally.sources.scratch import materialize
+from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Tables
-from tests.support import physical_plan, session_settings
+from skytally.statements import statement_of
+from skytally.views.joined import leg_details
+from skytally.warehouse.publishing import publish_network_economics
+from tests.airlines import boarding_pass, leg, small_airline, ticket
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+)
+
+# A partial aggregate of legs, straight above the join that drops those of other flights.
+NARROWED_LEGS = r"HashAggregate.*flight_id.*partial_.*\n(.*Project.*\n)?.*Join \[flight_id.*LeftSemi"
 
 
 @pytest.fixture
@@ -36,17 +57,88 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return sorted(re.findall(r"(\w+)#", keys) for keys in exchanges)
 
 
-def test_the_report_reads_each_large_table_once_and_totals_legs_before_the_shuffle(
+def plan_of_what_is_stored(job, *arguments, **parameters) -> str:
+    with (
+        mock.patch.object(StoredTable, "_commit") as commit,
+        mock.patch.object(StoredTable, "read"),
+    ):
+        job(*arguments, **parameters)
+    return physical_plan(commit.call_args.args[0])
+
+
+def test_the_report_reads_the_legs_once_and_totals_them_before_the_shuffle(
     spark, large_sample, large_facts
 ):
     plan = physical_plan(flight_economics(spark, large_sample))
     with_flight_id = [columns for columns in scanned_columns(plan) if "flight_id" in columns]
-    assert len(with_flight_id) == 2
+    assert sum("amount" in columns for columns in with_flight_id) == 1
     assert ["flight_id", "fare_conditions", "amount"] in with_flight_id
     assert shuffle_keys(plan) == [["aircraft_code"], ["flight_id"], ["flight_id"]]
     assert re.search(r"hashpartitioning\(flight_id.*\n.*HashAggregate.*partial_count", plan)
 
 
+@pytest.mark.parametrize("job", [flight_economics, ticket_sales, full_load_potential])
+def test_other_flights_legs_go_before_the_totals_unless_the_flights_are_many(spark, sample, job):
+    narrowed = job(spark, sample)
+    assert re.search(NARROWED_LEGS, physical_plan(narrowed))
+    with session_settings(spark, {BROADCAST_ROWS_SETTING: "0"}):
+        assert_rows(job(spark, sample), narrowed)
+
+
+def test_publishing_a_month_totals_only_its_legs(spark, sample):
+    plan = plan_of_what_is_stored(publish_network_economics, spark, sample, months=["2017-01"])
+    assert re.search(NARROWED_LEGS, plan)
+
+
+def test_manifests_meet_passes_and_tickets_in_one_shuffle_of_the_legs(
+    spark, large_sample, large_facts
+):
+    plan = plan_of_what_is_stored(flight_manifests, spark, large_sample)
+    assert shuffle_keys(plan) == [["flight_id"]] * 2 + [["ticket_no"]] * 2
+
+
+def test_the_answer_sheet_takes_all_its_totals_from_one_scan_of_the_flights(spark, sample):
+    of_flights = {"status", "departure_airport", "scheduled_departure"}
+    scans = scanned_columns(physical_plan(answer_sheet(spark, sample)))
+    assert sum(bool(of_flights.intersection(columns)) for columns in scans) == 5
+
+
+def test_a_third_of_the_legs_as_copies_of_one_are_spread_over_tasks(spark, export):
+    legs = [leg("HOT", 1, amount=7)] * 1000 + [leg(f"T{n}", 1, amount=n) for n in range(2000)]
+    tickets = [ticket("HOT", "F000 000001"), *(ticket(f"T{n}") for n in range(2000))]
+    hot = {"ticket_flights": legs, "tickets": tickets, "boarding_passes": [boarding_pass("HOT", 1)] * 3}
+    source = export(**small_airline() | hot)
+    like_a_cluster = {
+        SLICE_ROWS_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_settings(spark, like_a_cluster):
+        for job in (leg_details, passenger_seats):
+            result = job(spark, source)
+            assert_matches_sql(result, statement_of(job), source)
+            per_task = rows_of(result.groupBy(F.spark_partition_id()).count())
+            assert max(rows for _, rows in per_task) < 3000 / 6
+        quantiles = approx_fare_quantiles(spark, source)
+        assert "Generate" in physical_plan(quantiles)
+        ((*_, n, p10, p50, p90),) = rows_of(quantiles)
+    assert (n, p10) == (3000, 7) and abs(p50 - 499) <= 30 and abs(p90 - 1699) <= 30
+
+
+def test_a_lookup_reaches_the_files_as_ranges_unless_it_has_many_keys(spark, sample, monkeypatch):
+    monkeypatch.setattr("skytally.operators.lookup.MAX_RANGES", 2)
+    flights = Tables(spark, sample).flights.select("flight_id")
+    wanted = [(3,), (5,), (900,), (904,)]
+    keys = frame(spark, wanted, "flight_id bigint")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(look_up(flights, keys))
+    assert re.findall(r"ThanOrEqual\(flight_id,(\d+)", plan) == ["3", "5", "900", "904"]
+    assert_rows(look_up(flights, keys), wanted)
+    assert look_up(flights, keys.limit(0)).isEmpty()
+    monkeypatch.setattr("skytally.operators.lookup.MAX_KEYS", 3)
+    assert_rows(look_up(flights, keys), wanted)
+
+
 @pytest.mark.parametrize("question", [arrivals_in_period, city_arrivals_in_year])
 def test_time_ranges_reach_the_files(spark, sample, question):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
