@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from skytally.operators.joins import broadcast_if_small, join_matching_nulls
 from skytally.operators.ranking import top_per_group
 from skytally.sources.stored import StoredTable
 
@@ -68,23 +67,20 @@ class UpsertTable(StreamTable):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.upsert(rows)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, at most one per key, in place of those with the same key."""
-        version = F.lit(self.table.current.version + 1).cast("bigint")
-        self.table.append(rows.withColumn("_version", version), condense=self._latest)
+    def upsert(self, rows: DataFrame, remove: Column | bool = False) -> None:
+        """Store ``rows``, at most one per key, in place of those with the same key.
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet a rare condition, without sorting out all other keys."""
-        rows = self.table.read()
-        candidates = broadcast_if_small(rows.where(condition).select(self._key))
-        versions = join_matching_nulls(rows, candidates, self._key, "left_semi")
-        return self._latest(versions).where(condition).drop("_version")
+        A row for which ``remove`` holds takes its key out of the table instead.
+        """
+        version = F.lit(self.table.current.version + 1).cast("bigint")
+        marked = rows.withColumns({"_version": version, "_removed": F.lit(remove)})
+        self.table.append(marked, condense=self._latest)
 
     def _current_rows(self) -> DataFrame:
         rows = self.table.read()
         if len(self.table.current.folders) > 1:
             rows = self._latest(rows)
-        return rows.drop("_version")
+        return rows.where("_removed IS NOT TRUE").drop("_version", "_removed")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, self._key, [F.desc("_version")], 1).drop("position")

@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skytally.sources.tables import Tables
 from skytally.statements import statement_of
-from skytally.streaming import movements, sales
+from skytally.streaming import movements, notices, sales
+from skytally.streaming.board import StatusBoard
 from skytally.streaming.runner import ROCKSDB_STATE, Pace
 from skytally.streaming.sinks import UpsertTable
-from tests.airlines import at, booking, deliver, flight, messy_airline, update
+from tests.airlines import at, boarding_pass, booking, deliver, flight, leg, messy_airline, update
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -35,6 +37,7 @@ UPSERTING_JOBS = [
     (movements.stream_status_board, "flight_updates", "status_board"),
     (movements.stream_departure_delays, "flight_updates", "departure_delays"),
     (movements.stream_completed_flights, "flight_updates", "completed_flights"),
+    (notices.stream_passenger_notices, "flight_updates", "passenger_notices"),
 ]
 
 
@@ -80,6 +83,49 @@ def test_each_earned_leg_is_appended_once_whichever_side_comes_first(spark, expo
     assert_rows(stored(spark, tmp_path / "earned_legs"), run_sql(earned, source))
 
 
+def test_a_leg_has_one_row_of_state_and_later_copies_earn_nothing(spark, export, tmp_path):
+    source = export(ticket_flights=[leg("T1", 1)] * 3, boarding_passes=[boarding_pass("T2", 1)])
+    for _ in range(2):
+        deliver(source, "ticket_flights", [leg("T2", 1, amount=None), leg("T3", 1)])
+        deliver(source, "boarding_passes", [boarding_pass("T1", 1)])
+    sales.stream_boarded_revenue(spark, source, target=tmp_path, pace=FILE_BY_FILE)
+    assert_rows(stored(spark, tmp_path / "earned_legs"), [(1, "T1", 100), (1, "T2", None)])
+    state = spark.read.format("statestore").load(str(tmp_path / "progress" / "earned_legs"))
+    assert state.count() == 3
+
+
+def test_the_stored_board_follows_its_first_flight_and_appends_only_changes(spark, export, tmp_path):
+    days = {number: f"2018-02-0{number}" for number in (1, 2, 3)}
+    planned = [flight(number, leaves=day, status="Scheduled") for number, day in days.items()]
+    board = StatusBoard(spark, str(tmp_path), Tables(spark, export(flights=planned)).flights)
+
+    def after(*updates):
+        board.take_in(Tables(spark, export(flight_updates=list(updates))).flight_updates)
+        return stored(spark, tmp_path / "status_board").drop("departure_airport")
+
+    unknown = update(2, planned[0] | {"status": None}, "2018-01-12")
+    assert_rows(after(unknown), [("Scheduled", 2, at(days[2])), (None, 1, at(days[1]))])
+    older = update(1, planned[0], "2018-01-11")
+    deleted = update(3, planned[1], "2018-01-12", is_deleted=True)
+    assert_rows(after(older, deleted), [("Scheduled", 1, at(days[3])), (None, 1, at(days[1]))])
+    assert stored(spark, tmp_path / "board_ledger").count() == 3 + 2 + 2
+
+
+def test_a_notice_is_corrected_and_goes_when_its_change_is_undone(spark, export, tmp_path):
+    planned = flight(1, ("AAA", None), "2018-02-01 10:00", status="On Time")
+    later = flight(1, ("AAA", None), "2018-02-01 12:00", status="On Time")
+    source = export(flights=[planned], ticket_flights=[leg("T1", 1)] * 2)
+
+    def after(*updates):
+        deliver(source, "flight_updates", list(updates))
+        return rows_of(notices.stream_passenger_notices(spark, source, target=tmp_path))
+
+    holder = (1, "T1", None, None)
+    assert after(update(1, later, "2018-01-11")) == [(*holder, "retimed", 1, at("2018-02-01 12:00"))]
+    assert after(update(3, later, "2018-01-13", is_deleted=True)) == [(*holder, "withdrawn", 3, None)]
+    assert after(update(4, planned, "2018-01-14"), update(2, later, "2018-01-12")) == []
+
+
 def test_reports_over_a_day_late_are_set_aside_once(spark, export, tmp_path):
     left = flight(1, status="Departed", actual_departure="2017-01-10 10:20")
     in_time = update(1, left, "2018-01-11 11:00", "2018-01-12 11:00")
@@ -135,8 +181,9 @@ def test_upserts_keep_one_row_per_key_through_merges(spark, tmp_path, monkeypatc
     for batch in ([("a", 1), (None, 1)], [("b", 2), (None, 2)], [("a", 3)]):
         table.upsert(frame(spark, batch, "key string, value int"))
     assert_rows(table.read(), [("a", 3), ("b", 2), (None, 2)])
-    assert_rows(table.read_where(F.col("value") < 3), [("b", 2), (None, 2)])
     assert table.table.read().count() == 4
+    table.upsert(frame(spark, [("a", 0), ("b", 4)], "key string, value int"), F.col("value") == 0)
+    assert_rows(table.read(), [("b", 4), (None, 2)])
 
 
 def test_a_folder_without_files_yet_gives_an_empty_table(spark, tmp_path):
