@@ -41,7 +41,7 @@ def compare(spark, job, folder: str, settings: dict[str, str]) -> None:
 def comparisons(spark, request):
     """The selected comparisons, several running at once: each mostly waits for tiny Spark jobs."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (job, tables): pool.submit(compare, spark, job, folders[tables], SETTINGS[tables])
