@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.operators.skew import shuffle_partitions
+
 T = TypeVar("T")
 Batches = Iterator[pa.RecordBatch]
 
@@ -80,7 +82,7 @@ def sum_over_tasks(
     """The sum of the arrays, all of ``shape``, that ``summands`` makes from the rows.
 
     Each task adds up its own, and the tasks' totals are added block by block across the cluster.
-    What is shuffled follows the number of cores, not of rows, and only one array is collected.
+    What is shuffled follows the size of the cluster, not the rows. Only one array is collected.
     """
     size = math.prod(shape)
     schema = "start bigint, numbers binary"
@@ -103,9 +105,10 @@ def sum_over_tasks(
                 totals[start] = totals.get(start, 0) + np.frombuffer(numbers.as_py())
         yield from map(block, totals, totals.values())
 
-    tasks = _SUMMING_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    partial = rows.coalesce(tasks).mapInArrow(add_in_task, schema)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(_SUMMING_TASKS_PER_CORE * cores, shuffle_partitions(rows.sparkSession))
+    partial = rows.coalesce(tasks).mapInArrow(add_in_task, schema).repartition("start")
     total = np.zeros(size)
-    for start, numbers in partial.repartition("start").mapInArrow(add_across_tasks, schema).collect():
+    for start, numbers in partial.mapInArrow(add_across_tasks, schema).collect():
         total[start : start + _SUM_BLOCK] = np.frombuffer(numbers)
     return total.reshape(shape)
