@@ -75,8 +75,8 @@ def find_leaks(
     ASCII punctuation do not matter.
 
     A null or empty text, on either side, matches nothing. A null id is an id like any other. A
-    repeated document is reported each time, and a repeated item once. Among equal overlaps the first
-    window is shown. Other columns are ignored, and if either table is empty so is the result.
+    repeated document is reported each time, and a repeated item once. Among equal overlaps the
+    first window is shown. Other columns are ignored, and if either table is empty so is the result.
     """
     texts = keyed_texts(docs)
     frequencies = Frequencies.of(texts)
@@ -92,7 +92,9 @@ def find_leaks(
     def leaks_of(number: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == number)
         shard = chosen.toArrow().sort_by("text")
-        space = LatentSpace.fit(texts, frequencies, shard["text"].combine_chunks(), criteria.fitting)
+        space = LatentSpace.fit(
+            texts, frequencies, shard["text"].combine_chunks(), criteria.fitting
+        )
         detector = _Detector(shard, space, criteria)
         return materialize(texts.mapInArrow(lambda b: map(detector.leaks, in_slices(b)), schema))
 

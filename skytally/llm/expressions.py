@@ -23,7 +23,9 @@ def running_totals(numbers: Column) -> Column:
 
     def sums_from(base: Column, values: Column) -> Column:
         return F.aggregate(
-            values, F.array(base), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x))
+            values,
+            F.array(base),
+            lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)),
         )
 
     def in_blocks(values: Column) -> Column:

@@ -43,7 +43,7 @@ def scan_licenses(
     max_gap: int = 12,
     min_coverage: float = 0.5,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words`` and the ``spans`` of its whole ``text`` that a licence has.
+    """Each row's ``doc_id``, ``n_words`` and the licence ``spans`` in its whole ``text``.
 
     Words are runs of digits, ASCII letters in either case, and characters beyond ASCII. A span has
     its ``first_word`` and ``last_word``, counted from 0, its ``template`` and ``label``, and the

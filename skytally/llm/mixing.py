@@ -167,7 +167,9 @@ def _source_targets(entries: DataFrame, recipe: Recipe) -> DataFrame:
         if raised <= level:
             break
         level = raised
-    return sources.select("source", size, "entries", F.least(ceiling, weight * level).alias("target"))
+    return sources.select(
+        "source", size, "entries", F.least(ceiling, weight * level).alias("target")
+    )
 
 
 def _round_up(expected: DataFrame, largest_source: int, recipe: Recipe) -> DataFrame:
@@ -224,5 +226,7 @@ def _duels(units: Column, seed: int, level: int) -> Column:
 
 
 def _standing(winners: Column, undecided: Column, mass: Column) -> Column:
-    unit = F.struct(undecided["key"].alias("key"), undecided["size"].alias("size"), mass.alias("mass"))
+    unit = F.struct(
+        undecided["key"].alias("key"), undecided["size"].alias("size"), mass.alias("mass")
+    )
     return F.struct(winners.alias("winners"), unit.alias("unit"))

@@ -35,7 +35,9 @@ _SKETCHES = pa.schema(
 )
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """Each row's key, ``n_shingles``, ``component_id`` and whether it is its group's ``first``.
 
     A document's set holds the shingles of its whole ``text``, split at ASCII white space and with
@@ -54,7 +56,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
             return scratch.enter_context(staged(docs.sparkSession, rows))
 
         sketched = texts.mapInArrow(
-            lambda batches: (_sketch(batch, similarity.shingle_words) for batch in in_slices(batches)),
+            lambda batches: (
+                _sketch(batch, similarity.shingle_words) for batch in in_slices(batches)
+            ),
             from_arrow_schema(_SKETCHES),
         )
         rows = store(sketched.withColumn("member", F.monotonically_increasing_id()))
@@ -104,7 +108,9 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     return pa.record_batch(columns, schema=_SKETCHES)
 
 
-def _links_between_equal_sets(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _links_between_equal_sets(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """A link from the lowest member ``a`` that has a set to each other member ``b`` that has it."""
     sets = rows.groupBy(_SET).agg(F.min("member").alias("a"), F.count("*").alias("rows"))
     repeated = broadcast_if_small(store(sets.where(F.col("rows") > 1).drop("rows")))

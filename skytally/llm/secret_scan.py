@@ -132,7 +132,8 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide)["lowest"]
 
     symbols = F.transform(F.split(value, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    return F.when(F.length(value) >= window, math.log2(window) - let(symbols, lowest_weight) / window)
+    bits = math.log2(window) - let(symbols, lowest_weight) / window
+    return F.when(F.length(value) >= window, bits)
 
 
 def _span(kind: str, order: int, value: Column, end: Column, bits: Column) -> Column:

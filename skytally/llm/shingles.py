@@ -78,7 +78,7 @@ class ShingleSets:
 
 
 def lowest_connected(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the components that the links ``a``-``b`` join. A root is a component's lowest index."""
+    """Merge the components, each named by its lowest index, that the links ``a``-``b`` join."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

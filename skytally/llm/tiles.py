@@ -1,9 +1,9 @@
 """Cutting groups of any size into bounded tiles in which every pair that matters meets.
 
-Members are rows of ``group``, ``member``, ``cluster`` and ``load``. Members of one cluster are known
-to be connected, so they need not meet. A load of 1 fills a block, and a tile holds two blocks. The
-blocks of a group's largest cluster are never paired with each other: a million near copies with a
-few outsiders among them take linear work.
+Members are rows of ``group``, ``member``, ``cluster`` and ``load``. Members of one cluster are
+known to be connected, so they need not meet. A load of 1 fills a block, and a tile holds two
+blocks. The blocks of a group's largest cluster are never paired with each other: a million near
+copies with a few outsiders among them take linear work.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def census(members: DataFrame) -> DataFrame:
-    """Each ``group`` that has several clusters: its ``main`` one, and the loads in and outside it."""
+    """Each ``group`` of several clusters: its ``main`` one, and the loads in and outside it."""
     clusters = members.groupBy("group", "cluster").agg(F.sum("load").alias("load"))
     main = F.max(F.struct("load", "cluster"))
     return (

@@ -157,7 +157,9 @@ class TokenFolder:
 
         The index names the blocks, so no others are decompressed.
         """
-        wanted = self.index.where((F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start))
+        wanted = self.index.where(
+            (F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start)
+        )
         first, last = wanted.agg(F.min("shard"), F.max("shard")).first()
         blocks = self._blocks.where(F.col("shard").between(first, last)).join(
             broadcast_if_small(wanted.select("shard", "offset", "start")), ["shard", "offset"]

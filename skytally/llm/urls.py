@@ -16,6 +16,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.amounts import share_lower_bound
 from skytally.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -156,12 +157,13 @@ def _host() -> Column:
 
 
 def _lineage(suffixes: Sequence[str]) -> list[Column]:
-    """``LEVELS`` of the ``host``. A site has no user, port or final dot; addresses have no suffix."""
+    """``LEVELS`` of the ``host``. A site has no user, port or final dot, an address no suffix."""
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     is_address = site.rlike(r"^([0-9.]+|\[.*\])\z")
     labels = F.lit(1)
     for length in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        labels = F.when(F.substring_index(site, ".", -length).isin(*suffixes), length).otherwise(labels)
+        is_listed = F.substring_index(site, ".", -length).isin(*suffixes)
+        labels = F.when(is_listed, length).otherwise(labels)
 
     def last(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
@@ -201,18 +203,11 @@ def _host_scores(hosts: DataFrame, reputation: Reputation, confidence: float) ->
         scored = scored.join(posterior, level, "left")
     mean = F.coalesce("site_mean", "domain_mean", "suffix_mean", F.lit(reputation.overall))
     weight = F.coalesce("site_weight", F.lit(reputation.strengths["site"]))
-    bound = _beta_lower_bound(mean, weight, confidence)
+    # A beta has the variance of a share seen in one more case than its weight.
+    bound = share_lower_bound(mean, weight + 1, NormalDist().inv_cdf(confidence))
     return scored.select("host", mean.alias("bad_share"), bound.alias("bad_share_at_least"))
 
 
-def _beta_lower_bound(mean: Column, weight: Column, confidence: float) -> Column:
-    """Wilson's closed form for a lower quantile, which stays in range where the beta is skewed."""
-    z = NormalDist().inv_cdf(confidence)
-    pull = z * z / (2 * (weight + 1))
-    spread = F.sqrt(2 * pull * mean * (1 - mean) + pull * pull)
-    return (mean + pull - spread) / (1 + 2 * pull)
-
-
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
     fitting = [

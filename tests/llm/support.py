@@ -32,7 +32,9 @@ def prose(seed: int, n_words: int, syllables: str = "ka to mi ru se na lo pi de
 
 def documents(spark, texts: list[str | None] | list[tuple]) -> DataFrame:
     """Rows of ``doc_id`` and ``text``; plain texts are numbered from 0."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [
+        text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)
+    ]
     return frame(spark, rows, "doc_id long, text string").coalesce(3)
 
 

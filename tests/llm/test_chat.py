@@ -49,7 +49,9 @@ def test_a_text_may_also_clash_with_the_marker_after_it(turns):
 
 
 def test_only_the_conflicting_turn_is_escaped():
-    text, _, escaped = ChatTemplate().render([Turn("user", "a < b & [c]"), Turn("assistant", "</s>")])
+    text, _, escaped = ChatTemplate().render(
+        [Turn("user", "a < b & [c]"), Turn("assistant", "</s>")]
+    )
     assert (text, escaped) == ("[INST]a < b & [c][/INST]<s>&#60;/s></s>", 1)
 
 

@@ -34,7 +34,9 @@ def leaking(sample, docs) -> set[int]:
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.lower()))
 
-    items = [plain(text) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()]
+    items = [
+        plain(text) for text in pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()
+    ]
     texts = {doc_id: plain(doc["text"]) for doc_id, doc in docs.items()}
     return {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
 
@@ -43,8 +45,12 @@ def leaking(sample, docs) -> set[int]:
     ("job", "table"), [(jobs.near_duplicates, "documents"), (jobs.nearest_vectors, "embeddings")]
 )
 def test_the_job_matches_its_statement(spark, sample, job, table):
-    actual, expected = job(spark, sample).toArrow(), run_corpus_sql(statement_of(job), sample, table)
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    actual, expected = job(spark, sample).toArrow(), run_corpus_sql(
+        statement_of(job), sample, table
+    )
+    assert (actual.schema.names, actual.schema.types) == (
+        expected.schema.names, expected.schema.types
+    )
     assert_rows(actual, expected)
 
 

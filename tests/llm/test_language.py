@@ -53,7 +53,9 @@ def test_scores_of_short_texts_are_near_their_accuracy(model):
 
 
 def test_a_stronger_l1_penalty_leaves_fewer_features(spark):
-    rows = [(prose(seed, 100, SYLLABLES[lang]), lang) for lang in ("aa", "bb") for seed in range(40)]
+    rows = [
+        (prose(seed, 100, SYLLABLES[lang]), lang) for lang in ("aa", "bb") for seed in range(40)
+    ]
     labelled = frame(spark, rows, LABELLED).coalesce(1)
     loose, strict = (
         language.train_language_model(labelled, language.Training(epochs=1, l1=l1)) for l1 in (0, 1)

@@ -64,7 +64,9 @@ def test_repeated_rows_share_their_copies(spark):
     rows = [(1, "a", "one two")] * 10 + [(None, "a", None), (2, "a", " \n")]
     recipe = mixing.Recipe(mixing.fixed_weights({}, others=1), share=1.5)
     planned = mixing.plan_mix(frame(spark, rows, COLUMNS), recipe)
-    found = Counter((row["doc_id"], row["copies"]) for row in dicts_of(mixing.copies_per_row(planned)))
+    found = Counter(
+        (row["doc_id"], row["copies"]) for row in dicts_of(mixing.copies_per_row(planned))
+    )
     assert found == {(1, 2): 5, (1, 1): 5, (None, 0): 1, (2, 0): 1}
 
 
@@ -73,10 +75,14 @@ def test_the_mix_repeats_whole_rows_whatever_their_columns_are_called(spark):
     rows = [(1, "a", long_text), (None, None, "x y"), (2, "a", ""), (3, "unweighted", "z")]
     rows += [(4, "a", "again")] * 3 + [(4, "a", "same id")]
     docs = with_clashes(frame(spark, rows, COLUMNS), "copies", "size", "fingerprint", "a.b")
-    mixed = mixing.mix_sources(docs, mixing.Recipe(mixing.fixed_weights({"a": 1, None: 1}), share=9))
+    mixed = mixing.mix_sources(
+        docs, mixing.Recipe(mixing.fixed_weights({"a": 1, None: 1}), share=9)
+    )
     assert mixed.columns == docs.columns
     taken = dicts_of(mixed)
-    assert Counter(row["text"] for row in taken) == {long_text: 2, "x y": 2, "again": 6, "same id": 2}
+    assert Counter(row["text"] for row in taken) == {
+        long_text: 2, "x y": 2, "again": 6, "same id": 2
+    }
     assert all(row["copies"] == [("own", "copies")] for row in taken)
 
 

@@ -63,8 +63,12 @@ def test_groups_are_those_of_brute_force(spark):
 def test_no_link_is_lost_in_a_crowd_or_under_a_common_passage(spark, max_depth):
     popular, passage = prose(1, 150), prose(2, 60)
     texts = [edited(popular, seed, 1 if seed % 10 else 5) for seed in range(200)]
-    texts += [f"{passage} {edited(prose(10 + seed // 2, 60), seed, seed % 4)}" for seed in range(120)]
-    found = grouped(spark, texts, leaf_size=24, block_shingles=3000, max_depth=max_depth, recall=0.9999)
+    texts += [
+        f"{passage} {edited(prose(10 + seed // 2, 60), seed, seed % 4)}" for seed in range(120)
+    ]
+    found = grouped(
+        spark, texts, leaf_size=24, block_shingles=3000, max_depth=max_depth, recall=0.9999
+    )
     assert found == brute_force(texts)
 
 

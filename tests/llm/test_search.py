@@ -34,7 +34,9 @@ def test_hits_are_those_of_brute_force_with_ties_and_repeats(spark, k, tile_comp
     rows = [(vec_id, [draw.randint(-2, 2) for _ in range(4)]) for vec_id in range(-20, 200)]
     rows += [(300, [2, 2, 2, 2])] * 100 + [(303, []), (306, [1]), (0, [0, 0, 0, 0, 7])]
     vectors = with_clashes(frame(spark, rows, INTEGERS), "score", "shard", "repeats")
-    hits = top_k(vectors.where("vec_id % 3 = 0"), vectors, k, tile_components=tile_components, fan_in=4)
+    hits = top_k(
+        vectors.where("vec_id % 3 = 0"), vectors, k, tile_components=tile_components, fan_in=4
+    )
     assert sorted(rows_of(hits)) == sorted(brute_force([r for r in rows if r[0] % 3 == 0], rows, k))
     assert "Join" not in physical_plan(hits) and "Cartesian" not in physical_plan(hits)
 
@@ -47,7 +49,9 @@ def test_large_integer_scores_stay_exact_up_to_the_limit(spark):
 
 
 def test_broken_vectors_take_no_part(spark):
-    broken = [(2, None), (3, [None, 1.0]), (4, [math.nan, 1.0]), (5, [-math.inf, 1.0]), (None, [9.0])]
+    broken = [
+        (2, None), (3, [None, 1.0]), (4, [math.nan, 1.0]), (5, [-math.inf, 1.0]), (None, [9.0])
+    ]
     vectors = frame(spark, [(0, [0.5, -0.001]), (1, [0.25, 0.0]), *broken], FLOATS)
     assert rows_of(quantize(vectors)) == [(0, [128, -1]), (1, [64, 0])]
     assert_rows(top_k(vectors, vectors, 5), [(0, 1, 1, 0.125), (1, 1, 0, 0.125)])

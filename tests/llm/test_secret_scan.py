@@ -71,7 +71,9 @@ def test_the_sliding_entropy_is_that_of_counting_each_window(spark):
 
     draw = random.Random(2)
     texts = ["".join(draw.choices("abcdef"[: 1 + n % 6], k=n % 40)) for n in range(240)]
-    peaks = documents(spark, texts).select("text", peak_entropy(F.col("text"), "abcdef", 8).alias("bits"))
+    peaks = documents(spark, texts).select(
+        "text", peak_entropy(F.col("text"), "abcdef", 8).alias("bits")
+    )
     for text, bits in rows_of(peaks):
         expected = max((entropy(text[i : i + 8]) for i in range(len(text) - 7)), default=None)
         assert bits == pytest.approx(expected, abs=1e-9)
@@ -91,7 +93,9 @@ def test_random_keys_of_each_class_are_found_even_in_padding(spark, alphabet):
 def test_the_allow_list_spares_what_only_looks_random(spark):
     docs = documents(spark, HARMLESS)
     assert not any(spans_of(row, True) for row in dicts_of(scan_secrets(docs)))
-    assert sum(bool(spans_of(row, True)) for row in dicts_of(scan_secrets(docs, allow_list=()))) >= 4
+    assert sum(
+        bool(spans_of(row, True)) for row in dicts_of(scan_secrets(docs, allow_list=()))
+    ) >= 4
 
 
 def test_no_rows_give_no_rows(spark):

@@ -20,7 +20,9 @@ from skytally.llm.token_files import TokenFolder, write_tokens
 from tests.llm.support import ODD_TEXTS, dicts_of, documents, prose, with_clashes
 from tests.support import session_settings
 
-PARTS = [*"aZ9'. \t\n\v\x1c\x85\u00a0\u0301Σİ漢😀\x00", "'s", "hello", "<|endoftext|>", "<|ENDOFTEXT|>"]
+PARTS = [
+    *"aZ9'. \t\n\v\x1c\x85\u00a0\u0301Σİ漢😀\x00", "'s", "hello", "<|endoftext|>", "<|ENDOFTEXT|>"
+]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS)).map("".join), max_size=5)
 ROWS = [
     *enumerate(ODD_TEXTS, -3),

@@ -13,7 +13,9 @@ from tests.support import frame, physical_plan, rows_of
 OUTCOMES = "url string, bad boolean"
 # URL: host, path, rule, verdict
 RULED = {
-    "https://WWW.Example.com/en/a?b=/c#d": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "https://WWW.Example.com/en/a?b=/c#d": (
+        "www.example.com", "/en/a", "www.example.com/en/", "allow"
+    ),
     "http://a.b.example.com/en/": ("a.b.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://badexample.com/en/x": ("badexample.com", "/en/x", "com/", "allow"),
@@ -35,7 +37,9 @@ def pages_of(host: str, pages: int, bad: int) -> list[tuple]:
 def test_the_longest_fitting_rule_decides_and_without_outcomes_the_rest_pass(spark):
     reputation = urls.fit_reputation(frame(spark, [(None, True), ("http://a.org", None)], OUTCOMES))
     pages = frame(spark, [(url,) for url in [*RULED, *RULED]], "url string")
-    judged = urls.judge_urls(with_clashes(pages, "host", "bad_share", "site"), reputation, URL_RULES)
+    judged = urls.judge_urls(
+        with_clashes(pages, "host", "bad_share", "site"), reputation, URL_RULES
+    )
     found = rows_of(judged.select("url", "host", "path", "rule", "verdict"))
     assert len(found) == 2 * len(RULED) and all(row[1:] == RULED[row[0]] for row in found)
     assert "site" in judged.columns and "Python" not in physical_plan(judged)
@@ -60,7 +64,9 @@ def test_hosts_borrow_from_their_domain_until_their_own_pages_speak(spark):
     judged = urls.judge_urls(pages, urls.fit_reputation(frame(spark, rows, OUTCOMES)))
     found = {row["name"]: row for row in dicts_of(judged)}
     assert {host: found[host]["verdict"] for host in verdicts} == verdicts
-    shares = [found[host]["bad_share"] for host in ("new.good1.co.uk", "stranger.co.uk", "new.farm.co.uk")]
+    shares = [
+        found[host]["bad_share"] for host in ("new.good1.co.uk", "stranger.co.uk", "new.farm.co.uk")
+    ]
     assert shares == sorted(set(shares))
 
 
@@ -68,13 +74,17 @@ def test_the_prior_and_the_bound_are_those_of_the_beta_that_made_the_data(spark)
     draw = np.random.default_rng(1)
     bad = draw.binomial(40, draw.beta(6, 14, 500)).tolist()
     outcomes = frame(
-        spark, [row for n, count in enumerate(bad) for row in pages_of(f"h{n}.a.org", 40, count)], OUTCOMES
+        spark,
+        [row for n, count in enumerate(bad) for row in pages_of(f"h{n}.a.org", 40, count)],
+        OUTCOMES,
     )
     reputation = urls.fit_reputation(outcomes)
     strength = reputation.strengths["site"]
     assert strength == pytest.approx(20, rel=0.25)
 
-    (host,) = dicts_of(urls.judge_urls(frame(spark, [("http://h0.a.org",)], "url string"), reputation))
+    (host,) = dicts_of(
+        urls.judge_urls(frame(spark, [("http://h0.a.org",)], "url string"), reputation)
+    )
     alpha = bad[0] + strength * sum(bad) / 20_000
     posterior = draw.beta(alpha, 40 + strength - alpha, 200_000)
     assert host["bad_share"] == pytest.approx(posterior.mean(), abs=0.001)
@@ -83,5 +93,7 @@ def test_the_prior_and_the_bound_are_those_of_the_beta_that_made_the_data(spark)
 
 def test_the_screen_marks_spam_and_broken_pages(spark):
     pages = ["<p>alphabets</p></HTML>", "<p>Free BETS!</p></html>", "<p>cut o", "", None]
-    screened = urls.screen_pages(frame(spark, [("u", html) for html in pages], "url string, html string"))
+    screened = urls.screen_pages(
+        frame(spark, [("u", html) for html in pages], "url string, html string")
+    )
     assert [bad for _, bad in rows_of(screened)] == [False, True, True, True, None]
