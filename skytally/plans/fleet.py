@@ -35,9 +35,10 @@ def seats_per_cabin(seats: DataFrame) -> DataFrame:
 
 
 def can_carry(aircraft: Column, in_business: Column, others: Column) -> Column:
-    """Whether a type has the range for ``route_length`` and seats Business there, others in Economy.
+    """Whether a type has the range for ``route_length`` and room in each cabin.
 
-    ``aircraft`` is a struct with ``range``, ``seats_business`` and ``seats_economy``.
+    ``aircraft`` is a struct with ``range``, ``seats_business`` and ``seats_economy``. All
+    ``others`` sit in Economy.
     """
     return (
         (F.col("route_length") <= aircraft["range"])

@@ -69,9 +69,9 @@ def winter_schedule_cuts(
     flight. The ``action`` is the one with the larger ``gain`` in roubles.
 
     Covers operated flights of known distance. One whose type has no fuel figures cannot be costed
-    and is kept. A flight that is still on sale is judged with its ``expected_passengers``: as far as
-    it has seats, it is taken to fill up like the season's completed flights between its cities, at
-    their mean takings. If there are none, the advice is to ``wait`` instead of to swap or drop.
+    and is kept. A flight that is still on sale is judged with its ``expected_passengers``: as far
+    as it has seats, it is taken to fill up like the season's completed flights between its cities,
+    at their mean takings. If there are none, the advice is to ``wait`` instead of to swap or drop.
     """
     tables = Tables(spark, source)
     in_season = operated(tables.flights).where(in_months("scheduled_departure", months))

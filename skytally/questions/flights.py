@@ -17,7 +17,6 @@ from skytally.plans.flights import (
     actual_duration,
     arrival_delay,
     arrived,
-    has_status,
     scheduled_duration,
 )
 from skytally.questions import figures

@@ -33,7 +33,7 @@ _STAND_INS = {
 def doubtful_schemas(
     reader: Callable[[], DataFrameReader], location: str, declared: StructType
 ) -> Iterator[StructType]:
-    """Schemas found at a location. If all have the declared columns, so has every file with rows."""
+    """Schemas found at a location. If all are as declared, so is every file with rows."""
     try:
         merged = [reader().option("mergeSchema", "true").load(location).schema]
     except (Py4JJavaError, PySparkException) as error:
@@ -46,7 +46,9 @@ def doubtful_schemas(
         yield reader().load(file).schema
 
 
-def _files_with_stand_ins(reader: DataFrameReader, location: str, declared: StructType) -> Iterator[str]:
+def _files_with_stand_ins(
+    reader: DataFrameReader, location: str, declared: StructType
+) -> Iterator[str]:
     """Have a missing column read as a stand-in, and look for those; sound files are skipped."""
     stand_ins = {field: _STAND_INS[field.dataType.simpleString()] for field in declared}
     with_defaults = [

@@ -23,8 +23,8 @@ class StatusBoard:
 
     The ledger opens with each flight of the snapshot at a ``weight`` of 1. A change appends the
     flight's old row at -1 and its new row at 1, or at 0 if it was deleted, under a new ``posting``
-    number. Files are sorted by status and flight, so looking up either skips most of them. The board
-    notes the last posting it has taken in, so a stop between the two writes loses nothing.
+    number. Files are sorted by status and flight, so looking up either skips most of them. The
+    board notes the last posting it has taken in, so a stop between the two writes loses nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame):
@@ -49,7 +49,9 @@ class StatusBoard:
         history = look_up(self._ledger.read(), newest.select("flight_id"))
         current = latest_per_flight(history.where(F.col("weight") >= 0))
         withdrawal = F.struct(*_ENTRY, (-F.col("weight")).alias("weight"))
-        before = current.select("flight_id", F.struct(*UPDATE_ORDER).alias("version"), withdrawal.alias("out"))
+        before = current.select(
+            "flight_id", F.struct(*UPDATE_ORDER).alias("version"), withdrawal.alias("out")
+        )
         return (
             newest.join(before, "flight_id", "left")
             .where(F.isnull("version") | (F.struct(*UPDATE_ORDER) > F.col("version")))
@@ -79,7 +81,9 @@ class StatusBoard:
 
     def _recounted(self, lines: DataFrame) -> DataFrame:
         entries = self._ledger.read()
-        statuses = [row.status for row in lines.select("status").distinct().take(_MAX_NAMED_STATUSES)]
+        statuses = [
+            row.status for row in lines.select("status").distinct().take(_MAX_NAMED_STATUSES)
+        ]
         if len(statuses) < _MAX_NAMED_STATUSES:
             named = F.col("status").isin([status for status in statuses if status is not None])
             entries = entries.where(named | F.isnull("status"))
@@ -110,5 +114,7 @@ def _lines(entries: DataFrame) -> DataFrame:
     return (
         departures.where(F.col("flights") > 0)
         .groupBy(*LINE)
-        .agg(F.sum("flights").alias("flights"), F.min("scheduled_departure").alias("first_departure"))
+        .agg(
+            F.sum("flights").alias("flights"), F.min("scheduled_departure").alias("first_departure")
+        )
     )

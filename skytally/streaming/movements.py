@@ -128,7 +128,9 @@ def stream_completed_flights(
     def store(paired: DataFrame) -> None:
         is_airborne = F.col("state") == "airborne"
         with staged(spark, paired) as flights:
-            pairings.upsert(flights.where(F.col("is_mentioned") | ~is_airborne).drop("is_mentioned"))
+            pairings.upsert(
+                flights.where(F.col("is_mentioned") | ~is_airborne).drop("is_mentioned")
+            )
             airborne.replace(flights.where(is_airborne).select("flight_id", "departed_at"))
 
     feed = Tables(spark, source).stream("flight_updates", pace.read_options())

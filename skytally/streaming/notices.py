@@ -61,7 +61,9 @@ def _changes(latest: DataFrame, snapshot: DataFrame, notices: UpsertTable) -> Da
 
     flight_ids = latest.select("flight_id")
     upcoming = look_up(snapshot.where(F.col("status").isin(*UPCOMING_STATUSES)), flight_ids)
-    planned = upcoming.select("flight_id", F.struct(*ROUTE).alias("route"), timetable().alias("times"))
+    planned = upcoming.select(
+        "flight_id", F.struct(*ROUTE).alias("route"), timetable().alias("times")
+    )
     called_off = F.when(F.col("is_deleted"), "withdrawn").when(has_status(CANCELLED), "cancelled")
     moved = F.when(F.struct(*ROUTE) != F.col("route"), "rerouted").when(
         timetable() != F.col("times"), "retimed"
@@ -76,7 +78,9 @@ def _changes(latest: DataFrame, snapshot: DataFrame, notices: UpsertTable) -> Da
     if not notices.table.exists():
         return changes
     notified = look_up(notices.table.read(), flight_ids).select("flight_id").distinct()
-    return changes.union(compared.where(F.isnull("reason")).join(notified, "flight_id", "left_semi"))
+    return changes.union(
+        compared.where(F.isnull("reason")).join(notified, "flight_id", "left_semi")
+    )
 
 
 def _legs_of(changes: DataFrame, legs: DataFrame) -> DataFrame:

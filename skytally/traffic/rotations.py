@@ -71,9 +71,9 @@ def _movements(flights: DataFrame, turnaround: timedelta) -> DataFrame:
 def _with_turns(movements: DataFrame) -> DataFrame:
     """Number the aircraft that come to a stand, and give each departure the ``turn`` it takes.
 
-    The queue needs no simulating. The new aircraft so far are the greatest excess of departures over
-    ready arrivals, and all other departures take the arrivals in order. A departure that raises the
-    excess gets a negative turn of its own, which matches no arrival.
+    The queue needs no simulating. The new aircraft so far are the greatest excess of departures
+    over ready arrivals, and all other departures take the arrivals in order. A departure that
+    raises the excess gets a negative turn of its own, which matches no arrival.
     """
     stands = OrderedGroups.of(movements, STAND, ["due", "leaves", "flight_id"])
     leaves = F.col("leaves")

@@ -29,12 +29,12 @@ def close_revenue_ledger(
     """Per departure airport and month, the fares sold and settled, and the travel still owed.
 
     A fare is ``sold`` in the month of its booking. It is settled in the month of its scheduled
-    departure, or of the booking if that is later: ``refunded`` if the flight was cancelled, and once
-    it has left, ``flown`` with a boarding pass or ``forfeited`` without. A repeated leg counts once.
-    An airport has a row for every month from its first entry to its last.
+    departure, or of the booking if that is later: ``refunded`` if the flight was cancelled, and
+    once it has left, ``flown`` with a boarding pass or ``forfeited`` without. A repeated leg counts
+    once. An airport has a row for every month from its first entry to its last.
 
-    Writes the entries to the table ``revenue_journal`` in ``target``, divided by month, and the legs
-    that cannot be posted, with the ``reason``, to ``unposted_legs``; both replace those of an
+    Writes the entries to the table ``revenue_journal`` in ``target``, divided by month, and the
+    legs that cannot be posted, with the ``reason``, to ``unposted_legs``; both replace those of an
     earlier run. The balances come from the stored journal and are checked against the legs.
     """
     tables = Tables(spark, source)
@@ -93,7 +93,10 @@ def _entries(posted: DataFrame) -> DataFrame:
 def _balances(journal: DataFrame) -> DataFrame:
     """The calendar bounds the rows of an airport, so plain windows will do."""
     totals = journal.groupBy("departure_airport", "month").agg(
-        *(fare_sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in ENTRY_KINDS)
+        *(
+            fare_sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind)
+            for kind in ENTRY_KINDS
+        )
     )
     totals = checkpoint(totals)
     months = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))

@@ -116,7 +116,9 @@ def test_both_legs_of_a_clash_are_listed_and_nothing_else(spark, export, setting
     source = export(
         flights=flights,
         tickets=[ticket(*held) for held in holders.items()],
-        ticket_flights=[leg(name, number) for name, numbers in booked.items() for number in numbers],
+        ticket_flights=[
+            leg(name, number) for name, numbers in booked.items() for number in numbers
+        ],
     )
     with session_settings(spark, settings):
         assert_rows(

@@ -38,7 +38,7 @@ from tests.support import (
 )
 
 # A partial aggregate of legs, straight above the join that drops those of other flights.
-NARROWED_LEGS = r"HashAggregate.*flight_id.*partial_.*\n(.*Project.*\n)?.*Join \[flight_id.*LeftSemi"
+NARROWED_LEGS = r"Aggregate.*flight_id.*partial_.*\n(.*Project.*\n)?.*Join \[flight_id.*LeftSemi"
 
 
 @pytest.fixture
@@ -106,7 +106,9 @@ def test_the_answer_sheet_takes_all_its_totals_from_one_scan_of_the_flights(spar
 def test_a_third_of_the_legs_as_copies_of_one_are_spread_over_tasks(spark, export):
     legs = [leg("HOT", 1, amount=7)] * 1000 + [leg(f"T{n}", 1, amount=n) for n in range(2000)]
     tickets = [ticket("HOT", "F000 000001"), *(ticket(f"T{n}") for n in range(2000))]
-    hot = {"ticket_flights": legs, "tickets": tickets, "boarding_passes": [boarding_pass("HOT", 1)] * 3}
+    hot = {
+        "ticket_flights": legs, "tickets": tickets, "boarding_passes": [boarding_pass("HOT", 1)] * 3
+    }
     source = export(**small_airline() | hot)
     like_a_cluster = {
         SLICE_ROWS_SETTING: "20",

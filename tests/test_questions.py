@@ -120,4 +120,6 @@ def test_questions_can_be_chosen(spark, small):
 def test_an_unknown_duration_ranks_above_the_longest(spark, export):
     flights = [flight(1, minutes=60), flight(2, minutes=90), flight(3, status="Scheduled")]
     ranked = longest_flights(spark, export(flights=[*flights, flight(4, minutes=90)]), k=3)
-    assert rows_of(ranked.select("flight_id", "actual_seconds")) == [(3, None), (2, 5400), (4, 5400)]
+    assert rows_of(ranked.select("flight_id", "actual_seconds")) == [
+        (3, None), (2, 5400), (4, 5400)
+    ]

@@ -19,7 +19,9 @@ from tests.support import assert_rows, stored
 
 def test_real_nulls_are_told_from_subtotals_by_level(spark, export):
     source = export(
-        airports=[airport("AAA", "Anapa", timezone="/Europe/Moscow"), airport("BBB", None, 0, 0, "/")],
+        airports=[
+            airport("AAA", "Anapa", timezone="/Europe/Moscow"), airport("BBB", None, 0, 0, "/")
+        ],
         flights=[
             flight(1),
             flight(2, ("BBB", "AAA"), status="Scheduled"),
@@ -63,7 +65,10 @@ def test_the_profile_has_each_listed_type_with_seats_once(spark, export):
             *(seat for code in ("319", "773", "ZZZ") for seat in cabin(code, "Economy", 1)),
         ],
         flights=[
-            *(flight(number, ("AAA", None), aircraft_code=code) for number, code in enumerate(codes)),
+            *(
+                flight(number, ("AAA", None), aircraft_code=code)
+                for number, code in enumerate(codes)
+            ),
             flight(10, leaves="2017-03-01", aircraft_code="773"),
             flight(11, status=None, aircraft_code="773"),
         ],
@@ -100,7 +105,9 @@ def books(export) -> str:
     return export(
         bookings=[booking(*day) for day in days.items()],
         tickets=[ticket(name, book_ref=name) for name in [*days, "unbooked"]],
-        flights=[flight(n, (None, "B"), "2017-03-05", status=status) for n, status in statuses.items()],
+        flights=[
+            flight(n, (None, "B"), "2017-03-05", status=status) for n, status in statuses.items()
+        ],
         ticket_flights=[
             *[leg("jan", 1, amount=100)] * 2,
             leg("jan", 2, amount=20),
@@ -140,6 +147,8 @@ def test_the_ledger_carries_balances_through_quiet_months_and_reruns(spark, book
 
 def test_a_journal_that_lost_entries_is_noticed(spark, books):
     entries = ledger._entries
-    lossy = mock.patch.object(ledger, "_entries", lambda legs: entries(legs).where("kind != 'flown'"))
+    lossy = mock.patch.object(
+        ledger, "_entries", lambda legs: entries(legs).where("kind != 'flown'")
+    )
     with lossy, pytest.raises(ledger.UnbalancedLedger, match="off by 100"):
         ledger.close_revenue_ledger(spark, books)

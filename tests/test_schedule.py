@@ -88,7 +88,9 @@ def outlook(spark, export) -> dict:
         airports=[airport("AAA", "Anapa")]
         + [airport(letter * 3, letter, 0, HUNDRED_KM_EAST) for letter in "BCDE"],
         aircrafts=[aircraft(code, code) for code in ("BIG", "WEE")],
-        seats=cabin("BIG", "Economy", 6) + cabin("WEE", "Economy", 2) + cabin("WEE", "Business", 2, "B"),
+        seats=cabin("BIG", "Economy", 6) + cabin("WEE", "Economy", 2) + cabin(
+            "WEE", "Business", 2, "B"
+        ),
         flights=flights,
         ticket_flights=legs,
     )

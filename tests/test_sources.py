@@ -38,7 +38,9 @@ def test_other_file_formats_give_the_same_report(spark, small, tmp_path, file_fo
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_a_file_without_columns_of_any_type_is_found(spark, messy, tmp_path, file_format):
-    for name, column in [("flights", "actual_arrival"), ("airports", "latitude"), ("seats", "seat_no")]:
+    for name, column in [
+        ("flights", "actual_arrival"), ("airports", "latitude"), ("seats", "seat_no")
+    ]:
         rows, location = Tables(spark, messy).read(name), tmp_path / f"{name}.{file_format}"
         for part in (rows, rows.drop(column)):
             part.write.mode("append").format(file_format).save(str(location))

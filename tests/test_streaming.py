@@ -94,7 +94,9 @@ def test_a_leg_has_one_row_of_state_and_later_copies_earn_nothing(spark, export,
     assert state.count() == 3
 
 
-def test_the_stored_board_follows_its_first_flight_and_appends_only_changes(spark, export, tmp_path):
+def test_the_stored_board_follows_its_first_flight_and_appends_only_changes(
+    spark, export, tmp_path
+):
     days = {number: f"2018-02-0{number}" for number in (1, 2, 3)}
     planned = [flight(number, leaves=day, status="Scheduled") for number, day in days.items()]
     board = StatusBoard(spark, str(tmp_path), Tables(spark, export(flights=planned)).flights)
@@ -121,8 +123,12 @@ def test_a_notice_is_corrected_and_goes_when_its_change_is_undone(spark, export,
         return rows_of(notices.stream_passenger_notices(spark, source, target=tmp_path))
 
     holder = (1, "T1", None, None)
-    assert after(update(1, later, "2018-01-11")) == [(*holder, "retimed", 1, at("2018-02-01 12:00"))]
-    assert after(update(3, later, "2018-01-13", is_deleted=True)) == [(*holder, "withdrawn", 3, None)]
+    assert after(update(1, later, "2018-01-11")) == [
+        (*holder, "retimed", 1, at("2018-02-01 12:00"))
+    ]
+    assert after(update(3, later, "2018-01-13", is_deleted=True)) == [
+        (*holder, "withdrawn", 3, None)
+    ]
     assert after(update(4, planned, "2018-01-14"), update(2, later, "2018-01-12")) == []
 
 

@@ -76,7 +76,9 @@ def test_a_faulty_export_is_refused_before_anything_is_written(spark, export, tm
 )
 def test_one_faulty_file_among_sound_ones_is_refused(spark, export, tmp_path, amount, complaint):
     source = export(**small_airline())
-    faulty = pa.table({"ticket_no": ["T9"], "flight_id": [1], "fare_conditions": ["Economy"]} | amount)
+    faulty = pa.table(
+        {"ticket_no": ["T9"], "flight_id": [1], "fare_conditions": ["Economy"]} | amount
+    )
     pq.write_table(faulty, Path(source, "ticket_flights.parquet", "part-0001 (100%).parquet"))
     deliver(source, "ticket_flights", [leg("T10", 1)])
     with pytest.raises(SchemaError, match=f"ticket_flights.{complaint}"):
@@ -202,7 +204,9 @@ def test_the_route_summary_remembers_earlier_pieces_of_the_feed(spark, messy, tm
     assert_matches_sql(differences, statement_of(refresh_route_sales), messy)
 
 
-def test_updates_outlast_a_move_of_the_snapshot_and_go_with_a_new_export(spark, export, messy, tmp_path):
+def test_updates_outlast_a_move_of_the_snapshot_and_go_with_a_new_export(
+    spark, export, messy, tmp_path
+):
     tables = messy_airline(seed=1)
     for half in range(2):
         source = export(**tables | {"flight_updates": tables["flight_updates"][half::2]})
