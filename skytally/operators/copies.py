@@ -33,14 +33,15 @@ def repeat_rows(
     A row with very many copies is first cut into chunks, which are spread over the cluster by a
     hash of the ``spread_by`` columns, or of all.
     """
+    start, copy = f"_{times}_start", f"_{times}_copy"
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(chunk))
-    size = F.least(F.col(times) - F.col("_start"), F.lit(chunk)).cast("int")
+    size = F.least(F.col(times) - F.col(start), F.lit(chunk)).cast("int")
     return (
         rows.where(F.col(times) > 0)
-        .withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(rows.sparkSession), *(spread_by or rows.columns), "_start")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
-        .drop(times, "_start", "_copy")
+        .withColumn(start, F.explode(starts))
+        .repartition(shuffle_partitions(rows.sparkSession), *(spread_by or rows.columns), start)
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(True), size)))
+        .drop(times, start, copy)
     )
 
 
