@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import language, licenses, mixing, search, secret_scan, token_files, urls
+from skytally.llm import chat, language, licenses, mixing, search, secret_scan, token_files, urls
 from skytally.llm.corpus import DOCUMENT_KEY, keyed_texts, read_table
 from skytally.llm.decontamination import find_leaks
 from skytally.llm.license_texts import COMMON_NAMES
@@ -82,6 +82,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's turns."""
+    return chat.format_conversations(read_table(spark, folder, "conversations"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the smallest id in its group of near duplicates, which is ``kept``."""
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")

@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skytally.llm import jobs
+from skytally.llm.__main__ import main
+from skytally.llm.token_files import TokenFolder
 from skytally.statements import statement_of
 from tests.llm.support import dicts_of, run_corpus_sql
 from tests.support import assert_rows, stored
@@ -101,6 +103,12 @@ def test_reputation_blocks_only_spam_hosts(spark, large_sample):
     assert blocked and all(re.search("adult|bets|casino|pills|spam", host) for host in blocked)
 
 
+def test_the_command_line_writes_a_jobs_result(spark, sample, tmp_path):
+    main(["formatted_chats", sample, "--output", str(tmp_path / "chats")])
+    spoken = pq.read_table(f"{sample}/conversations.parquet")["conv_id"].to_pylist()
+    assert sorted(pq.read_table(tmp_path / "chats")["conv_id"].to_pylist()) == sorted(set(spoken))
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(
     spark, sample, docs, leaking, tmp_path
 ):
@@ -121,6 +129,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(
     for row in listed[::20]:
         ids = [*tokenizer.encode(docs[row["doc_id"]]["text"], add_special_tokens=False).ids, 1]
         assert (row["n_tokens"], row["ids_crc32"]) == (len(ids), zlib.crc32(np.array(ids, "<u4")))
+    manifest = TokenFolder(spark, str(tmp_path / "tokens-1")).manifest
+    assert manifest["n_ids"] == sum(row["n_tokens"] for row in listed)
 
     failing = [(name, mock.Mock(side_effect=AssertionError)) for name, _ in corpus_pipeline.STAGES]
     with mock.patch.object(corpus_pipeline, "STAGES", failing):
