@@ -18,7 +18,7 @@ REMEMBERED_IDS = 8_000_000
 
 _TEXTS_AT_ONCE = 2048
 # Tokenizers that keep white space, or let a token reach across it, encode this differently by word.
-_PROBE = " It's  a test,\tof\n\nNew York's 12 345 é ́x ΟΔΟΣ Σ 漢 字\r\n\v\f. . ' s end "
+_PROBE = " It's  a test,\tof\n\nNew York's 12 345 e \u0301x ΟΔΟΣ Σ 漢 字\r\nto\vget\fher . ' s end "
 
 
 class Encoder:
@@ -34,7 +34,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._remembered_ids = remembered_ids
         self._forget()
-        self._by_word = np.array_equal(self._ask([_PROBE])[0], self._ask(_PROBE.split())[0])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + " ".join(token.content for token in added)
+        self._by_word = np.array_equal(self._ask([probe])[0], self._ask(probe.split())[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offset in them of each text and of the end. Null counts as empty."""
