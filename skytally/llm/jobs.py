@@ -70,8 +70,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether benchmark items are in it, which, and their greatest overlap."""
     docs = read_table(spark, folder, "documents")
     leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    per_document = leaks.groupBy(*DOCUMENT_KEY).agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"), F.max("overlap").alias("overlap")
+    items, overlap = F.sort_array(F.collect_set("item_id")), F.max("overlap")
+    per_document = materialize(
+        leaks.groupBy(*DOCUMENT_KEY).agg(items.alias("items"), overlap.alias("overlap"))
     )
     return join_matching_nulls(keyed_texts(docs), per_document, DOCUMENT_KEY, "left").select(
         "doc_id",
