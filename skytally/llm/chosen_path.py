@@ -7,8 +7,9 @@ so their common path tends to survive at any depth, while dissimilar ones soon p
 
 * A small node is compared exhaustively: on one byte of each token first, and what passes that
   generous screen on the full shingle sets. Only a spanning forest of the links is emitted.
-* A crowd of near copies never splits. When a level fails to thin out the large nodes, their
-  documents are confirmed against pivots, and those found connected count as one from then on.
+* A crowd of near copies never splits. When a level fails to thin out the large nodes, those of
+  middling size are compared in tiles. The documents of the others are confirmed against pivots, and
+  those found connected count as one from then on.
 * A node that is still large at the greatest depth is compared exhaustively too, in tiles.
 
 Trees are grown on ids and tokens. Only the texts of documents that passed the screen are shuffled.
@@ -16,6 +17,7 @@ Trees are grown on ids and tokens. Only the texts of documents that passed the s
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -35,6 +37,10 @@ from skytally.operators.joins import broadcast_if_small, join_matching_nulls, un
 _SHARED_CHILDREN = 1.125
 # The chance that the screen turns away a pair at the threshold.
 _SCREEN_MISS = 1e-7
+# Once branching has stalled, comparing a node of so many blocks in tiles is cheaper than going on.
+_TILED_BLOCKS = 4
+# From this size on, a group's commonest tokens are the same whichever of its members a tree finds.
+_CONSENSUS_MEMBERS = 16
 _LINKS = "a bigint, b bigint"
 
 
@@ -123,20 +129,23 @@ class ChosenPathJoin:
         )
         level = self._counted(self._in_company(self._children(planted)))
         links, leaves = [], []
-        is_small = F.col("other_load") <= 1
-        crowded_before = math.inf
+        is_large, crowded_before = F.col("other_load") > 1, math.inf
         for _ in range(1, self._similarity.max_depth):
-            crowded = level.where(~is_small).count()
-            if 2 * crowded > crowded_before:
-                leaves.append(level.where(is_small))
-                links.append(self._confirmed(_around_pivots(level.where(~is_small))))
-                level = self._counted(_relabelled(level.where(~is_small), links[-1]))
-                crowded = level.where(~is_small).count()
+            crowded = level.where(is_large).count()
+            stalled = 2 * crowded > crowded_before
+            if stalled:
+                is_large = F.col("other_load") > _TILED_BLOCKS
+                crowded = level.where(is_large).count()
+            if stalled and crowded:
+                leaves.append(level.where(~is_large))
+                links.append(self._confirmed(_around_pivots(level.where(is_large))))
+                level = self._counted(_relabelled(level.where(is_large), links[-1]))
+                crowded = level.where(is_large).count()
             if not crowded:
                 break
             crowded_before = crowded
-            leaves.append(level.where(is_small))
-            large = broadcast_if_small(level.where(~is_small).select("group", "member", "cluster"))
+            leaves.append(level.where(~is_large))
+            large = broadcast_if_small(level.where(is_large).select("group", "member", "cluster"))
             level = self._counted(self._children(self._sketches.join(large, "member")))
         suspects = self._screened(union_all([*leaves, level]))
         return union_all([*links, self._confirmed(suspects)])
@@ -240,12 +249,24 @@ def _screen(batches: Batches, similarity: Similarity) -> Batches:
             roots = lowest_connected(roots, a, a + distance)
             distance += 1
 
-        names = members.copy()
-        np.minimum.at(names, roots, members)
-        found = pa.record_batch({"group": names[roots], "member": members, "cluster": clusters})
+        groups = _group_names(roots, members, screens)
+        found = pa.record_batch({"group": groups, "member": members, "cluster": clusters})
         yield found.filter(np.bincount(roots)[roots] > 1)
 
 
+def _group_names(roots: np.ndarray, members: np.ndarray, screens: np.ndarray) -> np.ndarray:
+    """Names that other tiles are likely to give the same groups, so that they are confirmed once.
+
+    A small group is named after its lowest member, and a large one after its commonest tokens.
+    """
+    names = members.copy()
+    np.minimum.at(names, roots, members)
+    for root in np.flatnonzero(np.bincount(roots) >= _CONSENSUS_MEMBERS):
+        commonest = bytes(int(np.bincount(column).argmax()) for column in screens[roots == root].T)
+        names[root] = np.frombuffer(hashlib.blake2b(commonest, digest_size=8).digest(), np.int64)[0]
+    return names[roots]
+
+
 def _confirm(batches: Batches, similarity: Similarity) -> Batches:
     """Link each member ``b`` of a tile to the lowest member ``a`` that it reaches in the tile."""
     for batch in batches:
