@@ -123,7 +123,8 @@ class ChosenPathJoin:
 
     def links(self) -> DataFrame:
         """Pairs ``a``, ``b`` that have the same connected components as the similar pairs."""
-        roots = F.lit([self._similarity.seed << 32 | tree for tree in range(self._similarity.trees)])
+        seed, trees = self._similarity.seed, self._similarity.trees
+        roots = F.lit([seed << 32 | tree for tree in range(trees)])
         planted = self._sketches.select(
             F.explode(roots).alias("group"), "member", F.col("member").alias("cluster"), "tokens"
         )
@@ -138,7 +139,7 @@ class ChosenPathJoin:
                 crowded = level.where(is_large).count()
             if stalled and crowded:
                 leaves.append(level.where(~is_large))
-                links.append(self._confirmed(_around_pivots(level.where(is_large))))
+                links.append(self._confirmed(self._around_pivots(level.where(is_large))))
                 level = self._counted(_relabelled(level.where(is_large), links[-1]))
                 crowded = level.where(is_large).count()
             if not crowded:
@@ -169,6 +170,25 @@ class ChosenPathJoin:
         members = nodes.withColumn("load", F.lit(1 / self._similarity.leaf_size))
         return self._store(members.join(broadcast_if_small(self._store(census(members))), "group"))
 
+    def _around_pivots(self, crowded: DataFrame) -> DataFrame:
+        """Group each member with the pivot, a node's lowest member, that it meets most often.
+
+        The followers pass for one cluster, so that the pivot joins each of their tiles.
+        """
+        pivots = self._store(crowded.groupBy("group").agg(F.min("member").alias("pivot")))
+        met = crowded.join(broadcast_if_small(pivots), "group").groupBy("member", "pivot").count()
+        followers = (
+            met.where(F.col("member") != F.col("pivot"))
+            .groupBy("member")
+            .agg(F.min(F.struct(-F.col("count"), "pivot"))["pivot"].alias("group"))
+        )
+
+        def role(member: str, cluster: int) -> Column:
+            return F.struct(F.col(member).alias("member"), F.lit(cluster).alias("cluster"))
+
+        both = F.array(role("group", 0), role("member", 1))
+        return followers.select("group", F.inline(both)).distinct()
+
     def _screened(self, leaves: DataFrame) -> DataFrame:
         """Groups of members whose tokens look alike. Many trees find a group; it is kept once."""
         similarity = self._similarity
@@ -180,7 +200,8 @@ class ChosenPathJoin:
             .agg(F.collect_list(member).alias("members"))
         )
         return tiles.mapInArrow(
-            lambda batches: _screen(batches, similarity), "group bigint, member bigint, cluster bigint"
+            lambda batches: _screen(batches, similarity),
+            "group bigint, member bigint, cluster bigint",
         ).distinct()
 
     def _confirmed(self, groups: DataFrame) -> DataFrame:
@@ -200,25 +221,6 @@ class ChosenPathJoin:
         return self._store(tiles.mapInArrow(lambda batches: _confirm(batches, similarity), _LINKS))
 
 
-def _around_pivots(crowded: DataFrame) -> DataFrame:
-    """Group each member with the pivot, a node's lowest member, whose nodes it shares most often.
-
-    The followers pass for one cluster, so that the pivot joins each of their tiles.
-    """
-    pivots = crowded.groupBy("group").agg(F.min("member").alias("pivot"))
-    met = crowded.join(broadcast_if_small(pivots), "group").groupBy("member", "pivot").count()
-    followers = (
-        met.where(F.col("member") != F.col("pivot"))
-        .groupBy("member")
-        .agg(F.min(F.struct(-F.col("count"), "pivot"))["pivot"].alias("group"))
-    )
-
-    def role(member: str, cluster: int) -> Column:
-        return F.struct(F.col(member).alias("member"), F.lit(cluster).alias("cluster"))
-
-    return followers.select("group", F.inline(F.array(role("group", 0), role("member", 1)))).distinct()
-
-
 def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Members that were linked to a root join the cluster named after it."""
     roots = links.groupBy(F.col("b").alias("member")).agg(F.min("a").alias("root"))
