@@ -110,6 +110,6 @@ def _serves(airports: DataFrame, city: str, airport: str) -> Column:
 
 
 def _codes_of(airports: DataFrame, city: str) -> Column:
-    """One city's few airport codes, as an array. The small table needs no shuffle for that."""
-    codes = F.collect_list(F.when(F.col("city") == city, F.col("airport_code")))
-    return airports.coalesce(1).agg(codes).scalar()
+    """One city's few airport codes, null ones too. The small table needs no shuffle for that."""
+    own = F.collect_list(F.when(F.col("city") == city, F.struct("airport_code")))
+    return airports.coalesce(1).agg(own["airport_code"]).scalar()
