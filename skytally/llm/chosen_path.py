@@ -193,7 +193,9 @@ class ChosenPathJoin:
         """Groups of members whose tokens look alike. Many trees find a group; it is kept once."""
         similarity = self._similarity
         member = F.struct("n_shingles", "member", "cluster", "screen")
-        placed = broadcast_if_small(in_tiles(leaves).select("tile", "member", "cluster"))
+        # Without their texts, twice as many members fit in a tile.
+        light = leaves.withColumns({load: F.col(load) / 2 for load in ("main_load", "other_load")})
+        placed = broadcast_if_small(in_tiles(light).select("tile", "member", "cluster"))
         tiles = (
             self._sketches.join(placed, "member")
             .groupBy("tile")

@@ -31,9 +31,12 @@ def census(members: DataFrame) -> DataFrame:
 
 def in_tiles(counted: DataFrame) -> DataFrame:
     """Members that were joined to their census, once for each ``tile`` that they belong in."""
-    other_blocks = F.ceil("other_load")
-    all_blocks = other_blocks + F.ceil("main_load")
-    in_main = F.col("cluster") == F.col("main")
+    # A cluster that fills no block of its own is dealt out with the others.
+    set_apart = F.col("main_load") >= 1
+    if_together = F.greatest(F.ceil(F.col("other_load") + F.col("main_load")), F.lit(2))
+    other_blocks = F.when(set_apart, F.ceil("other_load")).otherwise(if_together)
+    all_blocks = other_blocks + F.when(set_apart, F.ceil("main_load")).otherwise(0)
+    in_main = set_apart & (F.col("cluster") == F.col("main"))
     lot = F.xxhash64("member")
     block = F.when(in_main, other_blocks + F.pmod(lot, F.ceil("main_load"))).otherwise(
         F.pmod(lot, other_blocks)
