@@ -50,13 +50,15 @@ class Criteria:
 
     For a passage that fills only a share of a window, that bar falls with the share's square root.
     A candidate's *overlap* is the share of the passage's weight in their common subsequence. It
-    passes with ``min_overlap``, or with ``min_overlap_with_answer`` if the answer is there word for
-    word. Items of fewer than ``min_words`` words occur by chance and are not looked for.
+    passes with ``min_overlap``, with ``min_overlap_with_answer`` if the answer is there word for
+    word, or as an excerpt if it has ``min_run`` of the passage's words in a row. Items of fewer
+    than ``min_words`` words occur by chance and are not looked for.
     """
 
     min_cosine: float = 0.6
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    min_run: int = 13
     min_words: int = 8
     shard_bytes: int = 1 << 20
     fitting: Fitting = field(default_factory=Fitting)
@@ -118,6 +120,17 @@ def common_weight(passages: np.ndarray, weights: np.ndarray, regions: np.ndarray
     return best[-1]
 
 
+def longest_run(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
+    """Row by row, the most words in a row that the passage and the region have in common."""
+    regions = np.ascontiguousarray(regions.T)
+    runs = np.zeros((len(regions) + 1, len(passages)), np.uint8)
+    longest = runs.copy()
+    for words in np.ascontiguousarray(passages.T):
+        runs[1:] = (runs[:-1] + 1) * ((regions == words) & (words != 0))
+        np.maximum(longest, runs, out=longest)
+    return longest.max(axis=0)
+
+
 class _Detector:
     """One shard of the benchmark, cut into passages and ready to be looked for."""
 
@@ -150,12 +163,11 @@ class _Detector:
         words = words_of(batch["text"])
         steps, firsts = in_rows(words, _STEP, margin=2)
         best: dict[tuple[int, int], tuple] = {}
-        for window, passage, cosine, overlap in self._overlapping(steps):
+        for window, passage, cosine, overlap, sure in self._overlapping(steps):
             text = int(np.searchsorted(firsts, window, "right")) - 1
             item, word = self._items[passage], (window - firsts[text]) * _STEP
             answered = self._answer_follows(words, text, word, item)
-            passes = answered or overlap >= self._criteria.min_overlap
-            if passes and ((text, item) not in best or overlap > best[text, item][2]):
+            if (sure or answered) and ((text, item) not in best or overlap > best[text, item][2]):
                 best[text, item] = (word, cosine, overlap, answered)
 
         texts, items = np.array(list(best), np.int64).reshape(-1, 2).T
@@ -175,16 +187,19 @@ class _Detector:
         stop = word + 2 * PASSAGE_WORDS + self._item_words[item] + len(answer)
         return answer.tobytes() in words.of_text(text)[max(0, word - _STEP) : stop].tobytes()
 
-    def _overlapping(self, steps: np.ndarray) -> Iterator[tuple[int, int, float, float]]:
-        """The candidates with enough overlap to be leaks, if need be with the answer's help."""
-        lowest = min(self._criteria.min_overlap, self._criteria.min_overlap_with_answer)
+    def _overlapping(self, steps: np.ndarray) -> Iterator[tuple[int, int, float, float, bool]]:
+        """The candidates that may be leaks, with their overlap and whether they need no answer."""
+        criteria = self._criteria
         for windows, passages, cosines in self._candidates(steps):
             regions = steps[windows[:, None] + _SURROUNDINGS].reshape(len(windows), -1)
             weights = self._weights[passages]
             shared = common_weight(self._passages[passages], weights, regions)
             overlaps = np.round((shared / weights.sum(axis=1)).astype(float), 4)
-            found = (windows, passages, np.round(cosines.astype(float), 4), overlaps)
-            yield from zip(*(values[overlaps >= lowest].tolist() for values in found))
+            is_excerpt = longest_run(self._passages[passages], regions) >= criteria.min_run
+            sure = is_excerpt | (overlaps >= criteria.min_overlap)
+            possible = sure | (overlaps >= criteria.min_overlap_with_answer)
+            found = (windows, passages, np.round(cosines.astype(float), 4), overlaps, sure)
+            yield from zip(*(values[possible].tolist() for values in found))
 
     def _candidates(self, steps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Windows, named by their first step, with the passages that they resemble and how much."""
