@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code that tasks run travels with them, so executors need not install this package.
+# The code that tasks run travels with them, so executors need not install this package. A class
+# travels with all its methods: none of those may use the library outside this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

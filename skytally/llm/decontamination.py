@@ -26,6 +26,7 @@ from skytally.llm.latent import (
     Fitting,
     Frequencies,
     LatentSpace,
+    fit_space,
     in_rows,
     unit_length,
     words_of,
@@ -94,9 +95,7 @@ def find_leaks(
     def leaks_of(number: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == number)
         shard = chosen.toArrow().sort_by("text")
-        space = LatentSpace.fit(
-            texts, frequencies, shard["text"].combine_chunks(), criteria.fitting
-        )
+        space = fit_space(texts, frequencies, shard["text"].combine_chunks(), criteria.fitting)
         detector = _Detector(shard, space, criteria)
         return materialize(texts.mapInArrow(lambda b: map(detector.leaks, in_slices(b)), schema))
 
