@@ -12,7 +12,8 @@ so their common path tends to survive at any depth, while dissimilar ones soon p
   those found connected count as one from then on.
 * A node that is still large at the greatest depth is compared exhaustively too, in tiles.
 
-Trees are grown on ids and tokens. Only the texts of documents that passed the screen are shuffled.
+Trees are grown on ids and tokens. Texts are fetched by key, once for the crowds and once for what
+passed the screen; the corpus is shuffled for that only if the keys are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ class Similarity:
 class ChosenPathJoin:
     """Finds links between the ``member``s of ``sketches``, which stand for distinct sets.
 
-    ``sketches`` also has each one's document key, ``n_shingles`` and ``tokens``, and ``texts`` has
-    the ``text`` for each key. ``store`` computes a table once and keeps it on shared storage.
+    ``sketches`` also has each one's document key, ``n_shingles``, ``tokens`` and their low bytes as
+    ``screen``. ``texts`` has each key's ``text``. ``store`` keeps a table on shared storage.
     """
 
     def __init__(
@@ -123,33 +124,46 @@ class ChosenPathJoin:
 
     def links(self) -> DataFrame:
         """Pairs ``a``, ``b`` that have the same connected components as the similar pairs."""
-        seed, trees = self._similarity.seed, self._similarity.trees
-        roots = F.lit([seed << 32 | tree for tree in range(trees)])
-        planted = self._sketches.select(
-            F.explode(roots).alias("group"), "member", F.col("member").alias("cluster"), "tokens"
-        )
-        level = self._counted(self._in_company(self._children(planted)))
+        level = self._counted(self._in_company(self._children(self._roots())))
         links, leaves = [], []
+        # These narrow down to the large nodes' documents, so that no level joins the whole corpus.
+        sketches, texts = self._sketches, self._texts
         is_large, crowded_before = F.col("other_load") > 1, math.inf
         for _ in range(1, self._similarity.max_depth):
             crowded = level.where(is_large).count()
-            stalled = 2 * crowded > crowded_before
-            if stalled:
+            if stalled := 2 * crowded > crowded_before:
                 is_large = F.col("other_load") > _TILED_BLOCKS
                 crowded = level.where(is_large).count()
-            if stalled and crowded:
-                leaves.append(level.where(~is_large))
-                links.append(self._confirmed(self._around_pivots(level.where(is_large))))
-                level = self._counted(_relabelled(level.where(is_large), links[-1]))
-                crowded = level.where(is_large).count()
             if not crowded:
                 break
+            sketches = self._matching(sketches, level.where(is_large).select("member"))
+            if stalled:
+                if texts is self._texts:
+                    texts = self._matching(texts, sketches.select(*DOCUMENT_KEY))
+                stars = self._around_pivots(level.where(is_large))
+                links.append(self._confirmed(stars, sketches, texts))
+                leaves.append(level.where(~is_large))
+                level = self._counted(_relabelled(level.where(is_large), links[-1]))
+                if not (crowded := level.where(is_large).count()):
+                    break
             crowded_before = crowded
             leaves.append(level.where(~is_large))
             large = broadcast_if_small(level.where(is_large).select("group", "member", "cluster"))
-            level = self._counted(self._children(self._sketches.join(large, "member")))
+            level = self._counted(self._children(sketches.join(large, "member")))
         suspects = self._screened(union_all([*leaves, level]))
-        return union_all([*links, self._confirmed(suspects)])
+        return union_all([*links, self._confirmed(suspects, self._sketches, self._texts)])
+
+    def _roots(self) -> DataFrame:
+        """Every member at the root of every tree, as a cluster of its own."""
+        seed, trees = self._similarity.seed, self._similarity.trees
+        roots = F.lit([seed << 32 | tree for tree in range(trees)])
+        return self._sketches.select(
+            F.explode(roots).alias("group"), "member", F.col("member").alias("cluster"), "tokens"
+        )
+
+    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        matches = join_matching_nulls(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+        return self._store(matches)
 
     def _children(self, nodes: DataFrame) -> DataFrame:
         """Each member of a node goes to one child for each position that the node selects."""
@@ -206,17 +220,17 @@ class ChosenPathJoin:
             "group bigint, member bigint, cluster bigint",
         ).distinct()
 
-    def _confirmed(self, groups: DataFrame) -> DataFrame:
+    def _confirmed(self, groups: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the members of each group on their full sets, and link each to a root ``a``."""
         similarity = self._similarity
         by_size = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1.0))
         load = F.greatest(by_size, F.lit(1 / similarity.leaf_size))
-        described = self._sketches.select("member", *DOCUMENT_KEY, load.alias("load"))
+        described = sketches.select("member", *DOCUMENT_KEY, load.alias("load"))
         members = self._store(groups.join(described, "member"))
         counted = members.join(broadcast_if_small(self._store(census(members))), "group")
         wanted = broadcast_if_small(in_tiles(counted).select("tile", "member", *DOCUMENT_KEY))
         tiles = (
-            join_matching_nulls(self._texts, wanted, DOCUMENT_KEY)
+            join_matching_nulls(texts, wanted, DOCUMENT_KEY)
             .groupBy("tile")
             .agg(F.collect_set(F.struct("member", "text")).alias("members"))
         )

@@ -13,8 +13,9 @@ from skytally.llm.chosen_path import Similarity
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from skytally.llm.shingles import ShingleSets
 from skytally.llm.tiles import census, in_tiles
+from skytally.operators.joins import BROADCAST_ROWS_SETTING
 from tests.llm.support import ODD_TEXTS, dicts_of, documents, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, session_settings
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -59,6 +60,14 @@ def test_groups_are_those_of_brute_force(spark):
     assert found == brute_force(texts)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("max_depth", [1, 4])
 def test_no_link_is_lost_in_a_crowd_or_under_a_common_passage(spark, max_depth):
     popular, passage = prose(1, 150), prose(2, 60)
