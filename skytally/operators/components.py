@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.skew import OVERSIZED_SLICES, slice_rows
-from skytally.sources.scratch import materialize
+from skytally.sources.scratch import materialize, staged
 
 # Arrow batches, of 10,000 links by default, that a task holds in memory at once.
 BATCHES_AT_ONCE = 200
@@ -31,21 +32,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` are undirected and have two non-null columns of one type, ``a`` and ``b``. A node
     without neighbours is given as a link to itself.
     """
-    links_per_task = OVERSIZED_SLICES * slice_rows(links.sparkSession)
+    spark = links.sparkSession
+    links_per_task = OVERSIZED_SLICES * slice_rows(spark)
     mergers = []
-    while True:
-        merger = materialize(
-            _best_in_sight(links, seed=len(mergers))
-            .groupBy("node")
-            .agg(F.min(F.struct("rank", "best"))["best"].alias("component"))
-        )
-        mergers.append(merger)
-        links = materialize(_contract(links, merger))
-        remaining = links.count()
-        if not remaining:
-            break
-        # Fewer tasks as the graph shrinks, so that each still sees enough links to merge many.
-        links = links.coalesce(math.ceil(remaining / links_per_task))
+    with ExitStack() as stored_links:
+        while True:
+            merger = materialize(
+                _best_in_sight(links, seed=len(mergers))
+                .groupBy("node")
+                .agg(F.min(F.struct("rank", "best"))["best"].alias("component"))
+            )
+            mergers.append(merger)
+            # The last pass's links go as soon as this one's are written.
+            with stored_links.pop_all():
+                links = stored_links.enter_context(staged(spark, _contract(links, merger)))
+            remaining = links.count()
+            if not remaining:
+                break
+            # Fewer tasks as the graph shrinks, so that each still sees enough links to merge many.
+            links = links.coalesce(math.ceil(remaining / links_per_task))
 
     components = mergers.pop()
     for merger in reversed(mergers):

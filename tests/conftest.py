@@ -11,6 +11,8 @@ from tests.support import TINY_SLICES, session_settings
 
 FOR_SMALL_TABLES = {
     "spark.sql.shuffle.partitions": "2",
+    # Keeps the working directory off the workers' path: executors do not have this package either.
+    "spark.executorEnv.PYTHONSAFEPATH": "1",
     "spark.driver.memory": "3g",
     "spark.driver.extraJavaOptions": (
         "-Xms3g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
