@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import prefilter
 from skytally.operators.lookup import look_up
 from skytally.plans.flights import CANCELLED, ROUTE, UPCOMING_STATUSES, has_status
-from skytally.plans.legs import LEG, without_repeats
+from skytally.plans.legs import LEG, narrowed_to, without_repeats
 from skytally.plans.updates import latest_per_flight
 from skytally.sources.scratch import output_folder, staged
+from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
 from skytally.streaming.runner import CATCH_UP, Pace, run_streams
 from skytally.streaming.sinks import UpsertTable
@@ -29,22 +29,26 @@ def stream_passenger_notices(
     A flight that had yet to leave in the snapshot is compared with its latest update, and the
     ``reason`` is the first of those four that applies. The table ``passenger_notices`` loses a
     notice again when a later update undoes the change. A repeated leg counts once.
+
+    The first run stores those flights' ``ticket_holders``, sorted by flight, so that a batch reads
+    only the legs of the flights that it changes.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "stream_passenger_notices")
     notices = UpsertTable(spark, f"{folder}/passenger_notices", LEG)
+    holders = StoredTable(spark, f"{folder}/ticket_holders")
+    upcoming = tables.flights.where(F.col("status").isin(*UPCOMING_STATUSES))
+    if not holders.exists():
+        holders.replace(_holders(upcoming, tables))
 
     def notify(batch: DataFrame, _batch: int) -> None:
         with (
             staged(spark, batch) as latest,
-            staged(spark, _changes(latest, tables.flights, notices)) as changes,
-            staged(spark, _legs_of(changes, tables.ticket_flights)) as legs,
+            staged(spark, _changes(latest, upcoming, notices)) as changes,
         ):
-            holders = prefilter(tables.tickets, legs.select("ticket_no"))
-            rows = legs.join(holders, "ticket_no", "left").select(
-                *LEG, "book_ref", "passenger_id", "reason", "update_id", "new_departure"
-            )
-            notices.upsert(rows.sortWithinPartitions("flight_id"), remove=F.isnull("reason"))
+            legs = look_up(holders.read(), changes.select("flight_id"))
+            rows = legs.join(changes, "flight_id").sortWithinPartitions("flight_id")
+            notices.upsert(rows, remove=F.isnull("reason"))
 
     feed = tables.stream("flight_updates", pace.read_options())
     needed = feed.drop("received_at", "aircraft_code", "actual_departure", "actual_arrival")
@@ -53,15 +57,24 @@ def stream_passenger_notices(
     return notices.read(NOTICE_SCHEMA)
 
 
-def _changes(latest: DataFrame, snapshot: DataFrame, notices: UpsertTable) -> DataFrame:
+def _holders(flights: DataFrame, tables: Tables) -> DataFrame:
+    return (
+        without_repeats(narrowed_to(tables.ticket_flights.select(*LEG), flights))
+        .join(flights, "flight_id", "left_semi")
+        .join(tables.tickets, "ticket_no", "left")
+        .select(*LEG, "book_ref", "passenger_id")
+        .orderBy(*LEG)
+    )
+
+
+def _changes(latest: DataFrame, upcoming: DataFrame, notices: UpsertTable) -> DataFrame:
     """The flights that have a ``reason``, and without one those whose notices are to go."""
 
     def timetable() -> Column:
         return F.struct("scheduled_departure", "scheduled_arrival")
 
     flight_ids = latest.select("flight_id")
-    upcoming = look_up(snapshot.where(F.col("status").isin(*UPCOMING_STATUSES)), flight_ids)
-    planned = upcoming.select(
+    planned = look_up(upcoming, flight_ids).select(
         "flight_id", F.struct(*ROUTE).alias("route"), timetable().alias("times")
     )
     called_off = F.when(F.col("is_deleted"), "withdrawn").when(has_status(CANCELLED), "cancelled")
@@ -78,11 +91,5 @@ def _changes(latest: DataFrame, snapshot: DataFrame, notices: UpsertTable) -> Da
     if not notices.table.exists():
         return changes
     notified = look_up(notices.table.read(), flight_ids).select("flight_id").distinct()
-    return changes.union(
-        compared.where(F.isnull("reason")).join(notified, "flight_id", "left_semi")
-    )
-
-
-def _legs_of(changes: DataFrame, legs: DataFrame) -> DataFrame:
-    affected = look_up(legs.select(*LEG), changes.select("flight_id"))
-    return without_repeats(affected).join(changes, "flight_id")
+    undone = compared.where(F.isnull("reason")).join(notified, "flight_id", "left_semi")
+    return changes.union(undone)
