@@ -65,7 +65,8 @@ def near_duplicate_groups(
         worded = rows.where(F.col("n_shingles") > 0)
         copies = store(_links_between_equal_sets(worded, store))
         spare = broadcast_if_small(copies.select(F.col("b").alias("member")))
-        join = ChosenPathJoin(worded.join(spare, "member", "left_anti"), texts, similarity, store)
+        distinct_sets = store(worded.join(spare, "member", "left_anti").drop(*_SET))
+        join = ChosenPathJoin(distinct_sets, texts, similarity, store)
         components = connected_components(copies.union(join.links())).toDF("member", "component")
 
         placed = store(
