@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,17 @@ DEFAULT_SLICE_ROWS = 25_000
 OVERSIZED_SLICES = 8
 
 _SAMPLES_PER_SLICE = 3
+# Files may be replaced under a session, so what a sample showed is trusted only for so long.
+_TRUSTED_SECONDS = 1800
+
+
+class _Finding(NamedTuple):
+    oversized: bool
+    expires: float
+
+
+# For each session, by the hash of the sampling plan.
+_findings: WeakKeyDictionary[SparkSession, dict[int, _Finding]] = WeakKeyDictionary()
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -29,9 +43,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def has_oversized_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a sample shows an oversized group of rows with one key, copies included.
 
-    This reads the key columns once. Use it to choose between plans that give the same result.
+    This reads the key columns once, and the session's next jobs on the same rows share the answer.
+    Use it to choose between plans that give the same result.
     """
-    size = slice_rows(rows.sparkSession)
+    spark, now = rows.sparkSession, time.monotonic()
+    size = slice_rows(spark)
     fraction = min(1.0, _SAMPLES_PER_SLICE / size)
-    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sampled.where(F.col("count") >= OVERSIZED_SLICES * size * fraction).isEmpty()
+    # PySpark ignores a named seed unless the fraction is named as well.
+    sampled = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+    oversized = sampled.where(F.col("count") >= OVERSIZED_SLICES * size * fraction)
+    known = {plan: found for plan, found in _findings.get(spark, {}).items() if found.expires > now}
+    if (plan := oversized.semanticHash()) not in known:
+        known[plan] = _Finding(not oversized.isEmpty(), time.monotonic() + _TRUSTED_SECONDS)
+        _findings[spark] = known
+    return known[plan].oversized
+
+
+def forget_samples(spark: SparkSession) -> None:
+    """Have the session's next jobs sample their tables anew, as after a new export."""
+    _findings.pop(spark, None)

@@ -26,7 +26,7 @@ from skytally.operators.ordered import OrderedGroups
 from skytally.operators.pagerank import pagerank
 from skytally.operators.paths import shortest_paths
 from skytally.operators.quantiles import cumulate, quantile
-from skytally.operators.skew import SLICE_ROWS_SETTING, has_oversized_group
+from skytally.operators.skew import SLICE_ROWS_SETTING, forget_samples, has_oversized_group
 from tests.support import (
     INITIAL_PARTITIONS,
     assert_rows,
@@ -176,6 +176,20 @@ def test_rows_are_repeated_across_chunks_and_dropped_again(spark):
     assert_rows(once.select("name"), [("one",), ("full chunk",), ("many",), (None,)])
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_table_is_sampled_once_for_each_key_until_that_is_forgotten(spark, tmp_path):
+    def is_skewed(key: str) -> bool:
+        return has_oversized_group(spark.read.parquet(str(tmp_path)), [key])
+
+    rows = spark.range(100, numPartitions=1).withColumn("constant", F.lit(1))
+    rows.write.mode("append").parquet(str(tmp_path))
+    assert is_skewed("constant") and not is_skewed("id")
+    rows.withColumn("id", F.col("id") * 0).write.mode("append").parquet(str(tmp_path))
+    assert not is_skewed("id")
+    forget_samples(spark)
+    assert is_skewed("id")
+
+
 def test_null_keys_can_match(spark):
     left = frame(spark, [(None, 1), ("a", 2), ("b", 3)], "key string, x int")
     right = frame(spark, [(None, 4), ("a", 5)], "key string, y int")
