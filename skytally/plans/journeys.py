@@ -13,6 +13,7 @@ from skytally.operators.ordered import Following, OrderedGroups, Previous
 from skytally.operators.skew import has_oversized_group
 from skytally.plans.flights import ROUTE, TIMETABLE_ORDER
 from skytally.plans.legs import LEG, without_repeats
+from skytally.sources.scratch import materialize
 
 # A longer stay at an airport is a stopover and not a change of flights.
 LONGEST_CONNECTION = timedelta(hours=24)
@@ -22,11 +23,12 @@ def in_travel_order(legs: DataFrame, flights: DataFrame) -> tuple[DataFrame, Ord
     """Each leg once, joined to its flight, and the order of a ticket's legs to scan them in.
 
     Normally the one sort by ticket also brings copies together. Only if some ticket is oversized
-    are they dropped beforehand, in a shuffle of their own, and that ticket scanned in slices.
+    are they dropped beforehand, in a shuffle of their own, and that ticket scanned in slices. Such
+    a scan reads its rows twice, so they are stored instead of being joined again.
     """
     ticket = ["ticket_no"]
     if has_oversized_group(legs, ticket):
-        legs = without_repeats(legs).join(flights, "flight_id")
+        legs = materialize(without_repeats(legs).join(flights, "flight_id"))
         return legs, OrderedGroups.of(legs, ticket, TIMETABLE_ORDER, sample_by=LEG)
     legs = drop_copies_in_order(legs.join(flights, "flight_id"), ticket, TIMETABLE_ORDER)
     return legs, OrderedGroups(ticket, TIMETABLE_ORDER)

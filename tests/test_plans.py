@@ -168,6 +168,16 @@ def test_dropping_repeats_shares_the_shuffle_by_ticket(spark, large_sample, larg
     assert shuffle_keys(demand) == [["flight_id"]] * 2 + [["origin", "destination"], ["ticket_no"]]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_an_oversized_ticket_does_not_make_the_legs_join_their_flights_again(spark, export):
+    tables = small_airline()
+    tables["ticket_flights"] = [*tables["ticket_flights"], *[leg("HOT", 1)] * 50]
+    source = export(**tables)
+    demand = origin_destination_demand(spark, source)
+    assert not re.search(r"Join \[flight_id", physical_plan(demand))
+    assert_matches_sql(demand, statement_of(origin_destination_demand), source)
+
+
 @pytest.mark.parametrize("job", [route_no_shows, origin_destination_demand])
 def test_a_flight_with_a_third_of_the_legs_is_split_in_the_join(spark, sample, job):
     tables = Tables(spark, sample)
