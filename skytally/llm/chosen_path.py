@@ -106,7 +106,7 @@ class Similarity:
 
 
 class ChosenPathJoin:
-    """Finds links between the ``member``s of ``sketches``, which stand for distinct sets.
+    """Finds links between ``member``s of ``sketches``.
 
     ``sketches`` also has each one's document key, ``n_shingles``, ``tokens`` and their low bytes as
     ``screen``. ``texts`` has each key's ``text``. ``store`` keeps a table on shared storage.
@@ -122,12 +122,15 @@ class ChosenPathJoin:
         self._sketches, self._texts = sketches, texts
         self._similarity, self._store = similarity, store
 
-    def links(self) -> DataFrame:
-        """Pairs ``a``, ``b`` that have the same connected components as the similar pairs."""
-        level = self._counted(self._in_company(self._children(self._roots())))
+    def links(self, among: DataFrame) -> DataFrame:
+        """Pairs ``a``, ``b`` that have the same connected components as the similar pairs.
+
+        ``among`` are the sketches that take part, one for each distinct set. They are read once.
+        """
+        level = self._counted(self._in_company(self._children(self._roots(among))))
         links, leaves = [], []
         # These narrow down to the large nodes' documents, so that no level joins the whole corpus.
-        sketches, texts = self._sketches, self._texts
+        sketches, texts = self._sketches.drop("screen"), self._texts
         is_large, crowded_before = F.col("other_load") > 1, math.inf
         for _ in range(1, self._similarity.max_depth):
             crowded = level.where(is_large).count()
@@ -153,11 +156,11 @@ class ChosenPathJoin:
         suspects = self._screened(union_all([*leaves, level]))
         return union_all([*links, self._confirmed(suspects, self._sketches, self._texts)])
 
-    def _roots(self) -> DataFrame:
+    def _roots(self, sketches: DataFrame) -> DataFrame:
         """Every member at the root of every tree, as a cluster of its own."""
         seed, trees = self._similarity.seed, self._similarity.trees
         roots = F.lit([seed << 32 | tree for tree in range(trees)])
-        return self._sketches.select(
+        return sketches.select(
             F.explode(roots).alias("group"), "member", F.col("member").alias("cluster"), "tokens"
         )
 
@@ -176,8 +179,9 @@ class ChosenPathJoin:
 
     def _in_company(self, nodes: DataFrame) -> DataFrame:
         """Leave out the nodes of a single document, which most of the first level's are."""
+        nodes = self._store(nodes.drop("cluster"))
         shared = nodes.groupBy("group").count().where(F.col("count") > 1).select("group")
-        return nodes.join(broadcast_if_small(self._store(shared)), "group", "left_semi")
+        return self._matching(nodes, self._store(shared)).withColumn("cluster", F.col("member"))
 
     def _counted(self, nodes: DataFrame) -> DataFrame:
         """The members of the nodes in which a link could still connect something, with a census."""

@@ -65,9 +65,9 @@ def near_duplicate_groups(
         worded = rows.where(F.col("n_shingles") > 0)
         copies = store(_links_between_equal_sets(worded, store))
         spare = broadcast_if_small(copies.select(F.col("b").alias("member")))
-        distinct_sets = store(worded.join(spare, "member", "left_anti").drop(*_SET))
-        join = ChosenPathJoin(distinct_sets, texts, similarity, store)
-        components = connected_components(copies.union(join.links())).toDF("member", "component")
+        distinct_sets = worded.join(spare, "member", "left_anti")
+        similar = ChosenPathJoin(worded.drop(*_SET), texts, similarity, store).links(distinct_sets)
+        components = connected_components(copies.union(similar)).toDF("member", "component")
 
         placed = store(
             rows.select("member", *DOCUMENT_KEY, "n_shingles").join(components, "member", "left")
