@@ -13,7 +13,7 @@ so their common path tends to survive at any depth, while dissimilar ones soon p
 * A node that is still large at the greatest depth is compared exhaustively too, in tiles.
 
 Trees are grown on ids and tokens. Texts are fetched by key, once for the crowds and once for what
-passed the screen; the corpus is shuffled for that only if the keys are too many to broadcast.
+passed the screen; :mod:`skytally.llm.sieve` keeps the other texts out of those joins' shuffles.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 
 from skytally.llm.corpus import DOCUMENT_KEY
 from skytally.llm.shingles import MINWISE_TOKENS, ShingleSets, lowest_connected
+from skytally.llm.sieve import fetch_matches
 from skytally.llm.tasks import Batches
 from skytally.llm.tiles import census, in_tiles
-from skytally.operators.joins import broadcast_if_small, join_matching_nulls, union_all
+from skytally.operators.joins import broadcast_if_small, union_all
 
 # Children that a pair at the threshold shares, on average, for each node that it shares.
 _SHARED_CHILDREN = 1.125
@@ -165,8 +166,7 @@ class ChosenPathJoin:
         )
 
     def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        matches = join_matching_nulls(rows, broadcast_if_small(keys), keys.columns, "left_semi")
-        return self._store(matches)
+        return self._store(fetch_matches(rows, keys, keys.columns, "left_semi"))
 
     def _children(self, nodes: DataFrame) -> DataFrame:
         """Each member of a node goes to one child for each position that the node selects."""
@@ -213,9 +213,9 @@ class ChosenPathJoin:
         member = F.struct("n_shingles", "member", "cluster", "screen")
         # Without their texts, twice as many members fit in a tile.
         light = leaves.withColumns({load: F.col(load) / 2 for load in ("main_load", "other_load")})
-        placed = broadcast_if_small(in_tiles(light).select("tile", "member", "cluster"))
+        placed = in_tiles(light).select("tile", "member", "cluster")
         tiles = (
-            self._sketches.join(placed, "member")
+            fetch_matches(self._sketches, placed, ["member"])
             .groupBy("tile")
             .agg(F.collect_list(member).alias("members"))
         )
@@ -232,9 +232,9 @@ class ChosenPathJoin:
         described = sketches.select("member", *DOCUMENT_KEY, load.alias("load"))
         members = self._store(groups.join(described, "member"))
         counted = members.join(broadcast_if_small(self._store(census(members))), "group")
-        wanted = broadcast_if_small(in_tiles(counted).select("tile", "member", *DOCUMENT_KEY))
+        wanted = in_tiles(counted).select("tile", "member", *DOCUMENT_KEY)
         tiles = (
-            join_matching_nulls(texts, wanted, DOCUMENT_KEY)
+            fetch_matches(texts, wanted, DOCUMENT_KEY)
             .groupBy("tile")
             .agg(F.collect_set(F.struct("member", "text")).alias("members"))
         )

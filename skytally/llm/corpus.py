@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import broadcast_if_small
+from skytally.llm.sieve import drop_matches
 
 # What tells documents apart, even where an id is null or has been given to several texts.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -35,9 +35,13 @@ def spare_name(purpose: str) -> str:
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not among ``keys``, with all their columns.
 
-    ``keys`` are counted to see whether they can be broadcast, so they should be a stored table.
+    ``keys`` are read more than once, so they should be a stored table.
     """
-    their_id, their_hash = map(spare_name, DOCUMENT_KEY)
-    unwanted = broadcast_if_small(keys.select(*DOCUMENT_KEY).toDF(their_id, their_hash))
-    same = F.col("doc_id").eqNullSafe(F.col(their_id)) & (text_hash() == F.col(their_hash))
-    return docs.join(unwanted, same, "left_anti")
+    docs, keys = _under_spare_names(docs, keys)
+    return drop_matches(docs, keys).drop(*keys.columns)
+
+
+def _under_spare_names(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    doc_id, hashed = map(spare_name, DOCUMENT_KEY)
+    keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), hashed: text_hash()})
+    return keyed, keys.select(*DOCUMENT_KEY).toDF(doc_id, hashed)

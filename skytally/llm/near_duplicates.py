@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skytally.llm.chosen_path import ChosenPathJoin, Similarity
 from skytally.llm.corpus import DOCUMENT_KEY, keyed_texts, spare_name, text_hash, without_documents
 from skytally.llm.shingles import MINWISE_TOKENS, ShingleSets
+from skytally.llm.sieve import drop_matches
 from skytally.llm.tasks import in_slices
 from skytally.operators.components import connected_components
 from skytally.operators.joins import broadcast_if_small
@@ -64,8 +65,7 @@ def near_duplicate_groups(
         rows = store(sketched.withColumn("member", F.monotonically_increasing_id()))
         worded = rows.where(F.col("n_shingles") > 0)
         copies = store(_links_between_equal_sets(worded, store))
-        spare = broadcast_if_small(copies.select(F.col("b").alias("member")))
-        distinct_sets = worded.join(spare, "member", "left_anti")
+        distinct_sets = drop_matches(worded, copies.select(F.col("b").alias("member")))
         similar = ChosenPathJoin(worded.drop(*_SET), texts, similarity, store).links(distinct_sets)
         components = connected_components(copies.union(similar)).toDF("member", "component")
 

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from skytally.operators.joins import BROADCAST_ROWS_SETTING
+from tests.support import frame, session_settings
 
 ODD_TEXTS = [
     None,
@@ -43,6 +44,12 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.create_map(F.lit("own"), F.lit(name)) for name in names})
 
 
+def broadcasts_of_at_most(spark, rows: int):
+    """A context in which small tables are joined like those of a large corpus."""
+    limits = {BROADCAST_ROWS_SETTING: str(rows), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return session_settings(spark, limits)
+
+
 def dicts_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

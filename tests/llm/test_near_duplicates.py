@@ -13,9 +13,15 @@ from skytally.llm.chosen_path import Similarity
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from skytally.llm.shingles import ShingleSets
 from skytally.llm.tiles import census, in_tiles
-from skytally.operators.joins import BROADCAST_ROWS_SETTING
-from tests.llm.support import ODD_TEXTS, dicts_of, documents, prose, with_clashes
-from tests.support import frame, session_settings
+from tests.llm.support import (
+    ODD_TEXTS,
+    broadcasts_of_at_most,
+    dicts_of,
+    documents,
+    prose,
+    with_clashes,
+)
+from tests.support import frame
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -62,8 +68,7 @@ def test_groups_are_those_of_brute_force(spark):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with broadcasts_of_at_most(spark, 0):
         yield
 
 
@@ -81,12 +86,14 @@ def test_no_link_is_lost_in_a_crowd_or_under_a_common_passage(spark, max_depth):
     assert found == brute_force(texts)
 
 
-def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
+@pytest.mark.parametrize("limit", [1000, 1], ids=["broadcast", "filter"])
+def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark, limit):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(5, a), (5, a), (5, f"{a} more"), (None, a), (9, a), (9, b), (None, c), (None, c)]
     rows += [(1, None), (2, None), (3, "")]
     docs = with_clashes(documents(spark, rows), "member", "first", "text_hash", "component_id")
-    kept = drop_near_duplicates(docs)
+    with broadcasts_of_at_most(spark, limit):
+        kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter((row["doc_id"], (row["text"] or "")[:50]) for row in dicts_of(kept)) == Counter(
         [(5, a[:50]), (9, b[:50]), (None, c[:50]), (1, ""), (2, ""), (3, "")]
