@@ -43,6 +43,8 @@ _SCREEN_MISS = 1e-7
 _TILED_BLOCKS = 4
 # From this size on, a group's commonest tokens are the same whichever of its members a tree finds.
 _CONSENSUS_MEMBERS = 16
+# A text that repeats itself has few shingles, so it counts for at least one in so many bytes.
+_BYTES_PER_SHINGLE = 16
 _LINKS = "a bigint, b bigint"
 
 
@@ -109,8 +111,9 @@ class Similarity:
 class ChosenPathJoin:
     """Finds links between ``member``s of ``sketches``.
 
-    ``sketches`` also has each one's document key, ``n_shingles``, ``tokens`` and their low bytes as
-    ``screen``. ``texts`` has each key's ``text``. ``store`` keeps a table on shared storage.
+    ``sketches`` also has each one's document key, ``n_bytes``, ``n_shingles``, ``tokens`` and their
+    low bytes as ``screen``. ``texts`` has each key's ``text``. ``store`` keeps a table on shared
+    storage.
     """
 
     def __init__(
@@ -227,9 +230,7 @@ class ChosenPathJoin:
     def _confirmed(self, groups: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the members of each group on their full sets, and link each to a root ``a``."""
         similarity = self._similarity
-        by_size = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(1.0))
-        load = F.greatest(by_size, F.lit(1 / similarity.leaf_size))
-        described = sketches.select("member", *DOCUMENT_KEY, load.alias("load"))
+        described = sketches.select("member", *DOCUMENT_KEY, text_load(similarity).alias("load"))
         members = self._store(groups.join(described, "member"))
         counted = members.join(broadcast_if_small(self._store(census(members))), "group")
         wanted = in_tiles(counted).select("tile", "member", *DOCUMENT_KEY)
@@ -241,6 +242,13 @@ class ChosenPathJoin:
         return self._store(tiles.mapInArrow(lambda batches: _confirm(batches, similarity), _LINKS))
 
 
+def text_load(similarity: Similarity) -> Column:
+    """The share of a block that a sketch's whole text takes up while it is compared."""
+    size = F.greatest("n_shingles", F.col("n_bytes") / _BYTES_PER_SHINGLE)
+    by_size = F.least(size / similarity.block_shingles, F.lit(1.0))
+    return F.greatest(by_size, F.lit(1 / similarity.leaf_size))
+
+
 def _relabelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Members that were linked to a root join the cluster named after it."""
     roots = links.groupBy(F.col("b").alias("member")).agg(F.min("a").alias("root"))

@@ -11,6 +11,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,7 +30,7 @@ DEFAULT_SIMILARITY = Similarity()
 _SET = ["set_high", "set_low"]
 _SKETCHES = pa.schema(
     {
-        **dict.fromkeys([*DOCUMENT_KEY, "n_shingles", *_SET], pa.int64()),
+        **dict.fromkeys([*DOCUMENT_KEY, "n_bytes", "n_shingles", *_SET], pa.int64()),
         "tokens": pa.list_(pa.int32()),
         "screen": pa.binary(),
     }
@@ -101,6 +102,7 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     offsets = MINWISE_TOKENS * np.arange(len(tokens) + 1, dtype=np.int32)
     columns = [
         *(batch[name] for name in DOCUMENT_KEY),
+        pc.binary_length(batch["text"]).cast(pa.int64()),
         sets.sizes,
         *sets.fingerprints().view(np.int64).T,
         pa.ListArray.from_arrays(offsets, tokens.ravel()),

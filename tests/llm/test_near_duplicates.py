@@ -9,7 +9,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from skytally.llm.chosen_path import Similarity
+from skytally.llm.chosen_path import Similarity, text_load
 from skytally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from skytally.llm.shingles import ShingleSets
 from skytally.llm.tiles import census, in_tiles
@@ -116,6 +116,13 @@ def test_tiles_are_bounded_and_bring_all_strangers_together(spark):
     assert max(map(len, tiles.values())) <= 40 and len(met) < 330 * 329 / 2 / 4
 
 
+def test_a_long_text_with_few_shingles_takes_up_room_in_a_tile(spark):
+    sizes = [(100, 700), (250_000, 2_000_000), (20, 8_000_000), (20, 90_000_000)]
+    sketches = frame(spark, sizes, "n_shingles long, n_bytes long")
+    loads = dicts_of(sketches.select(text_load(Similarity()).alias("load")))
+    assert [row["load"] for row in loads] == [1 / 512, 0.25, 0.5, 1]
+
+
 def test_tokens_agree_as_often_and_as_independently_as_the_recall_assumes():
     texts = [numbered(1000 * n, 1000 * n + size) for n in range(1000) for size in (79, 104)]
     tokens = ShingleSets.of(pa.array(texts), 5).minwise_tokens()
