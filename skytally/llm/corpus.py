@@ -1,4 +1,4 @@
-"""Reading a corpus folder, and dropping documents from it by key."""
+"""Reading a corpus folder, and picking or dropping its documents by key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.sieve import drop_matches
+from skytally.llm.sieve import drop_matches, fetch_matches
 
 # What tells documents apart, even where an id is null or has been given to several texts.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -41,6 +41,13 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return drop_matches(docs, keys).drop(*keys.columns)
 
 
+def documents_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each of the stored ``keys`` that it has."""
+    docs, keys = _under_spare_names(docs, keys)
+    found = fetch_matches(docs, keys, keys.columns, "left_semi")
+    return found.dropDuplicates(keys.columns).drop(*keys.columns)
+
+
 def _under_spare_names(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     doc_id, hashed = map(spare_name, DOCUMENT_KEY)
     keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), hashed: text_hash()})

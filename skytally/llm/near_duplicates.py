@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skytally.llm.chosen_path import ChosenPathJoin, Similarity
-from skytally.llm.corpus import DOCUMENT_KEY, keyed_texts, spare_name, text_hash, without_documents
+from skytally.llm.corpus import DOCUMENT_KEY, documents_once, keyed_texts, without_documents
 from skytally.llm.shingles import MINWISE_TOKENS, ShingleSets
 from skytally.llm.sieve import drop_matches
 from skytally.llm.tasks import in_slices
@@ -89,11 +89,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """One unchanged row of each group: that of its first document, once even if it is repeated."""
     groups = near_duplicate_groups(docs, similarity)
-    kept = without_documents(docs, groups.where(~F.col("first")))
-    if groups.where("first").groupBy(*DOCUMENT_KEY).count().where(F.col("count") > 1).isEmpty():
-        return kept
-    hashed = spare_name("text_hash")
-    return kept.withColumn(hashed, text_hash()).dropDuplicates(["doc_id", hashed]).drop(hashed)
+    later = groups.where(~F.col("first")).select(*DOCUMENT_KEY)
+    firsts = groups.where("first").groupBy(*DOCUMENT_KEY).count()
+    repeated = materialize(firsts.where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return without_documents(docs, later)
+    return without_documents(docs, later.union(repeated)).union(documents_once(docs, repeated))
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
