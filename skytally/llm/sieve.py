@@ -1,9 +1,9 @@
 """Joins of wide rows, such as texts, with narrow keys that only a part of them have.
 
-Few keys are broadcast. More than that are folded into a Bloom filter of the same bounded size, and
-only the rows that pass it are shuffled for the exact join. If the keys would fill even the filter,
-all rows are. The result is the same in each case. The keys are read several times, so they should
-come from a stored table.
+Few keys are broadcast. More are folded into a Bloom filter, of no more rows than the session allows
+in a broadcast, and only the rows that pass it are shuffled for the exact join. If the keys would
+fill even the filter, all rows are. The result is the same in each case. The keys are read several
+times, so they should come from a stored table.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from skytally.operators.joins import broadcast_rows, join_matching_nulls
 _BITS_PER_KEY = 3
 # Keys per word where there is room, and at the most: 1 in 100 and 1 in 2 other rows then pass.
 _ROOMY, _CROWDED = 4, 32
+# Keys take far more memory than their filter, so they may fill only this share of the limit.
+_SHARE_FOR_KEYS = 1 / 16
 
 
 def fetch_matches(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or semi join, in which a null key equals a null key."""
-    if _fits_a_broadcast(wanted):
+    if _are_few(wanted):
         return join_matching_nulls(rows, F.broadcast(wanted), on, how)
     candidates, _ = sift(rows, wanted.select(*on))
     return join_matching_nulls(candidates, wanted, on, how)
@@ -36,7 +38,7 @@ def fetch_matches(
 
 def drop_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have none of ``keys``. A null key equals a null key."""
-    if _fits_a_broadcast(keys):
+    if _are_few(keys):
         return join_matching_nulls(rows, F.broadcast(keys), keys.columns, "left_anti")
     candidates, others = sift(rows, keys)
     return others.union(join_matching_nulls(candidates, keys, keys.columns, "left_anti"))
@@ -63,5 +65,5 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
-def _fits_a_broadcast(keys: DataFrame) -> bool:
-    return keys.count() <= broadcast_rows(keys.sparkSession)
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() <= _SHARE_FOR_KEYS * broadcast_rows(keys.sparkSession)

@@ -86,7 +86,7 @@ def test_no_link_is_lost_in_a_crowd_or_under_a_common_passage(spark, max_depth):
     assert found == brute_force(texts)
 
 
-@pytest.mark.parametrize("limit", [1000, 1], ids=["broadcast", "filter"])
+@pytest.mark.parametrize("limit", [100_000, 1], ids=["broadcast", "filter"])
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark, limit):
     a, b, c = (prose(seed, 100) for seed in range(3))
     rows = [(5, a), (5, a), (5, f"{a} more"), (None, a), (9, a), (9, b), (None, c), (None, c)]

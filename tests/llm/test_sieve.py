@@ -10,7 +10,7 @@ from tests.llm.support import broadcasts_of_at_most
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
 
-@pytest.mark.parametrize("limit", [1000, 5, 0], ids=["broadcast", "filter", "shuffle"])
+@pytest.mark.parametrize("limit", [100_000, 5, 0], ids=["broadcast", "filter", "shuffle"])
 def test_null_and_repeated_keys_match_in_every_plan(spark, limit):
     values = [(number % 300 or None, f"row {number}") for number in range(600)]
     wanted = [None, 7, 7, -1, *range(10, 300, 3)]
