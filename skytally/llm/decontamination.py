@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, also reworded ones, by latent semantic retrieval.
 
 A window of 32 words moves over every whole text in steps of 16. Each window is projected into the
-space of :mod:`skytally.llm.latent` and compared with all benchmark passages by cosine. A candidate
+space of :mod:`skytally.llm.latent` and compared with all benchmark passages by cosine. An excerpt
+amid other prose may have any cosine, so runs of words are also looked up by their hash. A candidate
 is then judged on its words: by the longest common subsequence of the passage and the window's
 surroundings, in which a word weighs its IDF, and by whether the item's answer follows.
 
@@ -32,6 +33,7 @@ from skytally.llm.latent import (
     words_of,
 )
 from skytally.llm.tasks import in_slices, ranges
+from skytally.llm.verbatim import RunIndex
 from skytally.llm.words import Words
 from skytally.operators.joins import union_all
 from skytally.sources.scratch import materialize
@@ -50,6 +52,8 @@ class Criteria:
     """A window with ``min_cosine`` to a benchmark passage is a candidate, and a leak if it passes.
 
     For a passage that fills only a share of a window, that bar falls with the share's square root.
+    There is no bar where the window's surroundings hold the passage, or ``min_run`` words of it.
+
     A candidate's *overlap* is the share of the passage's weight in their common subsequence. It
     passes with ``min_overlap``, with ``min_overlap_with_answer`` if the answer is there word for
     word, or as an excerpt if it has ``min_run`` of the passage's words in a row. Items of fewer
@@ -157,6 +161,7 @@ class _Detector:
         self._weights = space.weights(self._passages)
         self._bars = (criteria.min_cosine * np.sqrt(lengths / PASSAGE_WORDS)).astype(np.float32)
         self._directions = unit_length(space.embed(self._passages)).T.copy()
+        self._runs = RunIndex(self._passages, criteria.min_run)
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = words_of(batch["text"])
@@ -201,7 +206,7 @@ class _Detector:
             yield from zip(*(values[possible].tolist() for values in found))
 
     def _candidates(self, steps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Windows, named by their first step, with the passages that they resemble and how much."""
+        """Windows, named by their first step, with passages they resemble or quote, and cosines."""
         filled = steps[:, 0] != 0
         # A text's last step begins no window of its own, unless it is also the first.
         begins = filled & (np.roll(filled, -1) | ~np.roll(filled, 1))
@@ -210,8 +215,23 @@ class _Detector:
             embedded = self._space.embed(steps[first : first + stride + 1])
             windows = np.flatnonzero(begins[first : first + len(embedded) - 1])
             cosines = unit_length(embedded[windows] + embedded[windows + 1]) @ self._directions
-            hits = np.flatnonzero(cosines >= self._bars)
+            chosen = cosines >= self._bars
+            for rows, passages in self._quoting(steps, first + windows):
+                chosen[rows, passages] = True
+            hits = np.flatnonzero(chosen)
             for start in range(0, len(hits), _CANDIDATES_AT_ONCE):
                 some = hits[start : start + _CANDIDATES_AT_ONCE]
                 rows, passages = np.divmod(some, len(self._passages))
                 yield first + windows[rows], passages, cosines.ravel()[some]
+
+    def _quoting(self, steps: np.ndarray, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Places in the ascending ``windows``, and passages with a run in their surroundings."""
+        if not len(windows):
+            return
+        first, last = windows[0] + _SURROUNDINGS[0], windows[-1] + _SURROUNDINGS[-1]
+        region_starts = (windows - windows[0]) * _STEP
+        region_ends = region_starts + len(_SURROUNDINGS) * _STEP
+        for starts, length, passages in self._runs.find(steps[first : last + 1].ravel()):
+            earliest = np.searchsorted(region_ends, starts + length)
+            counts = np.searchsorted(region_starts, starts, "right") - earliest
+            yield ranges(earliest, counts), np.repeat(passages, counts)
