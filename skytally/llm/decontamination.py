@@ -33,7 +33,7 @@ from skytally.llm.latent import (
     words_of,
 )
 from skytally.llm.tasks import in_slices, ranges
-from skytally.llm.verbatim import RunIndex
+from skytally.llm.verbatim import PhraseIndex, RunIndex, begins_within, spelt
 from skytally.llm.words import Words
 from skytally.operators.joins import union_all
 from skytally.sources.scratch import materialize
@@ -43,6 +43,8 @@ _STEP = PASSAGE_WORDS // 2
 _SURROUNDINGS = np.arange(-1, 3)
 # An item without an answer of its own is taken to end with it.
 _CLOSING_WORDS = 3
+# A question of so many characters is a leak without its answer, however few its words.
+_LONG_QUESTION = 64
 _COSINES_AT_ONCE = 1 << 19
 _CANDIDATES_AT_ONCE = 2048
 
@@ -56,8 +58,11 @@ class Criteria:
 
     A candidate's *overlap* is the share of the passage's weight in their common subsequence. It
     passes with ``min_overlap``, with ``min_overlap_with_answer`` if the answer is there word for
-    word, or as an excerpt if it has ``min_run`` of the passage's words in a row. Items of fewer
-    than ``min_words`` words occur by chance and are not looked for.
+    word, or as an excerpt if it has ``min_run`` of the passage's words in a row.
+
+    Loose matches of fewer than ``min_words`` words occur by chance, so such an item must be there
+    whole, with its answer, if it has one, at most 32 words on. If item and answer together have
+    neither ``min_words`` words nor ``min_characters``, they must be all that the document says.
     """
 
     min_cosine: float = 0.6
@@ -67,6 +72,7 @@ class Criteria:
     min_words: int = 8
     shard_bytes: int = 1 << 20
     fitting: Fitting = field(default_factory=Fitting)
+    min_characters: int = 20
 
 
 DEFAULT_CRITERIA = Criteria()
@@ -79,7 +85,7 @@ def find_leaks(
 
     That is the ``word`` at which the window starts, its ``cosine`` and ``overlap``, and whether the
     ``answer_found``. ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Case and
-    ASCII punctuation do not matter.
+    ASCII punctuation do not matter. An item found only as a whole copy has a cosine of 1.
 
     A null or empty text, on either side, matches nothing. A null id is an id like any other. A
     repeated document is reported each time, and a repeated item once. Among equal overlaps the
@@ -163,6 +169,12 @@ class _Detector:
         self._directions = unit_length(space.embed(self._passages)).T.copy()
         self._runs = RunIndex(self._passages, criteria.min_run)
 
+        # In a script without spaces, an item's first and last word may merge with their neighbours.
+        has_run = (counts > 0) & (words.counts - 2 >= criteria.min_run)
+        short = np.flatnonzero((words.counts > 0) & ~has_run).tolist()
+        self._short = {item: (spelt(words, item), spelt(answers, item)) for item in short}
+        self._phrases = PhraseIndex({item: text for item, (text, _) in self._short.items()})
+
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = words_of(batch["text"])
         steps, firsts = in_rows(words, _STEP, margin=2)
@@ -173,6 +185,8 @@ class _Detector:
             answered = self._answer_follows(words, text, word, item)
             if (sure or answered) and ((text, item) not in best or overlap > best[text, item][2]):
                 best[text, item] = (word, cosine, overlap, answered)
+        for text, item, word, answered in self._short_leaks(words):
+            best.setdefault((text, item), (word, 1.0, 1.0, answered))
 
         texts, items = np.array(list(best), np.int64).reshape(-1, 2).T
         kinds = [("word", "i8"), ("cosine", "f8"), ("overlap", "f8"), ("answer_found", "?")]
@@ -185,6 +199,20 @@ class _Detector:
             }
         )
 
+    def _short_leaks(self, words: Words) -> Iterator[tuple[int, int, int, bool]]:
+        """Each whole copy of a short item: text, item, first word, and whether it is answered."""
+        criteria = self._criteria
+        for text, word, item, rest in self._phrases.find(words):
+            question, answer = self._short[item]
+            whole = f"{question} {answer}" if answer else question
+            n_words = whole.count(" ") + 1
+            telling = n_words >= criteria.min_words or len(whole) >= criteria.min_characters
+            if telling or (len(words.of_text(text)) == n_words and spelt(words, text) == whole):
+                answered = not answer or begins_within(answer, PASSAGE_WORDS, rest)
+                has_passages = self._item_words[item] >= criteria.min_words
+                if answered or has_passages or len(question) >= _LONG_QUESTION:
+                    yield text, item, word, answered
+
     def _answer_follows(self, words: Words, text: int, word: int, item: int) -> bool:
         """Whether the answer stands between a window's surroundings and the item's likely end."""
         answer = self._answers[item]

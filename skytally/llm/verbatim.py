@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
-from skytally.llm.tasks import ranges
-from skytally.llm.words import GOLDEN
+from skytally.llm.tasks import offsets_of, ranges
+from skytally.llm.words import GOLDEN, Words
 
 _FILTER_BITS = 22
+_SPACE = ord(" ")
+# Thai, Lao, Tibetan, Myanmar, Khmer and kana, whose words follow each other without a space
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\uff66-\uff9f]")
 
 
 class RunIndex:
@@ -38,6 +42,66 @@ class RunIndex:
                 yield np.repeat(starts, counts), size, owners[ranges(first, counts)]
 
 
+class PhraseIndex:
+    """Numbered phrases, as :func:`spelt` gives them and none empty, to be found whole."""
+
+    def __init__(self, phrases: Mapping[int, str]):
+        self._numbers: dict[bytes, list[int]] = {}
+        for number, phrase in phrases.items():
+            self._numbers.setdefault(delimited(phrase), []).append(number)
+        self._opening = min([16, *map(len, self._numbers)])
+        self._lengths: dict[bytes, set[int]] = {}
+        for sought in self._numbers:
+            self._lengths.setdefault(sought[: self._opening], set()).add(len(sought))
+        self._known = _Filter(self._opening_hashes(b"".join(self._lengths))[:: self._opening])
+
+    def find(self, words: Words) -> Iterator[tuple[int, int, int, memoryview]]:
+        """Each occurrence in order: its text, first word, number, and the rest of that text."""
+        if not self._numbers:
+            return
+        spelling = np.frombuffer(words.spelling, np.uint8)
+        in_word = spelling != _SPACE
+        joined = b" " + spelling[1:][in_word[1:] | in_word[:-1]].tobytes()
+        spaces = offsets_of(words.ends - words.starts + 1)
+        for start in self._known.places_in(self._opening_hashes(joined)).tolist():
+            for length in self._lengths.get(joined[start : start + self._opening], ()):
+                for number in self._numbers.get(joined[start : start + length], ()):
+                    word = np.searchsorted(spaces, start, "right") - 1
+                    text = int(np.searchsorted(words.offsets, word, "right")) - 1
+                    end = spaces[words.offsets[text + 1]] + 1
+                    if start + length <= end:
+                        rest = memoryview(joined)[start + length - 1 : end]
+                        yield text, int(word - words.offsets[text]), number, rest
+
+    def _opening_hashes(self, data: bytes) -> np.ndarray:
+        """For each place in ``data``, a hash of as many bytes as a phrase's opening has."""
+        eight_from = np.ndarray(len(data) + 8, "<u8", data + bytes(16), strides=(1,))
+        hashes = eight_from[: len(data)] << 8 * max(0, 8 - self._opening)
+        if self._opening > 8:
+            hashes *= GOLDEN
+            hashes += eight_from[self._opening - 8 :][: len(data)]
+        hashes *= GOLDEN
+        return hashes
+
+
+def spelt(words: Words, text: int) -> str:
+    """A text's words with single spaces between them."""
+    own = range(*words.offsets[text : text + 2])
+    return b" ".join(words.spelling[words.starts[n] : words.ends[n]] for n in own).decode()
+
+
+def delimited(phrase: str) -> bytes:
+    """The phrase with a space at each end at which its script puts one between words."""
+    before, after = ("" if _UNSPACED.match(end) else " " for end in (phrase[:1], phrase[-1:]))
+    return f"{before}{phrase}{after}".encode()
+
+
+def begins_within(phrase: str, n_words: int, rest: memoryview) -> bool:
+    """Whether ``rest``, from :meth:`PhraseIndex.find`, has the phrase after ``n_words`` at most."""
+    reach = re.match(rb"(?:[^ ]* ){0,%d}" % (n_words + phrase.count(" ") + 2), rest)
+    return delimited(phrase) in bytes(reach[0])
+
+
 class _Filter:
     """A bit for each known hash, which rules out most others faster than a search would."""
 
