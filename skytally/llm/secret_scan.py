@@ -1,7 +1,7 @@
 """Finding credentials by known shapes and by sliding-window entropy, in SQL functions only.
 
-A long run of key characters is a candidate. It is judged in the narrowest character class that
-holds it, since random hex can never be as varied as random Base64. A window slides over it, and
+A long run of key characters is a candidate. Each character class judges its own runs inside
+it, since random hex can never be as varied as random Base64. A window slides over each run, and
 each step updates the Shannon entropy from the counts of the one character that enters and the one
 that leaves. The scan is a single projection: it shuffles nothing.
 """
@@ -34,7 +34,11 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A string of these characters is a secret if some ``window`` of it has ``min_bits`` each."""
+    """A string of these characters is a secret if some ``window`` of it has ``min_bits`` each.
+
+    A shorter string, down to the shortest window of all classes, is judged whole. Its bar falls in
+    proportion to the logarithm of its length, as the greatest possible entropy does.
+    """
 
     alphabet: str
     window: int
@@ -53,7 +57,7 @@ SHAPES = (
     Shape("hex", r"[0-9a-f]{24,}"),
 )
 
-# Narrowest first. Each bar lies a little below the entropy of a random window of its class.
+# Each bar lies a little below the entropy of a random window of its class.
 CHARACTER_CLASSES = (
     CharacterClass(string.hexdigits, window=24, min_bits=3.0),
     CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.5),
@@ -61,7 +65,7 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=24, min_bits=4.0),
 )
 
-# Candidates in which one of these patterns is found are varied but harmless.
+# Candidates, and runs inside them, in which one of these patterns is found are varied but harmless.
 ALLOW_LIST = (
     # Words, names and paths, with or without numbers after them
     r"^(?:[A-Z]?[a-z]{2,}+|[0-9]++(?![a-z])|[+/_-])++$",
@@ -136,6 +140,16 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     return F.when(F.length(value) >= window, bits)
 
 
+def _whole_entropy(value: Column) -> Column:
+    """The Shannon entropy of a non-empty string, in bits per character."""
+
+    def add(bits: Column, char: Column) -> Column:
+        share = 1 - F.length(F.replace(value, char)) / F.length(value)
+        return bits - share * F.log2(share)
+
+    return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add)
+
+
 def _span(kind: str, order: int, value: Column, end: Column, bits: Column) -> Column:
     return F.struct(
         (end - F.length(value)).alias("start"),
@@ -159,20 +173,30 @@ def _shaped(text: Column, shape: Shape, order: int) -> Column:
 def _random_looking(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], order: int
 ) -> Column:
-    def bits_above_bar(value: Column, within: CharacterClass) -> Column:
-        bits = F.round(peak_entropy(value, within.alphabet, within.window), 6)
-        return let(bits, lambda known: F.when(known >= within.min_bits, known))
+    shortest = min(within.window for within in classes)
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+
+    def long_run_of(alphabet: str) -> str:
+        return f"[{re.escape(alphabet)}]{{{shortest},}}"
+
+    def suspect(value: Column) -> Column:
+        return ~value.rlike(allowed) if allowed else F.lit(True)
+
+    def bits_above_bar(run: Column, within: CharacterClass) -> Column:
+        length = F.least(F.length(run), F.lit(within.window))
+        bits = F.coalesce(peak_entropy(run, within.alphabet, within.window), _whole_entropy(run))
+        bar = F.round(within.min_bits * F.log(float(within.window), length), 6)
+        return let(F.round(bits, 6), lambda known: F.when(known >= bar, known))
+
+    def bits_of_runs(value: Column, within: CharacterClass) -> Column:
+        runs = F.regexp_extract_all(value, F.lit(long_run_of(within.alphabet)), 0)
+        return F.transform(F.filter(runs, suspect), lambda run: bits_above_bar(run, within))
 
     def span(match: Column) -> Column:
         value = match["value"]
-        allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        bits = F.when(value.rlike(allowed) if allowed else F.lit(False), None)
-        for within in classes:
-            fits = ~value.rlike(f"[^{re.escape(within.alphabet)}]")
-            bits = bits.when(fits, bits_above_bar(value, within))
-        return _span(ENTROPY_KIND, order, value, match["end"], bits)
+        bits = F.array_max(F.concat(*(bits_of_runs(value, within) for within in classes)))
+        return _span(ENTROPY_KIND, order, value, match["end"], F.when(suspect(value), bits))
 
     characters = "".join(sorted({char for within in classes for char in within.alphabet}))
-    shortest = min(within.window for within in classes)
-    candidates = located_matches(text, f"[{re.escape(characters)}]{{{shortest},}}")
+    candidates = located_matches(text, long_run_of(characters))
     return F.filter(F.transform(candidates, span), lambda found: found["bits"].isNotNull())

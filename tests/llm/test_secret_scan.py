@@ -90,6 +90,28 @@ def test_random_keys_of_each_class_are_found_even_in_padding(spark, alphabet):
     assert sum(spans_of(row, True) == [("entropy", 3, 103)] for row in found) >= 98
 
 
+@pytest.mark.parametrize(
+    ("prefix", "alphabet", "lengths", "least"),
+    [
+        ("", string.ascii_letters + string.digits + "+/", [20, 21, 22, 23], 0.9),
+        ("", "0123456789ABCDEF", [20, 21, 22, 23], 0.95),
+        ("sk_", "0123456789ABCDEF", [32], 0.98),
+    ],
+    ids=["short base64", "short hex", "prefixed hex"],
+)
+def test_short_keys_and_keys_behind_a_prefix_are_found(spark, prefix, alphabet, lengths, least):
+    draw = random.Random(4)
+    keys = [prefix + "".join(draw.choices(alphabet, k=draw.choice(lengths))) for _ in range(400)]
+    rows = dicts_of(scan_secrets(documents(spark, [f"é {key}" for key in keys])))
+    found = sum(spans_of(row, True) == [("entropy", 2, len(row["text"]))] for row in rows)
+    assert found >= least * len(keys)
+
+
+def test_repetitive_short_strings_and_harmless_runs_are_spared(spark):
+    docs = documents(spark, ["aB3" * 7, "x_31415926535897932384626433832795"])
+    assert not any(spans_of(row, True) for row in dicts_of(scan_secrets(docs)))
+
+
 def test_the_allow_list_spares_what_only_looks_random(spark):
     docs = documents(spark, HARMLESS)
     assert not any(spans_of(row, True) for row in dicts_of(scan_secrets(docs)))
