@@ -6,6 +6,7 @@ The parameters here are the production ones, which the corpus pipeline uses as w
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,9 +145,11 @@ def nearest_vectors(spark: SparkSession, folder: str, *, k: int = 5, every: int
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its secrets as ``kind:start:end``, and how many are of each kind.
 
-    ``base_sha256`` is the digest of that list without the spans found by entropy.
+    An assignment's span runs from its keyword to the end of its value. ``base_sha256`` is the
+    digest of that list without the spans found by entropy.
     """
-    kinds = [*(shape.kind for shape in secret_scan.SHAPES), secret_scan.ENTROPY_KIND]
+    shapes = [replace(shape, whole_match=True) for shape in secret_scan.SHAPES]
+    kinds = [*(shape.kind for shape in shapes), secret_scan.ENTROPY_KIND]
     base = F.filter("secrets", lambda span: span["kind"] != secret_scan.ENTROPY_KIND)
 
     def count(kind: str) -> Column:
@@ -158,7 +161,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(printed, ",")
 
     *base_counts, entropy_count = map(count, kinds)
-    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents"), shapes).select(
         "doc_id",
         *base_counts,
         F.sha2(listed(base), 256).alias("base_sha256"),

@@ -24,12 +24,16 @@ ENTROPY_KIND = "entropy"
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret. The secret is ``group`` of the pattern, and must end the match."""
+    """A known form of secret. The secret is ``group`` of the pattern, and must end the match.
+
+    Its span is the secret alone or, with ``whole_match``, also what leads up to it.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 @dataclass(frozen=True)
@@ -161,13 +165,17 @@ def _span(kind: str, order: int, value: Column, end: Column, bits: Column) -> Co
 
 
 def _shaped(text: Column, shape: Shape, order: int) -> Column:
-    def span(match: Column) -> Column:
+    def secret(match: Column) -> Column:
         whole = match["value"]
-        secret = F.regexp_extract(whole, shape.pattern, shape.group) if shape.group else whole
-        return _span(shape.kind, order, secret, match["end"], F.lit(None))
+        return F.regexp_extract(whole, shape.pattern, shape.group) if shape.group else whole
+
+    def span(match: Column) -> Column:
+        covered = match["value"] if shape.whole_match else secret(match)
+        return _span(shape.kind, order, covered, match["end"], F.lit(None))
 
-    spans = F.transform(located_matches(text, shape.pattern), span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= shape.min_length)
+    matches = located_matches(text, shape.pattern)
+    long_enough = F.filter(matches, lambda match: F.length(secret(match)) >= shape.min_length)
+    return F.transform(long_enough, span)
 
 
 def _random_looking(

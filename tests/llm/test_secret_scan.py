@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
@@ -11,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.llm.jobs import secret_findings
 from skytally.llm.secret_scan import peak_entropy, scan_secrets
 from tests.llm.support import ODD_TEXTS, dicts_of, documents, with_clashes
 from tests.support import physical_plan, rows_of
@@ -65,6 +67,19 @@ def test_known_shapes_are_found_where_plain_patterns_find_them(spark):
     assert not re.search("Exchange|Python|MapInArrow", physical_plan(scanned))
 
 
+def test_the_job_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 Token: '" + "ab" * 12, "password=12345 passwd=123456", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (0, 1, 0, 1, "assign:2:34,hex:10:34"),
+        (1, 1, 0, 0, "assign:15:28"),
+        (2, 0, 0, 0, ""),
+    ]
+    assert sorted(rows_of(secret_findings(spark, str(tmp_path)).drop("n_entropy"))) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_the_sliding_entropy_is_that_of_counting_each_window(spark):
     def entropy(window: str) -> float:
         return -sum(n / 8 * math.log2(n / 8) for n in Counter(window).values())
