@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skytally.functions.amounts import money_sum, ratio, share_lower_bound
 from skytally.functions.times import month_of
 from skytally.operators.ordered import OrderedGroups, RowNumber
+from skytally.operators.partitions import small_partitions
 from skytally.plans.fleet import seats_per_cabin
 from skytally.plans.flights import ROUTE, arrived
 from skytally.plans.legs import LEG, once_with_seats, with_boarded, without_repeats
@@ -33,12 +34,15 @@ def flight_manifests(
     legs = tables.ticket_flights.select(*LEG, "fare_conditions")
     named = once_with_seats(legs, tables.boarding_passes).join(tables.tickets, "ticket_no", "left")
     months = tables.flights.select("flight_id", month_of("scheduled_departure").alias("month"))
-    manifests.replace(
-        OrderedGroups.of(without_repeats(legs), ["flight_id"], ["ticket_no"])
-        .scan(named, line_no=RowNumber())
-        .join(months, "flight_id")
-        .select(*LEG, "line_no", "month", "passenger_id", "fare_conditions", "boarded", "seat_no")
-    )
+    with small_partitions(spark, legs, tables.boarding_passes):
+        manifests.replace(
+            OrderedGroups.of(without_repeats(legs), ["flight_id"], ["ticket_no"])
+            .scan(named, line_no=RowNumber())
+            .join(months, "flight_id")
+            .select(
+                *LEG, "line_no", "month", "passenger_id", "fare_conditions", "boarded", "seat_no"
+            )
+        )
     return manifests.read()
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.operators.partitions import small_partitions
 from skytally.sources.filesystem import SharedPath
 
 APPENDS_PER_MERGE = 16
@@ -134,7 +135,8 @@ class StoredTable:
         # Rebalancing gathers a partition into few files and still splits an oversized one.
         gathered = rows.hint("rebalance", self._partition_by)
         ordered = gathered.sortWithinPartitions(self._partition_by, *self._sort_by)
-        ordered.write.partitionBy(self._partition_by).parquet(str(folder))
+        with small_partitions(self._spark):
+            ordered.write.partitionBy(self._partition_by).parquet(str(folder))
         return [f"{name}/{partition}" for partition in folder.children()]
 
     def _load(self, commit_file: str) -> Commit:

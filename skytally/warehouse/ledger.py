@@ -9,6 +9,7 @@ from skytally.concurrency import run_together
 from skytally.functions.amounts import fare_sum, money
 from skytally.functions.times import month_of
 from skytally.operators.joins import join_matching_nulls
+from skytally.operators.partitions import small_partitions
 from skytally.plans.flights import ARRIVED, CANCELLED, DEPARTED, has_status
 from skytally.plans.legs import LEG, once_with_seats
 from skytally.sources.scratch import checkpoint, output_folder, staged
@@ -41,7 +42,10 @@ def close_revenue_ledger(
     folder = output_folder(spark, target, "close_revenue_ledger")
     journal = StoredTable(spark, f"{folder}/revenue_journal", partition_by="month")
     unposted = StoredTable(spark, f"{folder}/unposted_legs")
-    with staged(spark, _classified_legs(tables)) as legs:
+    with (
+        small_partitions(spark, tables.ticket_flights, tables.boarding_passes),
+        staged(spark, _classified_legs(tables)) as legs,
+    ):
         posted = legs.where(F.isnull("reason"))
         rejected = legs.dropna(subset="reason").select(*tables.ticket_flights.columns, "reason")
         run_together(

@@ -8,13 +8,14 @@ from unittest import mock
 
 import pytest
 
+from skytally.operators import partitions
 from skytally.plans.fuel import FuelModel
 from skytally.profitability.fares import revenue_rollup
 from skytally.profitability.margins import break_even_loads
 from skytally.report.economics import aircraft_profile
 from skytally.warehouse import ledger
 from tests.airlines import aircraft, airport, boarding_pass, booking, cabin, flight, leg, ticket
-from tests.support import assert_rows, stored
+from tests.support import INITIAL_PARTITIONS, assert_rows, session_settings, stored
 
 
 def test_real_nulls_are_told_from_subtotals_by_level(spark, export):
@@ -145,6 +146,27 @@ def test_the_ledger_carries_balances_through_quiet_months_and_reruns(spark, book
     )
 
 
+@pytest.mark.parametrize(("own", "used"), [("1g", str(16 << 20)), ("64KB", "64KB")])
+def test_the_ledger_sizes_its_shuffles_by_its_rows_and_restores_the_session(
+    spark, books, monkeypatch, own, used
+):
+    size, entries, seen = "spark.sql.adaptive.advisoryPartitionSizeInBytes", ledger._entries, []
+
+    def settings():
+        return spark.conf.get(INITIAL_PARTITIONS, None), spark.conf.get(size)
+
+    def watched(legs):
+        seen.append(settings())
+        return entries(legs)
+
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 2)
+    monkeypatch.setattr(ledger, "_entries", watched)
+    with session_settings(spark, {size: own}):
+        assert ledger.close_revenue_ledger(spark, books).count() == 4
+        assert settings() == (None, own)
+    assert seen == [("6", used)]
+
+
 def test_a_journal_that_lost_entries_is_noticed(spark, books):
     entries = ledger._entries
     lossy = mock.patch.object(
