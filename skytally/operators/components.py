@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from skytally.operators.skew import OVERSIZED_SLICES, slice_rows
 from skytally.sources.scratch import materialize, staged
 
-# Arrow batches, of 10,000 links by default, that a task holds in memory at once.
-BATCHES_AT_ONCE = 200
+# Links that a task searches at once. The search takes several times their size in memory.
+CHUNK_BYTES = 16 << 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,6 +38,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         while True:
             merger = materialize(
                 _best_in_sight(links, seed=len(mergers))
+                # A chunk names a node once, so there is little to combine ahead of the shuffle.
+                .repartition("node")
                 .groupBy("node")
                 .agg(F.min(F.struct("rank", "best"))["best"].alias("component"))
             )
@@ -84,19 +85,28 @@ def _best_in_sight(links: DataFrame, seed: int) -> DataFrame:
                 root = root[root]
         return root
 
+    def search_chunk(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[ends.indices] = np.concatenate([one[f"rank_{end}"] for end in "ab" for one in held])
+        by_rank = np.argsort(ranks)
+        a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+        best = by_rank[lowest_connected(a, b, len(ranks))]
+        nodes = ends.dictionary
+        return pa.record_batch(
+            {"node": nodes.take(by_rank), "best": nodes.take(best), "rank": ranks[best]}
+        )
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, BATCHES_AT_ONCE)):
-            chunk = pa.concat_batches(held)
-            ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
-            ranks = np.empty(len(ends.dictionary), np.int64)
-            ranks[ends.indices] = np.concatenate([chunk["rank_a"], chunk["rank_b"]])
-            by_rank = np.argsort(ranks)
-            a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
-            best = by_rank[lowest_connected(a, b, len(ranks))]
-            nodes = ends.dictionary
-            yield pa.record_batch(
-                {"node": nodes.take(by_rank), "best": nodes.take(best), "rank": ranks[best]}
-            )
+        held, size = [], 0
+        for batch in batches:
+            if held and size + batch.nbytes > CHUNK_BYTES:
+                yield search_chunk(held)
+                held, size = [], 0
+            held.append(batch)
+            size += batch.nbytes
+        if held:
+            yield search_chunk(held)
 
     node_type = links.schema["a"].dataType.simpleString()
     ranked = links.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.operators import ordered
+from skytally.operators import components, ordered
 from skytally.operators.asof import join_next
 from skytally.operators.components import connected_components
 from skytally.operators.copies import drop_copies_in_order, repeat_rows
@@ -221,6 +221,18 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert sorted(found.values(), key=min) == sorted(expected, key=min)
 
 
+def test_a_task_searches_long_names_in_chunks_of_bounded_bytes(spark):
+    def name(number):
+        return F.lpad(number.cast("string"), 400, "0")
+
+    number = F.col("id")
+    chain = spark.range(0, 50_000, 1, 1).select(name(number), name(number + 1)).toDF("a", "b")
+    # 40 MB of links in one task: each chunk of the chain has a best node of its own.
+    assert components._best_in_sight(chain, seed=0).select("best").distinct().count() >= 3
+    sizes = connected_components(chain).groupBy("component").count()
+    assert rows_of(sizes.select("count")) == [(50_001,)]
+
+
 def test_shortest_paths_match_trying_every_stopover(spark):
     dice = random.Random(9)
     nodes = range(14)
