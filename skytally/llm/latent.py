@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.tasks import Batches, in_slices, offsets_of, ranges, sum_over_tasks
+from skytally.llm.tasks import Batches, in_slices, offsets_of, ranges, slice_bounds, sum_over_tasks
 from skytally.llm.words import AT_NON_ALPHANUMERICS, Words, split_words, text_bytes
 from skytally.sources.scratch import staged
 
@@ -26,7 +26,11 @@ PASSAGE_WORDS = 32
 BUCKETS = 1 << 20
 
 _OVERSAMPLING = 16
-_PASSAGES_PER_TASK = 5000
+# Each task sends on a whole matrix, so it gets many passages; fewer only if cores would be idle.
+_PASSAGES_PER_TASK = 200_000
+_MIN_PASSAGES_PER_TASK = 5000
+_MATRIX_SLICE_BYTES = 1 << 18
+_VECTORS_IN_CACHE = 1024
 # A direction stronger than so many benchmark passages, such as a language's common words, is damped
 # to that strength. It would otherwise make unrelated passages look alike.
 _COMMON_DIRECTION = 4
@@ -40,14 +44,15 @@ _FIRST_WIDE_BYTE = 0xE3
 
 @dataclass(frozen=True)
 class Fitting:
-    """The SVD sees whole texts of about ``sample_passages`` corpus passages, and the benchmark.
+    """The SVD sees every passage of the corpus and of the benchmark.
 
-    Its terms are the benchmark's words and the corpus's ``corpus_terms`` most common ones.
+    Its terms are the benchmark's words and the corpus's ``corpus_terms`` most common ones. For a
+    quick trial, ``sample_passages`` limits it to whole texts of about so many corpus passages.
     """
 
     rank: int = 128
     power_iterations: int = 1
-    sample_passages: int = 20_000
+    sample_passages: int | None = None
     corpus_terms: int = 4096
     seed: int = 0
 
@@ -110,21 +115,29 @@ def fit_space(
     rarity = (1 + frequencies.passages) / (1 + frequencies.counts[buckets])
     idf = np.append(0, np.log1p(rarity)).astype(np.float32)
 
-    sampled = min(frequencies.passages, fitting.sample_passages)
+    corpus, passages = _fitted_texts(texts, frequencies.passages, fitting)
     own = max(1.0, len(benchmark_words.hashes) / PASSAGE_WORDS)
-    draw = F.xxhash64(F.lit(fitting.seed), "text") / 2.0**64 + 0.5
-    sample = texts.select("text").where(draw * frequencies.passages <= sampled).distinct()
-    weight = max(1.0, sampled / own)
-    items = spark.createDataFrame(pa.table({"text": benchmark}))
+    weight = max(1.0, passages / own)
+    items = spark.createDataFrame(pa.table({"text": benchmark})).coalesce(1)
     items = items.withColumn("weight", F.lit(weight))
-    weighted = sample.withColumn("weight", F.lit(1.0)).union(items)
-    tasks = math.ceil((sampled + own) / _PASSAGES_PER_TASK)
-    with staged(spark, weighted) as stored:
-        values, basis = randomised_svd(stored.coalesce(tasks), terms, idf, fitting)
+    weighted = corpus.withColumn("weight", F.lit(1.0)).union(items)
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil((passages + own) / _PASSAGES_PER_TASK / cores)
+    tasks = min(waves * cores, math.ceil((passages + own) / _MIN_PASSAGES_PER_TASK))
+    values, basis = randomised_svd(weighted, terms, idf, fitting, tasks)
     damping = np.minimum(1, math.sqrt(_COMMON_DIRECTION * weight) / values)
     return LatentSpace(terms, idf, (idf[:, None] * basis * damping).astype(np.float32))
 
 
+def _fitted_texts(texts: DataFrame, passages: int, fitting: Fitting) -> tuple[DataFrame, int]:
+    """All texts and their number of passages, unless the caller has asked for a trial on fewer."""
+    wanted = fitting.sample_passages
+    if wanted is None or wanted >= passages:
+        return texts.select("text"), passages
+    draw = F.xxhash64(F.lit(fitting.seed), "text") / 2.0**64 + 0.5
+    return texts.select("text").where(draw * passages <= wanted).distinct(), wanted
+
+
 def words_of(texts: pa.Array) -> Words:
     """Chinese and Japanese have no spaces: each ideograph is a word, and their marks end one."""
     if np.frombuffer(b"".join(text_bytes(texts)), np.uint8).max(initial=0) >= _FIRST_WIDE_BYTE:
@@ -154,35 +167,112 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def randomised_svd(
-    weighted: DataFrame, terms: np.ndarray, idf: np.ndarray, fitting: Fitting
+    weighted: DataFrame,
+    terms: np.ndarray,
+    idf: np.ndarray,
+    fitting: Fitting,
+    tasks: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values of the passage matrix A, and its right vectors as columns.
 
-    ``weighted`` has ``text`` and a ``weight``, the number of times that its passages count.
+    ``weighted`` has ``text`` and a ``weight``, the number of times that its passages count. The
+    texts are split into words once; each product reads the stored matrix, in at most ``tasks``.
     """
-
-    def gram_times(basis: np.ndarray) -> np.ndarray:
+    term_type = np.min_scalar_type(len(idf))
+
+    def projections(batches: Batches, basis: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per slice of A: the row and term of each word, the rows' scales, and A times basis."""
+        for batch in batches:
+            for bounds in slice_bounds(batch["terms"], _MATRIX_SLICE_BYTES):
+                columns = _unpacked(batch["terms"][bounds], term_type)
+                scales = _unpacked(batch["scales"][bounds], np.float32)[:, None]
+                places = np.flatnonzero(columns > 0)
+                rows, used = places // PASSAGE_WORDS, columns[places]
+                projected = np.zeros((len(scales), basis.shape[1]), np.float32)
+                _add_runs(projected, basis, used, np.bincount(rows))
+                projected *= scales
+                yield rows, used, scales, projected
+
+    def gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
         """A'A times the basis."""
-        scaled = (idf[:, None] * basis).astype(np.float32)
+        scaled = (idf[:, None] * basis).astype(np.float32, order="C")
 
         def products(batches: Batches) -> Iterator[np.ndarray]:
-            for batch in in_slices(batches):
-                passages, firsts = in_rows(words_of(batch["text"]), PASSAGE_WORDS)
-                columns = terms[buckets_of(passages)]
-                repeats = (columns[:, :, None] == columns[:, None, :]).sum(axis=2)
-                squared_lengths = np.maximum((repeats * idf[columns] ** 2).sum(axis=1), 1e-20)
-                weights = np.repeat(batch["weight"].to_numpy(), np.diff(firsts)) / squared_lengths
-                projected = weights[:, None] * sum(scaled[column] for column in columns.T)
-                rows, places = np.nonzero(columns)
-                used = columns[rows, places].astype(np.int64)
-                yield np.stack([np.bincount(used, one[rows], len(idf)) for one in projected.T])
-
-        return idf[:, None] * sum_over_tasks(weighted, products, basis.T.shape).T
+            for batch in batches:
+                total = np.zeros_like(scaled)
+                for rows, used, scales, projected in projections([batch], scaled):
+                    projected *= scales
+                    by_term = rows[np.argsort(used, kind="stable")]
+                    _add_runs(total, projected, by_term, np.bincount(used))
+                yield total
+
+        return idf[:, None] * sum_over_tasks(matrix, products, basis.shape)
+
+    def gram_within(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
+        """A'A in the coordinates of the basis, which takes only a product with A."""
+        scaled = (idf[:, None] * basis).astype(np.float32, order="C")
+
+        def products(batches: Batches) -> Iterator[np.ndarray]:
+            return (projected.T @ projected for *_, projected in projections(batches, scaled))
+
+        return sum_over_tasks(matrix, products, (width, width))
 
     width = min(fitting.rank + _OVERSAMPLING, len(idf))
     basis = np.random.default_rng(fitting.seed).standard_normal((len(idf), width))
-    for _ in range(1 + fitting.power_iterations):
-        basis = np.linalg.qr(gram_times(basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+    encoded = _passage_matrix(weighted, terms, idf, term_type)
+    with staged(weighted.sparkSession, encoded) as stored:
+        matrix = stored.coalesce(tasks) if tasks else stored
+        for _ in range(1 + fitting.power_iterations):
+            basis = np.linalg.qr(gram_times(matrix, basis)).Q
+        squares, rotation = np.linalg.eigh(gram_within(matrix, basis))
     leading = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][: fitting.rank]
     return np.sqrt(squares[leading]), basis @ rotation[:, leading]
+
+
+def _passage_matrix(
+    weighted: DataFrame, terms: np.ndarray, idf: np.ndarray, term_type: np.dtype
+) -> DataFrame:
+    """Per text, the packed ``terms`` of its passages and the ``scales`` of their rows in A."""
+
+    def packed(rows: np.ndarray, firsts: np.ndarray) -> pa.Array:
+        return pa.array([own.tobytes() for own in np.split(rows, firsts[1:-1])], pa.binary())
+
+    def encode(batches: Batches) -> Batches:
+        for batch in in_slices(batches):
+            passages, firsts = in_rows(words_of(batch["text"]), PASSAGE_WORDS)
+            columns = np.sort(terms[buckets_of(passages)], axis=1)
+            weights = np.repeat(batch["weight"].to_numpy(), np.diff(firsts))
+            scales = np.sqrt(weights / np.maximum(_squared_lengths(columns, idf), 1e-20))
+            parts = {"terms": columns.astype(term_type), "scales": scales.astype(np.float32)}
+            yield pa.record_batch({name: packed(rows, firsts) for name, rows in parts.items()})
+
+    return weighted.mapInArrow(encode, "terms binary, scales binary")
+
+
+def _unpacked(values: pa.Array, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(text_bytes(values)), dtype)
+
+
+def _squared_lengths(columns: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of each sorted row of terms."""
+    firsts = np.flatnonzero(np.diff(columns, axis=1, prepend=np.int32(-1)) > 0)
+    entries = np.diff(firsts, append=columns.size) * idf[columns.ravel()[firsts]]
+    return np.bincount(firsts // columns.shape[1], entries**2, len(columns))
+
+
+def _add_runs(sums: np.ndarray, vectors: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> None:
+    """A sparse product: add the next ``counts[i]`` of ``vectors[picks]`` to each ``sums[i]``.
+
+    Runs of one length are added side by side, so the loop is short.
+    """
+    starts, by_count = offsets_of(counts), np.argsort(counts, kind="stable")
+    lengths, firsts = np.unique(counts[by_count], return_index=True)
+    for length, alike in zip(lengths.tolist(), np.split(by_count, firsts[1:])):
+        if length:
+            picked = picks[np.arange(length)[:, None] + starts[alike]]
+            step = max(1, _VECTORS_IN_CACHE // length)
+            for first in range(0, len(alike), step):
+                some = slice(first, first + step)
+                taken = vectors.take(picked[:, some], axis=0).reshape(length, -1)
+                added = np.ones(length, vectors.dtype).dot(taken)
+                sums[alike[some]] += added.reshape(-1, vectors.shape[1])

@@ -178,6 +178,18 @@ def test_a_space_fitted_on_a_small_sample_finds_what_checking_every_pair_finds(s
     assert retrieved <= exhaustive and len(retrieved) >= 0.99 * len(exhaustive) > 150
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    rare = [f"rare{number}" for number in range(40)]
+    common = [f"common{number % 10} " * (3200 + number) for number in range(600)]
+    docs = documents(spark, [*common, *rare])
+    frequencies = latent.Frequencies.of(docs)
+    assert frequencies.passages > 60_000
+    space = latent.fit_space(docs, frequencies, pa.array(["a question"]), latent.Fitting())
+    hashes = latent.words_of(pa.array(rare)).hashes
+    lengths = np.linalg.norm(space.embed(hashes[:, None]), axis=1)
+    assert lengths == pytest.approx(space.weights(hashes), rel=0.01)
+
+
 def test_a_benchmark_in_shards_drops_just_the_leaking_rows(spark):
     items = frame(
         spark, [(f"q{item}", ITEMS[item]) for item in range(8)], "item_id string, text string"
