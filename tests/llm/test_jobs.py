@@ -16,11 +16,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skytally.llm import jobs
+from skytally.llm import jobs, latent
 from skytally.llm.__main__ import main
 from skytally.llm.token_files import TokenFolder
 from skytally.statements import statement_of
-from tests.llm.support import dicts_of, run_corpus_sql
+from tests.llm.support import dicts_of, documents, run_corpus_sql
 from tests.support import assert_rows, stored
 
 
@@ -109,6 +109,20 @@ def test_the_command_line_writes_a_jobs_result(spark, sample, tmp_path):
     assert sorted(pq.read_table(tmp_path / "chats")["conv_id"].to_pylist()) == sorted(set(spoken))
 
 
+def test_the_pipeline_fits_its_latent_space_on_every_document(spark, sample):
+    svd, fitted = latent.randomised_svd, []
+
+    def counting(weighted, *rest):
+        fitted.append(weighted.where("text LIKE 'filler%'").count())
+        return svd(weighted, *rest)
+
+    # Made-up texts of 100 passages each
+    corpus = documents(spark, [f"filler{number} " * 3200 for number in range(400)])
+    with mock.patch.object(latent, "randomised_svd", counting):
+        assert corpus_pipeline.decontaminate(spark, corpus, sample).count() == 400
+    assert fitted == [400]
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_a_rerun_resumes(
     spark, sample, docs, leaking, tmp_path
 ):
