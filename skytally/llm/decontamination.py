@@ -47,6 +47,9 @@ _CLOSING_WORDS = 3
 _LONG_QUESTION = 64
 _COSINES_AT_ONCE = 1 << 19
 _CANDIDATES_AT_ONCE = 2048
+_MARKS_PER_REGION = 1 << 10
+# More than rounding can add to an overlap
+_OVERLAP_SLACK = 0.001
 
 
 @dataclass(frozen=True)
@@ -140,6 +143,29 @@ def longest_run(passages: np.ndarray, regions: np.ndarray) -> np.ndarray:
     return longest.max(axis=0)
 
 
+def may_pass(
+    passages: np.ndarray, weights: np.ndarray, regions: np.ndarray, criteria: Criteria
+) -> np.ndarray:
+    """Row by row, False only if the region has too few of the passage's words in whatever order.
+
+    Words are told apart by a few bits of their hash, which can only let more rows through.
+    """
+    rows = np.arange(len(regions))[:, None] * _MARKS_PER_REGION
+    marked = np.zeros(len(regions) * _MARKS_PER_REGION, bool)
+    marked[rows + (regions.view(np.int64) & (_MARKS_PER_REGION - 1))] = True
+    there = marked.take(rows + (passages.view(np.int64) & (_MARKS_PER_REGION - 1)))
+    there &= passages != 0
+    places = np.arange(1, passages.shape[1] + 1)
+    runs = places - np.maximum.accumulate(places * ~there, axis=1)
+    least = min(criteria.min_overlap, criteria.min_overlap_with_answer) - _OVERLAP_SLACK
+    heavy = (weights * there).sum(axis=1) >= least * weights.sum(axis=1)
+    return heavy | (runs.max(axis=1) >= criteria.min_run)
+
+
+def _regions(steps: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    return steps.take(windows[:, None] + _SURROUNDINGS, axis=0).reshape(len(windows), -1)
+
+
 class _Detector:
     """One shard of the benchmark, cut into passages and ready to be looked for."""
 
@@ -222,8 +248,8 @@ class _Detector:
     def _overlapping(self, steps: np.ndarray) -> Iterator[tuple[int, int, float, float, bool]]:
         """The candidates that may be leaks, with their overlap and whether they need no answer."""
         criteria = self._criteria
-        for windows, passages, cosines in self._candidates(steps):
-            regions = steps[windows[:, None] + _SURROUNDINGS].reshape(len(windows), -1)
+        for windows, passages, cosines in self._promising(steps):
+            regions = _regions(steps, windows)
             weights = self._weights[passages]
             shared = common_weight(self._passages[passages], weights, regions)
             overlaps = np.round((shared / weights.sum(axis=1)).astype(float), 4)
@@ -233,6 +259,22 @@ class _Detector:
             found = (windows, passages, np.round(cosines.astype(float), 4), overlaps, sure)
             yield from zip(*(values[possible].tolist() for values in found))
 
+    def _promising(self, steps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The candidates that :func:`may_pass`, gathered so that many are aligned at once."""
+        held, count = [], 0
+        for windows, passages, cosines in self._candidates(steps):
+            words, weights = self._passages[passages], self._weights[passages]
+            regions = _regions(steps, windows)
+            kept = np.flatnonzero(may_pass(words, weights, regions, self._criteria))
+            if len(kept):
+                held.append((windows[kept], passages[kept], cosines[kept]))
+                count += len(kept)
+            if 2 * count >= _CANDIDATES_AT_ONCE:
+                yield tuple(map(np.concatenate, zip(*held)))
+                held, count = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
+
     def _candidates(self, steps: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Windows, named by their first step, with passages they resemble or quote, and cosines."""
         filled = steps[:, 0] != 0
@@ -242,7 +284,8 @@ class _Detector:
         for first in range(0, len(steps) - 1, stride):
             embedded = self._space.embed(steps[first : first + stride + 1])
             windows = np.flatnonzero(begins[first : first + len(embedded) - 1])
-            cosines = unit_length(embedded[windows] + embedded[windows + 1]) @ self._directions
+            embedded = (embedded[:-1] + embedded[1:]).take(windows, axis=0)
+            cosines = unit_length(embedded) @ self._directions
             chosen = cosines >= self._bars
             for rows, passages in self._quoting(steps, first + windows):
                 chosen[rows, passages] = True

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.tasks import Batches, in_slices, offsets_of, ranges, slice_bounds, sum_over_tasks
-from skytally.llm.words import AT_NON_ALPHANUMERICS, Words, split_words, text_bytes
+from skytally.llm.words import AT_NON_ALPHANUMERICS, Words, split_words
 from skytally.sources.scratch import staged
 
 PASSAGE_WORDS = 32
@@ -30,7 +31,9 @@ _OVERSAMPLING = 16
 _PASSAGES_PER_TASK = 200_000
 _MIN_PASSAGES_PER_TASK = 5000
 _MATRIX_SLICE_BYTES = 1 << 18
-_VECTORS_IN_CACHE = 1024
+_VECTORS_IN_CACHE = 512
+# A term that comes once in so many rows, or more often, is multiplied faster as a dense column.
+_DENSE_EVERY = 14
 # A direction stronger than so many benchmark passages, such as a language's common words, is damped
 # to that strength. It would otherwise make unrelated passages look alike.
 _COMMON_DIRECTION = 4
@@ -91,15 +94,55 @@ class LatentSpace:
 
     def embed(self, rows: np.ndarray) -> np.ndarray:
         """The projection of each row of word hashes. It is linear, so projections may be added."""
-        embedded = np.zeros((len(rows), self.vectors.shape[1]), np.float32)
-        for terms in self.terms[buckets_of(rows)].T:
-            embedded += self.vectors.take(terms, axis=0)
-        return embedded
+        counts = TermCounts(self.terms.take(buckets_of(rows)))
+        return counts.times(self.vectors).take(np.argsort(counts.order), axis=0)
 
     def weights(self, hashes: np.ndarray) -> np.ndarray:
         return self.idf[self.terms[buckets_of(hashes)]]
 
 
+class TermCounts:
+    """Zero-filled rows of terms as a matrix of counts, whose row ``i`` is their row ``order[i]``.
+
+    The few terms that make up about half of any prose are dense columns, and all others sparse.
+    """
+
+    def __init__(self, rows: np.ndarray):
+        self._totals = np.bincount(rows.ravel(), minlength=1)
+        self._totals[0] = 0
+        self._common = np.flatnonzero(self._totals * _DENSE_EVERY > len(rows))
+        self._totals[self._common] = 0
+        is_rare = (self._totals > 0).take(rows)
+        lengths = is_rare.sum(axis=1, dtype=np.min_scalar_type(rows.shape[1]))
+        self.order = np.argsort(lengths, kind="stable")
+        rows = rows.take(self.order, axis=0)
+        self._lengths = lengths[self.order].astype(np.int64)
+        self._rare = rows.ravel().compress(is_rare.take(self.order, axis=0).ravel())
+
+        width = len(self._common) + 1
+        columns = np.zeros(len(self._totals), np.int64)
+        columns[self._common] = np.arange(1, width)
+        cells = columns.take(rows)
+        cells += np.arange(len(rows))[:, None] * width
+        dense = np.bincount(cells.ravel(), minlength=len(rows) * width).reshape(-1, width)
+        self._dense = dense[:, 1:].astype(np.float32)
+
+    def times(self, per_term: np.ndarray) -> np.ndarray:
+        product = _run_sums(per_term, self._rare, offsets_of(self._lengths), self._lengths)
+        product += self._dense @ per_term[self._common]
+        return product
+
+    def add_transposed_times(self, per_row: np.ndarray, sums: np.ndarray) -> None:
+        sums[self._common] += self._dense.T @ per_row
+        rows = np.repeat(np.arange(len(per_row)), self._lengths)
+        by_term = rows.take(np.argsort(self._rare, kind="stable"))
+        terms = np.argsort(self._totals)[np.count_nonzero(self._totals == 0) :]
+        added = _run_sums(per_row, by_term, offsets_of(self._totals)[terms], self._totals[terms])
+        for first in range(0, len(terms), _VECTORS_IN_CACHE):
+            some = slice(first, first + _VECTORS_IN_CACHE)
+            sums[terms[some]] += added[some]
+
+
 def fit_space(
     texts: DataFrame, frequencies: Frequencies, benchmark: pa.Array, fitting: Fitting
 ) -> LatentSpace:
@@ -140,7 +183,7 @@ def _fitted_texts(texts: DataFrame, passages: int, fitting: Fitting) -> tuple[Da
 
 def words_of(texts: pa.Array) -> Words:
     """Chinese and Japanese have no spaces: each ideograph is a word, and their marks end one."""
-    if np.frombuffer(b"".join(text_bytes(texts)), np.uint8).max(initial=0) >= _FIRST_WIDE_BYTE:
+    if _unpacked(texts, np.uint8).max(initial=0) >= _FIRST_WIDE_BYTE:
         texts = pc.replace_substring_regex(texts.cast(pa.large_string()), _WIDE_PUNCTUATION, " ")
         texts = pc.replace_substring_regex(texts, _IDEOGRAPH, r" \0 ")
     return split_words(texts, AT_NON_ALPHANUMERICS)
@@ -180,18 +223,14 @@ def randomised_svd(
     """
     term_type = np.min_scalar_type(len(idf))
 
-    def projections(batches: Batches, basis: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per slice of A: the row and term of each word, the rows' scales, and A times basis."""
+    def projections(batches: Batches, basis: np.ndarray) -> Iterator[tuple]:
+        """Per slice of A: its counts, the scales of their rows, and the counts times the basis."""
         for batch in batches:
             for bounds in slice_bounds(batch["terms"], _MATRIX_SLICE_BYTES):
-                columns = _unpacked(batch["terms"][bounds], term_type)
-                scales = _unpacked(batch["scales"][bounds], np.float32)[:, None]
-                places = np.flatnonzero(columns > 0)
-                rows, used = places // PASSAGE_WORDS, columns[places]
-                projected = np.zeros((len(scales), basis.shape[1]), np.float32)
-                _add_runs(projected, basis, used, np.bincount(rows))
-                projected *= scales
-                yield rows, used, scales, projected
+                rows = _unpacked(batch["terms"][bounds], term_type).reshape(-1, PASSAGE_WORDS)
+                counts = TermCounts(rows)
+                scales = _unpacked(batch["scales"][bounds], np.float32)[counts.order, None]
+                yield counts, scales, counts.times(basis)
 
     def gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
         """A'A times the basis."""
@@ -200,10 +239,9 @@ def randomised_svd(
         def products(batches: Batches) -> Iterator[np.ndarray]:
             for batch in batches:
                 total = np.zeros_like(scaled)
-                for rows, used, scales, projected in projections([batch], scaled):
-                    projected *= scales
-                    by_term = rows[np.argsort(used, kind="stable")]
-                    _add_runs(total, projected, by_term, np.bincount(used))
+                for counts, scales, projected in projections([batch], scaled):
+                    projected *= scales**2
+                    counts.add_transposed_times(projected, total)
                 yield total
 
         return idf[:, None] * sum_over_tasks(matrix, products, basis.shape)
@@ -213,7 +251,9 @@ def randomised_svd(
         scaled = (idf[:, None] * basis).astype(np.float32, order="C")
 
         def products(batches: Batches) -> Iterator[np.ndarray]:
-            return (projected.T @ projected for *_, projected in projections(batches, scaled))
+            for _, scales, projected in projections(batches, scaled):
+                projected *= scales
+                yield projected.T @ projected
 
         return sum_over_tasks(matrix, products, (width, width))
 
@@ -240,9 +280,10 @@ def _passage_matrix(
     def encode(batches: Batches) -> Batches:
         for batch in in_slices(batches):
             passages, firsts = in_rows(words_of(batch["text"]), PASSAGE_WORDS)
-            columns = np.sort(terms[buckets_of(passages)], axis=1)
+            columns = np.sort(terms.take(buckets_of(passages)), axis=1)
             weights = np.repeat(batch["weight"].to_numpy(), np.diff(firsts))
-            scales = np.sqrt(weights / np.maximum(_squared_lengths(columns, idf), 1e-20))
+            squares = _squared_lengths(columns, idf)
+            scales = np.sqrt(weights / np.where(squares > 0, squares, np.inf))
             parts = {"terms": columns.astype(term_type), "scales": scales.astype(np.float32)}
             yield pa.record_batch({name: packed(rows, firsts) for name, rows in parts.items()})
 
@@ -250,7 +291,13 @@ def _passage_matrix(
 
 
 def _unpacked(values: pa.Array, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(text_bytes(values)), dtype)
+    """The bytes of all values, one after the other, as numbers. Null counts as empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    if not len(values):
+        return np.empty(0, dtype)
+    _, offsets, data = values.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data[first:last], dtype)
 
 
 def _squared_lengths(columns: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -260,19 +307,23 @@ def _squared_lengths(columns: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.bincount(firsts // columns.shape[1], entries**2, len(columns))
 
 
-def _add_runs(sums: np.ndarray, vectors: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> None:
-    """A sparse product: add the next ``counts[i]`` of ``vectors[picks]`` to each ``sums[i]``.
+def _run_sums(
+    vectors: np.ndarray, picks: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """A sparse product: row ``i`` sums ``counts[i]`` of ``vectors[picks]``, from ``starts[i]`` on.
 
-    Runs of one length are added side by side, so the loop is short.
+    ``counts`` must ascend. Runs of one length are added side by side, so the loop is short.
     """
-    starts, by_count = offsets_of(counts), np.argsort(counts, kind="stable")
-    lengths, firsts = np.unique(counts[by_count], return_index=True)
-    for length, alike in zip(lengths.tolist(), np.split(by_count, firsts[1:])):
-        if length:
-            picked = picks[np.arange(length)[:, None] + starts[alike]]
-            step = max(1, _VECTORS_IN_CACHE // length)
-            for first in range(0, len(alike), step):
-                some = slice(first, first + step)
-                taken = vectors.take(picked[:, some], axis=0).reshape(length, -1)
-                added = np.ones(length, vectors.dtype).dot(taken)
-                sums[alike[some]] += added.reshape(-1, vectors.shape[1])
+    sums = np.empty((len(counts), vectors.shape[1]), vectors.dtype)
+    edges = [*np.flatnonzero(np.diff(counts, prepend=0)).tolist(), len(counts)]
+    sums[: edges[0]] = 0
+    for start, stop in pairwise(edges):
+        length = int(counts[start])
+        picked = picks.take(np.arange(length)[:, None] + starts[start:stop])
+        ones, alike = np.ones(length, vectors.dtype), sums[start:stop]
+        step = max(1, _VECTORS_IN_CACHE // length)
+        for first in range(0, stop - start, step):
+            some = slice(first, first + step)
+            taken = vectors.take(picked[:, some], axis=0).reshape(length, -1)
+            ones.dot(taken, out=alike[some].ravel())
+    return sums

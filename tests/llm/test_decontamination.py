@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import latent
+from skytally.llm import decontamination, latent
 from skytally.llm.decontamination import Criteria, common_weight, drop_contaminated, find_leaks
 from tests.llm.support import ODD_TEXTS, dicts_of, documents, prose, with_clashes
 from tests.support import frame
@@ -225,6 +225,37 @@ def test_the_randomised_svd_agrees_with_an_exact_one(spark):
     assert np.abs(vectors[:4] @ found) == pytest.approx(np.eye(4), abs=0.01)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 700])
+def test_dense_and_sparse_terms_multiply_like_the_plain_matrix(n_rows):
+    draw = np.random.default_rng(1)
+    rows = (draw.zipf(1.2, (n_rows, 32)) % 900 * (draw.random((n_rows, 32)) < 0.7)).astype("u2")
+    rows[5::50] = 0
+    matrix = np.zeros((n_rows, 1000), np.float32)
+    np.add.at(matrix, (np.arange(n_rows)[:, None], rows), rows > 0)
+    per_term, per_row = (draw.integers(9, size=(n, 6)).astype(np.float32) for n in (1000, n_rows))
+
+    counts, sums = latent.TermCounts(rows), per_term.copy()
+    counts.add_transposed_times(per_row[counts.order], sums)
+    assert np.array_equal(counts.times(per_term), (matrix @ per_term)[counts.order])
+    assert np.array_equal(sums, per_term + matrix.T @ per_row)
+
+
+def test_hopeless_candidates_are_ruled_out_before_alignment_and_no_others():
+    draw, criteria = np.random.default_rng(1), Criteria()
+    passages, regions = (draw.integers(1, 2**64, (3000, n), np.uint64) for n in (32, 64))
+    passages[::3, 20:] = 0
+    weights = draw.random(passages.shape, np.float32) * (passages != 0)
+    copied = draw.random(passages.shape) < np.linspace(-0.5, 1, 3000)[:, None]
+    copied[900:1000, 3:16] = True
+    regions[:, 9:41][copied] = passages[copied]
+
+    overlaps = common_weight(passages, weights, regions) / weights.sum(axis=1)
+    passing = overlaps.round(4) >= criteria.min_overlap_with_answer
+    passing |= decontamination.longest_run(passages, regions) >= criteria.min_run
+    kept = decontamination.may_pass(passages, weights, regions, criteria)
+    assert passing.sum() > 1000 and kept[passing].all() and not kept[:900].any()
+
+
 def test_the_weighted_subsequence_is_that_of_brute_force():
     draw = np.random.default_rng(1)
     passages, regions = draw.integers(4, size=(50, 7)), draw.integers(4, size=(50, 11))
