@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
+from skytally.operators.skew import shuffle_partitions
 from skytally.session import is_on_one_machine, set_where_unset
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -20,6 +24,11 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ROWS_PACKED_AT_ONCE = 400_000
+# A task holds one bucket of a batch at a time.
+_MIN_BUCKETS = 1024
+_BUCKETS_PER_PARTITION = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -77,6 +86,48 @@ def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(key))
 
 
+def merged_per_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream with one row per key and batch, which has each other column's greatest value.
+
+    Unlike a streaming aggregate, it keeps no state. Spark shuffles the rows by buckets of keys, in
+    Arrow blocks. Rows read together are merged first, which tames one that is resent endlessly.
+    """
+    key, schema, at_once = list(key), to_arrow_schema(rows.schema), _ROWS_PACKED_AT_ONCE
+    greatest = [(name, "max") for name in schema.names if name not in key]
+    results = [name if name in key else f"{name}_max" for name in schema.names]
+    n_buckets = max(_MIN_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+
+    # Nested, so that they travel to the executors by value.
+    def blocks_of(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        groups = pa.Table.from_batches(batches).group_by(["_bucket", *key], use_threads=False)
+        merged = groups.aggregate(greatest).combine_chunks().sort_by("_bucket")
+        buckets, sizes = merged["_bucket"].value_counts().flatten()
+        whole = pa.record_batch([merged[name].combine_chunks() for name in results], schema=schema)
+        bounds = pairwise(accumulate(sizes.to_pylist(), initial=0))
+        blocks = [whole[start:stop].serialize().to_pybytes() for start, stop in bounds]
+        return pa.record_batch({"bucket": buckets, "block": pa.array(blocks, pa.binary())})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(batch)
+            count += batch.num_rows
+            if count >= at_once:
+                yield blocks_of(held)
+                held, count = [], 0
+        if count:
+            yield blocks_of(held)
+
+    def merge(bucket: pa.Table) -> pa.Table:
+        batches = [pa.ipc.read_record_batch(block, schema) for block in bucket["block"].to_pylist()]
+        groups = pa.Table.from_batches(batches).combine_chunks().group_by(key, use_threads=False)
+        return groups.aggregate(greatest).select(results).rename_columns(schema.names)
+
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int"))
+    blocks = bucketed.mapInArrow(pack, "bucket int, block binary")
+    return blocks.groupBy("bucket").applyInArrow(merge, rows.schema)
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Settings for the streams started inside, where the session has not made its own choice."""

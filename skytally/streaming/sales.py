@@ -12,12 +12,34 @@ from skytally.plans.flights import operated
 from skytally.plans.legs import LEG, sales_per_flight
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.tables import Source, Tables
-from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, run_streams
-from skytally.streaming.sinks import AppendTable, UpsertTable
+from skytally.streaming.runner import CATCH_UP, Pace, first_sightings, merged_per_batch, run_streams
+from skytally.streaming.sinks import KeyedAppendTable, UpsertTable
 
 CABIN = ("flight_id", "fare_conditions")
 ALERT_SCHEMA = "flight_id bigint, fare_conditions string, sold bigint, seats bigint, excess bigint"
 
+# Both branches must see the same batch. A CTE is read through one set of sources, whereas a
+# DataFrame used twice gets two, each with its own offsets.
+# In a stream the current time is that of the batch, also when the batch is replayed. So one row of
+# state per waiting leg tells the batch that completes it from later ones that bring mere copies.
+_EARNED_IN_BATCH = """
+    WITH arrived AS (SELECT * FROM {arrived}),
+    waiting AS (
+        SELECT flight_id, ticket_no, max(amount) AS amount,
+            min(CASE WHEN sold THEN batch END) AS sold_in,
+            min(CASE WHEN boarded THEN batch END) AS boarded_in,
+            max(batch) AS last_seen_in
+        FROM (SELECT *, current_timestamp() AS batch FROM arrived)
+        WHERE sold IS NULL OR boarded IS NULL
+        GROUP BY flight_id, ticket_no
+    )
+    SELECT flight_id, ticket_no, amount FROM waiting
+    WHERE sold_in IS NOT NULL AND boarded_in IS NOT NULL
+        AND greatest(sold_in, boarded_in) = last_seen_in
+    UNION ALL
+    SELECT flight_id, ticket_no, amount FROM arrived WHERE sold AND boarded
+"""
+
 
 def stream_daily_bookings(
     spark: SparkSession, source: Source, *, target: str | None = None, pace: Pace = CATCH_UP
@@ -106,30 +128,17 @@ def stream_boarded_revenue(
     """Count a fare as earned once both its sold leg and its boarding pass have come in.
 
     Each earned leg is appended exactly once to the table ``earned_legs``, whichever of the two
-    arrives first. The result totals them per flight.
+    arrives first. The result totals them per flight. Only a leg or pass that comes in a batch
+    without the other has to wait in the stream's state, so a backlog needs little of it.
     """
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "stream_boarded_revenue")
-    ledger = AppendTable(spark, f"{folder}/earned_legs")
+    ledger = KeyedAppendTable(spark, f"{folder}/earned_legs", LEG)
     legs = tables.stream("ticket_flights", pace.read_options())
     passes = tables.stream("boarding_passes", pace.read_options())
-    halves = legs.select(*LEG, F.lit(False).alias("is_pass"), "amount").unionByName(
-        passes.select(*LEG, F.lit(True).alias("is_pass")), allowMissingColumns=True
-    )
-    # In a stream the current time is that of the batch, also when the batch is replayed. So one row
-    # of state per leg tells the batch that completes it from later ones that bring mere copies.
-    earned = (
-        halves.withColumn("batch", F.current_timestamp())
-        .groupBy(*LEG)
-        .agg(
-            F.max("amount").alias("amount"),
-            F.min(F.when(~F.col("is_pass"), F.col("batch"))).alias("sold_in"),
-            F.min(F.when(F.col("is_pass"), F.col("batch"))).alias("boarded_in"),
-            F.max("batch").alias("last_seen_in"),
-        )
-        .dropna(subset=["sold_in", "boarded_in"])
-        .where(F.greatest("sold_in", "boarded_in") == F.col("last_seen_in"))
-        .select(*LEG, "amount")
+    halves = legs.select(*LEG, "amount", F.lit(True).alias("sold")).unionByName(
+        passes.select(*LEG, F.lit(True).alias("boarded")), allowMissingColumns=True
     )
+    earned = spark.sql(_EARNED_IN_BATCH, arrived=merged_per_batch(halves, LEG))
     run_streams(spark, folder, pace, {"earned_legs": ledger.writer(earned)})
     return sales_per_flight(ledger.read(earned.schema)).withColumnRenamed("sold", "boarded")

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from skytally.operators.joins import join_matching_nulls
+from skytally.operators.lookup import look_up
 from skytally.operators.ranking import top_per_group
+from skytally.sources.scratch import staged
 from skytally.sources.stored import StoredTable
 
 
@@ -49,7 +53,36 @@ class AppendTable(StreamTable):
             # The stream's state still has to take the replayed batch in.
             rows.write.format("noop").mode("append").save()
         else:
-            self.table.append(rows, batch=batch)
+            self._append(rows, batch)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        self.table.append(rows, batch=batch)
+
+
+class KeyedAppendTable(AppendTable):
+    """A table to which each key is added by the first batch that has it. No batch may repeat one.
+
+    Files are sorted by the key's first column, an integer, so a small batch reads little of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        super().__init__(spark, path)
+        self._key = list(key)
+
+    def _append(self, rows: DataFrame, batch: int) -> None:
+        with ExitStack() as staging:
+            if self.table.exists():
+                rows = self._not_yet_stored(staging.enter_context(staged(self._spark, rows)))
+            self.table.append(self._in_file_order(rows), condense=self._in_file_order, batch=batch)
+
+    def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
+        first, stored = self._key[0], self.table.read().select(self._key)
+        nearby = look_up(stored, rows.select(first).dropna().distinct())
+        nearby = nearby.unionByName(stored.where(F.isnull(first)))
+        return join_matching_nulls(rows, nearby, self._key, "left_anti")
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._key[0])
 
 
 class UpsertTable(StreamTable):

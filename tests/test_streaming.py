@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.sources.tables import Tables
 from skytally.statements import statement_of
-from skytally.streaming import movements, notices, sales
+from skytally.streaming import movements, notices, runner, sales
 from skytally.streaming.board import StatusBoard
 from skytally.streaming.runner import ROCKSDB_STATE, Pace
 from skytally.streaming.sinks import UpsertTable
@@ -94,6 +95,39 @@ def test_a_leg_has_one_row_of_state_and_later_copies_earn_nothing(spark, export,
     assert state.count() == 3
 
 
+def test_a_leg_that_comes_with_its_pass_needs_no_state(spark, export, tmp_path):
+    legs = [leg(f"T{number}", number % 3) for number in range(40)]
+    passes = [boarding_pass(f"T{number}", number % 3) for number in range(1, 41)]
+    source = export(ticket_flights=legs * 2, boarding_passes=passes)
+    deliver(source, "boarding_passes", passes)
+    result = sales.stream_boarded_revenue(spark, source, target=tmp_path)
+    assert_rows(result, [(number, 13, 1300) for number in range(3)])
+    state = spark.read.format("statestore").load(str(tmp_path / "progress" / "earned_legs"))
+    assert_rows(state.select("key.ticket_no"), [("T0",), ("T40",)])
+    offsets = (tmp_path / "progress" / "earned_legs" / "offsets" / "0").read_text()
+    assert offsets.count("logOffset") == 2
+
+
+def test_a_leg_is_earned_once_however_its_copies_fall_into_batches(spark, export, tmp_path):
+    # A ticket's made-up number says what each batch brings: nothing, its leg, its pass or both.
+    tickets, source = ["".join(plan) for plan in product("-LPB", repeat=3)], export()
+    for batch in range(3):
+        legs = [leg(ticket, 1) for ticket in tickets if ticket[batch] in "LB"]
+        passes = [boarding_pass(ticket, 1) for ticket in tickets if ticket[batch] in "PB"]
+        deliver(source, "ticket_flights", [*legs, leg(None, None)])
+        deliver(source, "boarding_passes", [*passes, boarding_pass(None, None)])
+        sales.stream_boarded_revenue(spark, source, target=tmp_path)
+    earned = [(1, ticket, 100) for ticket in tickets if "B" in ticket or {"L", "P"} <= set(ticket)]
+    assert_rows(stored(spark, tmp_path / "earned_legs"), [*earned, (None, None, 100)])
+
+
+def test_rows_packed_apart_are_still_merged(spark, monkeypatch):
+    monkeypatch.setattr(runner, "_ROWS_PACKED_AT_ONCE", 1)
+    rows = spark.range(0, 30_000, numPartitions=1).select("id", (F.col("id") % 50).alias("key"))
+    expected = [(29_950 + key, key) for key in range(50)]
+    assert_rows(runner.merged_per_batch(rows, ["key"]), expected)
+
+
 def test_the_stored_board_follows_its_first_flight_and_appends_only_changes(
     spark, export, tmp_path
 ):
