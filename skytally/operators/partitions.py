close_revenue_ledger: hold less in each task

Symptom: On large exports the ledger spilled to disk, and its projected disk use was 4.16 times its input.
Evidence: Past 200 shuffle partitions a scan task buffers every row it reads, and nothing bounded its file split. Each leg also took a full booking timestamp and two markers through a 151 MB shuffle.
Fix: File splits are at most 8 MB while the job runs, and a leg carries only its booking's month and one flag. The session's settings are restored and results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1230 s, shuffle 6.22 -> 5.73 GB, spill 1.65 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 906 -> 218 MB; at 6 GB of input CPU 5952 -> 4712 s, shuffle 40.04 -> 37.46 GB, spill 9.88 -> 0.00 GB, read 15.55 -> 15.44 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 1242 -> 218 MB; with hot keys, at 1 GB of input CPU 1215 -> 1050 s, shuffle 6.21 -> 5.72 GB, spill 1.65 -> 0.00 GB, read 2.55 -> 2.55 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 906 -> 218 MB.

@@ -19,21 +19,28 @@ _MAX_BYTES = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
 }
+_MAX_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 8 << 20}
 _changing_settings = Lock()
 
 
 @contextmanager
-def small_partitions(spark: SparkSession, *shuffled: DataFrame) -> Iterator[None]:
+def small_partitions(
+    spark: SparkSession, *shuffled: DataFrame, scans: bool = False
+) -> Iterator[None]:
     """Bound the partitions of the actions run inside. Finer settings of the session are kept.
 
     Adaptive execution goes by compressed bytes, and narrow rows take about ten times as much in a
     sort. It also cannot split the partitions of a window, so the ``shuffled`` tables are counted
     and shuffles start with enough partitions for all their rows.
+
+    ``scans`` bounds the file splits too, for jobs that shuffle every row they read. A task that
+    feeds more than 200 partitions holds all its rows until it ends, or spills them.
     """
+    limits = _MAX_BYTES | _MAX_SCAN_BYTES if scans else _MAX_BYTES
     needed = math.ceil(sum(table.count() for table in shuffled) / ROWS_PER_PARTITION)
     with ExitStack() as restoring:
         with _changing_settings:
-            finer = {name: most for name, most in _MAX_BYTES.items() if _bytes(spark, name) > most}
+            finer = {name: most for name, most in limits.items() if _bytes(spark, name) > most}
             if needed > shuffle_partitions(spark):
                 finer[_INITIAL_PARTITIONS] = needed
             for name, value in finer.items():

@@ -43,7 +43,7 @@ def close_revenue_ledger(
     journal = StoredTable(spark, f"{folder}/revenue_journal", partition_by="month")
     unposted = StoredTable(spark, f"{folder}/unposted_legs")
     with (
-        small_partitions(spark, tables.ticket_flights, tables.boarding_passes),
+        small_partitions(spark, tables.ticket_flights, tables.boarding_passes, scans=True),
         staged(spark, _classified_legs(tables)) as legs,
     ):
         posted = legs.where(F.isnull("reason"))
@@ -57,15 +57,12 @@ def close_revenue_ledger(
 
 
 def _classified_legs(tables: Tables) -> DataFrame:
-    booked = tables.tickets.select("ticket_no", "book_ref", F.lit(True).alias("has_ticket")).join(
-        tables.bookings.withColumn("has_booking", F.lit(True)), "book_ref", "left"
-    )
     reason = (
         F.when(F.isnull("amount"), "no_amount")
         .when(F.isnull("scheduled_departure"), "no_flight")
-        .when(F.isnull("has_ticket"), "no_ticket")
-        .when(F.isnull("has_booking"), "no_booking")
-        .when(F.isnull("book_date"), "no_book_date")
+        .when(F.isnull("has_booking"), "no_ticket")
+        .when(~F.col("has_booking"), "no_booking")
+        .when(F.isnull("sold_in"), "no_book_date")
     )
     settlement = F.when(has_status(CANCELLED), "refunded").when(
         F.col("status").isin(DEPARTED, ARRIVED),
@@ -73,19 +70,29 @@ def _classified_legs(tables: Tables) -> DataFrame:
     )
     return (
         once_with_seats(tables.ticket_flights, tables.boarding_passes)
-        .join(booked, "ticket_no", "left")
+        .join(_ticket_sales(tables), "ticket_no", "left")
         .join(tables.flights, "flight_id", "left")
         .select(
             *tables.ticket_flights.columns,
             "departure_airport",
             reason.alias("reason"),
             settlement.alias("settlement"),
-            month_of("book_date").alias("sold_in"),
-            month_of(F.greatest("book_date", "scheduled_departure")).alias("settled_in"),
+            "sold_in",
+            F.greatest("sold_in", month_of("scheduled_departure")).alias("settled_in"),
         )
     )
 
 
+def _ticket_sales(tables: Tables) -> DataFrame:
+    """All that a leg needs of its ticket: whether it has a booking, and that booking's month."""
+    bookings = tables.bookings.withColumn("has_booking", F.lit(True))
+    return tables.tickets.join(bookings, "book_ref", "left").select(
+        "ticket_no",
+        F.isnotnull("has_booking").alias("has_booking"),
+        month_of("book_date").alias("sold_in"),
+    )
+
+
 def _entries(posted: DataFrame) -> DataFrame:
     def entry(kind: Column, month: str) -> Column:
         return F.struct(kind.alias("kind"), F.col(month).alias("month"))

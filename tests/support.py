@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -22,6 +23,8 @@ from skytally.sources.stored import StoredTable
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Session settings under which a few dozen rows already count as an oversized group.
 TINY_SLICES = {SLICE_ROWS_SETTING: "1", INITIAL_PARTITIONS: "32"}
+# Session settings under which small tables are joined as large ones are.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Stopped(Exception):
@@ -104,6 +107,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle of the plan moves."""
+    plan = result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, float) and wanted is not None:
         both_nan = math.isnan(got) and math.isnan(wanted)

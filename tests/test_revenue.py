@@ -13,9 +13,17 @@ from skytally.plans.fuel import FuelModel
 from skytally.profitability.fares import revenue_rollup
 from skytally.profitability.margins import break_even_loads
 from skytally.report.economics import aircraft_profile
+from skytally.sources.tables import Tables
 from skytally.warehouse import ledger
 from tests.airlines import aircraft, airport, boarding_pass, booking, cabin, flight, leg, ticket
-from tests.support import INITIAL_PARTITIONS, assert_rows, session_settings, stored
+from tests.support import (
+    INITIAL_PARTITIONS,
+    NO_BROADCASTS,
+    assert_rows,
+    session_settings,
+    shuffled_columns,
+    stored,
+)
 
 
 def test_real_nulls_are_told_from_subtotals_by_level(spark, export):
@@ -167,6 +175,59 @@ def test_the_ledger_sizes_its_shuffles_by_its_rows_and_restores_the_session(
     assert seen == [("6", used)]
 
 
+@pytest.mark.parametrize(("own", "used"), [("128m", str(8 << 20)), ("1m", "1m")])
+def test_the_ledger_scans_in_small_splits_and_restores_the_session(
+    spark, books, monkeypatch, own, used
+):
+    size, seen = "spark.sql.files.maxPartitionBytes", []
+
+    def watching(step):
+        def watched(rows):
+            seen.append(spark.conf.get(size))
+            return step(rows)
+
+        return watched
+
+    monkeypatch.setattr(ledger, "_classified_legs", watching(ledger._classified_legs))
+    monkeypatch.setattr(ledger, "_entries", watching(ledger._entries))
+    with session_settings(spark, {size: own}):
+        assert ledger.close_revenue_ledger(spark, books).count() == 4
+        assert spark.conf.get(size) == own
+    assert seen == [used, used]
+
+
+def test_legs_carry_only_a_month_and_a_flag_of_their_booking(spark, books):
+    with session_settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(ledger._classified_legs(Tables(spark, books)))
+    of_a_leg = {"ticket_no", "flight_id", "fare_conditions", "amount", "boarded"}
+    added = [columns - of_a_leg for columns in shuffles if columns > of_a_leg]
+    assert added == [{"has_booking", "sold_in"}]
+
+
+def test_a_leg_with_several_gaps_is_set_aside_for_the_first(spark, export, tmp_path):
+    source = export(
+        bookings=[booking("undated", None)],
+        tickets=[ticket("loose", book_ref=None), ticket("undated", book_ref="undated")],
+        flights=[flight(1)],
+        ticket_flights=[
+            *[leg("loose", 1)] * 2,
+            leg("loose", 9),
+            leg("undated", 1),
+            leg("unknown", 9, amount=None),
+        ],
+    )
+    assert ledger.close_revenue_ledger(spark, source, target=tmp_path).isEmpty()
+    assert_rows(
+        stored(spark, tmp_path / "unposted_legs").select("ticket_no", "reason"),
+        [
+            ("loose", "no_booking"),
+            ("loose", "no_flight"),
+            ("undated", "no_book_date"),
+            ("unknown", "no_amount"),
+        ],
+    )
+
+
 def test_a_journal_that_lost_entries_is_noticed(spark, books):
     entries = ledger._entries
     lossy = mock.patch.object(
