expire_passenger_data: join tickets straight to their person

Symptom: The job read 32.8 M rows in 10 scans for 15.2 M rows of input and output.
Evidence: Every ticket's activity was stored and read back twice, to total it by person and to join it to those totals. That result was then shuffled again by ticket number to meet the tickets.
Fix: A ticket without a real document number is keyed as a person of its own, so activity is totalled as it is computed and only people are stored. Tickets join them once. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1178 -> 1136 s, shuffle 5.84 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.11 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 570 MB; at 6 GB of input CPU 5726 -> 4900 s, shuffle 41.68 -> 34.99 GB, spill 2.32 -> 2.34 GB, read 20.91 -> 13.00 GB, longest task 112 -> 126 s, peak JVM execution memory of a task 3592 -> 3592 MB; with hot keys, at 1 GB of input CPU 1223 -> 902 s, shuffle 5.84 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.11 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 570 MB.

@@ -140,9 +140,15 @@ def once_with_seats(legs: DataFrame, boarding_passes: DataFrame) -> DataFrame:
     )
 
 
-def identified(tickets: DataFrame) -> DataFrame:
-    """Tickets that name a passenger by a real document number."""
-    return tickets.where(F.col("passenger_id") != PLACEHOLDER_PASSENGER)
+def identified(tickets: DataFrame, flag: str | None = None) -> DataFrame:
+    """Tickets that name a passenger by a real document number.
+
+    With ``flag`` the other tickets stay too, and a boolean column of that name tells them apart.
+    """
+    is_real = F.col("passenger_id") != PLACEHOLDER_PASSENGER
+    if flag is None:
+        return tickets.where(is_real)
+    return tickets.withColumn(flag, F.coalesce(is_real, F.lit(False)))
 
 
 def with_passenger(rows: DataFrame, tickets: DataFrame) -> DataFrame:

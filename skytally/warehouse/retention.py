@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import instant
+from skytally.operators.joins import join_matching_nulls
 from skytally.plans.legs import identified, with_copies
 from skytally.sources.scratch import output_folder, staged
 from skytally.sources.stored import StoredTable
 from skytally.sources.tables import Source, Tables
 
 PSEUDONYM_PREFIX = "X-"
+PERSON = ("passenger_id", "lone_ticket")
 
 
 class RetainedCopy(RuntimeError):
@@ -35,22 +37,17 @@ def expire_passenger_data(
     tables = Tables(spark, source)
     folder = output_folder(spark, target, "expire_passenger_data")
     retained = StoredTable(spark, f"{folder}/retained_tickets")
-    with (
-        staged(spark, _ticket_activity(tables)) as activity,
-        staged(spark, _people(activity)) as people,
-    ):
-        last_activity = F.coalesce("last_activity", "activity")
-        fates = activity.join(people, "passenger_id", "left").select(
-            "ticket_no",
-            "pseudonym",
-            last_activity.alias("last_activity"),
-            F.coalesce(last_activity < instant(cut_off), F.lit(False)).alias("expired"),
+    # Once stored, people reach the join by a plain shuffle, so a crowded number can be split.
+    with staged(spark, _people(_ticket_activity(tables))) as people:
+        tickets = _with_person(tables.tickets.dropna(subset="ticket_no"))
+        fates = join_matching_nulls(tickets, people, PERSON).withColumn(
+            "expired", F.coalesce(F.col("last_activity") < instant(cut_off), F.lit(False))
         )
         if retained.exists():
             in_full = retained.read().where(~F.col("expired"))
             if not in_full.join(fates.where("expired"), "ticket_no", "left_semi").isEmpty():
                 raise RetainedCopy(f"{folder} holds data that has expired since; use a new target")
-        retained.replace(_cleared(tables.tickets, fates))
+        retained.replace(_cleared(fates))
     return retained.read()
 
 
@@ -61,26 +58,37 @@ def _ticket_activity(tables: Tables) -> DataFrame:
         .groupBy("ticket_no")
         .agg(F.max("scheduled_departure").alias("departure"))
     )
+    # Bookings come last, so that no task has to total both by ticket and by person.
     return (
-        tables.tickets.join(tables.bookings, "book_ref", "left")
-        .join(departures, "ticket_no", "left")
+        tables.tickets.join(departures, "ticket_no", "left")
+        .join(tables.bookings, "book_ref", "left")
         .select("ticket_no", "passenger_id", F.greatest("book_date", "departure").alias("activity"))
     )
 
 
+def _with_person(tickets: DataFrame) -> DataFrame:
+    """Add ``lone_ticket``: the number of a ticket that is a person of its own, or else null."""
+    lone_ticket = F.when(~F.col("is_named"), F.col("ticket_no"))
+    flagged = identified(tickets, flag="is_named")
+    return flagged.withColumn("lone_ticket", lone_ticket).drop("is_named")
+
+
 def _people(activity: DataFrame) -> DataFrame:
-    pseudonym = F.concat(F.lit(PSEUDONYM_PREFIX), F.min("ticket_no"))
+    """One row per person. Only those with a real document number have a ``pseudonym``."""
+    pseudonym = F.when(
+        F.isnull("lone_ticket"), F.concat(F.lit(PSEUDONYM_PREFIX), F.min("ticket_no"))
+    )
     return (
-        identified(activity)
-        .groupBy("passenger_id")
+        _with_person(activity)
+        .groupBy(*PERSON)
         .agg(F.max("activity").alias("last_activity"), pseudonym.alias("pseudonym"))
     )
 
 
-def _cleared(tickets: DataFrame, fates: DataFrame) -> DataFrame:
+def _cleared(fates: DataFrame) -> DataFrame:
     expired = F.col("expired")
     cleared = {
         "passenger_id": F.coalesce(F.when(expired, F.col("pseudonym")), "passenger_id"),
         "remarks": F.when(~expired, F.col("remarks")),
     }
-    return tickets.join(fates, "ticket_no").withColumns(cleared).drop("pseudonym")
+    return fates.withColumns(cleared).drop("lone_ticket", "pseudonym")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -10,9 +11,10 @@ from skytally.passengers.boarding import flight_manifests, overbooking_allowance
 from skytally.passengers.itineraries import missed_connections
 from skytally.passengers.value import passenger_retention, passenger_value_ranking
 from skytally.sources.stored import StoredTable
+from skytally.warehouse import retention
 from skytally.warehouse.retention import RetainedCopy, expire_passenger_data
 from tests.airlines import at, boarding_pass, booking, cabin, flight, leg, ticket
-from tests.support import assert_rows
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, session_settings
 
 JANUARY, FEBRUARY = date(2017, 1, 1), date(2017, 2, 1)
 NOBODY = "0000 000000"
@@ -154,3 +156,53 @@ def test_a_persons_tickets_expire_together_and_no_full_copy_stays_behind(spark,
         assert_rows(expire_passenger_data(spark, source, target=tmp_path), expected)
     with pytest.raises(RetainedCopy):
         expire_passenger_data(spark, source, target=tmp_path, cut_off="2018-01-01")
+
+
+def test_expiry_stores_only_people_and_joins_them_straight_to_tickets(spark, small, tmp_path):
+    with (
+        session_settings(spark, NO_BROADCASTS),
+        mock.patch.object(retention, "staged", wraps=retention.staged) as staged,
+        mock.patch.object(
+            StoredTable, "replace", autospec=True, side_effect=StoredTable.replace
+        ) as replace,
+    ):
+        expire_passenger_data(spark, small, target=tmp_path)
+        plan = physical_plan(replace.call_args.args[1])
+    assert staged.call_count == 1
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_tickets_without_a_document_number_never_share_a_fate(spark, export):
+    old, new = at("2017-01-01"), at("2017-08-01")
+    source = export(
+        bookings=[booking("old", old), booking("new", new), booking("undated", None)],
+        tickets=[
+            ticket("1", None, "old", remarks="note"),
+            ticket("2", None, "new", remarks="note"),
+            ticket("3", None, "undated", remarks="note"),
+            ticket("", None, "new"),
+            ticket("4", "", "old"),
+            ticket("5", "", None),
+            ticket("6", "2", "old"),
+            ticket("7", "KEPT", "old"),
+            ticket(None, "KEPT", "new"),
+            ticket(None, NOBODY, "new"),
+            ticket("8", NOBODY, "old"),
+        ],
+        flights=[flight(1, leaves=new)],
+        ticket_flights=[*[leg("2", 1)] * 2, leg(None, 1), leg("1", None)],
+    )
+    assert_rows(
+        expire_passenger_data(spark, source),
+        [
+            ("1", "old", None, None, None, old, True),
+            ("2", "new", None, None, "note", new, False),
+            ("3", "undated", None, None, "note", None, False),
+            ("", "new", None, None, None, new, False),
+            ("4", "old", "X-4", None, None, old, True),
+            ("5", None, "X-4", None, None, old, True),
+            ("6", "old", "X-6", None, None, old, True),
+            ("7", "old", "KEPT", None, None, new, False),
+            ("8", "old", NOBODY, None, None, old, True),
+        ],
+    )
