@@ -20,8 +20,11 @@ def drop_copies_in_order(
     The result is partitioned by ``keys`` and sorted, so a following join or window on them needs no
     shuffle and no sort of its own.
     """
-    place = F.struct(*order_by)
-    is_copy = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order_by)).eqNullSafe(place)
+    in_order = Window.partitionBy(*keys).orderBy(*order_by)
+    # Column by column, because a struct of them would be shuffled along with each row.
+    is_copy = F.lag(F.lit(True), default=False).over(in_order)
+    for name in order_by:
+        is_copy &= F.lag(name).over(in_order).eqNullSafe(F.col(name))
     return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.amounts import fare_sum, money_sum, ratio
+from skytally.functions.amounts import fare_sum, money, money_sum, ratio
 from skytally.functions.times import month_number, month_of
 from skytally.operators.ordered import GroupSum, OrderedGroups, RunningSum
+from skytally.operators.partitions import small_partitions
 from skytally.plans.flights import arrived
 from skytally.plans.legs import identified, once_by_ticket, with_passenger
 from skytally.sources.scratch import materialize
@@ -21,10 +22,12 @@ def passenger_value_ranking(spark: SparkSession, source: Source) -> DataFrame:
     from passengers who spent this much or more. The ranking is over the distinct spends and runs in
     slices, so no task sorts all passengers.
     """
-    passengers = materialize(_profiles(Tables(spark, source)))
+    tables = Tables(spark, source)
+    with small_partitions(spark, tables.ticket_flights, scans=True):
+        passengers = materialize(_profiles(tables))
     spends = (
         passengers.groupBy("spend")
-        .agg(F.count("*").alias("people"), F.sum("spend").alias("takings"))
+        .agg(F.count("*").alias("people"), money_sum("spend").alias("takings"))
         .withColumn("largest_first", -F.col("spend"))
     )
     ranked = OrderedGroups.of(spends, [], ["largest_first"]).scan(
@@ -64,23 +67,14 @@ def passenger_retention(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _profiles(tables: Tables) -> DataFrame:
-    legs = with_passenger(once_by_ticket(tables.ticket_flights), tables.tickets)
-    flown = legs.join(arrived(tables.flights), "flight_id")
-    most_visited_first = F.when(
-        F.col("arrival_airport").isNotNull(), F.struct(-F.col("legs"), "arrival_airport")
-    )
-    return (
-        flown.groupBy("passenger_id", "arrival_airport")
-        .agg(
-            F.count("*").alias("legs"),
-            fare_sum("amount").alias("spend"),
-            F.max("scheduled_departure").alias("last_departure"),
-        )
-        .groupBy("passenger_id")
-        .agg(
-            F.sum("legs").alias("legs"),
-            money_sum("spend").alias("spend"),
-            F.max("last_departure").alias("last_departure"),
-            F.min(most_visited_first)["arrival_airport"].alias("top_destination"),
-        )
+    """Tickets come last: a ticket's legs then share a task and are totalled before they move."""
+    flights = arrived(tables.flights)
+    flown = once_by_ticket(tables.ticket_flights, lambda legs: legs.join(flights, "flight_id"))
+    legs = with_passenger(flown, tables.tickets)
+    return legs.groupBy("passenger_id").agg(
+        F.count("*").alias("legs"),
+        money(fare_sum("amount")).alias("spend"),
+        F.max("scheduled_departure").alias("last_departure"),
+        # Skips nulls, and gives a tie to the smallest value.
+        F.mode("arrival_airport", deterministic=True).alias("top_destination"),
     )

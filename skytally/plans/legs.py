@@ -8,6 +8,8 @@ join through a plain shuffle, the shape in which adaptive execution splits an ov
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,15 +32,18 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(list(LEG))
 
 
-def once_by_ticket(rows: DataFrame) -> DataFrame:
+def once_by_ticket(
+    rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The same rows as :func:`without_repeats`, for when a join to tickets comes next.
 
     Unless some ticket is oversized, the repeats go in that join's own shuffle and sort, which saves
-    moving the largest table a second time.
+    moving the largest table a second time. ``enrich`` is applied ahead of that shuffle. It may
+    filter the rows or join them to their flights, and must treat each row by itself.
     """
     if has_oversized_group(rows, ["ticket_no"]):
-        return without_repeats(rows)
-    return drop_copies_in_order(rows, ["ticket_no"], ["flight_id"])
+        return enrich(without_repeats(rows))
+    return drop_copies_in_order(enrich(rows), ["ticket_no"], ["flight_id"])
 
 
 def with_copies(legs: DataFrame) -> DataFrame:

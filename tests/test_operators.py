@@ -34,6 +34,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     session_settings,
+    shuffled_columns,
 )
 
 
@@ -176,6 +177,14 @@ def test_rows_are_repeated_across_chunks_and_dropped_again(spark):
     assert_rows(once.select("name"), [("one",), ("full chunk",), ("many",), (None,)])
 
 
+def test_dropping_copies_shuffles_nothing_extra_and_tells_nulls_from_no_row(spark):
+    distinct = [("a", None, None), ("a", None, 1), ("a", 1, 1), (None, None, None), (None, 1, None)]
+    rows = frame(spark, distinct * 2, "key string, first int, second int")
+    once = drop_copies_in_order(rows, ["key"], ["first", "second"])
+    assert shuffled_columns(once) == [{"key", "first", "second"}]
+    assert_rows(once, distinct)
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_a_table_is_sampled_once_for_each_key_until_that_is_forgotten(spark, tmp_path):
     def is_skewed(key: str) -> bool:

@@ -7,14 +7,25 @@ from unittest import mock
 
 import pytest
 
+from skytally.operators import partitions
+from skytally.passengers import value
 from skytally.passengers.boarding import flight_manifests, overbooking_allowance
 from skytally.passengers.itineraries import missed_connections
 from skytally.passengers.value import passenger_retention, passenger_value_ranking
 from skytally.sources.stored import StoredTable
+from skytally.sources.tables import Tables
 from skytally.warehouse import retention
 from skytally.warehouse.retention import RetainedCopy, expire_passenger_data
 from tests.airlines import at, boarding_pass, booking, cabin, flight, leg, ticket
-from tests.support import NO_BROADCASTS, assert_rows, physical_plan, session_settings
+from tests.support import (
+    INITIAL_PARTITIONS,
+    NO_BROADCASTS,
+    TINY_SLICES,
+    assert_rows,
+    physical_plan,
+    session_settings,
+    shuffled_columns,
+)
 
 JANUARY, FEBRUARY = date(2017, 1, 1), date(2017, 2, 1)
 NOBODY = "0000 000000"
@@ -112,6 +123,53 @@ def test_passengers_who_spent_alike_share_a_rank_and_a_share(spark, export):
     )
 
 
+def test_profiles_shuffle_a_passengers_legs_once(spark, small):
+    with session_settings(spark, NO_BROADCASTS):
+        shuffles = shuffled_columns(value._profiles(Tables(spark, small)))
+    of_legs = [columns for columns in shuffles if columns != {"ticket_no", "passenger_id"}]
+    assert len(shuffles) == 5
+    assert sum("passenger_id" in columns for columns in of_legs) == 1
+
+
+def test_profiles_get_more_partitions_for_more_legs(spark, export, monkeypatch):
+    source = export(ticket_flights=[leg("T", number) for number in range(10)])
+    profiles, seen = value._profiles, []
+
+    def watched(tables):
+        seen.append(spark.conf.get(INITIAL_PARTITIONS, None))
+        return profiles(tables)
+
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 2)
+    monkeypatch.setattr(value, "_profiles", watched)
+    assert passenger_value_ranking(spark, source).isEmpty()
+    assert (seen, spark.conf.get(INITIAL_PARTITIONS, None)) == (["5"], None)
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_SLICES], ids=["even", "oversized"])
+def test_the_top_destination_skips_nulls_and_copies_and_breaks_ties(spark, export, settings):
+    places = {1: None, 2: None, 3: "b", 4: "b", 5: "a", 6: "\U0001f600", 7: "\uff5e", 8: ""}
+    trips = {"often": [1, 2, 3, 4, *[5] * 20], "tied": [6, 7], "blank": [1, 2, 8], "": [1, 9, None]}
+    source = export(
+        flights=[flight(number, ("AAA", place)) for number, place in places.items()],
+        tickets=[*(ticket(f"T{name}", name) for name in trips), ticket(None, "often")],
+        ticket_flights=[
+            *(leg(f"T{name}", number) for name, numbers in trips.items() for number in numbers),
+            leg(None, 3),
+        ],
+    )
+    with session_settings(spark, settings):
+        ranking = passenger_value_ranking(spark, source)
+        assert_rows(
+            ranking.select("passenger_id", "legs", "spend", "top_destination", "spend_rank"),
+            [
+                ("often", 5, 500, "b", 1),
+                ("blank", 3, 300, "", 2),
+                ("tied", 2, 200, "\uff5e", 3),
+                ("", 1, 100, None, 4),
+            ],
+        )
+
+
 def test_a_cohort_counts_each_passenger_once_a_month(spark, export):
     days = {"dec": "2016-12-31 23:59", "jan": "2017-01-01", "feb": "2017-02-28", "undated": None}
     bought = [("A", "dec"), ("A", "feb"), ("A", "feb"), ("B", "dec"), ("B", "undated")]
